@@ -12,15 +12,15 @@ EXPORTED_GIFT_CARD = "Gift Certificate/Card"
 GIFT_CARD = "Gift Card"
 OTHER_PAYMENT = "Other"
 
-_CARD_DIGITS = r"(?U)\s*+-\s*+\d++|\d++"
-_OUTER_SPACE = r"(?U)\A\s++|\s++\z"
+_CARD_DIGITS = r"(?U)(?:\s*+-\s*+)?+\d++"
+_TRIMMED = r"(?Us)\S(?:.*\S)?"
 # " and " with the white space around it, short of a space that starts the next " and ".
 _SEPARATOR = r"(?U)\s*? and (?:(?! and )\s)*+"
 
 
 def without_card_digits(description: Column) -> Column:
-    """Remove endings such as `` - 1234`` and every other digit, of any script."""
-    return F.regexp_replace(F.regexp_replace(description, _CARD_DIGITS, ""), _OUTER_SPACE, "")
+    """Remove endings such as `` - 1234`` and every other digit, of any script, and trim."""
+    return F.regexp_extract(F.regexp_replace(description, _CARD_DIGITS, ""), _TRIMMED, 0)
 
 
 def payment_networks(description: Column) -> Column:
@@ -28,7 +28,12 @@ def payment_networks(description: Column) -> Column:
 
     Networks are sorted, so that a combination has one spelling whichever card came first.
     """
-    text = without_card_digits(or_empty(description))
-    networks = F.split(F.replace(text, F.lit(EXPORTED_GIFT_CARD), F.lit(GIFT_CARD)), _SEPARATOR)
-    joined = F.array_join(F.sort_array(F.array_remove(networks, "")), " + ")
-    return F.coalesce(F.nullif(joined, F.lit("")), F.lit(OTHER_PAYMENT))
+    digitless = without_card_digits(or_empty(description))
+    text = F.replace(digitless, F.lit(EXPORTED_GIFT_CARD), F.lit(GIFT_CARD))
+    networks = F.sort_array(F.array_remove(F.split(text, _SEPARATOR), ""))
+    # ``split`` compiles its pattern anew for every row, so single payments go around it.
+    return (
+        F.when(text == "", OTHER_PAYMENT)
+        .when(text.contains(" and "), F.array_join(networks, " + "))
+        .otherwise(text)
+    )

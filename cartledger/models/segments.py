@@ -35,7 +35,7 @@ def shopper_measures(items: DataFrame, refunds: DataFrame) -> DataFrame:
 
 def assign_segments(measures: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add ``cluster_no``. Measures are standardised, so that none outweighs the others."""
-    if measures.isEmpty():
+    if len(measures.select(*MEASURES).distinct().take(2)) < 2:
         return measures.withColumn("cluster_no", F.lit(0))
     stages = [
         VectorAssembler(inputCols=list(MEASURES), outputCol="raw"),

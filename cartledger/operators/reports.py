@@ -155,4 +155,5 @@ def _items() -> Column:
 
 
 def _spend_and_orders(items: DataFrame, *by: str) -> DataFrame:
-    return items.groupBy(*by).agg(_spend(), F.count_distinct("order_key").alias("orders"), _items())
+    spend = to_cents(F.sum("total")).alias("spend")
+    return items.groupBy(*by).agg(spend, F.count_distinct("order_key").alias("orders"), _items())

@@ -17,6 +17,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartledger.operators.frames import input_bytes
+
 # From how many rows on a key is spread over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.cartledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -25,6 +27,8 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 _MAX_HOT_KEYS = 10_000
 # How often a key right at the threshold is expected to show up in the sample.
 _SAMPLE_HITS = 64
+# An input that one task could handle whole, at this size of a row, is not worth a sample.
+_BYTES_PER_ROW = 64
 _SALT = "_salt"
 
 
@@ -42,6 +46,8 @@ class HotKeys:
         task_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         most_salts = 4 * int(settings.get("spark.sql.shuffle.partitions"))
         threshold = max(task_rows // fan_out, 2)
+        if input_bytes(rows) < threshold * _BYTES_PER_ROW:
+            return cls(columns)
         hits = min(_SAMPLE_HITS, threshold)
         largest = (
             rows.select(*columns)

@@ -95,12 +95,15 @@ def frequent_products(lines: DataFrame, share: float = 0.001) -> DataFrame:
     """
     counters, most_reported = F.lit(round(14 / share)), F.lit(round(2 / share))
     code = F.col("product_code")
+    codes = lines.where((F.col("order_status") == CLOSED) & (code != "")).select(code)
+    # Spark cannot merge zero sketches, so one null, which is not counted, makes sure there is one.
+    null = lines.sparkSession.range(0, 1, numPartitions=1).select(F.lit(None).cast("string"))
     groups = (
-        lines.where((F.col("order_status") == CLOSED) & (code != ""))
-        .select(code, (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        codes.union(null)
+        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
         .agg(
-            F.count("*").alias("lines"),
+            F.count(code).alias("lines"),
             F.call_function("approx_top_k_accumulate", code, counters).alias("sketch"),
         )
     )
@@ -109,7 +112,5 @@ def frequent_products(lines: DataFrame, share: float = 0.001) -> DataFrame:
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
-    return (
-        merged.select(F.inline(leaders).alias("product_code", "lines_est"), "all_lines")
-        .where(F.col("lines_est") >= F.col("all_lines") * 0.75 * share)
-    )
+    estimates = merged.select(F.inline(leaders).alias("product_code", "lines_est"), "all_lines")
+    return estimates.dropna().where(F.col("lines_est") >= F.col("all_lines") * 0.75 * share)

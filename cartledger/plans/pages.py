@@ -76,6 +76,8 @@ def daily_tallies(items: DataFrame, refunds: DataFrame) -> DataFrame:
     one, zero, unlabelled = F.lit(1), F.lit(0), F.lit("")
     activity = Activity(items, refunds)
     everything = stack(
+        # An account whose refunds all lack an order still gets a page.
+        refunds.select("account_id", F.lit("account").alias("facet")),
         rows(
             items,
             tally("category", "local_date", F.col("category"), one, total),

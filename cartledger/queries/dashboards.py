@@ -9,6 +9,7 @@ from cartledger.operators.ranges.selection import Ranges
 from cartledger.plans import dashboard_data, pages
 from cartledger.plans.dashboards import build_dashboards
 from cartledger.sources.scratch import target_or_new
+from cartledger.sources.tables import read_table
 from cartledger.sources.warehouse import Warehouse
 
 
@@ -31,6 +32,16 @@ def build_preset_dashboards(
     return build_dashboards(Ranges.presets(items), Activity(items, refunds), target)
 
 
+def build_requested_dashboards(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
+    """Store every panel for each requested date range and return the headline figures."""
+    _, items, refunds = Warehouse.read(spark, folder)
+    ranges = Ranges.requested(read_table(spark, folder, "range_requests"), items)
+    target = target_or_new(spark, target, "dashboards")
+    return build_dashboards(ranges, Activity(items, refunds), target)
+
+
 def publish_dashboard_pages(
     spark: SparkSession, folder: str, target: str | None = None, note: str = ""
 ) -> DataFrame:

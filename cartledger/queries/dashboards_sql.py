@@ -29,27 +29,27 @@ FROM entries JOIN names USING (account_id, kind, name)
 LEFT JOIN payments USING (account_id, payment)
 """
 
-
-def _for_presets(panel: str) -> str:
-    return f"({panel.replace('range_requests', 'preset_requests')})"
-
+BUILD_REQUESTED_DASHBOARDS = f"""
+SELECT request_id, date_from, date_to, gross, refunded, net, orders, items, refund_pct,
+    late_night_pct, shop_day_pct, longest_streak, longest_gap, busiest_day, best_month, persona,
+    free_shipping_pct, category AS top_category, payment AS top_payment
+FROM ({ranges_sql.RANGE_KPIS})
+JOIN ({ranges_sql.RANGE_HABITS}) USING (request_id)
+JOIN ({ranges_sql.RANGE_STREAKS}) USING (request_id)
+JOIN ({ranges_sql.RANGE_PEAKS}) USING (request_id)
+JOIN ({ranges_sql.RANGE_SHIPPING}) USING (request_id)
+LEFT JOIN ({ranges_sql.RANGE_PERSONA}) USING (request_id)
+LEFT JOIN (SELECT request_id, category FROM ({ranges_sql.RANGE_CATEGORY_SPEND}) WHERE row_no = 1)
+    USING (request_id)
+LEFT JOIN (SELECT request_id, payment FROM ({ranges_sql.RANGE_PAYMENT_MIX}) WHERE row_no = 1)
+    USING (request_id)
+"""
 
 BUILD_PRESET_DASHBOARDS = f"""
-WITH preset_requests AS (
-    SELECT * EXCLUDE (row_no), row_number() OVER (ORDER BY account_id, row_no) AS request_id
+WITH range_requests AS (
+    SELECT *, row_number() OVER (ORDER BY account_id, row_no) AS request_id
     FROM ({ranges_sql.DATE_PRESETS})
 )
-SELECT account_id, preset, k.date_from, k.date_to, gross, refunded, net, k.orders, k.items,
-    refund_pct, late_night_pct, shop_day_pct, longest_streak, longest_gap, busiest_day, best_month,
-    persona, free_shipping_pct, category AS top_category, payment AS top_payment
-FROM preset_requests
-JOIN {_for_presets(ranges_sql.RANGE_KPIS)} k USING (request_id)
-JOIN {_for_presets(ranges_sql.RANGE_HABITS)} USING (request_id)
-JOIN {_for_presets(ranges_sql.RANGE_STREAKS)} USING (request_id)
-JOIN {_for_presets(ranges_sql.RANGE_PEAKS)} USING (request_id)
-JOIN {_for_presets(ranges_sql.RANGE_PERSONA)} USING (request_id)
-JOIN {_for_presets(ranges_sql.RANGE_SHIPPING)} USING (request_id)
-JOIN {_for_presets(ranges_sql.RANGE_CATEGORY_SPEND)} c USING (request_id)
-JOIN {_for_presets(ranges_sql.RANGE_PAYMENT_MIX)} p USING (request_id)
-WHERE c.row_no = 1 AND p.row_no = 1
+SELECT account_id, preset, figures.* EXCLUDE (request_id)
+FROM ({BUILD_REQUESTED_DASHBOARDS}) figures JOIN range_requests USING (request_id)
 """

@@ -122,6 +122,15 @@ UNPIVOT INCLUDE NULLS (value FOR measure IN (COLUMNS(* EXCLUDE (label, row_no)))
 """
 
 
+# Unlike an account, the warehouse as a whole has these rows even when it holds nothing.
+_EMPTY_WAREHOUSE = """
+SELECT if(measure = 'late_night_pct', 'late_night_share', 'totals'), 1, '', measure,
+    if(measure IN ('orders', 'items'), 0, NULL)
+FROM unnest(['gross_spend', 'refunded', 'net_spend', 'orders', 'items', 'avg_order_value',
+    'refund_rate_pct', 'late_night_pct']) AS measures(measure)
+WHERE NOT EXISTS (FROM wh_items) AND (measure = 'late_night_pct' OR NOT EXISTS (FROM wh_refunds))
+"""
+
 RUN_NAMED_REPORTS = "UNION ALL".join(
     [
         _measures_of("totals", TOTALS, ranked=False),
@@ -136,5 +145,6 @@ RUN_NAMED_REPORTS = "UNION ALL".join(
         _measures_of("price_bands", PRICE_BANDS, "band"),
         _measures_of("top_spend_days", TOP_SPEND_DAYS, "date"),
         _measures_of("refund_rate_by_category", REFUND_RATE_BY_CATEGORY, "category"),
+        _EMPTY_WAREHOUSE,
     ]
 )

@@ -65,3 +65,13 @@ def every_key_hot(spark: SparkSession) -> Iterator[None]:
     """Send every key with more than one row down the paths meant for very large ones."""
     with setting(spark, HOT_KEY_ROWS_SETTING, "2"):
         yield
+
+
+@pytest.fixture(params=["small_tables", "awkward_tables"])
+def any_tables(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def target(tmp_path: Path) -> str:
+    return str(tmp_path / "published here")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from types import ModuleType
 from uuid import uuid4
 
 import duckdb
@@ -70,6 +71,10 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in chosen.orderBy(chosen.columns).collect()]
 
 
+def dicts(rows: DataFrame, *order_by: str) -> list[dict]:
+    return rows.orderBy(*order_by).toArrow().to_pylist()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Names, types and rows are equal in any order; doubles may differ in their last digits."""
     tables = [_plain(rows) for rows in (actual, expected)]
@@ -95,6 +100,22 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+@contextmanager
+def stopped_at(module: ModuleType, function: str, after: bool = False) -> Iterator[None]:
+    """Expect the job in the block to die when it calls a function, or right ``after`` that."""
+    original = getattr(module, function)
+
+    def stop(*args, **kwargs):
+        if after:
+            original(*args, **kwargs)
+        raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(module, function, stop)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def _plain(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
