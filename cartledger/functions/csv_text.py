@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+# No part gives back what it took, which keeps matching linear and off the stack for any length.
+_QUOTED = r'(?>"[^"]*(?:""[^"]*)*+"?)'
+_BARE = r"(?>[^,\r\n]*(?:\r(?!\n)[^,\r\n]*)*+)"
+_FIELD = f"{_QUOTED}?+{_BARE}"
 # A record starts at neither a line end nor a byte-order mark, so the search steps over those.
 _RECORD = rf"(?!\r?\n|\z|\A﻿){_FIELD}(?:,{_FIELD})*+"
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cartledger.functions import csv_text
 from cartledger.functions.parsing import computed_once
-from cartledger.operators.frames import on_all_cores
 
 
 class FileKind(NamedTuple):
@@ -66,6 +65,8 @@ FILE_KINDS = (ORDER_FILE, REFUND_FILE)
 
 LOADED, BAD_HEADER, MISSING_FILE = "loaded", "bad_header", "missing_file"
 
+_BLOCK_RECORDS = 1_000
+
 
 def require_any(files: DataFrame, *kinds: FileKind) -> None:
     """Fail if there is no file of any of these kinds, which points to a wrong source."""
@@ -75,7 +76,11 @@ def require_any(files: DataFrame, *kinds: FileKind) -> None:
 
 
 def parse_records(files: DataFrame, kind: FileKind, *carried: str) -> DataFrame:
-    """One row per record of each file of this kind: ``carried``, ``record_no`` and text fields."""
+    """One row per record of each file of this kind: ``carried``, ``record_no`` and text fields.
+
+    The task that reads a file only cuts it into records. These are dealt out in blocks before
+    anything else is done to them, so that the file of a very large account holds nobody up.
+    """
     text = F.col("file_text")
     positions = F.array(*(csv_text.position(F.col("header"), name) for name in kind.headers))
     located = (
@@ -87,6 +92,7 @@ def parse_records(files: DataFrame, kind: FileKind, *carried: str) -> DataFrame:
     split = (
         located.select(*carried, "positions", numbered)
         .where(F.col("record_no") > 0)
+        .repartition(*carried, F.floor(F.col("record_no") / _BLOCK_RECORDS))
         .withColumn("fields", computed_once(csv_text.raw_fields(F.col("record"))))
     )
     values = [
@@ -99,13 +105,13 @@ def parse_records(files: DataFrame, kind: FileKind, *carried: str) -> DataFrame:
 def read_order_files(files: DataFrame) -> DataFrame:
     """The records of every order file. Fails if there is none."""
     require_any(files, ORDER_FILE)
-    return parse_records(on_all_cores(files, "file_id"), ORDER_FILE, "file_id", "account_id")
+    return parse_records(files, ORDER_FILE, "file_id", "account_id")
 
 
 def read_refund_files(files: DataFrame) -> DataFrame:
     """The records of every refund file but the ``unusable_files``."""
     usable = files.where(REFUND_FILE.matches & (REFUND_FILE.missing_columns == ""))
-    return parse_records(on_all_cores(usable, "file_id"), REFUND_FILE, "file_id", "account_id")
+    return parse_records(usable, REFUND_FILE, "file_id", "account_id")
 
 
 def unusable_files(files: DataFrame, kind: FileKind) -> DataFrame:

@@ -18,19 +18,24 @@ def overlapping_exports(lines: DataFrame) -> DataFrame:
     """
     account, owner = F.col("account_id"), F.col("owner")
     named = lines.where(F.col("order_id") != "").select("order_id", account)
-    orders = named.groupBy("order_id").agg(
-        F.min(account).alias("owner"), (F.min(account) != F.max(account)).alias("shared")
+    holdings = HotKeys.find(named, ["order_id"]).with_totals(
+        named.distinct(), owner=F.min(account), holders=F.count("*")
     )
-    shared = orders.where("shared").select("order_id", owner)
-    links = HotKeys.find(named, ["order_id"]).join(named, shared).select(account, owner)
-    groups = connected_components(links).toDF("account_id", "group_id")
-
-    owned = orders.select(owner.alias("account_id"), "shared")
-    members = materialize(
-        stack(lines.select(account), owned)
-        .groupBy(account)
-        .agg(F.count("shared").alias("orders"), F.count_if("shared").alias("shared"))
-        .join(groups, "account_id", "left")
+    owns = account == owner
+    # Each order is counted by its owner alone. The row without an owner keeps the account listed.
+    links = materialize(
+        stack(holdings, lines.select(account))
+        .groupBy(account, owner)
+        .agg(
+            F.count_if(owns).alias("orders"),
+            F.count_if(owns & (F.col("holders") > 1)).alias("shared"),
+        )
+    )
+    groups = connected_components(links.where(~owns).select(account, owner))
+    members = (
+        links.groupBy(account)
+        .agg(F.sum("orders").alias("orders"), F.sum("shared").alias("shared"))
+        .join(groups.toDF("account_id", "group_id"), "account_id", "left")
         .withColumn("group_id", F.coalesce("group_id", account))
     )
     sized = HotKeys.find(members, ["group_id"]).with_totals(
@@ -53,7 +58,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        hubs = HotKeys.find(_both_ways(edges), ["node"])
+        edges = materialize(_small_star(_large_star(edges, hubs), hubs))
     return edges
 
 
@@ -63,21 +69,20 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether each node that has a smaller neighbour has no other neighbour."""
-    degrees = _both_ways(edges).groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("degree"))
-    return degrees.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
-
-
-def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    return HotKeys.find(edges, ["node"]).with_totals(edges, least=F.min("root"))
+    unsettled = (F.min("root") < F.col("node")) & (F.count("*") > 1)
+    nodes = _both_ways(edges).groupBy("node").agg(unsettled.alias("unsettled"))
+    return nodes.where("unsettled").isEmpty()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Hang each node's larger neighbours on the smallest node that it knows."""
-    larger = _with_least_neighbour(_both_ways(edges)).where(F.col("root") > F.col("node"))
+    known = hubs.with_totals(_both_ways(edges), least=F.min("root"))
+    larger = known.where(F.col("root") > F.col("node"))
     return larger.select("root", F.least("node", "least")).toDF("node", "root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them."""
+    known = hubs.with_totals(edges, least=F.min("root"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return _with_least_neighbour(edges).select(moved, "least").toDF("node", "root").distinct()
+    return known.select(moved, "least").toDF("node", "root").distinct()

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartledger.operators.frames import ranked
+from cartledger.operators.skew import fits_one_task
 from cartledger.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
@@ -15,7 +17,7 @@ _PLACES_PER_SLICE = 2**33
 
 
 def number_rows(
-    rows: DataFrame, name: str, order_by: Sequence[str], within: Sequence[str] = ()
+    rows: DataFrame, name: str, order_by: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``name``, counting from 0 in ``order_by`` order inside each non-null ``within`` group.
 
@@ -40,6 +42,16 @@ def number_rows(
     return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
+def ranked_at_any_size(
+    groups: DataFrame, within: Sequence[str], order_by: Sequence[Column | str]
+) -> DataFrame:
+    """``ranked`` for labels of free text, which can be too many for one window."""
+    if fits_one_task(groups):
+        return ranked(groups, within, order_by)
+    numbered = number_rows(groups, "row_no", order_by, within)
+    return numbered.withColumn("row_no", (F.col("row_no") + 1).cast("int"))
+
+
 def _with_table_shifts(slices: DataFrame) -> DataFrame:
     """One number per slice is needed, so they go into the plan as a constant."""
     sizes = dict(slices.groupBy("_slice").count().collect())

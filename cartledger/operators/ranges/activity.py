@@ -12,32 +12,46 @@ from cartledger.functions.dates import is_weekend
 from cartledger.functions.labels import is_late_night
 from cartledger.functions.money import money_sum
 from cartledger.operators.orders import refunds_by_order_date
+from cartledger.operators.summaries import as_cells, cell_sums
 
 
 @dataclass(frozen=True)
 class Activity:
-    """Items and refunds, summed up per ``account_id`` and ``day`` in the ways the panels need."""
+    """Purchases and refunds, summed up per ``account_id`` and ``day`` as the panels need them.
 
-    items: DataFrame
+    ``cells`` has the columns of the daily rollup, and ``order_days`` a row for each ``order_key``
+    and ``local_date`` with an item; both also name their account.
+    """
+
+    cells: DataFrame
+    order_days: DataFrame
     refunds: DataFrame
 
+    @classmethod
+    def of_accounts(cls, items: DataFrame, refunds: DataFrame) -> Activity:
+        """Each account by itself, from the warehouse's tables."""
+        return cls(as_cells(items), items, refunds)
+
+    @classmethod
+    def of_everyone(cls, daily: DataFrame, order_daily: DataFrame, refunds: DataFrame) -> Activity:
+        """All accounts as one with the id 0, from the stored rollups and without reading an item."""
+        tables = (daily, order_daily, refunds)
+        return cls(*(table.withColumn("account_id", F.lit(0).cast("long")) for table in tables))
+
     @cached_property
     def purchases(self) -> DataFrame:
         """What was bought on each purchase day. Every measure adds up over days."""
-        days = self.items.groupBy("account_id", _purchase_day()).agg(
-            money_sum("total").alias("spend"),
-            F.count("*").alias("items"),
-            F.count_if(is_late_night(F.col("local_hour"))).alias("late_items"),
-            F.count_if(F.col("shipping_charge") <= 0).alias("free_items"),
-            money_sum("shipping_charge").alias("shipping"),
+        late_items = F.sum(F.when(is_late_night(F.col("local_hour")), F.col("items")))
+        days = self.cells.groupBy("account_id", _purchase_day()).agg(
+            *cell_sums(), late_items.alias("late_items")
         )
         weekend_spend = F.when(is_weekend("day"), F.col("spend"))
         return days.withColumns({"weekend_spend": weekend_spend, "shop_days": F.lit(1)})
 
-    def purchases_by(self, label: Column) -> DataFrame:
-        """Spend and items per day and value of ``label``, a named expression over an item."""
-        return self.items.groupBy("account_id", _purchase_day(), label).agg(
-            money_sum("total").alias("spend"), F.count("*").alias("items")
+    def purchases_by(self, label: str) -> DataFrame:
+        """Spend and items per day and value of a column of the cells."""
+        return self.cells.groupBy("account_id", _purchase_day(), label).agg(
+            money_sum("spend").alias("spend"), F.sum("items").alias("items")
         )
 
     @cached_property
@@ -47,7 +61,7 @@ class Activity:
         Distinct orders do not add up over days, but first sightings do: an order counts in a period
         on the one day whose ``previous_day`` is null or lies before the period.
         """
-        order_days = self.items.select("account_id", "order_key", _purchase_day()).distinct()
+        order_days = self.order_days.select("account_id", "order_key", _purchase_day()).distinct()
         timeline = Window.partitionBy("account_id", "order_key").orderBy("day")
         return (
             order_days.withColumn("previous_day", F.lag("day").over(timeline))
@@ -59,7 +73,7 @@ class Activity:
     def refunded(self) -> DataFrame:
         """Money and orders refunded, on the day on which the order was placed."""
         return (
-            refunds_by_order_date(self.items, self.refunds)
+            refunds_by_order_date(self.order_days, self.refunds)
             .groupBy("account_id", _order_day())
             .agg(money_sum("refunded").alias("refunded"), F.count("*").alias("refunded_orders"))
         )
@@ -68,7 +82,7 @@ class Activity:
     def reasons(self) -> DataFrame:
         """The number of refunds per reason, on the day on which the order was placed."""
         return (
-            refunds_by_order_date(self.items, self.refunds, "reason")
+            refunds_by_order_date(self.order_days, self.refunds, "reason")
             .groupBy("account_id", _order_day(), "reason")
             .agg(F.sum("refunds").alias("refunds"))
         )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartledger.functions.dates import WEEKDAYS, weekday_label
-from cartledger.functions.labels import BAND_NUMBERS, band_label, band_number, is_late_night
+from cartledger.functions.labels import BAND_NUMBERS, band_label, is_late_night
 from cartledger.functions.money import count_sum, money_sum, to_cents, whole_percent
 from cartledger.operators.frames import ranked, stack
 from cartledger.operators.ranges.activity import Activity
@@ -66,8 +66,7 @@ def refund_reasons(ranges: Ranges, activity: Activity) -> DataFrame:
 
 def price_bands(ranges: Ranges, activity: Activity) -> DataFrame:
     """Items in all six price bands. Credits are in none of them."""
-    daily = activity.purchases_by(band_number(F.col("total")).alias("band_no"))
-    bands = _histogram(ranges, daily, "band_no", BAND_NUMBERS, ["items"])
+    bands = _histogram(ranges, activity.purchases_by("band_no"), "band_no", BAND_NUMBERS, ["items"])
     label = band_label(F.col("band_no"), dash="\N{EN DASH}")
     return bands.select(*ranges.keys, "band_no", label.alias("band"), "items")
 
@@ -87,13 +86,13 @@ def weekday_rhythm(ranges: Ranges, activity: Activity) -> DataFrame:
 
 def hourly_rhythm(ranges: Ranges, activity: Activity) -> DataFrame:
     """Items in all 24 local hours, the late ones marked."""
-    daily = activity.purchases_by(F.col("local_hour").alias("hour"))
+    daily = activity.purchases_by("local_hour").withColumnRenamed("local_hour", "hour")
     hours = _histogram(ranges, daily, "hour", range(24), ["items"])
     return hours.withColumn("is_late", is_late_night(F.col("hour")))
 
 
 def _purchases_per(ranges: Ranges, activity: Activity, label: str) -> DataFrame:
-    covered = ranges.covered(activity.purchases_by(F.col(label)), by=[label])
+    covered = ranges.covered(activity.purchases_by(label), by=[label])
     return covered.groupBy(*ranges.keys, label).agg(
         money_sum("spend").alias("spend"), F.sum("items").alias("items")
     )

@@ -65,7 +65,7 @@ def spent_vs_refunded(ranges: Ranges, activity: Activity) -> DataFrame:
 
 def category_trend(ranges: Ranges, activity: Activity) -> DataFrame:
     """Spend per bucket of the six categories that lead the range as a whole."""
-    daily = activity.purchases_by(F.col("category")).drop("items")
+    daily = activity.purchases_by("category").drop("items")
     cells = (
         ranges.covered(daily, by=["category"])
         .groupBy(*ranges.keys_and_ends, "category", _bucket_of("day").alias("bucket"))

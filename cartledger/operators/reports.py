@@ -23,6 +23,7 @@ from cartledger.functions.money import (
     to_cents,
 )
 from cartledger.operators.frames import ranked, stack
+from cartledger.operators.numbering import ranked_at_any_size
 from cartledger.operators.orders import item_refund_shares, order_totals
 from cartledger.sources.warehouse import Warehouse
 
@@ -80,7 +81,7 @@ def category_spend(warehouse: Warehouse, by: Sequence[str] = PER_ACCOUNT) -> Dat
     """Categories by descending spend, with their item count and average price."""
     categories = warehouse.items.groupBy(*by, "category").agg(_spend(), _items())
     priced = categories.withColumn("avg_item", rounded_ratio(F.col("spend"), F.col("items"), 2))
-    return ranked(priced, by, [F.desc("spend"), "category"])
+    return _ranked_labels(priced, by, [F.desc("spend"), "category"])
 
 
 def day_of_week(warehouse: Warehouse, by: Sequence[str] = PER_ACCOUNT) -> DataFrame:
@@ -108,13 +109,13 @@ def refund_reasons(warehouse: Warehouse, by: Sequence[str] = PER_ACCOUNT) -> Dat
     reasons = warehouse.refunds.groupBy(*by, "reason").agg(
         F.count("*").alias("refunds"), money_sum("amount").alias("amount")
     )
-    return ranked(reasons, by, [F.desc("refunds"), "reason"])
+    return ranked_at_any_size(reasons, by, [F.desc("refunds"), "reason"])
 
 
 def payment_mix(warehouse: Warehouse, by: Sequence[str] = PER_ACCOUNT) -> DataFrame:
     """Payment methods by descending number of items, with their spend."""
     payments = warehouse.items.groupBy(*by, "payment").agg(_items(), _spend())
-    return ranked(payments, by, [F.desc("items"), "payment"])
+    return _ranked_labels(payments, by, [F.desc("items"), "payment"])
 
 
 def price_bands(warehouse: Warehouse, by: Sequence[str] = PER_ACCOUNT) -> DataFrame:
@@ -143,7 +144,12 @@ def refund_rate_by_category(warehouse: Warehouse, by: Sequence[str] = PER_ACCOUN
         rounded_estimate(refunded, 2).alias("refunded_est"),
         rounded_estimate(ratio(refunded * 100, F.sum("total")), 1).alias("refund_pct_est"),
     )
-    return ranked(rates, by, [F.desc_nulls_last("refund_pct_est"), "category"])
+    return _ranked_labels(rates, by, [F.desc_nulls_last("refund_pct_est"), "category"])
+
+
+def _ranked_labels(groups: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """An account has few categories and payments, but stray ones add up over a whole warehouse."""
+    return ranked(groups, by, order) if by else ranked_at_any_size(groups, by, order)
 
 
 def _spend() -> Column:

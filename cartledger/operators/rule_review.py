@@ -44,11 +44,10 @@ def rule_confusion(labels: DataFrame, rules: RuleSet) -> DataFrame:
     """For each hand-given category, how its products are spread over the rules' categories."""
     pairs = (
         labels.dropna(subset=["product_name", "category"])
-        .groupBy(
-            F.col("category").alias("labeled_category"),
-            rules.category(F.col("product_name")).alias("rule_category"),
-        )
-        .agg(F.count("*").alias("labels"))
+        .groupBy("product_name", F.col("category").alias("labeled_category"))
+        .count()
+        .groupBy("labeled_category", rules.category(F.col("product_name")).alias("rule_category"))
+        .agg(F.sum("count").alias("labels"))
     )
     all_labels = F.sum("labels").over(Window.partitionBy("labeled_category"))
     return pairs.withColumn("share_pct", ratio(F.col("labels") * 100, all_labels))

@@ -27,8 +27,8 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 _MAX_HOT_KEYS = 10_000
 # How often a key right at the threshold is expected to show up in the sample.
 _SAMPLE_HITS = 64
-# An input that one task could handle whole, at this size of a row, is not worth a sample.
-_BYTES_PER_ROW = 64
+# About what a row takes up in Parquet.
+_BYTES_PER_ROW = 48
 _SALT = "_salt"
 
 
@@ -42,12 +42,10 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str], fan_out: int = 1) -> HotKeys:
         """Sample the key columns of ``rows``, each of which stands for ``fan_out`` rows of work."""
-        settings = rows.sparkSession.conf
-        task_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        most_salts = 4 * int(settings.get("spark.sql.shuffle.partitions"))
-        threshold = max(task_rows // fan_out, 2)
-        if input_bytes(rows) < threshold * _BYTES_PER_ROW:
+        if fits_one_task(rows, fan_out):
             return cls(columns)
+        most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        threshold = _task_rows(rows, fan_out)
         hits = min(_SAMPLE_HITS, threshold)
         largest = (
             rows.select(*columns)
@@ -100,6 +98,16 @@ class HotKeys:
         return F.coalesce(*(F.when(key_hash.isin(hashes), n) for n, hashes in counts), F.lit(1))
 
 
+def fits_one_task(rows: DataFrame, fan_out: int = 1) -> bool:
+    """Whether a frame reads so little that one task could take it all, so skew cannot matter."""
+    return input_bytes(rows) < _task_rows(rows, fan_out) * _BYTES_PER_ROW
+
+
+def _task_rows(rows: DataFrame, fan_out: int) -> int:
+    limit = rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))
+    return max(int(limit) // fan_out, 2)
+
+
 def _key_hash(columns: Sequence[str]) -> Column:
     """Hashed as text, so that both sides of a join agree even if one has int and one bigint."""
     return F.xxhash64(*(F.col(name).cast("string") for name in columns))

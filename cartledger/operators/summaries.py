@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartledger.functions.dates import month_label, year_label
@@ -22,15 +22,29 @@ _QUANTILE_ACCURACY = 1_000
 _MERGE_GROUPS = 256
 
 
+def as_cells(items: DataFrame) -> DataFrame:
+    """Items with the columns of ``daily_rollup``: each is a cell that holds just itself."""
+    return items.withColumns(
+        {
+            "band_no": band_number(F.col("total")),
+            "items": F.lit(1),
+            "free_items": (F.col("shipping_charge") <= 0).cast("int"),
+            "spend": F.col("total"),
+            "shipping": F.col("shipping_charge"),
+        }
+    )
+
+
+def cell_sums() -> list[Column]:
+    """The aggregates that merge cells into larger ones."""
+    counts = [F.sum(name).alias(name) for name in ("items", "free_items")]
+    return counts + [money_sum(name).alias(name) for name in ("spend", "shipping")]
+
+
 def daily_rollup(items: DataFrame) -> DataFrame:
     """Measures that add up over any date range, per day, hour, category, payment and band."""
-    band = band_number(F.col("total")).alias("band_no")
-    return items.groupBy("local_date", "local_hour", "category", "payment", band).agg(
-        F.count("*").alias("items"),
-        F.count_if(F.col("shipping_charge") <= 0).alias("free_items"),
-        money_sum("total").alias("spend"),
-        money_sum("shipping_charge").alias("shipping"),
-    )
+    cell = ("local_date", "local_hour", "category", "payment", "band_no")
+    return as_cells(items).groupBy(*cell).agg(*cell_sums())
 
 
 def daily_categories(items: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from cartledger.operators.orders import order_totals
 from cartledger.operators.quality import constraint_violations
 from cartledger.operators.skew import HotKeys
 from cartledger.sources.scratch import cached
-from cartledger.sources.tables import write_table
+from cartledger.sources.tables import side_by_side, write_table
 from cartledger.sources.versions import new_version
 from cartledger.sources.warehouse import TABLE_KEYS, Warehouse
 
@@ -77,20 +77,22 @@ def load_warehouse(
     spark = lines.sparkSession
     accounts = stack(lines.select("account_id"), log.select("account_id"))
     with new_version(spark, target) as folder, clean_exports(lines, log, rules, zone) as clean:
-        written = write_checked(clean.warehouse, folder)
-        summary = write_table(load_summary(written, clean.skipped, accounts), folder, "load_summary")
+        written = clean.warehouse.write(folder)
+        summary = sign_off(written, load_summary(written, clean.skipped, accounts), folder)
     register_views(written)
     return summary
 
 
-def write_checked(warehouse: Warehouse, folder: str) -> Warehouse:
-    """Write the tables and fail unless what was written keeps every rule."""
-    written = warehouse.write(folder)
-    broken = constraint_violations(written).where(F.col("violations") > 0).collect()
+def sign_off(written: Warehouse, summary: DataFrame, folder: str) -> DataFrame:
+    """Store a load's summary beside its tables, and fail unless those keep every rule."""
+    check = constraint_violations(written).where(F.col("violations") > 0)
+    broken, stored = side_by_side(
+        summary.sparkSession, [check.collect, lambda: write_table(summary, folder, "load_summary")]
+    )
     if broken:
         rules = [f"{row.rule_name} in {row.table_name} ({row.violations})" for row in broken]
         raise BrokenLoadError(f"the load breaks these rules: {', '.join(sorted(rules))}")
-    return written
+    return stored
 
 
 def load_summary(written: Warehouse, skipped: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -126,10 +128,15 @@ def register_views(warehouse: Warehouse) -> None:
     reports.monthly_spend(warehouse).createOrReplaceTempView("v_monthly")
 
 
-def with_unused_keys(fresh: Warehouse, stored: Warehouse) -> Warehouse:
-    """Move the keys of fresh rows above all that stored rows have, or merely point to."""
-    keys = stack(*(table.select(*_keys_in(table)) for table in stored))
-    highest = keys.agg(*(F.max(key).alias(key) for key in TABLE_KEYS)).first()
+def highest_keys(*tables: DataFrame) -> DataFrame:
+    """One row with the highest of each key that any of these rows has, or merely points to."""
+    keys = stack(*(table.select(*_keys_in(table)) for table in tables))
+    return keys.agg(*(F.max(key).alias(key) for key in TABLE_KEYS))
+
+
+def with_unused_keys(fresh: Warehouse, *used: DataFrame) -> Warehouse:
+    """Move the keys of freshly cleaned rows above the ``highest_keys`` of the ``used`` tables."""
+    highest = highest_keys(*used).first()
     first_line = fresh.orders.agg(F.min("first_line_id")).first()[0] or 0
     shifts = {key: 0 if highest[key] is None else highest[key] + 1 for key in TABLE_KEYS}
     shifts["item_id"] -= first_line

@@ -21,18 +21,16 @@ from cartledger.operators.export_files import (
     parse_records,
     require_any,
 )
-from cartledger.operators.frames import on_all_cores
 from cartledger.operators.numbering import number_rows
 from cartledger.plans.load import (
     CleanExports,
     clean_exports,
     load_summary,
     register_views,
-    write_checked,
+    sign_off,
 )
 from cartledger.sources.export_folders import read_export_folders
 from cartledger.sources.scratch import cached
-from cartledger.sources.tables import write_table
 from cartledger.sources.versions import new_version
 
 # A text value holds under 2 GiB and a record takes two bytes at least.
@@ -66,10 +64,10 @@ def load_export_files(
         new_version(files.sparkSession, target) as folder,
         clean_export_files(files, usable, rules, zone) as clean,
     ):
-        written = write_checked(clean.warehouse, folder)
+        written = clean.warehouse.write(folder)
         loaded = load_summary(written, clean.skipped, usable.select("account_id"))
         outcome = exports.select("account_id", "status").join(loaded, "account_id", "left")
-        summary = write_table(outcome, folder, "load_summary")
+        summary = sign_off(written, outcome, folder)
     register_views(written)
     return summary
 
@@ -87,8 +85,8 @@ def clean_export_files(
 
     def records(kind: FileKind, *carried: str) -> DataFrame:
         chosen = exports.select(f"{kind.column}.file_id", "account_id", *carried)
-        texts = on_all_cores(files.where(kind.matches), "file_id")
-        return parse_records(texts.join(chosen, ["file_id", "account_id"]), kind, "account_id", *carried)
+        texts = files.join(chosen, ["file_id", "account_id"])
+        return parse_records(texts, kind, "account_id", *carried)
 
     line_id = F.col("export_no") * _MAX_RECORDS_PER_FILE + F.col("record_no")
     lines = records(ORDER_FILE, "export_no").withColumn("line_id", line_id)

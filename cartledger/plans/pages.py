@@ -74,7 +74,7 @@ def daily_tallies(items: DataFrame, refunds: DataFrame) -> DataFrame:
         return table.select("account_id", F.inline(F.array(*tallies)))
 
     one, zero, unlabelled = F.lit(1), F.lit(0), F.lit("")
-    activity = Activity(items, refunds)
+    activity = Activity.of_accounts(items, refunds)
     everything = stack(
         # An account whose refunds all lack an order still gets a page.
         refunds.select("account_id", F.lit("account").alias("facet")),

@@ -37,7 +37,7 @@ def reload_accounts(
         hot = HotKeys.find(table_rows(stored), ["account_id"])
         tables = (
             hot.join(old, senders, "left_anti").select(old.columns).union(new.select(old.columns))
-            for old, new in zip(stored, with_unused_keys(clean.warehouse, stored))
+            for old, new in zip(stored, with_unused_keys(clean.warehouse, *stored))
         )
         merged = Warehouse(*tables).write(folder)
         return write_table(_outcome(stored, merged, senders), folder, "reload_summary")

@@ -8,6 +8,8 @@ from cartledger.operators.ranges.activity import Activity
 from cartledger.operators.ranges.selection import Ranges
 from cartledger.plans import dashboard_data, pages
 from cartledger.plans.dashboards import build_dashboards
+from cartledger.plans.rollups import publish_rollups
+from cartledger.sources.filesystem import child
 from cartledger.sources.scratch import target_or_new
 from cartledger.sources.tables import read_table
 from cartledger.sources.warehouse import Warehouse
@@ -29,7 +31,7 @@ def build_preset_dashboards(
     """Store every panel for each account's preset ranges and return the headline figures."""
     _, items, refunds = Warehouse.read(spark, folder)
     target = target_or_new(spark, target, "dashboards")
-    return build_dashboards(Ranges.presets(items), Activity(items, refunds), target)
+    return build_dashboards(Ranges.presets(items), Activity.of_accounts(items, refunds), target)
 
 
 def build_requested_dashboards(
@@ -39,7 +41,18 @@ def build_requested_dashboards(
     _, items, refunds = Warehouse.read(spark, folder)
     ranges = Ranges.requested(read_table(spark, folder, "range_requests"), items)
     target = target_or_new(spark, target, "dashboards")
-    return build_dashboards(ranges, Activity(items, refunds), target)
+    return build_dashboards(ranges, Activity.of_accounts(items, refunds), target)
+
+
+def build_warehouse_dashboard(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
+    """Roll all accounts up together, and store their joint dashboard from those rollups."""
+    _, items, refunds = Warehouse.read(spark, folder)
+    target = target_or_new(spark, target, "warehouse_dashboard")
+    everyone = Activity.of_everyone(*publish_rollups(items, child(target, "rollups")), refunds)
+    headline = build_dashboards(Ranges.presets(everyone.cells), everyone, child(target, "panels"))
+    return headline.drop("account_id")
 
 
 def publish_dashboard_pages(

@@ -1,6 +1,7 @@
 """What the jobs of ``dashboards`` return, in DuckDB SQL."""
 
 from cartledger.queries import ranges_sql
+from cartledger.queries.shared_sql import as_one_account
 
 EXPORT_DASHBOARD_DATA = """
 WITH entries AS (
@@ -53,3 +54,7 @@ WITH range_requests AS (
 SELECT account_id, preset, figures.* EXCLUDE (request_id)
 FROM ({BUILD_REQUESTED_DASHBOARDS}) figures JOIN range_requests USING (request_id)
 """
+
+BUILD_WAREHOUSE_DASHBOARD = f"""
+SELECT * EXCLUDE (account_id) FROM ({as_one_account(BUILD_PRESET_DASHBOARDS)})
+"""

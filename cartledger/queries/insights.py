@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartledger.operators import home_zones, summaries, trends
+from cartledger.plans.rollups import publish_rollups, publish_sketches
 from cartledger.sources.scratch import target_or_new
 from cartledger.sources.tables import read_rules, read_staged_exports, read_table
-from cartledger.sources.versions import publish_tables
 from cartledger.sources.warehouse import Warehouse
 
 
@@ -49,20 +49,16 @@ def late_night_by_home_zone(spark: SparkSession, folder: str) -> DataFrame:
 def daily_rollup(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish the ``daily`` rollup and the spend per order and day; return the former."""
     items = Warehouse.read(spark, folder).items
-    tables = {
-        "daily": summaries.daily_rollup(items),
-        "order_daily": summaries.order_daily_spend(items),
-    }
-    return publish_tables(spark, target_or_new(spark, target, "rollup"), tables)["daily"]
+    return publish_rollups(items, target_or_new(spark, target, "rollups")).daily
 
 
 def approx_distinct_orders(
     spark: SparkSession, folder: str, target: str | None = None
 ) -> DataFrame:
     """Publish one sketch per day, and estimate every period's orders and shoppers from them."""
-    tables = {"daily_sketches": summaries.daily_sketches(Warehouse.read(spark, folder).items)}
-    written = publish_tables(spark, target_or_new(spark, target, "sketches"), tables)
-    return summaries.distinct_estimates(written["daily_sketches"])
+    items = Warehouse.read(spark, folder).items
+    sketches = publish_sketches(items, target_or_new(spark, target, "sketches"))
+    return summaries.distinct_estimates(sketches)
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,14 @@
 """The results of ``reporting`` in DuckDB SQL."""
 
-from cartledger.queries.shared_sql import IS_LATE, MONEY, STORED_ORDERS, money_sum, ratio, rounded
+from cartledger.queries.shared_sql import (
+    IS_LATE,
+    MONEY,
+    STORED_ORDERS,
+    as_one_account,
+    money_sum,
+    ratio,
+    rounded,
+)
 
 _SPEND = f"{money_sum('total')} AS spend"
 
@@ -110,8 +118,7 @@ FROM (
 
 def _measures_of(name: str, report: str, label: str | None = None, ranked: bool = True) -> str:
     """A report over all rows taken as one account's, with a row per result row and measure."""
-    for table in ("wh_orders", "wh_items", "wh_refunds"):
-        report = report.replace(table, f"(SELECT * REPLACE (0 AS account_id) FROM {table})")
+    report = as_one_account(report)
     text = f'"{label}"' if label else "''"
     row_no = "" if ranked else f", {_row_no(text)}"
     dropped = f"account_id, {text}" if label else "account_id"

@@ -9,6 +9,13 @@ BAND_NUMBER = """CASE WHEN total < 0 THEN 0 WHEN total < 10 THEN 1 WHEN total <
     WHEN total < 1000000000000 THEN 6 ELSE 0 END"""
 
 
+def as_one_account(sql: str) -> str:
+    """The same statement with all rows of the warehouse belonging to account 0."""
+    for table in ("wh_orders", "wh_items", "wh_refunds"):
+        sql = sql.replace(table, f"(SELECT * REPLACE (0 AS account_id) FROM {table})")
+    return sql
+
+
 def money_sum(amount: str, where: str = "true") -> str:
     """A sum in cents that is 0 over no rows."""
     return f"coalesce(sum({amount}) FILTER ({where}), 0)::{MONEY}"

@@ -6,15 +6,18 @@ import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartledger.sources.filesystem import child, create_session_folder
+from cartledger.sources.filesystem import OwnFolder, child
+from cartledger.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _log = logging.getLogger(__name__)
+_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,11 +41,27 @@ def target_or_new(spark: SparkSession, target: str | None, job: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back, which fixes them and cuts lineage."""
+    """Write rows to the shared folder and read them back, which fixes them and cuts lineage.
+
+    They stay until the enclosing ``scratch_scope`` ends, or else the application.
+    """
     spark = rows.sparkSession
-    path = child(create_session_folder(spark, shared_folder(spark), "scratch"), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = OwnFolder(spark, shared_folder(spark), "scratch")
+    _scope.get([]).append(folder)
+    return write_table(rows, folder.path, "rows")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what is materialized inside the block at its end, for jobs that run on and on."""
+    made: list[OwnFolder] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 @contextmanager

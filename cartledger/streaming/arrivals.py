@@ -17,7 +17,13 @@ from cartledger.functions.dates import DEFAULT_ZONE
 from cartledger.operators.export_files import FILE_KINDS, LOADED, candidate, export_status
 from cartledger.operators.frames import stack
 from cartledger.operators.skew import HotKeys
-from cartledger.plans.load import LOAD_MEASURES, load_summary, table_rows, with_unused_keys
+from cartledger.plans.load import (
+    LOAD_MEASURES,
+    highest_keys,
+    load_summary,
+    table_rows,
+    with_unused_keys,
+)
 from cartledger.plans.load_files import clean_export_files, numbered_exports
 from cartledger.sources.schemas import SCHEMAS
 from cartledger.sources.scratch import materialize
@@ -36,6 +42,7 @@ TABLES = {
         key=["account_id"],
     ),
     **{name: Table(SCHEMAS[name]) for name in TABLE_NAMES},
+    "highest_keys": Table("order_key bigint, item_id bigint, refund_id bigint"),
 }
 
 _CHOICES = [kind.column for kind in FILE_KINDS]
@@ -121,8 +128,9 @@ def _chosen_uploads(uploads: DataFrame, due: DataFrame) -> DataFrame:
 
 def _load(files: DataFrame, due: DataFrame, rules: RuleSet, zone: str, batch: Batch) -> DataFrame:
     with clean_export_files(files, due, rules, zone) as clean:
-        fresh = with_unused_keys(clean.warehouse, Warehouse(*map(batch.store.read, TABLE_NAMES)))
+        fresh = with_unused_keys(clean.warehouse, batch.store.read("highest_keys"))
         writes = [partial(batch.write, name, rows) for name, rows in zip(TABLE_NAMES, fresh)]
         written = Warehouse(*side_by_side(files.sparkSession, writes))
+        batch.write("highest_keys", highest_keys(*written))
         summary = materialize(load_summary(written, clean.skipped, due.select("account_id")))
     return summary.withColumn("loaded_in", F.lit(batch.number))

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from cartledger.operators.skew import HotKeys
 from cartledger.sources.filesystem import child
+from cartledger.sources.scratch import scratch_scope
 from cartledger.sources.tables import table_path, write_table
 from cartledger.sources.versions import new_version, published_versions
 
@@ -51,7 +53,8 @@ class Store:
         paths = [table_path(folder, name) for no, folder in versions.items() if no >= oldest]
         rows = self.spark.read.schema(schema).parquet(*paths)
         if only is not None:
-            rows = rows.join(only, only.columns, "left_semi").select(schema.names)
+            hot = HotKeys(only.columns) if key else HotKeys.find(rows, only.columns)
+            rows = hot.join(rows, only, "left_semi").select(schema.names)
         return _latest(rows, key) if key and len(paths) > 1 else rows
 
     def follow(
@@ -67,7 +70,7 @@ class Store:
                 # The tables have this batch, but the stream's own state may still need it.
                 rows.write.format("noop").mode("append").save()
                 return
-            with new_version(self.spark, self.target, batch_no) as folder:
+            with new_version(self.spark, self.target, batch_no) as folder, scratch_scope():
                 batch = Batch(self, batch_no, folder)
                 apply(rows, batch)
                 for name in self.tables.keys() - batch.written:

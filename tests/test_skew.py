@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cartledger.operators.export_files import ORDER_FILE, read_order_files
 from cartledger.operators.linking import connected_components
 from cartledger.operators.numbering import number_rows
 from cartledger.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys
-from tests.support import assert_same_rows, setting, tuples
+from tests.support import assert_same_rows, frame, setting, tuples
 
 ROWS = 30_000
 
@@ -78,6 +79,15 @@ def test_numbering_within_groups_that_span_slices(spark):
     assert_same_rows(number_rows(rows, "place", ["rank"], within=["group"]), expected)
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_one_large_file_is_parsed_by_many_tasks(spark):
+    text = "\n".join(["Order ID", *map(str, range(1, ROWS))])
+    file = {"file_id": 1, "account_id": 1, "file_path": ORDER_FILE.name, "file_text": text}
+    records = read_order_files(frame(spark, "export_files", [file]))
+    assert tuples(records, "record_no", "order_id") == [(n, str(n)) for n in range(1, ROWS)]
+    assert largest_task_share(records) < 0.3
+
+
 def test_components_of_long_chains_rings_and_hubs(spark):
     nodes = Random(3).sample(range(-5_000, 5_000), 2_000)
     chain, ring, star = nodes[:200], sorted(nodes[200:260]), sorted(nodes[260:])

@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from cartledger.sources import versions
-from cartledger.sources.scratch import cached, materialize, shared_folder
+from cartledger.sources.filesystem import exists
+from cartledger.sources.scratch import cached, materialize, scratch_scope, shared_folder
 from cartledger.sources.versions import (
     ConcurrentRunError,
     current_version,
@@ -45,6 +46,13 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_frees_only_what_was_made_inside_it(spark):
+    [outside] = materialize(spark.range(0, 5, numPartitions=1)).inputFiles()
+    with scratch_scope():
+        [inside] = materialize(spark.range(0, 5, numPartitions=1)).inputFiles()
+    assert (exists(spark, outside), exists(spark, inside)) == (True, False)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
