@@ -14,7 +14,7 @@ _QUOTED = r'(?>"[^"]*(?:""[^"]*)*+"?)'
 _BARE = r"(?>[^,\r\n]*(?:\r(?!\n)[^,\r\n]*)*+)"
 _FIELD = f"{_QUOTED}?+{_BARE}"
 # A record starts at neither a line end nor a byte-order mark, so the search steps over those.
-_RECORD = rf"(?!\r?\n|\z|\A﻿){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf"(?!\r?\n|\z|\A\ufeff){_FIELD}(?:,{_FIELD})*+"
 
 
 def records(text: Column) -> Column:

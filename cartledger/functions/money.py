@@ -41,7 +41,7 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """Quotient rounded to ``places`` decimals, halves away from zero; null for a zero denominator.
 
-    Spark's decimal division rounds by itself, and rounding that again can move a value across
+    Spark's decimal quotient is already rounded, and rounding that again can move a value across
     a tie. Integer division decides the tie on the exact quotient.
     """
     top, bottom = numerator.cast(_EXACT), denominator.cast(_EXACT)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartledger.functions.categories import OTHER_CATEGORY
 from cartledger.functions.parsing import or_empty
 from cartledger.sources.filesystem import child
-from cartledger.sources.scratch import cached
+from cartledger.sources.scratch import materialize
 from cartledger.sources.tables import side_by_side, write_table
 from cartledger.sources.versions import current_version, new_version
 
@@ -35,17 +35,17 @@ def train(examples: DataFrame) -> PipelineModel:
         examples = examples.sparkSession.range(1).select(
             F.lit("").alias("product_name"), F.lit(OTHER_CATEGORY).alias("category")
         )
-    worded = _with_words(examples).select("words", "category")
-    with cached(worded):
-        indexer = StringIndexer(
-            inputCol="category", outputCol="label", stringOrderType="alphabetAsc"
-        ).fit(worded)
-        stages = [
-            CountVectorizer(inputCol="words", outputCol="features", binary=True, vocabSize=MAX_WORDS),
-            LogisticRegression(family="multinomial", regParam=0.01, elasticNetParam=0.3, maxIter=20),
-            IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
-        ]
-        return Pipeline(stages=stages).fit(indexer.transform(worded))
+    distinct = materialize(_with_words(examples).groupBy("words", "category").count())
+    indexer = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc")
+    labeller = indexer.fit(distinct)
+    stages = [
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WORDS),
+        LogisticRegression(
+            family="multinomial", weightCol="count", regParam=0.01, elasticNetParam=0.3, maxIter=20
+        ),
+        IndexToString(inputCol="prediction", outputCol="predicted", labels=labeller.labels),
+    ]
+    return Pipeline(stages=stages).fit(labeller.transform(distinct))
 
 
 def predict(model: PipelineModel, products: DataFrame) -> DataFrame:
@@ -90,4 +90,4 @@ def learn_product_categories(
 def _with_words(products: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower(or_empty("product_name")), F.lit(r"\p{L}+"), 0)
     # The empty word keeps the vocabulary from being empty when no name has a letter.
-    return products.withColumn("words", F.array_append(words, ""))
+    return products.withColumn("words", F.array_union(words, F.lit([""])))

@@ -51,7 +51,7 @@ def order_outcomes(items: DataFrame, refunds: DataFrame, cutoff: date) -> DataFr
 
 
 def score_orders(orders: DataFrame, cutoff: date) -> DataFrame:
-    """Learn from the ``order_outcomes`` with a label and give the others a ``refund_probability``."""
+    """Learn from labelled ``order_outcomes`` and give the others a ``refund_probability``."""
     is_past = F.col("label").isNotNull()
     past_orders, past_refunds = orders.agg(F.count("label"), F.sum("label")).first()
     base_rate = ((past_refunds or 0) + 1) / (past_orders + 2)

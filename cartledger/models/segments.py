@@ -21,7 +21,8 @@ SEGMENTS = 6
 
 def shopper_measures(items: DataFrame, refunds: DataFrame) -> DataFrame:
     """``MEASURES`` over the whole history of each account that has items."""
-    rows = stack(Activity.of_accounts(items, refunds).purchases, refunds.select("account_id", "amount"))
+    days = Activity.of_accounts(items, refunds).purchases
+    rows = stack(days, refunds.select("account_id", "amount"))
     # A few credits can make the share absurd, and k-means would spend a segment on that outlier.
     refund_pct = ratio_or_zero(F.sum("amount") * 100, F.sum("spend"))
     span = days_spanned(F.min("day"), F.max("day"))

@@ -11,32 +11,39 @@ of its lists picks up. Joining the lists of the parts gives the one document.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartledger.functions.money import MONEY
 from cartledger.operators.frames import stack
-from cartledger.operators.numbering import number_rows
+from cartledger.operators.numbering import number_rows, ranked_at_any_size
 from cartledger.operators.skew import HotKeys
+from cartledger.sources.scratch import materialize
 
+# The most entries that any list of a document has.
 PART_ROWS = 20_000
 
 DOCUMENT_SCHEMA = """
     account_id bigint, part bigint,
     start struct<items: bigint, refunds: bigint, catNames: int, payNames: int, reasonNames: int>,
     catNames array<string>, payNames array<string>, reasonNames array<string>,
-    items array<array<string>>, refunds array<array<string>>
+    items array<array<string>>, refunds array<array<string>>, split boolean
 """
 
+# Items and refunds are handled together as entries, whose ``name`` is the category or the reason.
 ITEM, REFUND = "item", "refund"
-
+_ROW_LISTS = {"items": ITEM, "refunds": REFUND}
+_NAME_LISTS = {
+    "catNames": ("items", "name"),
+    "payNames": ("items", "payment"),
+    "reasonNames": ("refunds", "name"),
+}
+_INDEX_OF = {"name": "name_idx", "payment": "pay_idx"}
 _LIST = ("account_id", "kind")
 _LIST_ORDER = ("local_date", "row_id")
-_INDEX_OF = {"name": "name_idx", "payment": "pay_idx"}
-_ENTRY_COLUMNS = (
+_DECODED = (
     *_LIST,
     "seq",
     "order_key",
@@ -54,8 +61,59 @@ _ENTRY_COLUMNS = (
 def encode(
     items: DataFrame, refunds: DataFrame, meta: Mapping[str, str], part_rows: int = PART_ROWS
 ) -> DataFrame:
-    """The ``json`` text of every document, and whether its account may be ``split`` into parts."""
-    entries = stack(
+    """One row per document, with ``split`` saying whether its account has several."""
+    entries = _entries(items, refunds)
+    lengths = entries.groupBy(*_LIST).count()
+    too_long = materialize(lengths.where(F.col("count") > part_rows).select("account_id"))
+    if too_long.isEmpty():
+        documents = _whole_documents(entries)
+    else:
+        hot = HotKeys.find(entries, ["account_id"])
+        documents = stack(
+            _whole_documents(hot.join(entries, too_long, "left_anti")),
+            _split_documents(hot.join(entries, too_long, "left_semi"), hot, part_rows),
+        )
+    return documents.select(
+        "account_id",
+        "part",
+        "start",
+        F.struct(*(F.lit(text).alias(field) for field, text in meta.items())).alias("meta"),
+        *_NAME_LISTS,
+        *_ROW_LISTS,
+        F.array().cast("array<date>").alias("cancelledDates"),
+        "split",
+    )
+
+
+def decode_whole(documents: DataFrame) -> DataFrame:
+    """One row per item and refund of documents that hold all names of their account."""
+    names = F.when(F.col("kind") == ITEM, F.col("catNames")).otherwise(F.col("reasonNames"))
+    decoded = {"name": F.get(names, "name_idx"), "payment": F.get("payNames", "pay_idx")}
+    return _unpack(documents).withColumns(decoded).select(*_DECODED)
+
+
+def decode_split(documents: DataFrame) -> DataFrame:
+    """One row per item and refund of documents whose names may stand in an earlier part."""
+
+    def names(field: str) -> DataFrame:
+        rows, text = _NAME_LISTS[field]
+        listed = documents.select("account_id", "start", F.posexplode(field).alias("place", text))
+        index = (F.col("start")[field] + F.col("place")).alias(_INDEX_OF[text])
+        return listed.select("account_id", F.lit(_ROW_LISTS[rows]).alias("kind"), index, text)
+
+    dictionaries = {
+        "name_idx": stack(names("catNames"), names("reasonNames")),
+        "pay_idx": names("payNames"),
+    }
+    hot = HotKeys.find(documents, ["account_id"], fan_out=PART_ROWS)
+    entries = _unpack(documents).drop(*_NAME_LISTS)
+    for index, dictionary in dictionaries.items():
+        entries = hot.join(entries, dictionary, "left", also_on=["kind", index])
+    return entries.select(*_DECODED)
+
+
+def _entries(items: DataFrame, refunds: DataFrame) -> DataFrame:
+    return stack(
         items.select(
             "account_id",
             F.lit(ITEM).alias("kind"),
@@ -78,107 +136,78 @@ def encode(
             F.lit("").alias("payment"),
         ),
     )
-    hot = HotKeys.find(entries, ["account_id"])
-    indexed = [_index_in_windows(entries.where(~hot.is_hot))]
-    if hot:
-        indexed.append(_index_across_tasks(entries.where(hot.is_hot), hot))
-    return stack(*(_pack(rows, meta, part_rows) for rows in indexed))
 
 
-def decode_whole(documents: DataFrame) -> DataFrame:
-    """One row per item and refund of documents that hold all names of their account."""
-    is_item = F.col("kind") == ITEM
-    names = F.when(is_item, F.col("catNames")).otherwise(F.col("reasonNames"))
-    decoded = {"name": F.get(names, "name_idx"), "payment": F.get("payNames", "pay_idx")}
-    return _unpack(documents).withColumns(decoded).select(*_ENTRY_COLUMNS)
+def _whole_documents(entries: DataFrame) -> DataFrame:
+    """With all of an account's entries in one row, its dictionaries are array operations."""
 
+    def index(entry: Column, field: str) -> Column:
+        return F.array_position(field, entry[_NAME_LISTS[field][1]]) - 1
 
-def decode_split(documents: DataFrame) -> DataFrame:
-    """One row per item and refund of documents whose names may stand in an earlier part."""
-
-    def names(field: str, kind: str, text: str) -> DataFrame:
-        listed = documents.select("account_id", "start", F.posexplode(field).alias("place", text))
-        index = (F.col("start")[field] + F.col("place")).alias(_INDEX_OF[text])
-        return listed.select("account_id", F.lit(kind).alias("kind"), index, text)
-
-    dictionaries = {
-        "name_idx": stack(names("catNames", ITEM, "name"), names("reasonNames", REFUND, "name")),
-        "pay_idx": names("payNames", ITEM, "payment"),
+    columns = {
+        "part": F.lit(0),
+        "split": F.lit(False),
+        "start": F.struct(*(F.lit(0).alias(field) for field in (*_ROW_LISTS, *_NAME_LISTS))),
     }
-    hot = HotKeys.find(documents, ["account_id"], fan_out=PART_ROWS)
-    entries = _unpack(documents).drop("start", "catNames", "payNames", "reasonNames")
-    for index, dictionary in dictionaries.items():
-        entries = hot.join(entries, dictionary, "left", also_on=["kind", index])
-    return entries.select(*_ENTRY_COLUMNS)
-
-
-def _index_in_windows(entries: DataFrame) -> DataFrame:
-    """Add ``seq``, and for each text its index and the ``seq`` at which it first appears."""
-    in_list = Window.partitionBy(*_LIST)
-    seq = F.row_number().over(in_list.orderBy(*_LIST_ORDER)) - 1
-    indexed = entries.repartition("account_id").withColumn("seq", seq)
-    for text, index in _INDEX_OF.items():
-        first = f"{text}_first"
-        indexed = indexed.withColumn(first, F.min("seq").over(Window.partitionBy(*_LIST, text)))
-        indexed = indexed.withColumn(index, F.dense_rank().over(in_list.orderBy(first)) - 1)
-    return indexed
+    for field, (rows, text) in _NAME_LISTS.items():
+        columns[field] = F.array_distinct(F.col(rows)[text])
+    packed = _packed(entries.repartition("account_id"), ["account_id"], _LIST_ORDER)
+    return _as_arrays(packed.withColumns(columns), index)
 
 
-def _index_across_tasks(entries: DataFrame, hot: HotKeys) -> DataFrame:
-    """``_index_in_windows`` for accounts that are too large for a window."""
+def _split_documents(entries: DataFrame, hot: HotKeys, part_rows: int) -> DataFrame:
+    """Entries and dictionaries are numbered across tasks first, and only then cut into parts."""
     indexed = numbered = number_rows(entries, "seq", _LIST_ORDER, within=_LIST)
     for text, index in _INDEX_OF.items():
-        first = f"{text}_first"
-        texts = numbered.groupBy(*_LIST, text).agg(F.min("seq").alias(first))
-        dictionary = number_rows(texts, index, [first], within=_LIST)
+        firsts = numbered.groupBy(*_LIST, text).agg(F.min("seq").alias("first_seq"))
+        in_order = ranked_at_any_size(materialize(firsts), _LIST, ["first_seq"])
+        dictionary = in_order.withColumn(index, F.col("row_no") - 1).drop("row_no")
+        introduced = F.when(F.col("seq") == F.col("first_seq"), F.struct(text, index))
         indexed = hot.join(indexed, dictionary, also_on=["kind", text])
-    return indexed
-
-
-def _pack(indexed: DataFrame, meta: Mapping[str, str], part_rows: int) -> DataFrame:
-    seq, is_item = F.col("seq"), F.col("kind") == ITEM
-    day = F.concat(F.lit('"'), "local_date", F.lit('"'))
-    item = ("order_key", day, "local_hour", "amount", "name_idx", "pay_idx", "shipping_charge")
-    new_name, new_payment = seq == F.col("name_first"), seq == F.col("payment_first")
-    # Per list: the rows that feed it, their place in it, and their value.
-    name_lists = {
-        "catNames": (is_item & new_name, "name_idx", F.col("name")),
-        "payNames": (is_item & new_payment, "pay_idx", F.col("payment")),
-        "reasonNames": (~is_item & new_name, "name_idx", F.col("name")),
-    }
-    row_lists = {
-        "items": (is_item, "seq", _json_array(*item)),
-        "refunds": (~is_item, "seq", _json_array("order_key", "amount", "name_idx")),
-    }
-    contents, starts = [], []
-    for field, (feeds, place, value) in (name_lists | row_lists).items():
-        placed = F.collect_list(F.when(feeds, F.struct(place, value.alias("value"))))
-        contents.append(F.sort_array(placed)["value"].alias(field))
-        starts.append(F.min(F.when(feeds, F.col(place))).alias(field))
-    parts = indexed.groupBy("account_id", F.floor(seq / part_rows).alias("part")).agg(
-        F.struct(*starts).alias("start"), *contents
-    )
-
-    members = {
-        "account_id": F.col("account_id").cast("string"),
-        "part": F.col("part").cast("string"),
-        "start": F.to_json("start"),
-        "meta": F.lit(json.dumps(dict(meta), separators=(",", ":"))),
-        **{field: F.to_json(field) for field in name_lists},
-        **{field: _json_array(field) for field in row_lists},
-        "cancelledDates": F.lit("[]"),
-    }
-    pairs = [F.concat(F.lit(f'"{field}":'), text) for field, text in members.items()]
-    is_full = F.greatest(F.size("items"), F.size("refunds")) == part_rows
-    return parts.select(
-        F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}")).alias("json"),
-        (is_full | (F.col("part") > 0)).alias("split"),
+        indexed = indexed.withColumn(f"new_{text}", introduced).drop("first_seq")
+
+    parts = indexed.withColumn("part", F.floor(F.col("seq") / part_rows))
+    columns = {"split": F.lit(True)}
+    starts = [(F.col("part") * part_rows).alias(field) for field in _ROW_LISTS]
+    for field, (rows, text) in _NAME_LISTS.items():
+        new = F.array_compact(F.col(rows)[f"new_{text}"])
+        columns[field] = new[text]
+        starts.append(F.array_min(new[_INDEX_OF[text]]).alias(field))
+    columns["start"] = F.struct(*starts)
+    packed = _packed(parts, ["account_id", "part"], ["seq"]).withColumns(columns)
+    return _as_arrays(packed, lambda entry, field: entry[_INDEX_OF[_NAME_LISTS[field][1]]])
+
+
+def _packed(entries: DataFrame, document: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per document, with its ``items`` and ``refunds`` as sorted arrays of entries."""
+    others = [name for name in entries.columns if name not in (*document, *order, "kind")]
+    entry = F.struct(*order, *others)
+    lists = [
+        F.sort_array(F.collect_list(F.when(F.col("kind") == kind, entry))).alias(field)
+        for field, kind in _ROW_LISTS.items()
+    ]
+    return entries.groupBy(*document).agg(*lists)
+
+
+def _as_arrays(packed: DataFrame, index: Callable[[Column, str], Column]) -> DataFrame:
+    """Turn entries into their JSON form. ``index`` finds an entry's place in a name list."""
+
+    def item(entry: Column) -> Column:
+        bought = [entry[name] for name in ("order_key", "local_date", "local_hour", "amount")]
+        indexes = index(entry, "catNames"), index(entry, "payNames")
+        return _mixed(*bought, *indexes, entry["shipping_charge"])
+
+    def refund(entry: Column) -> Column:
+        return _mixed(entry["order_key"], entry["amount"], index(entry, "reasonNames"))
+
+    return packed.withColumns(
+        {"items": F.transform("items", item), "refunds": F.transform("refunds", refund)}
     )
 
 
-def _json_array(*values: Column | str) -> Column:
-    """``to_json`` cannot write an array whose values differ in type."""
-    return F.concat(F.lit("["), F.concat_ws(",", *values), F.lit("]"))
+def _mixed(*values: Column) -> Column:
+    """An array whose values keep their own types in JSON."""
+    return F.array(*(value.cast("variant") for value in values))
 
 
 def _unpack(documents: DataFrame) -> DataFrame:
@@ -189,13 +218,13 @@ def _unpack(documents: DataFrame) -> DataFrame:
     def value(in_item: int, in_refund: int | None = None) -> Column:
         return F.get("entry", F.when(is_item, in_item).otherwise(in_refund))
 
-    carried = ("account_id", "start", "catNames", "payNames", "reasonNames")
     entries = documents.withColumn("item_count", F.size("items")).select(
-        *carried, item_count, F.posexplode(F.concat("items", "refunds")).alias("place", "entry")
+        "*", F.posexplode(F.concat("items", "refunds")).alias("place", "entry")
     )
     seq = F.when(is_item, start["items"] + place).otherwise(start["refunds"] + place - item_count)
     return entries.select(
-        *carried,
+        "account_id",
+        *_NAME_LISTS,
         F.when(is_item, ITEM).otherwise(REFUND).alias("kind"),
         seq.alias("seq"),
         value(0, 0).cast("long").alias("order_key"),

@@ -40,7 +40,7 @@ def late_night_by_home_zone(
 
 
 def region_zones(spark: SparkSession) -> list[str]:
-    """UTC and the IANA ``Area/Location`` names that the JVM can convert to; any other would fail."""
+    """UTC and the IANA ``Area/Location`` names that the JVM knows; it fails on any other."""
     java = spark._jvm.java
     names = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds()).split(",")
     regions = (name for name in names if "/" in name and not name.startswith("SystemV/"))

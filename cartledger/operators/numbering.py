@@ -56,7 +56,7 @@ def _with_table_shifts(slices: DataFrame) -> DataFrame:
     """One number per slice is needed, so they go into the plan as a constant."""
     sizes = dict(slices.groupBy("_slice").count().collect())
     earlier = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    starts = F.lit(list(accumulate(earlier, initial=0)))
+    starts = F.expr(f"array({', '.join(map(str, accumulate(earlier, initial=0)))})")
     return slices.withColumn("_shift", starts[F.col("_slice")])
 
 

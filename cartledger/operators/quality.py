@@ -148,15 +148,17 @@ def _link_checks(warehouse: Warehouse) -> DataFrame:
     )
     orders = warehouse.orders.select("order_key", "order_date", F.lit(True).alias("stored"))
     stored = F.col("stored").isNotNull()
-    violations = {
-        ("unknown_order", "wh_items"): count_sum(F.when(~stored, F.col("items"))),
-        ("unknown_order", "wh_refunds"): count_sum(F.when(~stored, F.col("refunds"))),
-        ("no_items", "wh_orders"): F.count_if(stored & F.col("items").isNull()),
-        ("wrong_order_date", "wh_orders"): F.count_if(F.col("order_date") != F.col("first_day")),
-    }
+
+    def rule(name: str, table: str, violations: Column) -> Column:
+        names = F.lit(name).alias("rule_name"), F.lit(table).alias("table_name")
+        return F.struct(*names, violations.alias("violations"))
+
+    misdated = F.col("order_date") != F.col("first_day")
     rows = [
-        F.struct(F.lit(rule).alias("rule_name"), F.lit(table).alias("table_name"), n.alias("violations"))
-        for (rule, table), n in violations.items()
+        rule("unknown_order", "wh_items", count_sum(F.when(~stored, F.col("items")))),
+        rule("unknown_order", "wh_refunds", count_sum(F.when(~stored, F.col("refunds")))),
+        rule("no_items", "wh_orders", F.count_if(stored & F.col("items").isNull())),
+        rule("wrong_order_date", "wh_orders", F.count_if(misdated)),
     ]
     counts = uses.join(orders, "order_key", "full").agg(F.array(*rows).alias("rows"))
     return counts.select(F.inline("rows"))

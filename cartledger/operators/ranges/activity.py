@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cartledger.functions.dates import is_weekend
 from cartledger.functions.labels import is_late_night
 from cartledger.functions.money import money_sum
 from cartledger.operators.orders import refunds_by_order_date
+from cartledger.operators.skew import fits_one_task
 from cartledger.operators.summaries import as_cells, cell_sums
 
 
@@ -26,6 +27,7 @@ class Activity:
     cells: DataFrame
     order_days: DataFrame
     refunds: DataFrame
+    wanted_accounts: DataFrame | None = None
 
     @classmethod
     def of_accounts(cls, items: DataFrame, refunds: DataFrame) -> Activity:
@@ -34,23 +36,27 @@ class Activity:
 
     @classmethod
     def of_everyone(cls, daily: DataFrame, order_daily: DataFrame, refunds: DataFrame) -> Activity:
-        """All accounts as one with the id 0, from the stored rollups and without reading an item."""
+        """All accounts as one with the id 0, from the stored rollups instead of the items."""
         tables = (daily, order_daily, refunds)
         return cls(*(table.withColumn("account_id", F.lit(0).cast("long")) for table in tables))
 
+    def for_requests(self, requests: DataFrame) -> Activity:
+        """If there are few enough requests to broadcast, skip all other accounts at the scan."""
+        if not fits_one_task(requests):
+            return self
+        return replace(self, wanted_accounts=requests.select("account_id"))
+
     @cached_property
     def purchases(self) -> DataFrame:
         """What was bought on each purchase day. Every measure adds up over days."""
         late_items = F.sum(F.when(is_late_night(F.col("local_hour")), F.col("items")))
-        days = self.cells.groupBy("account_id", _purchase_day()).agg(
-            *cell_sums(), late_items.alias("late_items")
-        )
+        days = self._cells_by_day().agg(*cell_sums(), late_items.alias("late_items"))
         weekend_spend = F.when(is_weekend("day"), F.col("spend"))
         return days.withColumns({"weekend_spend": weekend_spend, "shop_days": F.lit(1)})
 
     def purchases_by(self, label: str) -> DataFrame:
         """Spend and items per day and value of a column of the cells."""
-        return self.cells.groupBy("account_id", _purchase_day(), label).agg(
+        return self._cells_by_day(label).agg(
             money_sum("spend").alias("spend"), F.sum("items").alias("items")
         )
 
@@ -61,10 +67,12 @@ class Activity:
         Distinct orders do not add up over days, but first sightings do: an order counts in a period
         on the one day whose ``previous_day`` is null or lies before the period.
         """
-        order_days = self.order_days.select("account_id", "order_key", _purchase_day()).distinct()
         timeline = Window.partitionBy("account_id", "order_key").orderBy("day")
         return (
-            order_days.withColumn("previous_day", F.lag("day").over(timeline))
+            self._wanted(self.order_days)
+            .select("account_id", "order_key", _purchase_day())
+            .distinct()
+            .withColumn("previous_day", F.lag("day").over(timeline))
             .groupBy("account_id", "day", "previous_day")
             .agg(F.count("*").alias("orders"))
         )
@@ -73,7 +81,7 @@ class Activity:
     def refunded(self) -> DataFrame:
         """Money and orders refunded, on the day on which the order was placed."""
         return (
-            refunds_by_order_date(self.order_days, self.refunds)
+            refunds_by_order_date(self.order_days, self._wanted(self.refunds))
             .groupBy("account_id", _order_day())
             .agg(money_sum("refunded").alias("refunded"), F.count("*").alias("refunded_orders"))
         )
@@ -82,7 +90,7 @@ class Activity:
     def reasons(self) -> DataFrame:
         """The number of refunds per reason, on the day on which the order was placed."""
         return (
-            refunds_by_order_date(self.order_days, self.refunds, "reason")
+            refunds_by_order_date(self.order_days, self._wanted(self.refunds), "reason")
             .groupBy("account_id", _order_day(), "reason")
             .agg(F.sum("refunds").alias("refunds"))
         )
@@ -105,6 +113,14 @@ class Activity:
             F.min(F.when(after_break, F.col("previous_day"))).alias("previous_day"),
         )
 
+    def _cells_by_day(self, *labels: str) -> GroupedData:
+        return self._wanted(self.cells).groupBy("account_id", _purchase_day(), *labels)
+
+    def _wanted(self, rows: DataFrame) -> DataFrame:
+        if self.wanted_accounts is None:
+            return rows
+        return rows.join(self.wanted_accounts, "account_id", "left_semi")
+
 
 def orders_new_since(start: Column) -> Column:
     """The ``orders`` of an ``Activity.orders`` row if no earlier day from ``start`` on has them."""

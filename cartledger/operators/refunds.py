@@ -43,10 +43,7 @@ def latest_batches(completed: DataFrame) -> DataFrame:
 
     Creation dates are compared as text, so that unreadable ones still have an order.
     """
-    hot_payouts = HotKeys.find(completed, PAYOUT)
-    marked = hot_payouts.with_totals(completed, latest=F.max("creation_date"))
-    # Not ``==``: Spark would make that a join key, at the price of another shuffle.
-    return marked.where(F.col("creation_date") >= F.col("latest")).select(*completed.columns)
+    return _latest_batches(completed, HotKeys.find(completed, PAYOUT))
 
 
 def settle_refunds(completed: DataFrame, orders: DataFrame) -> DataFrame:
@@ -56,7 +53,12 @@ def settle_refunds(completed: DataFrame, orders: DataFrame) -> DataFrame:
     matched rows, ``amount``: the claim in cents, scaled down if the order's claims break the cap.
     """
     hot_orders = HotKeys.find(completed, ORDER)
-    claims = latest_batches(completed).withColumn("claimed", parse_amount(F.col("refund_amount")))
+    if hot_orders:
+        latest = latest_batches(completed)
+    else:
+        # No payout is hot either, and one shuffle by order serves both windows and the join.
+        latest = _latest_batches(completed.repartition(*ORDER), HotKeys(PAYOUT))
+    claims = latest.withColumn("claimed", parse_amount(F.col("refund_amount")))
     claims = hot_orders.with_totals(claims.drop("refund_amount"), order_claims=F.sum("claimed"))
     matched = F.col("order_total").isNotNull()
     amount = _capped(F.col("claimed"), F.col("order_claims"), F.col("order_total"))
@@ -121,6 +123,11 @@ def overstatement(log: DataFrame, orders: DataFrame) -> DataFrame:
     return per_account.withColumn("overstated_pct", excess)
 
 
+def _latest_batches(completed: DataFrame, hot_payouts: HotKeys) -> DataFrame:
+    marked = hot_payouts.with_totals(completed, latest=F.max("creation_date"))
+    return marked.where(F.col("creation_date") == F.col("latest")).select(*completed.columns)
+
+
 def _capped(claimed: Column, order_claims: Column, order_total: Column) -> Column:
     too_much = (order_claims != 0) & (order_claims > order_total + F.lit(CAP_TOLERANCE))
     scaled = scaled_to_cents(claimed, order_total, order_claims)

@@ -147,7 +147,9 @@ def refund_rate_by_category(warehouse: Warehouse, by: Sequence[str] = PER_ACCOUN
     return _ranked_labels(rates, by, [F.desc_nulls_last("refund_pct_est"), "category"])
 
 
-def _ranked_labels(groups: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def _ranked_labels(
+    groups: DataFrame, by: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     """An account has few categories and payments, but stray ones add up over a whole warehouse."""
     return ranked(groups, by, order) if by else ranked_at_any_size(groups, by, order)
 

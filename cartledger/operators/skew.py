@@ -34,7 +34,7 @@ _SALT = "_salt"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of some key columns that are too frequent for one task; false if there are none."""
+    """The values of a key that are too frequent for one task; false if there are none."""
 
     columns: Sequence[str]
     hashes_by_salt_count: Mapping[int, Sequence[int]] = field(default_factory=dict)

@@ -5,81 +5,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartledger.functions.categories import RuleSet
-from cartledger.functions.dates import (
-    month_from_number,
-    month_label,
-    month_number,
-    year_label,
-)
+from cartledger.functions.dates import month_from_number, month_label, month_number, year_label
 from cartledger.functions.labels import is_late_night, persona
-from cartledger.functions.money import count_sum, money_sum, ratio, ratio_or_zero, to_cents
+from cartledger.functions.money import money_sum, ratio, ratio_or_zero, to_cents
 from cartledger.operators.frames import stack
 from cartledger.operators.numbering import number_rows
-from cartledger.operators.order_lines import ORDER, identified_items, kept_lines, summarize_orders
-from cartledger.operators.orders import order_totals, refunds_by_order_date
-from cartledger.operators.refunds import completed_refunds, settle_refunds
+from cartledger.operators.orders import refunds_by_order_date
+from cartledger.operators.reports import yearly_spend_vs_refund
 from cartledger.sources.warehouse import Warehouse
 
 TRAILING_MONTHS = 12
 INACTIVE = "Inactive"
 UNKNOWN_SEGMENT = "Unknown"
 
+_WINDOW_MEASURES = ("gross", "orders", "refunded")
+
 
 def trailing_year(items: DataFrame, refunds: DataFrame) -> DataFrame:
     """Each account's last-twelve-months figures for every month of its history.
 
-    Rather than copy each row into twelve windows, a figure is added in the month in which it enters
-    the window and taken off in the month in which it leaves; a running sum does the rest. An order
-    leaves early when a later item takes over, so it is never counted twice.
+    Rather than copy each row into twelve windows, a running sum adds up what enters and leaves the
+    window. Each level then holds for all months until the next change.
     """
-    month = F.col("month")
-    expiry = month + TRAILING_MONTHS
-    order_months = items.groupBy(
-        "account_id", "order_key", month_number("local_date").alias("month")
-    ).agg(money_sum("total").alias("gross"))
-    next_month = F.lead(month).over(Window.partitionBy("account_id", "order_key").orderBy(month))
-    bought = order_months.withColumn("next_month", next_month).select(
-        "account_id",
-        _changes(
-            _change(month, gross=F.col("gross"), orders=1, bought_in=month),
-            _change(expiry, gross=-F.col("gross")),
-            _change(F.least(expiry, "next_month"), orders=-1),
-        ),
-    )
-    returned = (
-        refunds_by_order_date(items, refunds)
-        .withColumn("month", month_number("order_date"))
-        .select(
-            "account_id",
-            _changes(
-                _change(month, refunded=F.col("refunded")),
-                _change(expiry, refunded=-F.col("refunded")),
-            ),
-        )
-    )
-    measures = ("gross", "orders", "refunded")
-    changes = (
-        stack(bought, returned)
-        .groupBy("account_id", month)
-        .agg(F.max("bought_in").alias("bought_in"), *(F.sum(m).alias(m) for m in measures))
-    )
-
-    timeline = Window.partitionBy("account_id").orderBy(month)
+    timeline = Window.partitionBy("account_id").orderBy("month")
     history = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first = F.greatest(month, F.min("bought_in").over(history))
     last_purchase = F.max("bought_in").over(history)
-    last = F.when(
-        last_purchase.isNotNull(), F.least(F.lead(month).over(timeline) - 1, last_purchase)
-    )
-    levels = changes.select(
+    first = F.greatest("month", F.min("bought_in").over(history))
+    last = F.least(F.lead("month").over(timeline) - 1, last_purchase)
+    levels = _window_changes(items, refunds).select(
         "account_id",
-        F.when(first <= last, F.sequence(first, last)).alias("months"),
-        *(F.sum(m).over(timeline).alias(m) for m in measures),
+        F.when(last_purchase.isNotNull() & (first <= last), F.sequence(first, last)).alias("span"),
+        *(F.sum(name).over(timeline).alias(name) for name in _WINDOW_MEASURES),
     )
-    return levels.withColumn("month", F.explode("months")).select(
+    return levels.withColumn("month", F.explode("span")).select(
         "account_id",
-        month_label(month_from_number(month)).alias("month"),
+        month_label(month_from_number(F.col("month"))).alias("month"),
         to_cents(F.col("gross")).alias("gross"),
         "orders",
         to_cents(F.col("refunded")).alias("refunded"),
@@ -120,26 +80,8 @@ def segment_scorecard(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
     Numbering them in a range sort finds the middle ones instead.
     """
     gross, refunded = F.col("gross"), F.col("refunded")
-    account_years = (
-        order_totals(warehouse)
-        .groupBy("account_id", year_label("order_date").alias("year"))
-        .agg(
-            F.count("*").alias("orders"),
-            money_sum("order_total").alias("gross"),
-            money_sum("refunded").alias("refunded"),
-        )
-        .join(accounts, "account_id", "left")
-        .select(
-            F.coalesce("segment", F.lit(UNKNOWN_SEGMENT)).alias("segment"),
-            "year",
-            "orders",
-            gross,
-            refunded,
-            to_cents(gross - refunded).alias("net"),
-        )
-    )
     group = ["segment", "year"]
-    numbered = number_rows(account_years, "place", ["net"], within=group)
+    numbered = number_rows(_account_years(warehouse, accounts), "place", ["net"], within=group)
     sums = numbered.groupBy(*group).agg(
         F.count("*").alias("accounts"),
         F.sum("orders").alias("orders"),
@@ -160,76 +102,49 @@ def segment_scorecard(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
     )
 
 
-def refund_delays(orders: DataFrame, refunds: DataFrame) -> DataFrame:
-    """Days from order to refund per reason, with exact quantiles read off a histogram of days."""
-    payouts = refunds.groupBy("order_key", "reason", "refund_date").agg(
-        F.count("*").alias("refunds"), money_sum("amount").alias("amount")
-    )
-    count, days = F.col("refunds"), F.col("days")
-    in_later_month = F.col("refund_date") > F.last_day("order_date")
-    histogram = (
-        payouts.join(orders, "order_key")
-        .groupBy("reason", F.datediff("refund_date", "order_date").alias("days"))
-        .agg(
-            F.sum(count).alias("refunds"),
-            F.sum("amount").alias("amount"),
-            F.sum(F.when(in_later_month, count)).alias("later_month"),
+def _account_years(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
+    return (
+        yearly_spend_vs_refund(warehouse)
+        .join(accounts, "account_id", "left")
+        .select(
+            F.coalesce("segment", F.lit(UNKNOWN_SEGMENT)).alias("segment"),
+            "year",
+            "orders",
+            F.col("spend").alias("gross"),
+            "refunded",
+            to_cents(F.col("spend") - F.col("refunded")).alias("net"),
         )
     )
-    reason = Window.partitionBy("reason")
-    cumulative = histogram.withColumns(
-        {"so_far": F.sum(count).over(reason.orderBy(days)), "in_all": F.sum(count).over(reason)}
-    )
-
-    def quantile(percent: int) -> Column:
-        return F.min(F.when(F.col("so_far") * 100 >= F.col("in_all") * percent, days))
-
-    return cumulative.groupBy("reason").agg(
-        F.sum(count).alias("refunds"),
-        money_sum("amount").alias("amount"),
-        ratio(F.sum(days * count), F.sum(count)).alias("mean_days"),
-        quantile(50).alias("median_days"),
-        quantile(90).alias("p90_days"),
-        F.max(days).alias("max_days"),
-        count_sum("later_month").alias("later_month"),
-    )
 
 
-def category_refunds(lines: DataFrame, log: DataFrame, rules: RuleSet) -> DataFrame:
-    """Refund rates by order year and category straight from raw exports, over all accounts.
+def _window_changes(items: DataFrame, refunds: DataFrame) -> DataFrame:
+    """By how much each account's window changes in a month; ``bought_in`` marks months with items.
 
-    Shares are linear in an item's total, so an order's lines are first merged per category. That
-    leaves at most one row per rule for even the largest order.
+    An order leaves the window early when a later item of it takes over, so it never counts twice.
     """
-    order = Window.partitionBy(*ORDER)
-    parts = (
-        identified_items(lines, rules)
-        .groupBy(*ORDER, "category")
-        .agg(
-            F.count("*").alias("items"),
-            money_sum("total").alias("spend"),
-            F.min("local_date").alias("first_day"),
-        )
-        .withColumns(
-            {
-                "year": year_label(F.min("first_day").over(order)),
-                "weight": ratio_or_zero(F.col("spend"), F.sum("spend").over(order)),
-            }
-        )
-    )
-    settled = settle_refunds(completed_refunds(log), summarize_orders(kept_lines(lines)))
-    refunded = settled.groupBy(*ORDER).agg(money_sum("amount").alias("refunded"))
-    estimate = F.coalesce(F.sum(F.col("weight") * F.col("refunded")), F.lit(0.0))
-    return (
-        parts.join(refunded, list(ORDER), "left")
-        .groupBy("year", "category")
-        .agg(
-            F.sum("items").alias("items"),
-            money_sum("spend").alias("spend"),
-            estimate.alias("refunded_est"),
-            ratio(estimate * 100, F.sum("spend")).alias("refund_pct_est"),
-        )
+    month, gross, refunded = F.col("month"), F.col("gross"), F.col("refunded")
+    expiry = month + TRAILING_MONTHS
+    order = Window.partitionBy("account_id", "order_key").orderBy(month)
+    purchase_changes = F.array(
+        _change(month, gross=gross, orders=1, bought_in=month),
+        _change(expiry, gross=-gross),
+        _change(F.least(expiry, "next_month"), orders=-1),
+    )
+    bought = (
+        items.groupBy("account_id", "order_key", month_number("local_date").alias("month"))
+        .agg(money_sum("total").alias("gross"))
+        .withColumn("next_month", F.lead(month).over(order))
+        .select("account_id", F.inline(purchase_changes))
+    )
+    refund_changes = F.array(_change(month, refunded=refunded), _change(expiry, refunded=-refunded))
+    returned = (
+        refunds_by_order_date(items, refunds)
+        .withColumn("month", month_number("order_date"))
+        .select("account_id", F.inline(refund_changes))
     )
+    sums = [F.sum(name).alias(name) for name in _WINDOW_MEASURES]
+    months = stack(bought, returned).groupBy("account_id", month)
+    return months.agg(F.max("bought_in").alias("bought_in"), *sums)
 
 
 def _change(
@@ -246,7 +161,3 @@ def _change(
         to_cents(F.lit(refunded)).alias("refunded"),
         F.lit(bought_in).cast("int").alias("bought_in"),
     )
-
-
-def _changes(*changes: Column) -> Column:
-    return F.inline(F.array(*changes))

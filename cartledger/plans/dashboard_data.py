@@ -25,13 +25,13 @@ def export_dashboard_data(
     meta = {"generated": date.today().isoformat(), "timezone": "local", "note": note}
     documents = dashboard_json.encode(items, refunds, meta, part_rows)
     with new_version(items.sparkSession, target) as folder:
-        documents.write.partitionBy("split").text(folder)
+        documents.write.partitionBy("split").json(folder)
 
 
 def read_dashboard_data(spark: SparkSession, target: str) -> DataFrame:
     """Decode the current export. Only accounts that are split into parts need a shuffle."""
     folder = current_version(spark, target)
-    documents = spark.read.schema(f"{DOCUMENT_SCHEMA}, split boolean").json(folder)
+    documents = spark.read.schema(DOCUMENT_SCHEMA).option("mode", "FAILFAST").json(folder)
     entries = dashboard_json.decode_whole(documents.where(~F.col("split")))
     if exists(spark, child(folder, "split=true")):
         entries = entries.union(dashboard_json.decode_split(documents.where("split")))

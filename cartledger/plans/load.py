@@ -97,8 +97,8 @@ def sign_off(written: Warehouse, summary: DataFrame, folder: str) -> DataFrame:
 
 def load_summary(written: Warehouse, skipped: DataFrame, accounts: DataFrame) -> DataFrame:
     """``LOAD_MEASURES`` of each account in ``accounts``, zeros if nothing of it was loaded."""
-    rows = stack(table_rows(written), skipped, accounts)
-    summary = rows.groupBy("account_id").agg(*table_measures(), count_sum("skipped").alias("skipped"))
+    per_account = stack(table_rows(written), skipped, accounts).groupBy("account_id")
+    summary = per_account.agg(*table_measures(), count_sum("skipped").alias("skipped"))
     return summary.select("account_id", *LOAD_MEASURES)
 
 

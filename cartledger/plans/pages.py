@@ -114,7 +114,11 @@ def _page_frame(note: str) -> tuple[str, str]:
         "boomerangFrom": labels.BOOMERANG_FROM,
         "selectiveFrom": labels.SELECTIVE_FROM,
         "frequentFrom": labels.FREQUENT_FROM,
-        "top": {"categories": TRENDING_CATEGORIES, "payments": TOP_PAYMENTS, "reasons": TOP_REASONS},
+        "top": {
+            "categories": TRENDING_CATEGORIES,
+            "payments": TOP_PAYMENTS,
+            "reasons": TOP_REASONS,
+        },
     }
     parts = resources.files(__package__) / "page"
     before, _, after = (parts / "page.html").read_text("utf-8").partition("{{tallies}}")

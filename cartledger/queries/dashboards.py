@@ -39,9 +39,10 @@ def build_requested_dashboards(
 ) -> DataFrame:
     """Store every panel for each requested date range and return the headline figures."""
     _, items, refunds = Warehouse.read(spark, folder)
-    ranges = Ranges.requested(read_table(spark, folder, "range_requests"), items)
+    requests = read_table(spark, folder, "range_requests")
+    activity = Activity.of_accounts(items, refunds).for_requests(requests)
     target = target_or_new(spark, target, "dashboards")
-    return build_dashboards(ranges, Activity.of_accounts(items, refunds), target)
+    return build_dashboards(Ranges.requested(requests, items), activity, target)
 
 
 def build_warehouse_dashboard(

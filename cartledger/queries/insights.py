@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartledger.operators import home_zones, summaries, trends
+from cartledger.operators import home_zones, refund_patterns, summaries, trends
 from cartledger.plans.rollups import publish_rollups, publish_sketches
 from cartledger.sources.scratch import target_or_new
 from cartledger.sources.tables import read_rules, read_staged_exports, read_table
@@ -32,12 +32,13 @@ def segment_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 def refund_delays(spark: SparkSession, folder: str) -> DataFrame:
     """How long after the order refunds are paid, by reason."""
     orders, _, refunds = Warehouse.read(spark, folder)
-    return trends.refund_delays(orders, refunds)
+    return refund_patterns.refund_delays(orders, refunds)
 
 
 def category_refunds_from_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Refund rates by order year and category, without loading the exports first."""
-    return trends.category_refunds(*read_staged_exports(spark, folder), read_rules(spark, folder))
+    lines, log = read_staged_exports(spark, folder)
+    return refund_patterns.category_refunds(lines, log, read_rules(spark, folder))
 
 
 def late_night_by_home_zone(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,8 @@ TRAILING_YEAR_TREND = f"""
 WITH {DATED_REFUNDS},
 months AS (
     SELECT account_id, unnest(generate_series(
-        date_trunc('month', min(local_date)), max(local_date)::TIMESTAMP, INTERVAL 1 MONTH)) AS start
+        date_trunc('month', min(local_date)), max(local_date)::TIMESTAMP, INTERVAL 1 MONTH
+    )) AS start
     FROM wh_items GROUP BY account_id
 ),
 bought AS (

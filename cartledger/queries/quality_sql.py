@@ -101,7 +101,8 @@ DEFAULTED_FIELD_COUNTS = "UNION ALL".join(
 )
 
 LINK_OVERLAPPING_EXPORTS = """
-WITH RECURSIVE named AS (SELECT DISTINCT account_id, order_id FROM order_history WHERE order_id <> ''),
+WITH RECURSIVE
+named AS (SELECT DISTINCT account_id, order_id FROM order_history WHERE order_id <> ''),
 links AS (
     SELECT DISTINCT a.account_id AS source, b.account_id AS sink
     FROM named a JOIN named b USING (order_id)

@@ -110,4 +110,5 @@ def range_cancelled_items(spark: SparkSession, folder: str) -> DataFrame:
 def _requested(spark: SparkSession, folder: str) -> tuple[Ranges, Activity]:
     _, items, refunds = Warehouse.read(spark, folder)
     requests = read_table(spark, folder, "range_requests")
-    return Ranges.requested(requests, items), Activity.of_accounts(items, refunds)
+    activity = Activity.of_accounts(items, refunds).for_requests(requests)
+    return Ranges.requested(requests, items), activity

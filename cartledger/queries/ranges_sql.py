@@ -139,7 +139,8 @@ steps AS (
 runs AS (
     SELECT request_id, run, count(*) AS days, max(gap) AS gap
     FROM (
-        SELECT *, count(*) FILTER (gap > 1) OVER (PARTITION BY request_id ORDER BY local_date) AS run
+        SELECT *,
+            count(*) FILTER (gap > 1) OVER (PARTITION BY request_id ORDER BY local_date) AS run
         FROM steps)
     GROUP BY ALL
 )
@@ -188,8 +189,8 @@ RANGE_CATEGORY_SPEND = f"{_IN_RANGE} SELECT * FROM categories"
 RANGE_TOP_TWO_CATEGORIES = f"""{_IN_RANGE}
 SELECT request_id, a.category AS first_category, a.spend AS first_spend,
     b.category AS second_category, b.spend AS second_spend,
-    floor({ratio("(200 * (a.spend + b.spend)::DECIMAL(38,2) + gross) * 100", "200 * gross")})::BIGINT
-        AS share_pct
+    floor({ratio("(200 * (a.spend + b.spend)::DECIMAL(38,2) + gross) * 100", "200 * gross")})
+        ::BIGINT AS share_pct
 FROM sums JOIN categories a USING (request_id) JOIN categories b USING (request_id)
 WHERE a.row_no = 1 AND b.row_no = 2
 """

@@ -84,7 +84,7 @@ def refund_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
 def run_named_reports(
     spark: SparkSession, folder: str, target: str | None = None, name: str | None = None
 ) -> DataFrame:
-    """Publish all reports, or the one named, over all accounts together; return them as one table."""
+    """Publish all reports, or the one named, over all accounts; return them as one table."""
     target = target_or_new(spark, target, "reports")
     published = catalogue.publish_reports(Warehouse.read(spark, folder), target, name)
     return catalogue.as_measures(published)

@@ -49,7 +49,8 @@ runs AS (
     SELECT account_id, run, min(local_date) AS starts, max(local_date) AS ends, count(*) AS days,
         max(gap) AS gap
     FROM (
-        SELECT *, count(*) FILTER (gap > 1) OVER (PARTITION BY account_id ORDER BY local_date) AS run
+        SELECT *,
+            count(*) FILTER (gap > 1) OVER (PARTITION BY account_id ORDER BY local_date) AS run
         FROM steps)
     GROUP BY ALL
 )

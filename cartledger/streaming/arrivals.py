@@ -89,7 +89,7 @@ def export_arrivals(
 
 
 def arrived_warehouse(spark: SparkSession, target: str) -> Warehouse:
-    """The warehouse that ``export_arrivals`` keeps: of each account, the rows of its latest load."""
+    """The warehouse that ``export_arrivals`` keeps: the rows of each account's latest load."""
     store = Store(spark, target, TABLES)
     loads = store.read("status").select("account_id", F.col("loaded_in").alias(BATCH_NO))
     written = Warehouse(*map(store.read, TABLE_NAMES))

@@ -62,7 +62,7 @@ def order_balances(
     """Keep a table of each order's total and capped refunds current; return it.
 
     Every completed refund row is held, whether its order is known yet or not: a late line moves the
-    cap, and each refund is then scaled and rounded anew. A batch settles only the orders it touches.
+    cap, and each refund is then scaled and rounded anew. A batch settles only its own orders.
     """
     store = Store(lines.sparkSession, target, {"balances": BALANCES, "held_refunds": HELD_REFUNDS})
     purchases = kept_lines(lines, zone).select(

@@ -24,6 +24,7 @@ from cartledger.sources.versions import new_version, published_versions
 BATCH_NO = "batch_no"
 
 # Every so many batches a keyed table is written in full, which bounds what a reader has to merge.
+# Readers rely on the number, so it must stay the same for as long as a target is in use.
 COMPACT_EVERY = 16
 
 
@@ -104,7 +105,7 @@ def run_stream(writer: DataStreamWriter, target: str, interval: str | None = Non
     Given an ``interval`` such as ``"5 minutes"``, keep looking for more instead of returning.
     """
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    query = writer.option("checkpointLocation", child(target, "_progress")).trigger(**trigger).start()
+    query = writer.trigger(**trigger).start(checkpointLocation=child(target, "_progress"))
     try:
         query.awaitTermination()
     finally:

@@ -135,7 +135,7 @@ def _export_files(random: Random) -> list[dict]:
             lineterminator=line_end,
             quoting=random.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]),
         )
-        variants = [body, "﻿" + body, body.removesuffix(line_end), f"{line_end}{body}\nshort"]
+        variants = [body, "\ufeff" + body, body.removesuffix(line_end), f"{line_end}{body}\nshort"]
         return random.choice([*variants * 4, ""])
 
     files = [(99, "Order History.csv.bak", "Order ID"), (99, "a/order history.csv", "Order ID")]

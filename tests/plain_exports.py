@@ -66,5 +66,5 @@ def load_outcomes(files: list[dict], rules: list[dict], scratch: Path) -> list[d
 
 
 def _rows(file: dict) -> list[list[str]]:
-    text = io.StringIO(file["file_text"].removeprefix("﻿"), newline="")
+    text = io.StringIO(file["file_text"].removeprefix("\ufeff"), newline="")
     return [row for row in csv.reader(text) if row] or [[]]

@@ -39,7 +39,8 @@ def test_price_quantiles(spark, tables):
 
     found = tuples(insights.approx_price_quantiles(spark, tables))
 
-    assert [row[:3] for row in found] == [(*g, p) for g in sorted(groups) for p in PRICE_PERCENTILES]
+    wanted = [(*group, pct) for group in sorted(groups) for pct in PRICE_PERCENTILES]
+    assert [row[:3] for row in found] == wanted
     for category, year, pct, items, price in found:
         prices = groups[category, year]
         below, up_to = bisect_left(prices, price), bisect_right(prices, price)
@@ -59,7 +60,8 @@ def check_frequent(found, counts):
 
 
 def test_frequent_products(spark, tables):
-    closed = (line for line in read_rows(tables, "order_history") if line["order_status"] == "Closed")
+    lines = read_rows(tables, "order_history")
+    closed = (line for line in lines if line["order_status"] == "Closed")
     counts = Counter(line["product_code"] for line in closed if line["product_code"])
     check_frequent(tuples(insights.approx_frequent_products(spark, tables)), counts)
 

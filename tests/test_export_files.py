@@ -70,7 +70,7 @@ def test_locating_files(spark, any_tables):
     ],
 )
 def test_unusual_records(spark, body, expected):
-    text = '﻿"Order ID",Product Name\n' + body
+    text = '\ufeff"Order ID",Product Name\n' + body
     file = {"file_id": 1, "account_id": 1, "file_path": ORDER_FILE.name, "file_text": text}
     parsed = export_files.read_order_files(frame(spark, "export_files", [file]))
     assert [row[1:] for row in tuples(parsed, "record_no", "order_id", "product_name")] == expected

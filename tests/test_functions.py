@@ -88,7 +88,8 @@ def test_times(spark):
 
 @pytest.mark.parametrize("zone", ["America/Detroit", "America/St_Johns", "Asia/Kathmandu", "UTC"])
 def test_local_time_around_clock_changes(spark, zone):
-    starts = [utc(2023, 3, 12), utc(2023, 11, 5), utc(2023, 9, 24), utc(2024, 1, 1), utc(1970, 1, 1)]
+    changes = [utc(2023, 3, 12), utc(2023, 11, 5), utc(2023, 9, 23, 12)]
+    starts = [*changes, utc(2024, 1, 1), utc(1970, 1, 1)]
     instants = [
         start + timedelta(minutes=30 * step, microseconds=nudge)
         for start, step, nudge in product(starts, range(-8, 20), (0, -1))

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -38,7 +39,8 @@ def test_segments_are_tight(spark, large_tables, target):
             greatest(0, least(100, coalesce(100 * any_value(refunded) / nullif(sum(total), 0), 0)))
                 ::DOUBLE AS refund_pct,
             100 * avg((local_hour NOT BETWEEN 4 AND 21)::INT) AS late_night_pct,
-            100 * count(DISTINCT local_date) / (max(local_date) - min(local_date) + 1) AS shop_day_pct
+            100 * count(DISTINCT local_date) / (max(local_date) - min(local_date) + 1)
+                AS shop_day_pct
         FROM wh_items
         LEFT JOIN (SELECT account_id, sum(amount) AS refunded FROM wh_refunds GROUP BY ALL)
             USING (account_id)
@@ -88,7 +90,8 @@ def test_categories_of_held_out_products(spark, request, target, tables, least):
 
 
 def test_held_out_labels_change_no_category(spark, awkward_tables, target):
-    labels, lines = (read_table(spark, awkward_tables, t) for t in ("product_labels", "order_history"))
+    labels = read_table(spark, awkward_tables, "product_labels")
+    lines = read_table(spark, awkward_tables, "order_history")
     category = F.when(F.col("labeled_on") < LABEL_CUTOFF, F.col("category")).otherwise("Leak")
     altered = labels.withColumn("category", category)
     result = product_classifier.learn_product_categories(altered, lines, LABEL_CUTOFF, target)
@@ -112,9 +115,11 @@ def test_refund_risk_ranks_and_matches_later_orders(spark, small_tables, target)
         FROM wh_items GROUP BY ALL HAVING order_date >= '{ORDER_CUTOFF}'"""
     assert_same_rows(scores.drop("refund_probability"), run_sql(small_tables, later_orders))
     table = scores.toArrow().to_pandas()
-    refunded = table["order_key"].isin([r["order_key"] for r in read_rows(small_tables, "wh_refunds")])
+    refunds = read_rows(small_tables, "wh_refunds")
+    refunded = table["order_key"].isin([refund["order_key"] for refund in refunds])
     risk = table["refund_probability"]
-    area = (np.sign(np.subtract.outer(risk[refunded].values, risk[~refunded].values)).mean() + 1) / 2
+    margins = np.subtract.outer(risk[refunded].to_numpy(), risk[~refunded].to_numpy())
+    area = (np.sign(margins).mean() + 1) / 2
     assert risk.between(0, 1).all()
     assert area >= 0.7
     assert abs(risk.mean() - refunded.mean()) <= 0.06
@@ -146,7 +151,7 @@ def test_forecast_beats_last_year(spark, large_tables):
     active = pd.Series([category for category, month in spend if month < "2026"]).value_counts()
     found = tuples(result)
     months = [f"2026-0{month}" for month in range(1, 7)]
-    assert [r[:2] for r in found] == [(c, m) for c in sorted(active[active >= 12].index) for m in months]
+    assert [row[:2] for row in found] == sorted(product(active[active >= 12].index, months))
     naive_error = error = 0
     for category, month, last_year, predicted in found:
         assert last_year == spend.get((category, month.replace("2026", "2025")), 0)
