@@ -50,7 +50,7 @@ def kept_lines(lines: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 
 
 def identified_items(lines: DataFrame, rules: RuleSet, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """``clean_items`` that still carry their ``order_id``, for the load to swap for a key."""
+    """``clean_items`` that still carry the ``order_id`` and exact ``amount`` that a load needs."""
     return kept_lines(on_all_cores(lines, "line_id"), zone).select(
         "line_id",
         *ORDER,
@@ -58,6 +58,7 @@ def identified_items(lines: DataFrame, rules: RuleSet, zone: str = DEFAULT_ZONE)
         local_iso_text(F.col("ts"), zone).alias("local_ts"),
         "local_date",
         "local_hour",
+        "amount",
         to_cents(F.col("amount")).alias("total"),
         parse_quantity(F.col("original_quantity")).alias("quantity"),
         rules.category(F.col("product_name")).alias("category"),
@@ -68,7 +69,7 @@ def identified_items(lines: DataFrame, rules: RuleSet, zone: str = DEFAULT_ZONE)
 
 def clean_items(lines: DataFrame, rules: RuleSet, zone: str = DEFAULT_ZONE) -> DataFrame:
     """One typed item per kept line, without order id, product or card digits. Works on streams."""
-    return identified_items(lines, rules, zone).drop("order_id")
+    return identified_items(lines, rules, zone).drop("order_id", "amount")
 
 
 def line_categories(lines: DataFrame, rules: RuleSet) -> DataFrame:

@@ -44,21 +44,26 @@ class HotKeys:
         """Sample the key columns of ``rows``, each of which stands for ``fan_out`` rows of work."""
         if fits_one_task(rows, fan_out):
             return cls(columns)
-        most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         threshold = _task_rows(rows, fan_out)
         hits = min(_SAMPLE_HITS, threshold)
-        largest = (
-            rows.select(*columns)
-            .sample(hits / threshold, seed=0)
-            .groupBy(_key_hash(columns))
-            .count()
-            .where(F.col("count") >= hits)
-            .orderBy(F.desc("count"))
-            .take(_MAX_HOT_KEYS)
-        )
+        sample = rows.select(*columns).sample(hits / threshold, seed=0)
+        return cls._largest(sample.groupBy(*columns).count(), columns, F.col("count") / hits)
+
+    @classmethod
+    def among(cls, groups: DataFrame, columns: Sequence[str], size: str) -> HotKeys:
+        """``find`` for keys whose rows are already counted, in the column ``size``."""
+        if fits_one_task(groups):
+            return cls(columns)
+        return cls._largest(groups, columns, F.col(size) / _task_rows(groups, 1))
+
+    @classmethod
+    def _largest(cls, groups: DataFrame, columns: Sequence[str], tasks: Column) -> HotKeys:
+        """Salt counts are powers of four, so that a row's is found with a few set look-ups."""
+        most_salts = 4 * int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        loads = groups.select(_key_hash(columns), tasks.alias("tasks")).where(F.col("tasks") >= 1)
         hashes = defaultdict(list)
-        for key_hash, count in largest:
-            salts = 4 ** (1 + math.ceil(math.log(count / hits, 4)))
+        for key_hash, load in loads.orderBy(F.desc("tasks")).take(_MAX_HOT_KEYS):
+            salts = 4 ** (1 + math.ceil(math.log(load, 4)))
             hashes[min(salts, most_salts)].append(key_hash)
         return cls(columns, dict(hashes))
 

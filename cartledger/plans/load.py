@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 from cartledger.functions.categories import RuleSet
 from cartledger.functions.dates import DEFAULT_ZONE
 from cartledger.functions.money import count_sum, money_sum
-from cartledger.operators import order_lines, refunds, reports
 from cartledger.operators.frames import stack
 from cartledger.operators.numbering import number_rows
-from cartledger.operators.order_lines import ORDER
+from cartledger.operators.order_lines import (
+    ORDER,
+    anonymous_orders,
+    identified_items,
+    summarize_orders,
+)
 from cartledger.operators.orders import order_totals
 from cartledger.operators.quality import constraint_violations
+from cartledger.operators.refunds import completed_refunds, paid_refunds, settle_refunds
+from cartledger.operators.reports import monthly_spend
 from cartledger.operators.skew import HotKeys
 from cartledger.sources.scratch import cached
 from cartledger.sources.tables import side_by_side, write_table
@@ -39,31 +45,21 @@ class CleanExports(NamedTuple):
 
 
 @contextmanager
-def clean_exports(
-    lines: DataFrame, log: DataFrame, rules: RuleSet, zone: str = DEFAULT_ZONE
-) -> Iterator[CleanExports]:
-    """Clean order lines and the refund log. Write the result before the block ends.
+def clean_exports(items: DataFrame, log: DataFrame, zone: str) -> Iterator[CleanExports]:
+    """Key ``identified_items`` and settle the refund log. Write the result inside the block.
 
     The map from order ids to keys would undo the anonymisation, so it is only cached, for the
     length of the block, and never written anywhere.
     """
-    orders = order_lines.summarize_orders(order_lines.kept_lines(lines, zone))
+    orders = summarize_orders(items)
     with cached(orders):
-        anonymous = order_lines.anonymous_orders(orders)
+        anonymous = anonymous_orders(orders)
         keyed = orders.join(anonymous.select("first_line_id", "order_key"), "first_line_id")
-        settled = refunds.settle_refunds(refunds.completed_refunds(log), keyed)
+        settled = settle_refunds(completed_refunds(log), keyed)
         with cached(keyed, settled):
-            items = HotKeys.find(lines.fillna({"order_id": ""}), ORDER).join(
-                order_lines.identified_items(lines, rules, zone), keyed.select(*ORDER, "order_key")
-            )
-            items = items.withColumnRenamed("line_id", "item_id").drop("order_id")
-            paid = refunds.paid_refunds(settled, "order_key", zone)
-            paid = number_rows(paid, "refund_id", ["order_key", "refund_date", "amount", "reason"])
+            tables = Warehouse(anonymous, _item_table(items, keyed), _refund_table(settled, zone))
             unmatched = settled.where(~F.col("matched")).groupBy("account_id")
-            yield CleanExports(
-                Warehouse(*map(_key_first, (anonymous, items, paid), TABLE_KEYS)),
-                unmatched.agg(F.count("*").alias("skipped")),
-            )
+            yield CleanExports(tables, unmatched.agg(F.count("*").alias("skipped")))
 
 
 def load_warehouse(
@@ -76,7 +72,8 @@ def load_warehouse(
     """
     spark = lines.sparkSession
     accounts = stack(lines.select("account_id"), log.select("account_id"))
-    with new_version(spark, target) as folder, clean_exports(lines, log, rules, zone) as clean:
+    items = identified_items(lines, rules, zone)
+    with new_version(spark, target) as folder, clean_exports(items, log, zone) as clean:
         written = clean.warehouse.write(folder)
         summary = sign_off(written, load_summary(written, clean.skipped, accounts), folder)
     register_views(written)
@@ -125,7 +122,7 @@ def table_measures() -> list[Column]:
 def register_views(warehouse: Warehouse) -> None:
     """Offer ``v_order_totals`` and ``v_monthly`` to the SQL users of the session."""
     order_totals(warehouse).createOrReplaceTempView("v_order_totals")
-    reports.monthly_spend(warehouse).createOrReplaceTempView("v_monthly")
+    monthly_spend(warehouse).createOrReplaceTempView("v_monthly")
 
 
 def highest_keys(*tables: DataFrame) -> DataFrame:
@@ -152,5 +149,14 @@ def _keys_in(table: DataFrame) -> list[str]:
     return [key for key in TABLE_KEYS if key in table.columns]
 
 
-def _key_first(table: DataFrame, key: str) -> DataFrame:
-    return table.select(key, *(name for name in table.columns if name != key))
+def _item_table(items: DataFrame, keyed_orders: DataFrame) -> DataFrame:
+    hot_orders = HotKeys.among(keyed_orders, ORDER, size="n_items")
+    keyed = hot_orders.join(items.drop("amount"), keyed_orders.select(*ORDER, "order_key"))
+    return keyed.select(F.col("line_id").alias("item_id"), "*").drop("line_id", "order_id")
+
+
+def _refund_table(settled: DataFrame, zone: str) -> DataFrame:
+    """The log has no key or sequence, so refunds are numbered by content, the same in every run."""
+    paid = paid_refunds(settled, "order_key", zone)
+    numbered = number_rows(paid, "refund_id", ["order_key", "refund_date", "amount", "reason"])
+    return numbered.select("refund_id", *paid.columns)

@@ -22,6 +22,7 @@ from cartledger.operators.export_files import (
     require_any,
 )
 from cartledger.operators.numbering import number_rows
+from cartledger.operators.order_lines import identified_items
 from cartledger.plans.load import (
     CleanExports,
     clean_exports,
@@ -90,6 +91,6 @@ def clean_export_files(
 
     line_id = F.col("export_no") * _MAX_RECORDS_PER_FILE + F.col("record_no")
     lines = records(ORDER_FILE, "export_no").withColumn("line_id", line_id)
-    log = records(REFUND_FILE)
-    with cached(lines, log), clean_exports(lines, log, rules, zone) as clean:
+    items, log = identified_items(lines, rules, zone), records(REFUND_FILE)
+    with cached(items, log), clean_exports(items, log, zone) as clean:
         yield clean

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartledger.functions.categories import RuleSet
 from cartledger.functions.dates import DEFAULT_ZONE
 from cartledger.operators.frames import stack
+from cartledger.operators.order_lines import identified_items
 from cartledger.operators.skew import HotKeys
 from cartledger.plans.load import clean_exports, table_measures, table_rows, with_unused_keys
 from cartledger.sources.scratch import materialize
@@ -28,11 +29,13 @@ def reload_accounts(
     """Replace all rows of the accounts in ``lines``; the other accounts keep theirs, keys and all.
 
     The three merged tables are published as one version, so no account is ever seen half replaced.
+    That rewrites them in full, which suits large batches; a trickle is for ``streaming.arrivals``.
     Returns what happened to each account, and its counts and sums afterwards.
     """
     spark = lines.sparkSession
     senders = materialize(lines.select("account_id").distinct())
-    with new_version(spark, target) as folder, clean_exports(lines, log, rules, zone) as clean:
+    items = identified_items(lines, rules, zone)
+    with new_version(spark, target) as folder, clean_exports(items, log, zone) as clean:
         stored = Warehouse.read(spark, target)
         hot = HotKeys.find(table_rows(stored), ["account_id"])
         tables = (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartledger.functions.dates import DEFAULT_ZONE
 from cartledger.plans import dashboard_data, load, load_files, reload
 from cartledger.sources.scratch import target_or_new
 from cartledger.sources.tables import read_rules, read_staged_exports, read_table
@@ -11,30 +12,39 @@ from cartledger.sources.versions import published_versions
 from cartledger.sources.warehouse import Warehouse
 
 
-def load_export_folders(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def load_export_folders(
+    spark: SparkSession, folder: str, target: str | None = None, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """Load every account's uploaded CSV files and report the outcome per account."""
     files, rules = read_table(spark, folder, "export_files"), read_rules(spark, folder)
-    return load_files.load_export_files(files, rules, target_or_new(spark, target, "warehouse"))
+    target = target_or_new(spark, target, "warehouse")
+    return load_files.load_export_files(files, rules, target, zone)
 
 
-def load_warehouse(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def load_warehouse(
+    spark: SparkSession, folder: str, target: str | None = None, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """Rebuild the warehouse from staged export rows and return the summary per account."""
     lines, log = read_staged_exports(spark, folder)
     target = target_or_new(spark, target, "warehouse")
-    return load.load_warehouse(lines, log, read_rules(spark, folder), target)
+    return load.load_warehouse(lines, log, read_rules(spark, folder), target, zone)
 
 
-def reload_accounts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def reload_accounts(
+    spark: SparkSession, folder: str, target: str | None = None, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """Merge staged exports into ``target``, which starts as a copy of the folder's warehouse."""
     target = target_or_new(spark, target, "warehouse")
     if not published_versions(spark, target):
         reload.import_warehouse(Warehouse.read(spark, folder), target)
     lines, log = read_staged_exports(spark, folder)
-    return reload.reload_accounts(lines, log, read_rules(spark, folder), target)
+    return reload.reload_accounts(lines, log, read_rules(spark, folder), target, zone)
 
 
-def refresh_dashboards(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def refresh_dashboards(
+    spark: SparkSession, folder: str, target: str | None = None, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """Load staged exports, export them as JSON and return each dashboard's opening figures."""
     lines, log = read_staged_exports(spark, folder)
     target = target_or_new(spark, target, "refresh")
-    return dashboard_data.refresh_dashboards(lines, log, read_rules(spark, folder), target)
+    return dashboard_data.refresh_dashboards(lines, log, read_rules(spark, folder), target, zone)

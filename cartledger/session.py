@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One job generates more than the default hundred classes, and every micro-batch the same again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every order and account, which outgrows the heap.

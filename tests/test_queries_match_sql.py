@@ -1,7 +1,10 @@
 """Every query with an exact result returns what its plain SQL statement returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from cartledger.operators.skew import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS_SETTING
 from cartledger.queries import (
     cleaning,
     cleaning_sql,
@@ -33,33 +36,41 @@ MODULES = [
     (streams, streams_sql),
 ]
 
-pytestmark = pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        pytest.param(query, getattr(statements, name.upper()), id=name)
-        for queries, statements in MODULES
-        for name, query in vars(queries).items()
-        if callable(query) and not name.startswith("_") and hasattr(statements, name.upper())
-    ],
-)
-
+# Which tables, and from how many rows on a key counts as hot.
+CASES = {
+    "sample": ("small_tables", DEFAULT_HOT_KEY_ROWS),
+    "awkward": ("awkward_tables", DEFAULT_HOT_KEY_ROWS),
+    "every_key_hot": ("awkward_tables", 2),
+    "empty": ("empty_tables", DEFAULT_HOT_KEY_ROWS),
+}
 
-def test_on_sample_tables(spark, small_tables, query, sql):
-    expected = run_sql(small_tables, sql)
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, small_tables), expected)
+QUERIES = {
+    name: (query, getattr(statements, name.upper()))
+    for queries, statements in MODULES
+    for name, query in vars(queries).items()
+    if callable(query) and not name.startswith("_") and hasattr(statements, name.upper())
+}
 
 
-def test_on_awkward_tables(spark, awkward_tables, query, sql):
-    expected = run_sql(awkward_tables, sql)
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, awkward_tables), expected)
+@pytest.fixture(scope="module", params=QUERIES)
+def results(request, spark):
+    """A query's result and its SQL's in every case. They mostly wait, so they run side by side."""
+    query, sql = QUERIES[request.param]
 
+    def run(folder, hot_key_rows):
+        session = spark.newSession()
+        session.conf.set(HOT_KEY_ROWS_SETTING, hot_key_rows)
+        return query(session, folder).toArrow(), run_sql(folder, sql)
 
-@pytest.mark.usefixtures("every_key_hot")
-def test_with_every_key_hot(spark, awkward_tables, query, sql):
-    assert_same_rows(query(spark, awkward_tables), run_sql(awkward_tables, sql))
+    with ThreadPoolExecutor(len(CASES)) as pool:
+        return {
+            case: pool.submit(run, request.getfixturevalue(tables), hot_key_rows)
+            for case, (tables, hot_key_rows) in CASES.items()
+        }
 
 
-def test_on_empty_tables(spark, empty_tables, query, sql):
-    assert_same_rows(query(spark, empty_tables), run_sql(empty_tables, sql))
+@pytest.mark.parametrize("case", CASES)
+def test_query_matches_its_sql(results, case):
+    actual, expected = results[case].result()
+    assert case == "empty" or expected.num_rows > 0
+    assert_same_rows(actual, expected)
