@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 # What an export writes into a field that has no value.
 NOT_AVAILABLE = "Not Available"
 
-# Six decimals and a size below one billion.
-_NUMBER_TYPE = "decimal(15,6)"
+_NUMBER_TYPE = "decimal(16,6)"
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _NUMBER = rf"\A *{_MANTISSA}(?:[eE][+-]?0*\d{{1,3}})? *\z"
 # Zero at six decimals, but with an exponent that the cast would reject or take hours over.
@@ -36,8 +35,12 @@ def is_missing(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A plain or scientific number below one billion, rounded to six decimals."""
+    # Both casts allow nine whole digits; the second catches what only rounding lifts to ten.
+    value = F.coalesce(
+        text.try_cast("decimal(15,6)"), text.try_cast("decimal(38,29)").cast(_NUMBER_TYPE)
+    )
     return F.coalesce(
-        F.when(text.rlike(_NUMBER), text.try_cast(_NUMBER_TYPE)),
+        F.when(text.rlike(_NUMBER), value),
         F.when(text.rlike(_VANISHING_NUMBER), F.lit(0).cast(_NUMBER_TYPE)),
     )
 

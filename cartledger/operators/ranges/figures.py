@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,12 +48,17 @@ def overview(ranges: Ranges, activity: Activity) -> DataFrame:
 def kept_vs_refunded(ranges: Ranges, activity: Activity) -> DataFrame:
     """Gross spend split into two rows: the money that was kept and the money that came back."""
     sums = _sums(ranges, activity.purchases, activity.refunded)
-    spend, refunded = F.col("spend"), F.col("refunded")
+    return split_by_outcome(sums.withColumnRenamed("spend", "gross"), ranges.keys)
+
+
+def split_by_outcome(figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``kept_vs_refunded`` for ranges whose ``gross`` and ``refunded`` are already known."""
+    gross, refunded = F.col("gross"), F.col("refunded")
     outcomes = F.create_map(
-        F.lit("Kept"), to_cents(spend - refunded), F.lit("Refunded"), to_cents(refunded)
+        F.lit("Kept"), to_cents(gross - refunded), F.lit("Refunded"), to_cents(refunded)
     )
-    split = sums.select(*ranges.keys, spend, F.explode(outcomes).alias("outcome", "amount"))
-    return split.withColumn("pct", _percent("amount", of="spend")).drop("spend")
+    split = figures.select(*keys, gross, F.explode(outcomes).alias("outcome", "amount"))
+    return split.withColumn("pct", _percent("amount", of="gross")).drop("gross")
 
 
 def streaks(ranges: Ranges, activity: Activity) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from cartledger.operators.ranges.selection import Ranges
 
 TRENDING_CATEGORIES = 6
 
+# Times any day or month number, this is still far below half a cent.
+_TRACE = Decimal("0.0000000001")
+
 
 def monthly_trend(ranges: Ranges, activity: Activity) -> DataFrame:
     """Spend and distinct orders in every month that the range touches."""
@@ -34,19 +39,17 @@ def peaks(ranges: Ranges, activity: Activity) -> DataFrame:
 
     Empty months take part with 0, so they beat a month of nothing but credits.
     """
-    day_rank = F.struct("spend", (-F.unix_date("day")).alias("earliness"))
-    daily = _daily_spend(activity).withColumn("best_day", day_rank)
+    daily = _daily_spend(activity).withColumn("best_day", _score(F.unix_date("day")))
     covered = ranges.covered(daily, merge=lambda m: F.max(m) if m == "best_day" else F.sum(m))
     months = _by_month(ranges, covered).agg(
         money_sum("spend").alias("spend"), F.max("best_day").alias("best_day")
     )
-    month_rank = F.struct("spend", (-F.col("month")).alias("earliness"))
-    best_day, best_month = F.max("best_day"), F.max(month_rank)
+    best_day, best_month = F.max("best_day"), F.max(_score(F.col("month")))
     return months.groupBy(*ranges.keys).agg(
-        F.date_from_unix_date(-best_day["earliness"]).alias("busiest_day"),
-        to_cents(F.coalesce(best_day["spend"], F.lit(0))).alias("busiest_day_spend"),
-        month_label(month_from_number(-best_month["earliness"])).alias("best_month"),
-        best_month["spend"].alias("best_month_spend"),
+        F.date_from_unix_date(_period_of(best_day)).alias("busiest_day"),
+        to_cents(F.coalesce(best_day, F.lit(0))).alias("busiest_day_spend"),
+        month_label(month_from_number(_period_of(best_month))).alias("best_month"),
+        to_cents(best_month).alias("best_month_spend"),
     )
 
 
@@ -91,6 +94,18 @@ def _daily_spend(activity: Activity) -> DataFrame:
     return activity.purchases.select("account_id", "day", "spend")
 
 
+def _score(period: Column) -> Column:
+    """``spend`` less a trace of the period's number: the same in cents, but earlier wins ties.
+
+    The maximum of a struct would do the same, but would make Spark sort instead of hash.
+    """
+    return F.col("spend") - period * F.lit(_TRACE)
+
+
+def _period_of(score: Column) -> Column:
+    return ((to_cents(score) - score) / F.lit(_TRACE)).cast("int")
+
+
 def _by_month(ranges: Ranges, covered: DataFrame) -> GroupedData:
     """Group covered rows by range and month number, with a group for every month of the range."""
     months = F.sequence(month_number("date_from"), month_number("date_to"))

@@ -109,22 +109,17 @@ def frequent_products(lines: DataFrame, share: float = 0.001) -> DataFrame:
     """
     counters, most_reported = F.lit(round(14 / share)), F.lit(round(2 / share))
     code = F.col("product_code")
-    codes = lines.where((F.col("order_status") == CLOSED) & (code != "")).select(code)
-    # Spark cannot merge zero sketches, so one null, which is not counted, makes sure there is one.
-    null = lines.sparkSession.range(0, 1, numPartitions=1).select(F.lit(None).cast("string"))
-    groups = (
-        codes.union(null)
-        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+    sketch = F.call_function("approx_top_k_accumulate", code, counters)
+    all_sketches = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    merged = (
+        lines.where((F.col("order_status") == CLOSED) & (code != ""))
+        .select(code, (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .groupBy("group")
-        .agg(
-            F.count(code).alias("lines"),
-            F.call_function("approx_top_k_accumulate", code, counters).alias("sketch"),
-        )
-    )
-    merged = groups.agg(
-        F.sum("lines").alias("all_lines"),
-        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
+        .agg(F.count("*").alias("lines"), sketch.alias("sketch"))
+        # Without a key, a task with no rows would hand on a blank sketch, which Spark fails on.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("lines").alias("all_lines"), all_sketches.alias("sketch"))
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
     estimates = merged.select(F.inline(leaders).alias("product_code", "lines_est"), "all_lines")
-    return estimates.dropna().where(F.col("lines_est") >= F.col("all_lines") * 0.75 * share)
+    return estimates.where(F.col("lines_est") >= F.col("all_lines") * 0.75 * share)

@@ -18,7 +18,6 @@ from cartledger.sources.versions import new_version
 PANELS = {
     "overview": figures.overview,
     "streaks": figures.streaks,
-    "kept_vs_refunded": figures.kept_vs_refunded,
     "monthly_trend": series.monthly_trend,
     "spent_vs_refunded": series.spent_vs_refunded,
     "category_trend": series.category_trend,
@@ -59,7 +58,11 @@ def build_dashboards(ranges: Ranges, activity: Activity, target: str) -> DataFra
         ranges = replace(ranges, frame=write_table(ranges.frame, folder, "ranges"))
         panels = {name: panel(ranges, activity) for name, panel in PANELS.items()}
         written = write_tables(spark, folder, panels)
-        return write_table(_headline(ranges, written), folder, "headline")
+        derived = {
+            "kept_vs_refunded": figures.split_by_outcome(written["overview"], ranges.keys),
+            "headline": _headline(ranges, written),
+        }
+        return write_tables(spark, folder, derived)["headline"]
 
 
 def _headline(ranges: Ranges, panels: Mapping[str, DataFrame]) -> DataFrame:

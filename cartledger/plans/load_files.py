@@ -47,7 +47,8 @@ def load_export_folders(
     account_id: int | None = None,
 ) -> DataFrame:
     """``load_export_files`` for unzipped exports, laid out as ``read_export_folders`` says."""
-    return load_export_files(read_export_folders(spark, source, account_id), rules, target, zone)
+    files = read_export_folders(spark, source, [kind.name for kind in FILE_KINDS], account_id)
+    return load_export_files(files, rules, target, zone)
 
 
 def load_export_files(

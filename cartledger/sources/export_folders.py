@@ -1,8 +1,9 @@
-"""Unzipped exports on a file system, read into the shape of the ``export_files`` table."""
+"""Unzipped exports on a file system, read into rows like those of the ``export_files`` table."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,32 +15,16 @@ _SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?/"
 
 
 def read_export_folders(
-    spark: SparkSession, source: str, account_id: int | None = None
+    spark: SparkSession, source: str, names: Sequence[str], account_id: int | None = None
 ) -> DataFrame:
-    """One row per file at any depth of ``source``.
+    """One row per file at any depth of ``source``; only files with one of ``names`` are opened.
 
     ``source`` holds one folder per account, named ``417`` or ``account_id=417``. Given an
     ``account_id``, it is instead the export of that one account.
     """
     if not exists(spark, source):
         raise FileNotFoundError(f"no export found: {source} does not exist")
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    depth = len([part for part in _without_host(qualified(spark, source)).split("/") if part])
-    filled = found.select(
-        _segments_below(F.col("_metadata.file_path"), depth).alias("segments"),
-        F.col("modificationTime").alias("received_at"),
-        F.col("content").cast("string").alias("file_text"),
-    )
-    # Spark lists files of zero bytes but scans none, and an empty file is not a missing one.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
-    empty = (
-        listed.select(_segments_below(F.col("uri"), depth).alias("segments"))
-        .join(filled, "segments", "left_anti")
-        .withColumn("file_text", F.lit(""))
-    )
-
-    segments = F.col("segments")
-    files = filled.unionByName(empty, allowMissingColumns=True)
+    files, segments = _files_below(spark, source, names), F.col("segments")
     if account_id is None:
         files = files.where(F.size(segments) > 1)
         account, inside = _account_of(segments[0]), F.slice(segments, 2, F.size(segments))
@@ -49,20 +34,32 @@ def read_export_folders(
         F.xxhash64(segments).alias("file_id"),
         account.alias("account_id"),
         F.array_join(inside, "/").alias("file_path"),
-        "received_at",
         "file_text",
     )
 
 
-def _without_host(uri: str) -> str:
-    return re.sub(_SCHEME_AND_HOST, "", uri)
+def _files_below(spark: SparkSession, source: str, names: Sequence[str]) -> DataFrame:
+    """The path ``segments`` of each file, counted from ``source``, and its text if it is wanted."""
+    root = re.sub(_SCHEME_AND_HOST, "", qualified(spark, source))
+    depth = len([part for part in root.split("/") if part])
+
+    def segments(uri: str) -> Column:
+        parts = F.split(_decoded(F.regexp_replace(uri, _SCHEME_AND_HOST, "")), "/")
+        return F.slice(parts, depth + 1, F.size(parts)).alias("segments")
+
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+    opened = found.where(_decoded(F.col("_metadata.file_name")).isin(list(names))).select(
+        segments("_metadata.file_path"), F.col("content").cast("string").alias("file_text")
+    )
+    # The scan also passes over files of zero bytes, and an empty file is not a missing one.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
+    others = listed.select(segments("uri")).join(opened, "segments", "left_anti")
+    return opened.union(others.withColumn("file_text", F.lit("")))
 
 
-def _segments_below(uri: Column, depth: int) -> Column:
-    path = F.regexp_replace(uri, _SCHEME_AND_HOST, "")
-    # In a path a plus sign is itself, whereas ``url_decode`` takes it for a space.
-    segments = F.split(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), "/")
-    return F.slice(segments, depth + 1, F.size(segments))
+def _decoded(path: Column) -> Column:
+    """In a path a plus sign is itself, whereas ``url_decode`` takes it for a space."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def _account_of(folder: Column) -> Column:

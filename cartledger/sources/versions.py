@@ -30,9 +30,11 @@ def published_versions(spark: SparkSession, target: str) -> dict[int, str]:
 
 
 def current_version(spark: SparkSession, target: str) -> str:
-    """The folder of the newest complete version, or ``target`` itself if it has no versions."""
+    """The folder of the newest complete version."""
     versions = published_versions(spark, target)
-    return versions[max(versions)] if versions else target
+    if not versions:
+        raise FileNotFoundError(f"nothing has been published at {target}")
+    return versions[max(versions)]
 
 
 @contextmanager

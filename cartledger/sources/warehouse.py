@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartledger.sources.tables import read_table, side_by_side, write_table
-from cartledger.sources.versions import current_version
+from cartledger.sources.versions import current_version, published_versions
 
 TABLE_NAMES = ("wh_orders", "wh_items", "wh_refunds")
 TABLE_KEYS = ("order_key", "item_id", "refund_id")
@@ -24,8 +24,9 @@ class Warehouse(NamedTuple):
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Warehouse:
         """Open a plain folder of tables, or the current version of a load's target."""
-        version = current_version(spark, folder)
-        return cls(*(read_table(spark, version, name).drop("year") for name in TABLE_NAMES))
+        if published_versions(spark, folder):
+            folder = current_version(spark, folder)
+        return cls(*(read_table(spark, folder, name).drop("year") for name in TABLE_NAMES))
 
     def write(self, folder: str) -> Warehouse:
         """Write the tables into a new folder and return them as read back.

@@ -38,10 +38,11 @@ def frame(spark: SparkSession, name: str, rows: Sequence[Mapping]) -> DataFrame:
 
 
 def write_rows(folder: Path | str, name: str, rows: Sequence[Mapping]) -> None:
-    """Add one file to a table."""
+    """Add one file to a table, all at once, since a stream may be watching."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{uuid4().hex}.parquet")
+    pq.write_table(arrow_table(name, rows), table / "_draft")
+    (table / "_draft").rename(table / f"{uuid4().hex}.parquet")
 
 
 def read_rows(folder: Path | str, name: str) -> list[dict]:

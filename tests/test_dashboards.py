@@ -89,7 +89,7 @@ def test_long_histories_are_split_into_parts(spark, awkward_tables, target, requ
 
 def test_every_panel_is_stored(spark, awkward_tables, target):
     dashboards.build_requested_dashboards(spark, awkward_tables, target)
-    for name in PANELS.keys() - {"overview"}:
+    for name in {*PANELS, "kept_vs_refunded"} - {"overview"}:
         stored = spark.read.parquet(table_path(current_version(spark, target), name))
         sql = getattr(ranges_sql, f"RANGE_{name.upper()}")
         assert_same_rows(stored, run_sql(awkward_tables, sql))

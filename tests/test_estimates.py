@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartledger.operators.summaries import PRICE_PERCENTILES, frequent_products
 from cartledger.queries import insights
-from tests.support import read_rows, tuples
+from tests.support import read_rows, setting, tuples
 
 
 @pytest.fixture(params=["large_tables", "awkward_tables", "empty_tables"])
@@ -59,11 +59,13 @@ def check_frequent(found, counts):
         assert abs(estimate - counts[code]) <= total / 2_000
 
 
-def test_frequent_products(spark, tables):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_frequent_products(spark, tables, adaptive):
     lines = read_rows(tables, "order_history")
     closed = (line for line in lines if line["order_status"] == "Closed")
     counts = Counter(line["product_code"] for line in closed if line["product_code"])
-    check_frequent(tuples(insights.approx_frequent_products(spark, tables)), counts)
+    with setting(spark, "spark.sql.adaptive.enabled", adaptive):
+        check_frequent(tuples(insights.approx_frequent_products(spark, tables)), counts)
 
 
 def test_frequent_products_in_a_tail_that_overflows_the_sketch(spark):

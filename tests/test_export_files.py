@@ -91,17 +91,17 @@ def test_loading_real_folders(spark, awkward_tables, tmp_path, target):
 
     assert dicts(summary, "account_id") == plain.load_outcomes(files, rules, tmp_path)
     columns = ("account_id", "file_path", "file_text")
-    listed = tuples(read_export_folders(spark, source), *columns)
+    names = [file["file_path"].split("/")[-1] for file in files]
+    listed = tuples(read_export_folders(spark, source, names), *columns)
     assert listed == sorted(map(itemgetter(*columns), files))
 
 
 def test_a_folder_that_names_no_account_is_an_error(spark, tmp_path):
     source = unzip([{"account_id": "misc", "file_path": "a.csv", "file_text": "x"}], tmp_path)
-    assert tuples(read_export_folders(spark, source, 5), "account_id", "file_path") == [
-        (5, "misc/a.csv")
-    ]
+    as_one_export = read_export_folders(spark, source, [ORDER_FILE.name], account_id=5)
+    assert tuples(as_one_export.drop("file_id")) == [(5, "misc/a.csv", "")]
     with pytest.raises(Exception, match="not named by an account id: misc"):
-        read_export_folders(spark, source).collect()
+        read_export_folders(spark, source, [ORDER_FILE.name]).collect()
 
 
 def test_finding_no_export_is_an_error(spark, empty_tables, tmp_path, target):

@@ -54,6 +54,7 @@ def test_numbers(spark):
         "0.0000004" + "9" * 50: "0",
         "0" * 60 + "1": "1",
         "999999999.999999": "999999999.999999",
+        "999999999.9999999": "1000000000",
         "1e-500": "0",
         "1e-999999999": "0",
         "0e99": "0",

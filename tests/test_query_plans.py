@@ -11,11 +11,7 @@ from tests.support import setting
 READ_ONLY = [name for name, query in QUERIES.items() if "target" not in query.__annotations__]
 
 # These end in a handful of warehouse-wide counters.
-END_IN_ONE_TASK = {
-    "approx_frequent_products",
-    "check_warehouse_constraints",
-    "defaulted_field_counts",
-}
+END_IN_ONE_TASK = {"check_warehouse_constraints", "defaulted_field_counts"}
 
 
 @pytest.fixture

@@ -24,6 +24,10 @@ def test_readers_see_the_last_complete_run(spark, target):
     def visible():
         return [read_rows(current_version(spark, target), name) for name in ("a", "b")]
 
+    with stopped_at(versions, "create_marker"):
+        publish(0)
+    with pytest.raises(FileNotFoundError):
+        visible()
     first = publish(1)
     with stopped_at(versions, "create_marker"):
         publish(2)

@@ -1,6 +1,8 @@
 """Streams reach the batch result however rows are split up and wherever the job is stopped."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,9 +11,10 @@ from cartledger.operators.quality import constraint_violations
 from cartledger.plans.load import table_measures, table_rows
 from cartledger.queries import cleaning, streams, streams_sql
 from cartledger.sources import versions
-from cartledger.sources.tables import BATCH_BYTES_SETTING, table_path
+from cartledger.sources.tables import BATCH_BYTES_SETTING, stream_table, table_path
 from cartledger.sources.versions import current_version, published_versions
 from cartledger.streaming.arrivals import arrived_warehouse
+from cartledger.streaming.items import buying_streaks
 from tests import plain_exports as plain
 from tests.support import (
     assert_same_rows,
@@ -79,6 +82,27 @@ def test_a_batch_writes_only_the_rows_it_changes(spark, awkward_tables, inbox, t
     assert [row["month"] for row in written] == [f"{late['local_date']:%Y-%m}"]
 
 
+def test_a_running_stream_picks_up_new_files(spark, inbox, deliver, target):
+    def wait_for(batches):
+        deadline = time.monotonic() + 120
+        while len(published_versions(spark, target)) < batches:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    deliver(0, "wh_items")
+    arriving = stream_table(spark, inbox, "wh_items")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(buying_streaks, arriving, target, interval="1 second")
+        try:
+            wait_for(1)
+            deliver(1, "wh_items")
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(running.result(), run_sql(inbox, streams_sql.STREAM_BUYING_STREAKS))
+
+
 def test_items_are_appended_once_however_old_their_file(spark, inbox, deliver, target):
     for number in range(DELIVERIES):
         deliver(number, "order_history")
