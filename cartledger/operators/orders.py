@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartledger.functions.money import money_sum, ratio_or_zero, to_cents
+from cartledger.functions.money import money_sum, ratio, ratio_or_zero
 from cartledger.operators.frames import stack
 from cartledger.operators.skew import HotKeys
 from cartledger.sources.warehouse import Warehouse
@@ -44,33 +44,30 @@ def refunds_by_order_date(items: DataFrame, refunds: DataFrame, *by: str) -> Dat
     return per_order.join(order_dates, "order_key")
 
 
-def allocate_refunds(items: DataFrame, refunded_orders: DataFrame, hot: HotKeys) -> DataFrame:
-    """Spread each order's ``refunded`` over its items in proportion to their ``total``.
+def item_refund_shares(warehouse: Warehouse, *columns: str) -> DataFrame:
+    """Spread each stored order's refunds over its items in proportion to their ``total``.
 
-    Adds ``refunded_share`` and ``net_cost``. An order whose items add up to 0 has no proportions,
-    so its shares are 0. ``hot`` names the columns that identify an order.
+    Returns ``order_key``, ``total`` and ``columns`` of every item with its ``refunded_share`` and
+    ``net_cost``. An order whose items add up to 0 has no proportions, so its shares are 0.
     """
-    weighed = hot.with_totals(items, order_total=F.sum("total"))
-    total, order_total = F.col("total"), to_cents(F.col("order_total"))
-    refunded = F.coalesce("refunded", F.lit(0))
-    price = total.cast("double")
-    kept_part = F.when(order_total == 0, 1.0).otherwise(
-        ratio_or_zero(order_total - refunded, order_total)
-    )
-    return hot.join(weighed, refunded_orders, "left").select(
-        *items.columns,
-        # Adding 0 turns the -0.0 of a negative price into 0.0.
-        (price * ratio_or_zero(refunded, order_total) + 0.0).alias("refunded_share"),
-        (price * kept_part + 0.0).alias("net_cost"),
-    )
-
-
-def item_refund_shares(warehouse: Warehouse, *columns: str) -> DataFrame:
-    """``order_key``, ``total`` and ``columns`` of every item, with its share of the refunds."""
     items = warehouse.items.select("order_key", "total", *columns)
     refunded_orders = (
         warehouse.refunds.groupBy("order_key")
         .agg(money_sum("amount").alias("refunded"))
         .join(warehouse.orders, "order_key", "left_semi")
     )
-    return allocate_refunds(items, refunded_orders, HotKeys.find(items, ["order_key"]))
+
+    def beside_order_sums(rows: DataFrame, hot: HotKeys) -> DataFrame:
+        return hot.join(hot.with_totals(rows, order_total=F.sum("total")), refunded_orders, "left")
+
+    price, order_total = F.col("total").cast("double"), F.col("order_total")
+    refunded = F.coalesce("refunded", F.lit(0))
+    # Subtracting before dividing leaves a fully refunded item at exactly 0.
+    kept_part = F.coalesce(ratio(order_total - refunded, order_total), F.lit(1.0))
+    weighed = HotKeys.find(items, ["order_key"]).apart(items, beside_order_sums)
+    return weighed.select(
+        *items.columns,
+        # Adding 0 turns the -0.0 of a negative price into 0.0.
+        (price * ratio_or_zero(refunded, order_total) + 0.0).alias("refunded_share"),
+        (price * kept_part + 0.0).alias("net_cost"),
+    )

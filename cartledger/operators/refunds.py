@@ -1,8 +1,8 @@
 """From logged refund attempts to the refunds that were really paid.
 
 An export logs a payout again on every retry, each time as a batch of rows with one creation date.
-Summing the log overstates refunds by more than half. Three steps remove the excess: keep the last
-batch of each payout, drop refunds of orders that were not loaded, and cap at the order's total.
+Summing the log therefore overstates refunds. Three steps remove the excess: keep the last batch of
+each payout, drop refunds of orders that were not loaded, and cap at the order's total.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def latest_batches(completed: DataFrame) -> DataFrame:
 
     Creation dates are compared as text, so that unreadable ones still have an order.
     """
-    return _latest_batches(completed, HotKeys.find(completed, PAYOUT))
+    return HotKeys.find(completed, PAYOUT).apart(completed, _latest_batches)
 
 
 def settle_refunds(completed: DataFrame, orders: DataFrame) -> DataFrame:
@@ -52,17 +52,20 @@ def settle_refunds(completed: DataFrame, orders: DataFrame) -> DataFrame:
     Adds ``claimed`` (the logged amount), ``matched`` (whether the order is in ``orders``) and, for
     matched rows, ``amount``: the claim in cents, scaled down if the order's claims break the cap.
     """
-    hot_orders = HotKeys.find(completed, ORDER)
-    if hot_orders:
-        latest = latest_batches(completed)
-    else:
-        # No payout is hot either, and one shuffle by order serves both windows and the join.
-        latest = _latest_batches(completed.repartition(*ORDER), HotKeys(PAYOUT))
-    claims = latest.withColumn("claimed", parse_amount(F.col("refund_amount")))
-    claims = hot_orders.with_totals(claims.drop("refund_amount"), order_claims=F.sum("claimed"))
+
+    def beside_orders(rows: DataFrame, hot_orders: HotKeys) -> DataFrame:
+        if hot_orders:
+            latest = _latest_batches(rows, HotKeys.find(rows, PAYOUT))
+        else:
+            # No payout is hot either, and one shuffle by order serves both windows and the join.
+            latest = _latest_batches(rows.repartition(*ORDER), HotKeys(PAYOUT))
+        claims = latest.withColumn("claimed", parse_amount(F.col("refund_amount")))
+        claims = hot_orders.with_totals(claims.drop("refund_amount"), order_claims=F.sum("claimed"))
+        return hot_orders.join(claims, orders, "left")
+
     matched = F.col("order_total").isNotNull()
     amount = _capped(F.col("claimed"), F.col("order_claims"), F.col("order_total"))
-    settled = hot_orders.join(claims, orders, "left")
+    settled = HotKeys.find(completed, ORDER).apart(completed, beside_orders)
     return settled.withColumns({"matched": matched, "amount": F.when(matched, amount)})
 
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from cartledger.operators.frames import input_bytes
 HOT_KEY_ROWS_SETTING = "spark.cartledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# Only the largest keys are salted; any other holds less than this fraction of the table.
+# Only the largest keys are salted; any other holds less than one part in this many.
 _MAX_HOT_KEYS = 10_000
 # How often a key right at the threshold is expected to show up in the sample.
 _SAMPLE_HITS = 64
@@ -38,6 +38,7 @@ class HotKeys:
 
     columns: Sequence[str]
     hashes_by_salt_count: Mapping[int, Sequence[int]] = field(default_factory=dict)
+    hot_rows_only: bool = False
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str], fan_out: int = 1) -> HotKeys:
@@ -75,6 +76,18 @@ class HotKeys:
         """Whether a row has one of the hot keys."""
         return self._salt_count() > 1
 
+    def apart(self, rows: DataFrame, steps: Callable[[DataFrame, HotKeys], DataFrame]) -> DataFrame:
+        """Run per-key ``steps`` on ordinary and on hot rows separately, and unite the results.
+
+        Every salted step shuffles anew, whereas plain ones share one shuffle. This way a single hot
+        key does not make all the other rows pay.
+        """
+        if not self:
+            return steps(rows, self)
+        ordinary = steps(rows.where(~self.is_hot), HotKeys(self.columns))
+        hot = steps(rows.where(self.is_hot), replace(self, hot_rows_only=True))
+        return ordinary.unionByName(hot)
+
     def join(
         self, rows: DataFrame, lookup: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
     ) -> DataFrame:
@@ -82,6 +95,8 @@ class HotKeys:
         keys = [*self.columns, *also_on]
         if not self:
             return rows.join(lookup, keys, how)
+        if self.hot_rows_only:
+            lookup = lookup.where(self.is_hot)
         # Unlike a random salt this one is the same when a task is retried. The partition id
         # separates rows that are equal in every column.
         salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._salt_count())

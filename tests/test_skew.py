@@ -62,6 +62,28 @@ def test_group_totals_are_even(skewed):
     assert largest_task_share(totals) < 0.3
 
 
+def test_hot_and_ordinary_rows_can_be_handled_apart(spark, skewed):
+    lookup = spark.range(1_000).select(F.col("id").alias("key"), "id")
+
+    def steps(rows, hot):
+        return hot.join(hot.with_totals(rows, total=F.sum("value")), lookup, "left")
+
+    result = HotKeys.find(skewed, ["key"]).apart(skewed, steps)
+    assert_same_rows(result, steps(skewed, HotKeys(["key"])))
+    assert largest_task_share(result) < 0.3
+
+
+def test_lost_shuffle_output_is_recomputed_for_the_same_tasks(spark, skewed):
+    totals = HotKeys.find(skewed, ["key"]).with_totals(skewed, total=F.sum("value"))
+    placed = totals.withColumn("task", F.spark_partition_id())
+    before = Counter(placed.collect())
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    assert Counter(placed.collect()) == before
+
+
 def test_numbering_cuts_through_copies(skewed):
     numbered = number_rows(skewed, "place", ["key"])
     keys = [key for (key,) in tuples(skewed, "key")]
