@@ -78,6 +78,7 @@ def _monthly_history(items: DataFrame, start: Column) -> DataFrame:
 def _seasons(history: DataFrame) -> DataFrame:
     """Twelve rows per category: the past of the calendar month ``ahead`` months after the start."""
     ago, age, count = F.col("ago"), F.col("age"), F.col("items")
+    # One row without items per month of the history, so that empty months count in the means.
     every_month = history.where(ago == age).select(
         "category", age, F.explode(F.sequence(F.lit(1), age)).alias("ago")
     )

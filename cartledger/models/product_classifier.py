@@ -12,11 +12,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartledger.concurrency import side_by_side
 from cartledger.functions.categories import OTHER_CATEGORY
 from cartledger.functions.parsing import or_empty
 from cartledger.sources.filesystem import child
 from cartledger.sources.scratch import materialize
-from cartledger.sources.tables import side_by_side, write_table
+from cartledger.sources.tables import write_table
 from cartledger.sources.versions import current_version, new_version
 
 # The most frequent words that the model may use; this bounds its size whatever the labels' number.

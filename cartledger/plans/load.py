@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartledger.concurrency import side_by_side
 from cartledger.functions.categories import RuleSet
 from cartledger.functions.dates import DEFAULT_ZONE
 from cartledger.functions.money import count_sum, money_sum
@@ -26,7 +27,7 @@ from cartledger.operators.refunds import completed_refunds, paid_refunds, settle
 from cartledger.operators.reports import monthly_spend
 from cartledger.operators.skew import HotKeys
 from cartledger.sources.scratch import cached
-from cartledger.sources.tables import side_by_side, write_table
+from cartledger.sources.tables import write_table
 from cartledger.sources.versions import new_version
 from cartledger.sources.warehouse import TABLE_KEYS, Warehouse
 

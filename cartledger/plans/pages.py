@@ -133,7 +133,8 @@ def _page_writer(
     """A task that streams lines, sorted by account, into one file per account.
 
     Spark's writers cannot name a file. A page gets its name by a rename once it is complete, and
-    every attempt writes the same bytes, so lost and repeated tasks do no harm.
+    every attempt writes the same bytes, so lost and repeated tasks do no harm. The task is a
+    closure over plain values, so executors need not have this package installed.
     """
     uri = quote(folder.replace("s3a://", "s3://", 1), safe=":/@")
 

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from functools import partial
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cartledger.concurrency import side_by_side
 from cartledger.functions.categories import RuleSet
 from cartledger.sources.filesystem import child
 from cartledger.sources.schemas import SCHEMAS
@@ -18,8 +16,6 @@ from cartledger.sources.schemas import SCHEMAS
 BATCH_BYTES_SETTING = "spark.cartledger.streamBatchBytes"
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
-Result = TypeVar("Result")
-
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies."""
@@ -66,10 +62,3 @@ def write_tables(
     """Write several new tables side by side and return them as read back."""
     writes = [partial(write_table, rows, folder, name) for name, rows in tables.items()]
     return dict(zip(tables, side_by_side(spark, writes)))
-
-
-def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
-    """Run independent Spark actions at once, so that one's last tasks leave no core idle."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in running]

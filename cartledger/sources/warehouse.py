@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartledger.sources.tables import read_table, side_by_side, write_table
+from cartledger.concurrency import side_by_side
+from cartledger.sources.tables import read_table, write_table
 from cartledger.sources.versions import current_version, published_versions
 
 TABLE_NAMES = ("wh_orders", "wh_items", "wh_refunds")
@@ -26,6 +27,7 @@ class Warehouse(NamedTuple):
         """Open a plain folder of tables, or the current version of a load's target."""
         if published_versions(spark, folder):
             folder = current_version(spark, folder)
+        # Spark adds the partition column of ``write`` to any declared schema.
         return cls(*(read_table(spark, folder, name).drop("year") for name in TABLE_NAMES))
 
     def write(self, folder: str) -> Warehouse:

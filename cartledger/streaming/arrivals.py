@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartledger.concurrency import side_by_side
 from cartledger.functions.categories import RuleSet
 from cartledger.functions.dates import DEFAULT_ZONE
 from cartledger.operators.export_files import FILE_KINDS, LOADED, candidate, export_status
@@ -27,12 +28,13 @@ from cartledger.plans.load import (
 from cartledger.plans.load_files import clean_export_files, numbered_exports
 from cartledger.sources.schemas import SCHEMAS
 from cartledger.sources.scratch import materialize
-from cartledger.sources.tables import read_table, side_by_side, stream_table
+from cartledger.sources.tables import read_table, stream_table
 from cartledger.sources.warehouse import TABLE_NAMES, Warehouse
 from cartledger.streaming.store import BATCH_NO, Batch, Store, Table
 
 WAITING = "waiting"
 
+_LOADED_ROWS = ("orders", "items", "refunds")
 _FILE = "struct<file_path: string, file_id: bigint, missing_columns: string, location: string>"
 TABLES = {
     "status": Table(
@@ -41,7 +43,8 @@ TABLES = {
         skipped bigint, loaded_in bigint, order_file {_FILE}, refund_file {_FILE}""",
         key=["account_id"],
     ),
-    **{name: Table(SCHEMAS[name]) for name in TABLE_NAMES},
+    # Not under the warehouse's names, or ``Warehouse.read`` would take one batch for the whole.
+    **{name: Table(SCHEMAS[stored]) for name, stored in zip(_LOADED_ROWS, TABLE_NAMES)},
     "highest_keys": Table("order_key bigint, item_id bigint, refund_id bigint"),
 }
 
@@ -92,7 +95,7 @@ def arrived_warehouse(spark: SparkSession, target: str) -> Warehouse:
     """The warehouse that ``export_arrivals`` keeps: the rows of each account's latest load."""
     store = Store(spark, target, TABLES)
     loads = store.read("status").select("account_id", F.col("loaded_in").alias(BATCH_NO))
-    written = Warehouse(*map(store.read, TABLE_NAMES))
+    written = Warehouse(*map(store.read, _LOADED_ROWS))
     hot = HotKeys.find(table_rows(written), ["account_id"])
     current = (
         hot.join(rows, loads, "left_semi", also_on=[BATCH_NO]).select(rows.columns).drop(BATCH_NO)
@@ -120,16 +123,21 @@ def _merge_status(new: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _chosen_uploads(uploads: DataFrame, due: DataFrame) -> DataFrame:
-    """Only the upload table's Parquet files that hold a chosen file; their names are few."""
-    locations = F.explode(F.array(*(F.col(column)["location"] for column in _CHOICES)))
-    needed = [row[0] for row in due.select(locations).distinct().collect()]
-    return uploads.where(F.col("_metadata.file_path").isin(needed))
+    """The upload table, narrowed to those of its Parquet files that hold a chosen upload."""
+    chosen = due.select(F.inline(F.array(*_CHOICES)))
+    # These are no more than the file names that Spark lists to plan any scan of the table.
+    locations = [row.location for row in chosen.select("location").distinct().collect()]
+    narrowed = uploads.where(F.col("_metadata.file_path").isin(locations))
+    lost = chosen.join(narrowed, "file_id", "left_anti").first()
+    if lost is not None:
+        raise FileNotFoundError(f"upload {lost.file_id} is no longer in {lost.location}")
+    return narrowed
 
 
 def _load(files: DataFrame, due: DataFrame, rules: RuleSet, zone: str, batch: Batch) -> DataFrame:
     with clean_export_files(files, due, rules, zone) as clean:
         fresh = with_unused_keys(clean.warehouse, batch.store.read("highest_keys"))
-        writes = [partial(batch.write, name, rows) for name, rows in zip(TABLE_NAMES, fresh)]
+        writes = [partial(batch.write, name, rows) for name, rows in zip(_LOADED_ROWS, fresh)]
         written = Warehouse(*side_by_side(files.sparkSession, writes))
         batch.write("highest_keys", highest_keys(*written))
         summary = materialize(load_summary(written, clean.skipped, due.select("account_id")))

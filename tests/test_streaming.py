@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from cartledger.operators.export_files import ORDER_FILE, REFUND_FILE
 from cartledger.operators.quality import constraint_violations
 from cartledger.plans.load import table_measures, table_rows
 from cartledger.queries import cleaning, streams, streams_sql
@@ -16,6 +17,7 @@ from cartledger.sources.versions import current_version, published_versions
 from cartledger.streaming.arrivals import arrived_warehouse
 from cartledger.streaming.items import buying_streaks
 from tests import plain_exports as plain
+from tests.awkward_tables import csv_text
 from tests.support import (
     assert_same_rows,
     dicts,
@@ -141,3 +143,17 @@ def test_exports_are_loaded_and_replaced_as_their_files_arrive(
     assert constraint_violations(warehouse).where("violations > 0").isEmpty()
     stored = table_rows(warehouse).groupBy("account_id").agg(*table_measures())
     assert_same_rows(stored, status.where("items > 0").select(stored.columns))
+
+
+def test_a_vanished_partner_file_stops_the_stream(spark, inbox, target):
+    def upload(file_id, kind):
+        file = {"file_id": file_id, "account_id": 1, "file_path": kind.name}
+        write_rows(inbox, "export_files", [file | {"file_text": csv_text(kind, [])}])
+
+    upload(1, ORDER_FILE)
+    assert streams.stream_export_arrivals(spark, inbox, target).first().status == "waiting"
+    [waiting] = Path(table_path(inbox, "export_files")).iterdir()
+    waiting.unlink()
+    upload(2, REFUND_FILE)
+    with pytest.raises(Exception, match="upload 1 is no longer in"):
+        streams.stream_export_arrivals(spark, inbox, target)
