@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 # No part gives back what it took, which keeps matching linear and off the stack for any length.
 _QUOTED = r'(?>"[^"]*(?:""[^"]*)*+"?)'
-_BARE = r"(?>[^,\r\n]*(?:\r(?!\n)[^,\r\n]*)*+)"
-_FIELD = f"{_QUOTED}?+{_BARE}"
-# A record starts at neither a line end nor a byte-order mark, so the search steps over those.
-_RECORD = rf"(?!\r?\n|\z|\A\ufeff){_FIELD}(?:,{_FIELD})*+"
+_FIELD = rf"{_QUOTED}?+(?>[^,\r\n]*(?:\r(?!\n)[^,\r\n]*)*+)"
+# A record runs up to a line end outside quotes, which only count at the start of a field. The
+# search steps over what starts no record: line ends and a leading byte-order mark.
+_MARK = r"\A\x{feff}"
+_RECORD = rf'(?!{_MARK})(?:(?>[^"\r\n]+)|(?<=[,\n]|\A|{_MARK}){_QUOTED}|"|\r(?!\n))++'
+# Text, and then either a doubled quote or the closing one with whatever trails it.
+_UP_TO_A_QUOTE = r'(?s)(?:\A")?+([^"]*)(?:"(")|"(.*)|\z)'
 
 
 def records(text: Column) -> Column:
@@ -29,10 +32,9 @@ def raw_fields(record: Column) -> Column:
 
 def field_value(raw: Column) -> Column:
     """The text that a raw field stands for, null if empty."""
-    inner = F.substring(raw, 2, F.length(raw) - 1 - raw.endswith('"').cast("int"))
     return (
-        F.when(raw.isin("", '""'), None)
-        .when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
+        F.when(raw.isin("", '"', '""'), None)
+        .when(raw.startswith('"'), F.regexp_replace(raw, _UP_TO_A_QUOTE, "$1$2$3"))
         .otherwise(raw)
     )
 

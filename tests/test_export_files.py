@@ -1,6 +1,7 @@
 """Finding, parsing and loading the CSV files of exports. All file contents here are made up."""
 
 from operator import itemgetter
+from random import Random
 
 import pytest
 
@@ -76,6 +77,18 @@ def test_unusual_records(spark, body, expected):
     assert [row[1:] for row in tuples(parsed, "record_no", "order_id", "product_name")] == expected
 
 
+def test_random_punctuation_is_read_as_python_reads_it(spark):
+    random, pieces = Random(1), ["a", "é", " ", ",", ",", '"', '"', "\n", "\r\n", "\\"]
+    bodies = ["".join(random.choices(pieces, k=random.randrange(25))) for _ in range(3_000)]
+    files = [
+        {"file_id": number, "account_id": 1, "file_path": ORDER_FILE.name}
+        | {"file_text": "Order ID,Product Name,Order Status\n" + body}
+        for number, body in enumerate(bodies)
+    ]
+    parsed = export_files.read_order_files(frame(spark, "export_files", files))
+    assert dicts(parsed, "file_id", "record_no") == in_file_order(files, ORDER_FILE)
+
+
 def test_loading_uploaded_files(spark, any_tables, tmp_path):
     files, rules = (read_rows(any_tables, name) for name in ("export_files", "category_rules"))
     found = dicts(loading.load_export_folders(spark, any_tables), "account_id")
