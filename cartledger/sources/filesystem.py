@@ -39,6 +39,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 class OwnFolder:
     """A folder with a new name, made inside ``parent``. It goes when the application ends."""
 
