@@ -92,6 +92,7 @@ def _linked(traffic: DataFrame) -> DataFrame:
     placed = results.join(by_id, keys, "left").select(
         "chat",
         "json",
+        turn.alias("logged"),
         F.when(follows_call, made["turn"]).otherwise(turn).alias("turn"),
         F.when(follows_call, made["step"]).alias("step"),
         listed(problem("unlinked_result", ~follows_call)),
@@ -128,7 +129,7 @@ def _in_parts(messages: DataFrame, part_turns: int) -> DataFrame:
 
 
 def _records(messages: DataFrame) -> DataFrame:
-    entry = F.struct("turn", "step", "json", F.array_size("calls").alias("n_calls"))
+    entry = F.struct("turn", "step", "logged", "json", F.array_size("calls").alias("n_calls"))
     gathered = messages.groupBy("chat.conv_id", "first_turn", "shard").agg(
         F.sort_array(F.collect_set(F.when(F.col("json").isNotNull(), entry))).alias("entries"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),

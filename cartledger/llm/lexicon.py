@@ -28,7 +28,7 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _OPENING_QUOTE = re.compile(r"""^\W*["'“‘„«]\W*\w|^«$""")
 _CLOSING_QUOTE = re.compile(r"""\w\W*["'”’“»]\W*$|^»\W*$""")
 # Digits and signs that stand in for letters, and invisible characters that hide a word.
-_DISGUISES = str.maketrans("013457@$", "oieastas", "­​‌‍")
+_DISGUISES = str.maketrans("013457@$", "oieastas", "\u00ad\u200b\u200c\u200d")
 
 
 class Hit(NamedTuple):

@@ -99,22 +99,19 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_words(split: Column) -> Column:
-    """Sorting puts equal windows side by side; the hash in front spares most comparisons of words."""
+    """Sorting puts equal windows side by side; their starts then say which words they cover."""
     count = F.greatest(F.size(split) - _REPEAT_WINDOW + 1, F.lit(0))
-    windows = F.transform(
-        sliding(split, _REPEAT_WINDOW, count),
-        lambda window, start: F.struct(
-            F.hash(window).alias("hash"), window.alias("window"), start.alias("start")
-        ),
+    windows = F.arrays_zip(
+        sliding(split, _REPEAT_WINDOW, count).alias("window"),
+        F.sequence(F.lit(1), count).alias("start"),
     )
 
     def repeat_starts(ordered: Column) -> Column:
-        def equals_next(entry: Column, place: Column) -> Column:
-            after = F.get(ordered, place + 1)
-            same = (entry["hash"] == after["hash"]) & (entry["window"] == after["window"])
-            return F.when(same, F.array(entry["start"], after["start"]))
-
-        return F.sort_array(F.flatten(F.array_compact(F.transform(ordered, equals_next))))
+        following = F.slice(ordered, 2, F.size(ordered))
+        neighbours = F.arrays_zip(ordered.alias("one"), following.alias("next"))
+        equal = F.filter(neighbours, lambda pair: pair["one"]["window"] == pair["next"]["window"])
+        starts = F.transform(equal, lambda pair: F.array(pair["one"]["start"], pair["next"]["start"]))
+        return F.sort_array(F.flatten(starts))
 
     def covered(starts: Column) -> Column:
         def new_words(start: Column, place: Column) -> Column:

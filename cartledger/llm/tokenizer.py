@@ -24,7 +24,7 @@ TOKEN_ID = np.dtype("<u4")
 # Two ways to cut at a lone space between words: leave it out, or start the next segment with it.
 _BOUNDARIES = (re.compile(r"(?<=\w) (?=\w)"), re.compile(r"(?<=\w)(?= \w)"))
 # Text on which a way of cutting has to leave the ids unchanged before it is trusted.
-_PROBE = " It's 42 naïve  words,\tthen 3.5 more:\n\nΟΔΟΣ 東京 and a ́mark _ here. "
+_PROBE = " It's 42 naïve  words,\tthen 3.5 more:\n\nΟΔΟΣ 東京 and a \u0301mark _ here. "
 _PIECE_SPACE = "▁"
 _ENCODE_BYTES = 2**18
 
