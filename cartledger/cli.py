@@ -10,11 +10,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartledger.functions.categories import RuleSet
+from cartledger.functions.categories import Classifier, RuleSet
 from cartledger.functions.dates import DEFAULT_ZONE
+from cartledger.models.product_classifier import LearnedClassifier
+from cartledger.operators.ranges.selection import Request
 from cartledger.operators.reports import PER_ACCOUNT
 from cartledger.plans.catalogue import REPORTS, run_reports
 from cartledger.plans.load_files import load_export_folders
+from cartledger.plans.publish import publish_export_folders
 from cartledger.queries import (
     cleaning,
     dashboards,
@@ -31,6 +34,7 @@ from cartledger.sources.schemas import SCHEMAS
 from cartledger.sources.warehouse import Warehouse
 
 _MODULES = (loading, cleaning, reporting, ranges, dashboards, quality, insights, streams, learning)
+_OPTION_TYPES = {"str": str, "date": date.fromisoformat, "Request": Request.parse}
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -49,16 +53,24 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    job = (spark, arguments.source, arguments.target, _classifier(spark, arguments))
+    options = {"zone": arguments.zone, "account_id": arguments.account_id}
+    if arguments.pages:
+        summary = publish_export_folders(*job, note=arguments.note, **options)
+    else:
+        summary = load_export_folders(*job, **options)
+    summary.show(arguments.rows, truncate=False)
+
+
+def _classifier(spark: SparkSession, arguments: argparse.Namespace) -> Classifier:
+    if arguments.model:
+        return LearnedClassifier.load(spark, arguments.model)
     reader = spark.read.schema(SCHEMAS["category_rules"])
     if arguments.rules.endswith(".csv"):
         table = reader.csv(arguments.rules, header=True, escape='"', enforceSchema=False)
     else:
         table = reader.parquet(arguments.rules)
-    rules = RuleSet.from_table(table)
-    summary = load_export_folders(
-        spark, arguments.source, arguments.target, rules, arguments.zone, arguments.account_id
-    )
-    summary.show(arguments.rows, truncate=False)
+    return RuleSet.from_table(table)
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -97,7 +109,11 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", "Build a warehouse from unzipped exports.", _load)
     load.add_argument("source", help="a folder with one subfolder per account id")
     load.add_argument("target", help="where the warehouse is published")
-    load.add_argument("--rules", required=True, help="the category rules, as Parquet or CSV")
+    categories = load.add_mutually_exclusive_group(required=True)
+    categories.add_argument("--rules", help="the category rules, as Parquet or CSV")
+    categories.add_argument("--model", help="the target of learn_product_categories")
+    load.add_argument("--pages", action="store_true", help="also write each account's page")
+    load.add_argument("--note", default="", help="a note to show on every page")
     load.add_argument("--zone", default=DEFAULT_ZONE, help="the zone of local dates and hours")
     load.add_argument("--account-id", type=int, help="the source is this one account's export")
 
@@ -111,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("folder", help="the folder that holds the input tables")
         command.add_argument("--output", help="write the result to this new Parquet folder")
         for option in _options(query):
-            parse = date.fromisoformat if isinstance(option.default, date) else str
+            parse = _OPTION_TYPES[option.annotation.removesuffix(" | None")]
             flag = "--" + option.name.replace("_", "-")
             command.add_argument(flag, type=parse, default=option.default)
     return parser

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,9 @@ from cartledger.functions.parsing import or_empty
 
 OTHER_CATEGORY = "Other"
 
-# Rules become part of the query plan, which bounds how many there can be.
-MAX_RULES = 2_000
+# Rules become part of the query plan, so a longer table is refused unless this setting allows it.
+MAX_RULES_SETTING = "spark.cartledger.maxRules"
+DEFAULT_MAX_RULES = 2_000
 
 # Java's own \b differs between JDK versions. {1,2} lets a look-behind span a surrogate pair.
 _WORD = r"[\p{L}\p{N}_]"
@@ -23,6 +24,17 @@ _BOUNDARY = rf"(?:(?<={_WORD}{{1,2}})(?!{_WORD})|(?<!{_WORD}{{1,2}})(?={_WORD}))
 _KEYWORD = re.compile(r"(?:\\b)?(?P<start>[\w '&/-]+)(?:(?:\\b|\[\w+\]\??)[\w '&/-]*)*")
 
 
+class Classifier(Protocol):
+    """What a load turns product names into categories with: rules, or a learned model."""
+
+    @property
+    def categories(self) -> list[str]:
+        """Every category that the classifier can give."""
+
+    def categorize(self, products: DataFrame) -> DataFrame:
+        """Add the ``category`` of each row's ``product_name``."""
+
+
 class Rule(NamedTuple):
     """``name_regex`` is searched for in the lower-cased name; the smallest ``rule_no`` wins."""
 
@@ -40,9 +52,10 @@ class RuleSet:
     @classmethod
     def from_table(cls, table: DataFrame) -> RuleSet:
         """Fetch the rules from a table with the columns of ``Rule``."""
-        rows = table.select(*Rule._fields).take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"a rule table may hold at most {MAX_RULES} rules")
+        most = int(table.sparkSession.conf.get(MAX_RULES_SETTING, str(DEFAULT_MAX_RULES)))
+        rows = table.select(*Rule._fields).take(most + 1)
+        if len(rows) > most:
+            raise ValueError(f"a rule table may hold at most {most} rules; see {MAX_RULES_SETTING}")
         return cls(Rule(*row) for row in rows)
 
     @property
@@ -69,6 +82,10 @@ class RuleSet:
         """The category of a product name."""
         return self.category_of_rule(self.winning_rule(name))
 
+    def categorize(self, products: DataFrame) -> DataFrame:
+        """Add the ``category`` of each row's ``product_name``."""
+        return products.withColumn("category", self.category(F.col("product_name")))
+
     def _number_if_matched(self, name: Column) -> list[Column]:
         lowered = F.lower(or_empty(name))
         return [

@@ -6,6 +6,11 @@ into the wrong columns when exports differ, and it cannot read text that arrives
 
 from __future__ import annotations
 
+import codecs
+import re
+from collections.abc import Iterator
+from typing import BinaryIO
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +23,12 @@ _MARK = r"\A\x{feff}"
 _RECORD = rf'(?!{_MARK})(?:(?>[^"\r\n]+)|(?<=[,\n]|\A|{_MARK}){_QUOTED}|"|\r(?!\n))++'
 # Text, and then either a doubled quote or the closing one with whatever trails it.
 _UP_TO_A_QUOTE = r'(?s)(?:\A")?+([^"]*)(?:"(")|"(.*)|\z)'
+# A line that ends outside quotes.
+_CLOSED_FIELD = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+_CLOSED_LINE = re.compile(rb"%s(?:,%s)*+" % (_CLOSED_FIELD, _CLOSED_FIELD))
+
+# A longer record is a quote that was never closed, or no CSV at all.
+MOST_RECORD_BYTES = 64 * 2**20
 
 
 def records(text: Column) -> Column:
@@ -25,6 +36,24 @@ def records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def stream_records(stream: BinaryIO, most_bytes: int = MOST_RECORD_BYTES) -> Iterator[str]:
+    """``records`` for a file of any size, one at a time. An overlong one is a ``ValueError``."""
+    record, mark = bytearray(), codecs.BOM_UTF8
+    while line := stream.readline(most_bytes + 1):
+        if len(record) + len(line) > most_bytes:
+            raise ValueError(f"a record is longer than {most_bytes} bytes")
+        line, mark = line.removeprefix(mark), b""
+        # A record that goes on does so inside quotes.
+        reopened = b'"' + line if record else line
+        record += line
+        if b'"' not in reopened or _CLOSED_LINE.fullmatch(reopened):
+            if text := record[:-1].removesuffix(b"\r") if record.endswith(b"\n") else record:
+                yield text.decode(errors="replace")
+            record.clear()
+    if record:
+        yield record.decode(errors="replace")
+
+
 def raw_fields(record: Column) -> Column:
     """The fields of a record, still quoted."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

@@ -3,30 +3,59 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartledger.concurrency import side_by_side
-from cartledger.functions.categories import OTHER_CATEGORY
+from cartledger.functions.categories import OTHER_CATEGORY, Classifier
 from cartledger.functions.parsing import or_empty
 from cartledger.sources.filesystem import child
 from cartledger.sources.scratch import materialize
-from cartledger.sources.tables import write_table
+from cartledger.sources.tables import read_rules, write_table
 from cartledger.sources.versions import current_version, new_version
 
-# The most frequent words that the model may use; this bounds its size whatever the labels' number.
-MAX_WORDS = 2**17
+# Words are hashed to this many features, so every word counts and the model has a fixed size.
+HASH_WIDTH = 2**15
 
 _log = logging.getLogger(__name__)
 
 
-def train(examples: DataFrame) -> PipelineModel:
+@dataclass(frozen=True)
+class LearnedClassifier:
+    """A saved model that a load can use in place of rules."""
+
+    model: PipelineModel
+
+    @classmethod
+    def load(cls, spark: SparkSession, target: str) -> LearnedClassifier:
+        """The model that was last published at ``target``."""
+        return cls(load_model(spark, target))
+
+    @property
+    def categories(self) -> list[str]:
+        """Every category that the classifier can give."""
+        return sorted({OTHER_CATEGORY, *self.model.stages[-1].getLabels()})
+
+    def categorize(self, products: DataFrame) -> DataFrame:
+        """Add the ``category`` of each row's ``product_name``; ``Other`` where there is no name."""
+        named = F.when(F.col("product_name") != "", F.col("predicted"))
+        category = named.otherwise(OTHER_CATEGORY).alias("category")
+        return predict(self.model, products).select(*products.columns, category)
+
+
+def classifier_for(spark: SparkSession, folder: str, model: str | None = None) -> Classifier:
+    """The model published at ``model`` if that is given, and else the folder's rules."""
+    return LearnedClassifier.load(spark, model) if model else read_rules(spark, folder)
+
+
+def train(examples: DataFrame, hash_width: int = HASH_WIDTH) -> PipelineModel:
     """Fit a logistic regression of ``category`` on the words of ``product_name``.
 
     Most words are brands and adjectives that say nothing, and some labels are wrong, so the weights
@@ -40,7 +69,7 @@ def train(examples: DataFrame) -> PipelineModel:
     indexer = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc")
     labeller = indexer.fit(distinct)
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WORDS),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=hash_width, binary=True),
         LogisticRegression(
             family="multinomial", weightCol="count", regParam=0.01, elasticNetParam=0.3, maxIter=20
         ),
@@ -56,15 +85,28 @@ def predict(model: PipelineModel, products: DataFrame) -> DataFrame:
 
 
 def load_model(spark: SparkSession, target: str) -> PipelineModel:
-    """The model that ``learn_product_categories`` last published at ``target``."""
+    """The model that was last published at ``target``."""
     return PipelineModel.load(child(current_version(spark, target), "model"))
 
 
+def publish_model(labels: DataFrame, held_out_from: date, target: str) -> None:
+    """Publish a model of the labels before ``held_out_from``, and its accuracy on the later ones."""
+    with new_version(labels.sparkSession, target) as folder:
+        _train_and_save(labels, held_out_from, folder)
+
+
 def learn_product_categories(
     labels: DataFrame, lines: DataFrame, held_out_from: date, target: str
 ) -> DataFrame:
-    """Publish a model, its accuracy on the later labels and the category of every known name."""
-    spark = labels.sparkSession
+    """``publish_model``, together with the category of every known name."""
+    names = labels.select("product_name").union(lines.select("product_name")).dropna().distinct()
+    with new_version(labels.sparkSession, target) as folder:
+        predicted = predict(_train_and_save(labels, held_out_from, folder), names)
+        categories = predicted.withColumnRenamed("predicted", "category")
+        return write_table(categories, folder, "categories")
+
+
+def _train_and_save(labels: DataFrame, held_out_from: date, folder: str) -> PipelineModel:
     usable = labels.dropna(subset=["product_name", "category"])
     is_held_out = F.col("labeled_on") >= F.lit(held_out_from)
     model = train(usable.where(~is_held_out))
@@ -73,22 +115,17 @@ def learn_product_categories(
     quality = predict(model, usable.where(is_held_out)).agg(
         F.count("*").alias("held_out"), F.avg(is_right).alias("accuracy")
     )
-    names = labels.select("product_name").union(lines.select("product_name")).dropna().distinct()
-    categories = predict(model, names).withColumnRenamed("predicted", "category")
-    with new_version(spark, target) as folder:
-        written, report, _ = side_by_side(
-            spark,
-            [
-                lambda: write_table(categories, folder, "categories"),
-                lambda: write_table(quality, folder, "quality").first(),
-                lambda: model.save(child(folder, "model")),
-            ],
-        )
+    report, _ = side_by_side(
+        labels.sparkSession,
+        [
+            lambda: write_table(quality, folder, "quality").first(),
+            lambda: model.save(child(folder, "model")),
+        ],
+    )
     _log.info("accuracy on %d held-out labels: %s", report.held_out, report.accuracy)
-    return written
+    return model
 
 
 def _with_words(products: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower(or_empty("product_name")), F.lit(r"\p{L}+"), 0)
-    # The empty word keeps the vocabulary from being empty when no name has a letter.
-    return products.withColumn("words", F.array_union(words, F.lit([""])))
+    return products.withColumn("words", F.array_distinct(words))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cartledger.functions.money import MONEY
 from cartledger.operators.frames import stack
-from cartledger.operators.numbering import number_rows, ranked_at_any_size
+from cartledger.operators.numbering import number_rows
 from cartledger.operators.skew import HotKeys
 from cartledger.sources.scratch import materialize
 
@@ -160,8 +160,8 @@ def _split_documents(entries: DataFrame, hot: HotKeys, part_rows: int) -> DataFr
     indexed = numbered = number_rows(entries, "seq", _LIST_ORDER, within=_LIST)
     for text, index in _INDEX_OF.items():
         firsts = numbered.groupBy(*_LIST, text).agg(F.min("seq").alias("first_seq"))
-        in_order = ranked_at_any_size(materialize(firsts), _LIST, ["first_seq"])
-        dictionary = in_order.withColumn(index, F.col("row_no") - 1).drop("row_no")
+        in_order = number_rows(firsts, index, ["first_seq"], within=_LIST)
+        dictionary = in_order.withColumn(index, F.col(index).cast("int"))
         introduced = F.when(F.col("seq") == F.col("first_seq"), F.struct(text, index))
         indexed = hot.join(indexed, dictionary, also_on=["kind", text])
         indexed = indexed.withColumn(f"new_{text}", introduced).drop("first_seq")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -63,9 +64,14 @@ REFUND_FILE = FileKind(
 )
 FILE_KINDS = (ORDER_FILE, REFUND_FILE)
 
-LOADED, BAD_HEADER, MISSING_FILE = "loaded", "bad_header", "missing_file"
+LOADED, BAD_HEADER, MISSING_FILE, UNREADABLE = "loaded", "bad_header", "missing_file", "unreadable"
 
-_BLOCK_RECORDS = 1_000
+# Turns files into rows of the given columns, ``record_no`` from 0 and the ``record`` as text.
+Cutter = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+# A file is parsed in one block per so many bytes, to which its records are dealt in runs.
+_BLOCK_BYTES, _RUN_RECORDS = 2**12, 100
+_MOST_BLOCKS = 2**16
 
 
 def require_any(files: DataFrame, *kinds: FileKind) -> None:
@@ -75,43 +81,42 @@ def require_any(files: DataFrame, *kinds: FileKind) -> None:
         raise FileNotFoundError(f"no export found: there is no file named {names}")
 
 
-def parse_records(files: DataFrame, kind: FileKind, *carried: str) -> DataFrame:
-    """One row per record of each file of this kind: ``carried``, ``record_no`` and text fields.
+def cut_texts(files: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """The ``Cutter`` for files that are held in the column ``file_text``."""
+    numbered = F.posexplode(csv_text.records(F.col("file_text"))).alias("record_no", "record")
+    return files.select(*carried, numbered)
 
-    The task that reads a file only cuts it into records. These are dealt out in blocks before
-    anything else is done to them, so that the file of a very large account holds nobody up.
+
+def parse_records(files: DataFrame, kind: FileKind) -> DataFrame:
+    """One row per record of each file of this kind: its file, account, number and text fields."""
+    blocks = _in_blocks(files, kind, cut_texts).repartition("file_id", "block")
+    return _with_fields(blocks, kind, "file_id", "account_id")
+
+
+def parse_chosen(
+    files: DataFrame, exports: DataFrame, kind: FileKind, cut: Cutter, *carried: str
+) -> DataFrame:
+    """``parse_records`` for the files that ``exports`` have chosen, with their ``carried`` columns.
+
+    The choice is joined on the shuffle that deals out the blocks, so no text moves twice.
     """
-    text = F.col("file_text")
-    positions = F.array(*(csv_text.position(F.col("header"), name) for name in kind.headers))
-    located = (
-        files.where(kind.matches)
-        .withColumn("header", csv_text.header(text))
-        .select(*carried, text, positions.alias("positions"))
-    )
-    numbered = F.posexplode(csv_text.records(text)).alias("record_no", "record")
-    split = (
-        located.select(*carried, "positions", numbered)
-        .where(F.col("record_no") > 0)
-        .repartition(*carried, F.floor(F.col("record_no") / _BLOCK_RECORDS))
-        .withColumn("fields", computed_once(csv_text.raw_fields(F.col("record"))))
-    )
-    values = [
-        csv_text.field_value(F.get("fields", F.col("positions")[i])).alias(_column_name(name))
-        for i, name in enumerate(kind.headers)
-    ]
-    return split.select(*carried, F.col("record_no").cast("long").alias("record_no"), *values)
+    chosen, keys = F.col(kind.column), ["file_id", "account_id", "block"]
+    every_block = F.explode(F.sequence(F.lit(0), chosen["blocks"] - 1)).alias("block")
+    wanted = exports.select(chosen["file_id"].alias("file_id"), "account_id", every_block, *carried)
+    blocks = _in_blocks(files, kind, cut).repartition(*keys)
+    return _with_fields(blocks.join(wanted, keys), kind, "account_id", *carried)
 
 
 def read_order_files(files: DataFrame) -> DataFrame:
     """The records of every order file. Fails if there is none."""
     require_any(files, ORDER_FILE)
-    return parse_records(files, ORDER_FILE, "file_id", "account_id")
+    return parse_records(files, ORDER_FILE)
 
 
 def read_refund_files(files: DataFrame) -> DataFrame:
     """The records of every refund file but the ``unusable_files``."""
     usable = files.where(REFUND_FILE.matches & (REFUND_FILE.missing_columns == ""))
-    return parse_records(usable, REFUND_FILE, "file_id", "account_id")
+    return parse_records(usable, REFUND_FILE)
 
 
 def unusable_files(files: DataFrame, kind: FileKind) -> DataFrame:
@@ -122,16 +127,17 @@ def unusable_files(files: DataFrame, kind: FileKind) -> DataFrame:
     return checked.where(F.col("missing_columns") != "")
 
 
-def candidate(kind: FileKind, *details: str) -> Column:
+def candidate(files: DataFrame, kind: FileKind, *details: Column) -> Column:
     """Describe a file if it is of this kind. The least description is the file to use."""
     missing = kind.missing_columns.alias("missing_columns")
-    return F.when(kind.matches, F.struct("file_path", "file_id", missing, *details))
+    described = F.struct("file_path", "file_id", missing, _block_count(files), *details)
+    return F.when(kind.matches, described)
 
 
 def choose_files(files: DataFrame) -> DataFrame:
     """One row per account: the ``candidate`` to use of each kind, and how many there were."""
     return files.groupBy("account_id").agg(
-        *(F.min(candidate(kind)).alias(kind.column) for kind in FILE_KINDS),
+        *(F.min(candidate(files, kind)).alias(kind.column) for kind in FILE_KINDS),
         *(F.count_if(kind.matches).alias(f"{kind.column}s") for kind in FILE_KINDS),
     )
 
@@ -141,6 +147,7 @@ def export_status(incomplete: str = MISSING_FILE) -> Column:
     orders, refunds = (F.col(kind.column) for kind in FILE_KINDS)
     return (
         F.when(orders.isNull() | refunds.isNull(), incomplete)
+        .when(orders["missing_columns"].isNull() | refunds["missing_columns"].isNull(), UNREADABLE)
         .when((orders["missing_columns"] != "") | (refunds["missing_columns"] != ""), BAD_HEADER)
         .otherwise(LOADED)
     )
@@ -162,5 +169,38 @@ def locate_files(files: DataFrame) -> DataFrame:
     return choose_files(files).select("account_id", F.inline(F.array(*map(verdict, FILE_KINDS))))
 
 
+def _block_count(files: DataFrame) -> Column:
+    """Files that were only listed bring their size as ``file_bytes``."""
+    size = F.col("file_bytes") if "file_bytes" in files.columns else F.octet_length("file_text")
+    return F.least(size / _BLOCK_BYTES + 1, F.lit(_MOST_BLOCKS)).cast("int").alias("blocks")
+
+
+def _in_blocks(files: DataFrame, kind: FileKind, cut: Cutter) -> DataFrame:
+    """The records of the readable files of a kind, each with its ``block`` and field ``positions``.
+
+    The task that reads a file only cuts it into records. These are dealt out by block before
+    anything else is done to them, so that the file of a very large account holds nobody up.
+    """
+    text = F.col("file_text")
+    positions = F.array(*(csv_text.position(F.col("header"), name) for name in kind.headers))
+    located = (
+        files.where(kind.matches & text.isNotNull())
+        .withColumn("header", csv_text.header(text))
+        .withColumns({"positions": positions, "blocks": _block_count(files)})
+    )
+    records = cut(located, ["file_id", "account_id", "positions", "blocks"])
+    block = (F.floor(F.col("record_no") / _RUN_RECORDS) % F.col("blocks")).cast("int")
+    return records.where(F.col("record_no") > 0).withColumn("block", block)
+
+
+def _with_fields(records: DataFrame, kind: FileKind, *carried: str) -> DataFrame:
+    split = records.withColumn("fields", computed_once(csv_text.raw_fields(F.col("record"))))
+    values = [
+        csv_text.field_value(F.get("fields", F.col("positions")[i])).alias(_column_name(name))
+        for i, name in enumerate(kind.headers)
+    ]
+    return split.select(*carried, F.col("record_no").cast("long").alias("record_no"), *values)
+
+
 def _column_name(header: str) -> str:
     return header.lower().replace(" ", "_")

@@ -8,9 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Spark's default for the least that a scan task reads.
-_SMALLEST_SPLIT = 4 * 2**20
-
 
 def stack(*frames: DataFrame) -> DataFrame:
     """Union by name, null where a frame lacks a column.
@@ -31,17 +28,3 @@ def ranked(
     window = Window.partitionBy(*within).orderBy(*order_by)
     numbered = groups.withColumn("row_no", F.row_number().over(window))
     return numbered if top is None else numbered.where(F.col("row_no") <= top)
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that a batch frame reads, as far as Spark knows it without a job."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-
-
-def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread an input of very few splits before pattern matching. Large inputs are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or input_bytes(rows) * 2 > cores * _SMALLEST_SPLIT:
-        return rows
-    return rows.repartition(cores, key)

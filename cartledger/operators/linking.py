@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartledger.operators.frames import stack
 from cartledger.operators.skew import HotKeys
-from cartledger.sources.scratch import materialize
+from cartledger.sources.scratch import discard, materialize
 
 
 def overlapping_exports(lines: DataFrame) -> DataFrame:
@@ -59,7 +59,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
         hubs = HotKeys.find(_both_ways(edges), ["node"])
-        edges = materialize(_small_star(_large_star(edges, hubs), hubs))
+        earlier, edges = edges, materialize(_small_star(_large_star(edges, hubs), hubs))
+        discard(earlier)
     return edges
 
 

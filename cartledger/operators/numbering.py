@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartledger.operators.frames import ranked
-from cartledger.operators.skew import fits_one_task
+from cartledger.operators.skew import HotKeys
 from cartledger.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
@@ -43,13 +43,17 @@ def number_rows(
 
 
 def ranked_at_any_size(
-    groups: DataFrame, within: Sequence[str], order_by: Sequence[Column | str]
+    groups: DataFrame, hot: HotKeys, order_by: Sequence[Column | str]
 ) -> DataFrame:
-    """``ranked`` for labels of free text, which can be too many for one window."""
-    if fits_one_task(groups):
-        return ranked(groups, within, order_by)
-    numbered = number_rows(groups, "row_no", order_by, within)
-    return numbered.withColumn("row_no", (F.col("row_no") + 1).cast("int"))
+    """``ranked`` within the columns of ``hot``, whose keys have too many labels for one window."""
+
+    def rank(rows: DataFrame, crowded: HotKeys) -> DataFrame:
+        if not crowded:
+            return ranked(rows, hot.columns, order_by)
+        numbered = number_rows(rows, "row_no", order_by, hot.columns)
+        return numbered.withColumn("row_no", (F.col("row_no") + 1).cast("int"))
+
+    return hot.apart(materialize(groups) if hot else groups, rank)
 
 
 def _with_table_shifts(slices: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartledger.functions.categories import RuleSet
+from cartledger.functions.categories import Classifier, RuleSet
 from cartledger.functions.dates import DEFAULT_ZONE, local_date, local_hour, local_iso_text
 from cartledger.functions.money import to_cents
 from cartledger.functions.parsing import (
@@ -17,7 +17,6 @@ from cartledger.functions.parsing import (
     parse_quantity,
 )
 from cartledger.functions.payments import payment_networks
-from cartledger.operators.frames import on_all_cores
 from cartledger.operators.numbering import number_rows
 
 # The two order states of an export that have a meaning here.
@@ -29,19 +28,7 @@ ORDER = ("account_id", "order_id")
 
 def timed_lines(lines: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The lines with a readable time, with ``ts``, local date and hour and the exact ``amount``."""
-    instant = F.col("ts")
-    return (
-        lines.withColumn("ts", computed_once(parse_instant(F.col("order_date"))))
-        .where(instant.isNotNull())
-        .withColumns(
-            {
-                "order_id": or_empty("order_id"),
-                "local_date": local_date(instant, zone),
-                "local_hour": local_hour(instant, zone),
-                "amount": parse_amount(F.col("total_amount")),
-            }
-        )
-    )
+    return _timed(lines, F.col("order_date"), zone).where(F.col("ts").isNotNull())
 
 
 def kept_lines(lines: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -49,40 +36,35 @@ def kept_lines(lines: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     return timed_lines(lines.where(F.col("order_status") == CLOSED), zone)
 
 
-def identified_items(lines: DataFrame, rules: RuleSet, zone: str = DEFAULT_ZONE) -> DataFrame:
+def identified_items(
+    lines: DataFrame, classifier: Classifier, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """``clean_items`` that still carry the ``order_id`` and exact ``amount`` that a load needs."""
-    return kept_lines(on_all_cores(lines, "line_id"), zone).select(
-        "line_id",
-        *ORDER,
-        "ts",
-        local_iso_text(F.col("ts"), zone).alias("local_ts"),
-        "local_date",
-        "local_hour",
-        "amount",
-        to_cents(F.col("amount")).alias("total"),
-        parse_quantity(F.col("original_quantity")).alias("quantity"),
-        rules.category(F.col("product_name")).alias("category"),
-        payment_networks(F.col("payment_method_type")).alias("payment"),
-        to_cents(parse_amount(F.col("shipping_charge"))).alias("shipping_charge"),
-    )
+    return _as_items(kept_lines(lines, zone), classifier, zone)
+
 
+def parsed_lines(lines: DataFrame, classifier: Classifier, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """``identified_items`` together with the lines that are not kept, whose ``ts`` is null."""
+    time_if_closed = F.when(F.col("order_status") == CLOSED, F.col("order_date"))
+    return _as_items(_timed(lines, time_if_closed, zone), classifier, zone)
 
-def clean_items(lines: DataFrame, rules: RuleSet, zone: str = DEFAULT_ZONE) -> DataFrame:
+
+def clean_items(lines: DataFrame, classifier: Classifier, zone: str = DEFAULT_ZONE) -> DataFrame:
     """One typed item per kept line, without order id, product or card digits. Works on streams."""
-    return identified_items(lines, rules, zone).drop("order_id", "amount")
+    return identified_items(lines, classifier, zone).drop("order_id", "amount")
 
 
 def line_categories(lines: DataFrame, rules: RuleSet) -> DataFrame:
     """The winning rule and the category of every line, kept or not."""
     winner = rules.winning_rule(F.col("product_name"))
-    decided = on_all_cores(lines, "line_id").select("line_id", winner.alias("rule_no"))
+    decided = lines.select("line_id", winner.alias("rule_no"))
     return decided.withColumn("category", rules.category_of_rule(F.col("rule_no")))
 
 
 def line_payments(lines: DataFrame) -> DataFrame:
     """The card networks of every line, kept or not."""
     networks = payment_networks(F.col("payment_method_type"))
-    return on_all_cores(lines, "line_id").select("line_id", networks.alias("payment"))
+    return lines.select("line_id", networks.alias("payment"))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -116,3 +98,32 @@ def anonymous_orders(orders: DataFrame) -> DataFrame:
     return number_rows(anonymous, "order_key", ["first_line_id"]).select(
         "order_key", *anonymous.columns
     )
+
+
+def _timed(lines: DataFrame, time: Column, zone: str) -> DataFrame:
+    instant = F.col("ts")
+    return lines.withColumn("ts", computed_once(parse_instant(time))).withColumns(
+        {
+            "order_id": or_empty("order_id"),
+            "local_date": local_date(instant, zone),
+            "local_hour": local_hour(instant, zone),
+            "amount": parse_amount(F.col("total_amount")),
+        }
+    )
+
+
+def _as_items(timed: DataFrame, classifier: Classifier, zone: str) -> DataFrame:
+    return classifier.categorize(timed).select(
+        "line_id",
+        *ORDER,
+        "ts",
+        local_iso_text(F.col("ts"), zone).alias("local_ts"),
+        "local_date",
+        "local_hour",
+        "amount",
+        to_cents(F.col("amount")).alias("total"),
+        parse_quantity(F.col("original_quantity")).alias("quantity"),
+        "category",
+        payment_networks(F.col("payment_method_type")).alias("payment"),
+        to_cents(parse_amount(F.col("shipping_charge"))).alias("shipping_charge"),
+    )

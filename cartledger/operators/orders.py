@@ -44,6 +44,13 @@ def refunds_by_order_date(items: DataFrame, refunds: DataFrame, *by: str) -> Dat
     return per_order.join(order_dates, "order_key")
 
 
+def with_order_refunds(items: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Give each item ``order_refunded``, the sum of its order's refunds; 0 if there are none."""
+    refunded = refunds.groupBy("order_key").agg(money_sum("amount").alias("order_refunded"))
+    joined = HotKeys.find(items, ["order_key"]).join(items, refunded, "left")
+    return joined.withColumn("order_refunded", to_cents(F.coalesce("order_refunded", F.lit(0))))
+
+
 def item_refund_shares(warehouse: Warehouse, *columns: str) -> DataFrame:
     """Spread each stored order's refunds over its items in proportion to their ``total``.
 

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartledger.functions.dates import is_weekend
 from cartledger.functions.labels import is_late_night
 from cartledger.functions.money import money_sum
+from cartledger.operators.frames import stack
 from cartledger.operators.orders import refunds_by_order_date
-from cartledger.operators.skew import fits_one_task
 from cartledger.operators.summaries import as_cells, cell_sums
+from cartledger.sources.scratch import materialize
+
+# A day's purchases as a whole, and the columns of the cells by which panels split them.
+WHOLE_DAY = "whole_day"
+FACETS = (WHOLE_DAY, "category", "payment", "band_no", "local_hour")
 
 
 @dataclass(frozen=True)
@@ -21,13 +27,16 @@ class Activity:
     """Purchases and refunds, summed up per ``account_id`` and ``day`` as the panels need them.
 
     ``cells`` has the columns of the daily rollup, and ``order_days`` a row for each ``order_key``
-    and ``local_date`` with an item; both also name their account.
+    and ``local_date`` with an item; both also name their account. Every figure reads these anew,
+    unless ``with_stored_days`` and ``with_stored_orders`` have stored the tables that they share.
     """
 
     cells: DataFrame
     order_days: DataFrame
     refunds: DataFrame
     wanted_accounts: DataFrame | None = None
+    stored_days: DataFrame | None = None
+    stored_facets: Sequence[str] = ()
 
     @classmethod
     def of_accounts(cls, items: DataFrame, refunds: DataFrame) -> Activity:
@@ -41,24 +50,35 @@ class Activity:
         return cls(*(table.withColumn("account_id", F.lit(0).cast("long")) for table in tables))
 
     def for_requests(self, requests: DataFrame) -> Activity:
-        """If there are few enough requests to broadcast, skip all other accounts at the scan."""
-        if not fits_one_task(requests):
-            return self
+        """Leave out all other accounts; Spark does so at the scan if it can broadcast these."""
         return replace(self, wanted_accounts=requests.select("account_id"))
 
+    def with_stored_days(self, facets: Sequence[str] = FACETS) -> Activity:
+        """Sum up these facets in one pass over the cells."""
+        return replace(self, stored_days=materialize(self._days(facets)), stored_facets=facets)
+
+    def with_stored_orders(self) -> Activity:
+        """Reduce the items to their order days in one pass, and keep the wanted refunds."""
+        days = self.order_days.select("account_id", "order_key", "local_date").distinct()
+        refunds = self._wanted(self.refunds).select("account_id", "order_key", "amount", "reason")
+        return replace(self, order_days=materialize(days), refunds=materialize(refunds))
+
+    @property
+    def daily_rows(self) -> DataFrame:
+        """An ``account_id`` for each row that a range can meet; a purchase has its ``local_date``."""
+        purchases = self.cells if self.stored_days is None else self.stored_days
+        return stack(purchases.select("account_id", "local_date"), self.refunds.select("account_id"))
+
     @cached_property
     def purchases(self) -> DataFrame:
         """What was bought on each purchase day. Every measure adds up over days."""
-        late_items = F.sum(F.when(is_late_night(F.col("local_hour")), F.col("items")))
-        days = self._cells_by_day().agg(*cell_sums(), late_items.alias("late_items"))
+        days = self._facet(WHOLE_DAY, "items", "free_items", "spend", "shipping", "late_items")
         weekend_spend = F.when(is_weekend("day"), F.col("spend"))
         return days.withColumns({"weekend_spend": weekend_spend, "shop_days": F.lit(1)})
 
     def purchases_by(self, label: str) -> DataFrame:
         """Spend and items per day and value of a column of the cells."""
-        return self._cells_by_day(label).agg(
-            money_sum("spend").alias("spend"), F.sum("items").alias("items")
-        )
+        return self._facet(label, label, "spend", "items")
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -86,6 +106,28 @@ class Activity:
             .agg(money_sum("refunded").alias("refunded"), F.count("*").alias("refunded_orders"))
         )
 
+    @cached_property
+    def orders_and_refunded(self) -> DataFrame:
+        """``orders`` and ``refunded`` in one table, from one pass over the order days."""
+        bought = self.order_days.select("account_id", "order_key", _purchase_day())
+        returned = self.refunds.select("account_id", "order_key", "amount")
+        # Refunds have no day, so they sort first and give the first purchase no previous day.
+        timeline = Window.partitionBy("order_key", "account_id").orderBy("day")
+        dated = (
+            stack(bought, returned)
+            .groupBy("order_key", "account_id", "day")
+            .agg(F.sum("amount").alias("amount"))
+            .withColumn("order_date", F.min("day").over(Window.partitionBy("order_key")))
+            .where(F.col("order_date").isNotNull())
+            .withColumn("previous_day", F.lag("day").over(timeline))
+        )
+        day = F.coalesce("day", "order_date").alias("day")
+        return dated.groupBy("account_id", day, "previous_day").agg(
+            F.count("day").alias("orders"),
+            money_sum("amount").alias("refunded"),
+            F.count("amount").alias("refunded_orders"),
+        )
+
     @cached_property
     def reasons(self) -> DataFrame:
         """The number of refunds per reason, on the day on which the order was placed."""
@@ -113,8 +155,21 @@ class Activity:
             F.min(F.when(after_break, F.col("previous_day"))).alias("previous_day"),
         )
 
-    def _cells_by_day(self, *labels: str) -> GroupedData:
-        return self._wanted(self.cells).groupBy("account_id", _purchase_day(), *labels)
+    def _facet(self, facet: str, *columns: str) -> DataFrame:
+        days = self.stored_days if facet in self.stored_facets else self._days([facet])
+        return days.where(F.col("facet") == facet).select("account_id", _purchase_day(), *columns)
+
+    def _days(self, facets: Sequence[str]) -> DataFrame:
+        day, labels = ["account_id", "local_date"], [name for name in facets if name != WHOLE_DAY]
+        sets = [day if name == WHOLE_DAY else [*day, name] for name in facets]
+        named = (F.when(F.grouping(label) == 0, label) for label in labels)
+        late_items = F.sum(F.when(is_late_night(F.col("local_hour")), F.col("items")))
+        days = self.cells.groupingSets(sets, *day, *labels).agg(
+            F.coalesce(*named, F.lit(WHOLE_DAY)).alias("facet"),
+            *cell_sums(),
+            late_items.alias("late_items"),
+        )
+        return self._wanted(days)
 
     def _wanted(self, rows: DataFrame) -> DataFrame:
         if self.wanted_accounts is None:

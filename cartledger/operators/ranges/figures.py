@@ -18,7 +18,7 @@ from cartledger.operators.ranges.selection import Ranges
 
 def kpis(ranges: Ranges, activity: Activity) -> DataFrame:
     """Spend, refunds, orders and their ratios. The monthly average counts empty months too."""
-    sums = _sums(ranges, activity.purchases, activity.orders, activity.refunded)
+    sums = _sums(ranges, activity.purchases, activity.orders_and_refunded)
     return sums.select(*ranges.keys_and_ends, *_kpi_columns())
 
 
@@ -40,7 +40,7 @@ def persona(ranges: Ranges, activity: Activity) -> DataFrame:
 
 def overview(ranges: Ranges, activity: Activity) -> DataFrame:
     """``kpis``, ``habits``, ``shipping`` and ``persona`` side by side, for the price of one."""
-    sums = _sums(ranges, activity.purchases, activity.orders, activity.refunded)
+    sums = _sums(ranges, activity.purchases, activity.orders_and_refunded)
     figures = [*_kpi_columns(), *_habit_columns(), *_shipping_columns(), *_persona_columns()]
     return sums.select(*ranges.keys_and_ends, *figures)
 

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartledger.functions.dates import month_number, month_start, one_year_before, year_label
+from cartledger.operators.frames import stack
+from cartledger.operators.joins import lookup_table
 from cartledger.operators.skew import HotKeys
+from cartledger.sources.scratch import materialize
 
 # Names of the two presets that are not calendar years.
 ALL_TIME, LAST_TWELVE_MONTHS = "All time", "Last 12 mo"
@@ -21,30 +26,68 @@ _ROWS_PER_RANGE = 2_000
 _ALL_DAYS, _WHOLE_MONTHS = -1, -2
 
 
+class Request(NamedTuple):
+    """One account's date range, asked for directly instead of in a table. Ends may be blank."""
+
+    account_id: int
+    date_from: date | None = None
+    date_to: date | None = None
+
+    @classmethod
+    def parse(cls, text: str) -> Request:
+        """Read ``417``, ``417,2024-01-01,2024-06-30`` or ``417,,2024-06-30``."""
+        account_id, *ends = text.split(",")
+        return cls(int(account_id), *(date.fromisoformat(end) if end else None for end in ends))
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """A ``range_requests`` table of just this request, with the id 0."""
+        return spark.range(0, 1, numPartitions=1).select(
+            F.col("id").alias("request_id"),
+            F.lit(self.account_id).cast("long").alias("account_id"),
+            F.lit(self.date_from).cast("date").alias("date_from"),
+            F.lit(self.date_to).cast("date").alias("date_to"),
+        )
+
+
 @dataclass(frozen=True)
 class Ranges:
-    """Rows of ``account_id``, ``date_from`` and ``date_to`` (both included), unique in ``keys``."""
+    """Rows of ``account_id``, ``date_from`` and ``date_to`` (both included), unique in ``keys``.
+
+    ``busy_accounts`` have too many ranges for one task, and ``large_accounts`` too many daily rows.
+    """
 
     frame: DataFrame
     keys: Sequence[str]
     busy_accounts: HotKeys = HotKeys(("account_id",))
+    large_accounts: HotKeys = HotKeys(("account_id",))
 
     @classmethod
-    def requested(cls, requests: DataFrame, purchases: DataFrame) -> Ranges:
-        """Resolve the requests of accounts that have a ``local_date`` in ``purchases``.
+    def requested(cls, requests: DataFrame, daily_rows: DataFrame) -> Ranges:
+        """Resolve the requests of accounts that have a ``local_date`` in ``daily_rows``.
 
         A blank end becomes the account's first or last purchase day; reversed ends are swapped.
         """
-        busy = HotKeys.find(requests, ["account_id"], fan_out=_ROWS_PER_RANGE)
-        histories = purchases.groupBy("account_id").agg(*_history_ends())
+        account, n_requests, n_rows = ["account_id"], F.col("n_requests"), F.col("n_rows")
+        histories = lookup_table(
+            stack(daily_rows.select("account_id", "local_date"), requests),
+            account,
+            first_day=F.min("local_date"),
+            last_day=F.max("local_date"),
+            n_requests=F.count("request_id"),
+            n_rows=F.count("*") - F.count("request_id"),
+        )
         ends = F.coalesce("date_from", "first_day"), F.coalesce("date_to", "last_day")
-        resolved = busy.join(requests, histories).select(
-            "request_id",
-            "account_id",
-            F.least(*ends).alias("date_from"),
-            F.greatest(*ends).alias("date_to"),
+        resolved = materialize(
+            requests.join(histories.where(F.col("first_day").isNotNull()), account).withColumns(
+                {"date_from": F.least(*ends), "date_to": F.greatest(*ends)}
+            )
+        )
+        return cls(
+            resolved.select("request_id", "account_id", "date_from", "date_to"),
+            ["request_id"],
+            HotKeys.among(resolved, account, n_requests * F.least(n_rows, F.lit(_ROWS_PER_RANGE))),
+            HotKeys.among(resolved, account, n_rows),
         )
-        return cls(resolved, ["request_id"], busy)
 
     @classmethod
     def presets(cls, purchases: DataFrame) -> Ranges:
@@ -88,6 +131,10 @@ class Ranges:
         )
         return cls(frame, ["account_id", "preset"])
 
+    def balanced_for(self, daily_rows: DataFrame) -> Ranges:
+        """Find the large accounts among these rows, which ``requested`` does by itself."""
+        return replace(self, large_accounts=HotKeys.find(daily_rows, ["account_id"]))
+
     @property
     def keys_and_ends(self) -> list[str]:
         """Grouping columns for figures that also depend on the length of the range."""
@@ -98,8 +145,7 @@ class Ranges:
     ) -> DataFrame:
         """Pair each range with the rows of ``daily`` that lie inside it.
 
-        ``daily`` has one row per ``account_id``, ``day`` and ``by``, so the calendar bounds what a
-        range can meet, however large its account. Its other columns are measures.
+        ``daily`` has one row per ``account_id``, ``day`` and ``by``. Its other columns are measures.
 
         An account with very many ranges is spread over several tasks, and its measures are also
         merged per month (``day`` is then the 1st). Its rows lie on shelves: one with all whole
@@ -109,25 +155,26 @@ class Ranges:
         day, start, end = F.col("day"), F.col("date_from"), F.col("date_to")
         busy = self.busy_accounts
         if not busy:
-            return self.frame.join(daily, "account_id").where(day.between(start, end))
+            return self._meet(self.frame, daily).where(day.between(start, end))
 
         measures = [name for name in daily.columns if name not in ("account_id", "day", *by)]
+        marked, is_busy = busy.with_salt_count(daily, "shelf"), F.col("shelf") > 1
         months = (
-            daily.where(busy.is_hot)
+            marked.where(is_busy)
             .groupBy("account_id", month_start(day).alias("day"), *by)
             .agg(F.lit(_WHOLE_MONTHS).alias("shelf"), *(merge(m).alias(m) for m in measures))
         )
-        day_shelf = F.when(busy.is_hot, month_number(day)).otherwise(_ALL_DAYS)
-        shelved = daily.withColumn("shelf", day_shelf).unionByName(months)
+        day_shelf = F.when(is_busy, month_number(day)).otherwise(_ALL_DAYS)
+        shelved = marked.withColumn("shelf", day_shelf).unionByName(months)
 
         wanted = F.array(month_number(start), month_number(end), F.lit(_WHOLE_MONTHS))
-        shelves = F.when(busy.is_hot, F.array_distinct(wanted)).otherwise(F.lit([_ALL_DAYS]))
-        visits = self.frame.withColumn("shelf", F.explode(shelves))
+        shelves = F.when(is_busy, F.array_distinct(wanted)).otherwise(F.lit([_ALL_DAYS]))
+        visits = busy.with_salt_count(self.frame, "shelf").withColumn("shelf", F.explode(shelves))
         between_edge_months = (day > F.last_day(start)) & (day < month_start(end))
         inside = F.when(F.col("shelf") == _WHOLE_MONTHS, between_edge_months).otherwise(
             day.between(start, end)
         )
-        return busy.join(visits, shelved, also_on=["shelf"]).where(inside).drop("shelf")
+        return self._meet(visits, shelved, "shelf").where(inside).drop("shelf")
 
     def overlapping(self, spans: DataFrame) -> DataFrame:
         """Pair each range with its account's ``first_day`` to ``last_day`` spans that touch it."""
@@ -135,6 +182,13 @@ class Ranges:
         ends_in_time = F.col("last_day") >= F.col("date_from")
         return self.busy_accounts.join(self.frame, spans).where(starts_in_time & ends_in_time)
 
+    def _meet(self, ranges: DataFrame, daily: DataFrame, *keys: str) -> DataFrame:
+        """Join by account. A large one's rows are dealt into lanes, each visited by every range."""
+        if large := self.large_accounts:
+            ranges, daily = large.copy(ranges, "lane"), large.deal(daily, "lane")
+            keys = (*keys, "lane")
+        return self.busy_accounts.join(ranges, daily, also_on=keys).drop("lane")
+
 
 def _history_ends() -> list[Column]:
     return [F.min("local_date").alias("first_day"), F.max("local_date").alias("last_day")]

@@ -2,7 +2,7 @@
 
 Each takes the warehouse and ``by``, the columns that it is broken down by: ``account_id`` unless
 told otherwise, or none for the warehouse as a whole. All of them aggregate before they rank, so a
-window only ever sees one row per label.
+window only ever sees one row per label. In place of the items they accept the cells of ``summed``.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartledger.concurrency import side_by_side
 from cartledger.functions.dates import month_label, month_start, weekday_label, year_label
 from cartledger.functions.labels import band_label, is_late_night, open_band_number
 from cartledger.functions.money import (
@@ -25,15 +26,39 @@ from cartledger.functions.money import (
 from cartledger.operators.frames import ranked, stack
 from cartledger.operators.numbering import ranked_at_any_size
 from cartledger.operators.orders import item_refund_shares, order_totals
+from cartledger.operators.skew import HotKeys
+from cartledger.sources.scratch import materialize
 from cartledger.sources.warehouse import Warehouse
 
 PER_ACCOUNT = ("account_id",)
 TOP_DAYS = 10
 
+# What a report needs to know about an item: its order, month and category, or just one label.
+BY_ORDER = "order_key"
+_LABELS = ("category", "local_date", "local_hour", "payment", "band")
+
+
+def summed(warehouse: Warehouse, by: Sequence[str] = PER_ACCOUNT) -> dict[str, Warehouse]:
+    """For ``BY_ORDER`` and each label, the warehouse with its items summed up that far.
+
+    Two passes over the items thus serve all twelve reports.
+    """
+    cells, sums = _cells(warehouse), [F.sum("total").alias("total"), _items()]
+    month = month_start("local_date").alias("local_date")
+    grain = F.coalesce(*(F.when(F.grouping(label) == 0, label) for label in _LABELS))
+    sets = cells.groupingSets([[*by, label] for label in _LABELS], *by, *_LABELS)
+    passes = [
+        lambda: materialize(cells.groupBy(*by, BY_ORDER, month, "category").agg(*sums)),
+        lambda: materialize(sets.agg(grain.alias("grain"), *sums)),
+    ]
+    orders, labels = side_by_side(cells.sparkSession, passes)
+    tables = {BY_ORDER: orders} | {name: labels.where(F.col("grain") == name) for name in _LABELS}
+    return {name: warehouse._replace(items=table) for name, table in tables.items()}
+
 
 def totals(warehouse: Warehouse, by: Sequence[str] = PER_ACCOUNT) -> DataFrame:
     """Gross and net spend, counts, order value and refund rate. A sum of nothing is null."""
-    bought = _spend_and_orders(warehouse.items, *by)
+    bought = _spend_and_orders(_cells(warehouse), *by)
     returned = warehouse.refunds.select(*by, "amount")
     sums = (
         stack(bought, returned)
@@ -73,20 +98,20 @@ def yearly_spend_vs_refund(warehouse: Warehouse, by: Sequence[str] = PER_ACCOUNT
 
 def monthly_spend(warehouse: Warehouse, by: Sequence[str] = PER_ACCOUNT) -> DataFrame:
     """Spend, orders and items per month. An order with items in two months counts in both."""
-    items = warehouse.items.withColumn("month", month_start("local_date"))
+    items = _cells(warehouse).withColumn("month", month_start("local_date"))
     return _spend_and_orders(items, *by, "month").withColumn("month", month_label("month"))
 
 
 def category_spend(warehouse: Warehouse, by: Sequence[str] = PER_ACCOUNT) -> DataFrame:
     """Categories by descending spend, with their item count and average price."""
-    categories = warehouse.items.groupBy(*by, "category").agg(_spend(), _items())
+    categories = _cells(warehouse).groupBy(*by, "category").agg(_spend(), _items())
     priced = categories.withColumn("avg_item", rounded_ratio(F.col("spend"), F.col("items"), 2))
     return _ranked_labels(priced, by, [F.desc("spend"), "category"])
 
 
 def day_of_week(warehouse: Warehouse, by: Sequence[str] = PER_ACCOUNT) -> DataFrame:
     """Spend and items on the weekdays that have any, Sunday first."""
-    days = warehouse.items.groupBy(*by, F.weekday("local_date").alias("weekday"))
+    days = _cells(warehouse).groupBy(*by, F.weekday("local_date").alias("weekday"))
     sunday_first = (F.col("weekday") + 1) % 7
     numbered = ranked(days.agg(_spend(), _items()), by, [sunday_first])
     return numbered.withColumn("weekday", weekday_label(F.col("weekday")))
@@ -94,14 +119,15 @@ def day_of_week(warehouse: Warehouse, by: Sequence[str] = PER_ACCOUNT) -> DataFr
 
 def hourly_items(warehouse: Warehouse, by: Sequence[str] = PER_ACCOUNT) -> DataFrame:
     """Items and spend in the local hours that have any."""
-    return warehouse.items.groupBy(*by, F.col("local_hour").alias("hour")).agg(_items(), _spend())
+    hours = _cells(warehouse).groupBy(*by, F.col("local_hour").alias("hour"))
+    return hours.agg(_items(), _spend())
 
 
 def late_night_share(warehouse: Warehouse, by: Sequence[str] = PER_ACCOUNT) -> DataFrame:
     """The percentage of items bought late at night."""
-    late_items = F.count_if(is_late_night(F.col("local_hour")))
-    share = rounded_ratio(late_items * 100, F.count("*"), 1)
-    return warehouse.items.groupBy(*by).agg(share.alias("late_night_pct"))
+    late_items = count_sum(F.when(is_late_night(F.col("local_hour")), F.col("items")))
+    share = rounded_ratio(late_items * 100, count_sum("items"), 1)
+    return _cells(warehouse).groupBy(*by).agg(share.alias("late_night_pct"))
 
 
 def refund_reasons(warehouse: Warehouse, by: Sequence[str] = PER_ACCOUNT) -> DataFrame:
@@ -109,26 +135,27 @@ def refund_reasons(warehouse: Warehouse, by: Sequence[str] = PER_ACCOUNT) -> Dat
     reasons = warehouse.refunds.groupBy(*by, "reason").agg(
         F.count("*").alias("refunds"), money_sum("amount").alias("amount")
     )
-    return ranked_at_any_size(reasons, by, [F.desc("refunds"), "reason"])
+    hot = HotKeys.find(warehouse.refunds, by)
+    return ranked_at_any_size(reasons, hot, [F.desc("refunds"), "reason"])
 
 
 def payment_mix(warehouse: Warehouse, by: Sequence[str] = PER_ACCOUNT) -> DataFrame:
     """Payment methods by descending number of items, with their spend."""
-    payments = warehouse.items.groupBy(*by, "payment").agg(_items(), _spend())
+    payments = _cells(warehouse).groupBy(*by, "payment").agg(_items(), _spend())
     return _ranked_labels(payments, by, [F.desc("items"), "payment"])
 
 
 def price_bands(warehouse: Warehouse, by: Sequence[str] = PER_ACCOUNT) -> DataFrame:
     """Items in the price bands that have any, cheapest first. Credits fall in the lowest band."""
-    bands = warehouse.items.groupBy(*by, open_band_number(F.col("total")).alias("band"))
+    bands = _cells(warehouse).groupBy(*by, "band")
     numbered = ranked(bands.agg(_items()), by, ["band"])
     return numbered.withColumn("band", band_label(F.col("band"), dash="-"))
 
 
 def top_spend_days(warehouse: Warehouse, by: Sequence[str] = PER_ACCOUNT) -> DataFrame:
     """The ten days of highest spend, the earlier day first on a tie."""
-    days = warehouse.items.groupBy(*by, F.col("local_date").alias("date")).agg(_spend(), _items())
-    return ranked(days, by, [F.desc("spend"), "date"], top=TOP_DAYS)
+    days = _cells(warehouse).groupBy(*by, F.col("local_date").alias("date"))
+    return ranked(days.agg(_spend(), _items()), by, [F.desc("spend"), "date"], top=TOP_DAYS)
 
 
 def refund_rate_by_category(warehouse: Warehouse, by: Sequence[str] = PER_ACCOUNT) -> DataFrame:
@@ -151,7 +178,17 @@ def _ranked_labels(
     groups: DataFrame, by: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
     """An account has few categories and payments, but stray ones add up over a whole warehouse."""
-    return ranked(groups, by, order) if by else ranked_at_any_size(groups, by, order)
+    if by:
+        return ranked(groups, by, order)
+    stored = materialize(groups)
+    return ranked_at_any_size(stored, HotKeys.find(stored, by), order)
+
+
+def _cells(warehouse: Warehouse) -> DataFrame:
+    """Rows that stand for a number of ``items`` in a price ``band``. An item stands for itself."""
+    if "items" in warehouse.items.columns:
+        return warehouse.items
+    return warehouse.items.withColumns({"items": F.lit(1), "band": open_band_number(F.col("total"))})
 
 
 def _spend() -> Column:
@@ -159,7 +196,7 @@ def _spend() -> Column:
 
 
 def _items() -> Column:
-    return F.count("*").alias("items")
+    return count_sum("items").alias("items")
 
 
 def _spend_and_orders(items: DataFrame, *by: str) -> DataFrame:

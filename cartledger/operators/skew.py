@@ -1,80 +1,81 @@
 """Joins and per-group totals that stay balanced when one key holds much of a table.
 
 One business account, or the lines without an order id, can be a third of all rows. Adaptive
-execution does not rescue these cases: it cannot split a window, nor a join whose other side is an
-aggregate on the same key. So a small sample finds the hot keys first. Without any, the plain join
-or window runs; with some, only their rows are salted. The sample changes where rows go, never the
-result.
+execution does not rescue these cases: it cannot split a window, nor a join whose partitioning the
+next step relies on. So a small sample finds the hot keys first, at every size of input. Without
+any, the plain join or window runs; with some, only their rows are salted. The sample changes where
+rows go, never the result.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartledger.operators.frames import input_bytes
+from cartledger.operators.joins import broadcast_if_small
+from cartledger.sources.scratch import materialize
 
 # From how many rows on a key is spread over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.cartledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# Only the largest keys are salted; any other holds less than one part in this many.
-_MAX_HOT_KEYS = 10_000
 # How often a key right at the threshold is expected to show up in the sample.
 _SAMPLE_HITS = 64
-# About what a row takes up in Parquet.
-_BYTES_PER_ROW = 48
-_SALT = "_salt"
+# What a hot key takes up in a broadcast table.
+_KEY_BYTES = 48
+_SALT, _SALTS, _KEY_HASH = "_salt", "_salts", "_key_hash"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a key that are too frequent for one task; false if there are none."""
+    """The values of a key that are too frequent for one task; false if there are none.
+
+    They are rows of the table ``salts``, so there can be any number of them.
+    """
 
     columns: Sequence[str]
-    hashes_by_salt_count: Mapping[int, Sequence[int]] = field(default_factory=dict)
+    salts: DataFrame | None = None
     hot_rows_only: bool = False
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str], fan_out: int = 1) -> HotKeys:
         """Sample the key columns of ``rows``, each of which stands for ``fan_out`` rows of work."""
-        if fits_one_task(rows, fan_out):
-            return cls(columns)
-        threshold = _task_rows(rows, fan_out)
-        hits = min(_SAMPLE_HITS, threshold)
-        sample = rows.select(*columns).sample(hits / threshold, seed=0)
-        return cls._largest(sample.groupBy(*columns).count(), columns, F.col("count") / hits)
+        share = min(_SAMPLE_HITS / _task_rows(rows, fan_out), 1.0)
+        counts = rows.select(*columns).sample(share, seed=0).groupBy(*columns).count()
+        return cls.among(counts, columns, F.col("count") / share, fan_out)
 
     @classmethod
-    def among(cls, groups: DataFrame, columns: Sequence[str], size: str) -> HotKeys:
-        """``find`` for keys whose rows are already counted, in the column ``size``."""
-        if fits_one_task(groups):
+    def among(
+        cls, groups: DataFrame, columns: Sequence[str], size: Column, fan_out: int = 1
+    ) -> HotKeys:
+        """``find`` for keys whose rows are already counted, as ``size``."""
+        tasks = (size / _task_rows(groups, fan_out)).alias("tasks")
+        loads = groups.select(_key_hash(columns).alias(_KEY_HASH), tasks).where("tasks >= 1")
+        if loads.isEmpty():
             return cls(columns)
-        return cls._largest(groups, columns, F.col(size) / _task_rows(groups, 1))
-
-    @classmethod
-    def _largest(cls, groups: DataFrame, columns: Sequence[str], tasks: Column) -> HotKeys:
-        """Salt counts are powers of four, so that a row's is found with a few set look-ups."""
-        most_salts = 4 * int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        loads = groups.select(_key_hash(columns), tasks.alias("tasks")).where(F.col("tasks") >= 1)
-        hashes = defaultdict(list)
-        for key_hash, load in loads.orderBy(F.desc("tasks")).take(_MAX_HOT_KEYS):
-            salts = 4 ** (1 + math.ceil(math.log(load, 4)))
-            hashes[min(salts, most_salts)].append(key_hash)
-        return cls(columns, dict(hashes))
+        partitions = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        count = F.ceil(F.least(4 * F.max("tasks"), F.lit(8 * partitions))).cast("int")
+        salts = materialize(loads.groupBy(_KEY_HASH).agg(count.alias(_SALTS)))
+        return cls(columns, broadcast_if_small(salts, _KEY_BYTES))
 
     def __bool__(self) -> bool:
-        return bool(self.hashes_by_salt_count)
+        return self.salts is not None
 
-    @property
-    def is_hot(self) -> Column:
-        """Whether a row has one of the hot keys."""
-        return self._salt_count() > 1
+    def with_salt_count(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add how many tasks share each row's key: 1 unless it is hot."""
+        if not self:
+            return rows.withColumn(name, F.lit(1))
+        marked = rows.withColumn(_KEY_HASH, _key_hash(self.columns))
+        count = F.coalesce(_SALTS, F.lit(1)).alias(name)
+        return marked.join(self.salts, _KEY_HASH, "left").select(*rows.columns, count)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with ordinary keys, and those with hot ones."""
+        counted, is_hot = self.with_salt_count(rows, _SALTS), F.col(_SALTS) > 1
+        return counted.where(~is_hot).drop(_SALTS), counted.where(is_hot).drop(_SALTS)
 
     def apart(self, rows: DataFrame, steps: Callable[[DataFrame, HotKeys], DataFrame]) -> DataFrame:
         """Run per-key ``steps`` on ordinary and on hot rows separately, and unite the results.
@@ -84,9 +85,23 @@ class HotKeys:
         """
         if not self:
             return steps(rows, self)
-        ordinary = steps(rows.where(~self.is_hot), HotKeys(self.columns))
-        hot = steps(rows.where(self.is_hot), replace(self, hot_rows_only=True))
-        return ordinary.unionByName(hot)
+        ordinary, hot = self.split(rows)
+        plain = steps(ordinary, HotKeys(self.columns))
+        return plain.unionByName(steps(hot, replace(self, hot_rows_only=True)))
+
+    def deal(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add ``name``, which of its key's salts a row goes to.
+
+        Unlike a random salt it is the same when a task is retried. The partition id separates rows
+        that are equal in every column.
+        """
+        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col(name))
+        return self.with_salt_count(rows, name).withColumn(name, salt)
+
+    def copy(self, rows: DataFrame, name: str) -> DataFrame:
+        """Repeat each row for every salt of its key, given as ``name``."""
+        every_salt = F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+        return self.with_salt_count(rows, name).withColumn(name, every_salt)
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
@@ -96,13 +111,9 @@ class HotKeys:
         if not self:
             return rows.join(lookup, keys, how)
         if self.hot_rows_only:
-            lookup = lookup.where(self.is_hot)
-        # Unlike a random salt this one is the same when a task is retried. The partition id
-        # separates rows that are equal in every column.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._salt_count())
-        copies = F.explode(F.sequence(F.lit(0), self._salt_count() - 1))
-        salted = rows.withColumn(_SALT, salt)
-        return salted.join(lookup.withColumn(_SALT, copies), [*keys, _SALT], how).drop(_SALT)
+            _, lookup = self.split(lookup)
+        salted = self.deal(rows, _SALT).join(self.copy(lookup, _SALT), [*keys, _SALT], how)
+        return salted.drop(_SALT)
 
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Give every row the aggregates of all rows with its key, which must not be null."""
@@ -112,16 +123,6 @@ class HotKeys:
         totals = [total.alias(name) for name, total in aggregates.items()]
         return self.join(rows, rows.groupBy(*self.columns).agg(*totals))
 
-    def _salt_count(self) -> Column:
-        key_hash = _key_hash(self.columns)
-        counts = self.hashes_by_salt_count.items()
-        return F.coalesce(*(F.when(key_hash.isin(hashes), n) for n, hashes in counts), F.lit(1))
-
-
-def fits_one_task(rows: DataFrame, fan_out: int = 1) -> bool:
-    """Whether a frame reads so little that one task could take it all, so skew cannot matter."""
-    return input_bytes(rows) < _task_rows(rows, fan_out) * _BYTES_PER_ROW
-
 
 def _task_rows(rows: DataFrame, fan_out: int) -> int:
     limit = rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))
@@ -130,4 +131,4 @@ def _task_rows(rows: DataFrame, fan_out: int) -> int:
 
 def _key_hash(columns: Sequence[str]) -> Column:
     """Hashed as text, so that both sides of a join agree even if one has int and one bigint."""
-    return F.xxhash64(*(F.col(name).cast("string") for name in columns))
+    return F.xxhash64(F.lit(""), *(F.col(name).cast("string") for name in columns))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartledger.functions.dates import month_label, year_label
 from cartledger.functions.labels import band_number, is_late_night
-from cartledger.functions.money import money_sum
+from cartledger.functions.money import MONEY, money_sum
 from cartledger.operators.order_lines import CLOSED
 
 PRICE_PERCENTILES = (10, 25, 50, 75, 90, 99)
@@ -18,6 +18,8 @@ PRICE_PERCENTILES = (10, 25, 50, 75, 90, 99)
 _HLL_REGISTER_BITS = 14
 # The rank of a quantile is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1_000
+# Below this size a double tells all amounts in cents apart.
+_EXACT_AS_DOUBLE = 10**13
 # Task sketches are merged in this many groups first, so that no task has to merge them all.
 _MERGE_GROUPS = 256
 
@@ -89,15 +91,28 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def price_quantiles(items: DataFrame, percentiles: Sequence[int] = PRICE_PERCENTILES) -> DataFrame:
-    """Approximate price quantiles per category and year; each is a price that occurs."""
+    """Approximate price quantiles per category and year; each is a price that occurs.
+
+    The sketch holds doubles. Prices too large for them are looked up again, by a scan that
+    Parquet's statistics cut short wherever there are none.
+    """
     fractions = [percent / 100 for percent in percentiles]
-    groups = items.groupBy("category", F.trunc("local_date", "year").alias("year")).agg(
+    total, keys = F.col("total"), ["category", "year"]
+    priced = items.withColumns(
+        {"year": F.trunc("local_date", "year"), "estimate": total.cast("double")}
+    )
+    groups = priced.groupBy(*keys).agg(
         F.count("*").alias("items"),
-        F.percentile_approx("total", fractions, _QUANTILE_ACCURACY).alias("prices"),
+        F.percentile_approx("estimate", fractions, _QUANTILE_ACCURACY).alias("estimates"),
     )
-    quantiles = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "prices"))
-    return groups.select("*", quantiles.alias("pct", "price")).select(
-        "category", year_label("year").alias("year"), "pct", "items", "price"
+    quantiles = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "estimates"))
+    huge = priced.where((total >= _EXACT_AS_DOUBLE) | (total <= -_EXACT_AS_DOUBLE))
+    stored = huge.groupBy(*keys, "estimate").agg(F.min(total).alias("total"))
+    price = F.coalesce(total, F.col("estimate").try_cast(MONEY)).alias("price")
+    return (
+        groups.select("*", quantiles.alias("pct", "estimate"))
+        .join(stored, [*keys, "estimate"], "left")
+        .select("category", year_label("year").alias("year"), "pct", "items", price)
     )
 
 

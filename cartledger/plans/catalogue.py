@@ -3,38 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartledger.concurrency import side_by_side
 from cartledger.functions.money import to_cents
 from cartledger.operators import reports
 from cartledger.operators.frames import ranked, stack
+from cartledger.operators.reports import BY_ORDER
+from cartledger.sources.scratch import scratch_scope
 from cartledger.sources.versions import publish_tables
 from cartledger.sources.warehouse import Warehouse
 
 
 class Report(NamedTuple):
-    """How to compute a report, and the column that labels its rows if it has more than one."""
+    """How to compute a report, from which grain of ``summed``, and what labels its rows."""
 
     compute: Callable[[Warehouse, Sequence[str]], DataFrame]
+    grain: str
     label: str | None = None
 
 
 REPORTS = {
-    "totals": Report(reports.totals),
-    "yearly_spend_vs_refund": Report(reports.yearly_spend_vs_refund, "year"),
-    "monthly_spend": Report(reports.monthly_spend, "month"),
-    "category_spend": Report(reports.category_spend, "category"),
-    "day_of_week": Report(reports.day_of_week, "weekday"),
-    "hourly_items": Report(reports.hourly_items, "hour"),
-    "late_night_share": Report(reports.late_night_share),
-    "refund_reasons": Report(reports.refund_reasons, "reason"),
-    "payment_mix": Report(reports.payment_mix, "payment"),
-    "price_bands": Report(reports.price_bands, "band"),
-    "top_spend_days": Report(reports.top_spend_days, "date"),
-    "refund_rate_by_category": Report(reports.refund_rate_by_category, "category"),
+    "totals": Report(reports.totals, BY_ORDER),
+    "yearly_spend_vs_refund": Report(reports.yearly_spend_vs_refund, BY_ORDER, "year"),
+    "monthly_spend": Report(reports.monthly_spend, BY_ORDER, "month"),
+    "category_spend": Report(reports.category_spend, "category", "category"),
+    "day_of_week": Report(reports.day_of_week, "local_date", "weekday"),
+    "hourly_items": Report(reports.hourly_items, "local_hour", "hour"),
+    "late_night_share": Report(reports.late_night_share, "local_hour"),
+    "refund_reasons": Report(reports.refund_reasons, BY_ORDER, "reason"),
+    "payment_mix": Report(reports.payment_mix, "payment", "payment"),
+    "price_bands": Report(reports.price_bands, "band", "band"),
+    "top_spend_days": Report(reports.top_spend_days, "local_date", "date"),
+    "refund_rate_by_category": Report(reports.refund_rate_by_category, BY_ORDER, "category"),
 }
 
 
@@ -44,20 +49,20 @@ def run_reports(
     """Every report, or the one named, each with its own columns and sorted in its own order."""
     if name is not None and name not in REPORTS:
         raise ValueError(f"unknown report {name!r}; available: {', '.join(REPORTS)}")
-    results = {}
-    for chosen in REPORTS if name is None else [name]:
-        compute, label = REPORTS[chosen]
-        result = compute(warehouse, by)
-        order = [*by, "row_no" if "row_no" in result.columns else label] if label else by
-        results[chosen] = result.orderBy(*order) if order else result
-    return results
+    if name is not None:
+        return {name: _sorted(REPORTS[name], warehouse, by)}
+    summed = reports.summed(warehouse, by)
+    runs = [partial(_sorted, report, summed[report.grain], by) for report in REPORTS.values()]
+    return dict(zip(REPORTS, side_by_side(warehouse.items.sparkSession, runs)))
 
 
 def publish_reports(
     warehouse: Warehouse, target: str, name: str | None = None, by: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
     """Write ``run_reports`` as one table per report and return them as read back."""
-    return publish_tables(warehouse.items.sparkSession, target, run_reports(warehouse, name, by))
+    with scratch_scope():
+        results = run_reports(warehouse, name, by)
+        return publish_tables(warehouse.items.sparkSession, target, results)
 
 
 def as_measures(results: Mapping[str, DataFrame]) -> DataFrame:
@@ -65,6 +70,12 @@ def as_measures(results: Mapping[str, DataFrame]) -> DataFrame:
     return stack(*(_long_form(name, result) for name, result in results.items()))
 
 
+def _sorted(report: Report, warehouse: Warehouse, by: Sequence[str]) -> DataFrame:
+    result, label = report.compute(warehouse, by), report.label
+    order = [*by, "row_no" if "row_no" in result.columns else label] if label else by
+    return result.orderBy(*order) if order else result
+
+
 def _long_form(name: str, result: DataFrame) -> DataFrame:
     label = REPORTS[name].label
     if "row_no" not in result.columns:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartledger.functions.categories import RuleSet
+from cartledger.functions.categories import Classifier
 from cartledger.functions.dates import DEFAULT_ZONE
 from cartledger.functions.money import count_sum, money_sum, to_cents
 from cartledger.operators import dashboard_json
@@ -41,7 +41,7 @@ def read_dashboard_data(spark: SparkSession, target: str) -> DataFrame:
 def refresh_dashboards(
     lines: DataFrame,
     log: DataFrame,
-    rules: RuleSet,
+    classifier: Classifier,
     target: str,
     zone: str = DEFAULT_ZONE,
     note: str = "",
@@ -52,7 +52,7 @@ def refresh_dashboards(
     """
     spark = lines.sparkSession
     warehouse_target, export_target = child(target, "warehouse"), child(target, "dashboard_data")
-    load_warehouse(lines, log, rules, warehouse_target, zone)
+    load_warehouse(lines, log, classifier, warehouse_target, zone)
     warehouse = Warehouse.read(spark, warehouse_target)
     export_dashboard_data(warehouse.items, warehouse.refunds, export_target, note)
     return opening_figures(read_dashboard_data(spark, export_target))

@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartledger.operators.ranges import breakdowns, figures, series
 from cartledger.operators.ranges.activity import Activity
-from cartledger.operators.ranges.selection import Ranges
-from cartledger.sources.scratch import cached
-from cartledger.sources.tables import write_table, write_tables
+from cartledger.operators.ranges.selection import Ranges, Request
+from cartledger.sources.scratch import scratch_scope
+from cartledger.sources.tables import read_table, write_table, write_tables
 from cartledger.sources.versions import new_version
+from cartledger.sources.warehouse import Warehouse
 
 PANELS = {
     "overview": figures.overview,
@@ -51,10 +52,12 @@ HEADLINE_FIGURES = (
 
 
 def build_dashboards(ranges: Ranges, activity: Activity, target: str) -> DataFrame:
-    """Replace the panels at ``target``, one table each, and return the ``headline`` table."""
+    """Replace the panels at ``target``, one table each, and return the ``headline`` table.
+
+    Give an ``activity`` with stored days and orders, so that no panel goes back to the items.
+    """
     spark = ranges.frame.sparkSession
-    shared = activity.purchases, activity.orders, activity.refunded
-    with new_version(spark, target) as folder, cached(*shared):
+    with new_version(spark, target) as folder:
         ranges = replace(ranges, frame=write_table(ranges.frame, folder, "ranges"))
         panels = {name: panel(ranges, activity) for name, panel in PANELS.items()}
         written = write_tables(spark, folder, panels)
@@ -65,6 +68,30 @@ def build_dashboards(ranges: Ranges, activity: Activity, target: str) -> DataFra
         return write_tables(spark, folder, derived)["headline"]
 
 
+def build_for_presets(activity: Activity, target: str) -> DataFrame:
+    """``build_dashboards`` for every account's presets, in two passes over the items."""
+    with scratch_scope():
+        stored = activity.with_stored_days().with_stored_orders()
+        presets = Ranges.presets(stored.stored_days).balanced_for(stored.daily_rows)
+        return build_dashboards(presets, stored, target)
+
+
+def build_for_requests(requests: DataFrame, activity: Activity, target: str) -> DataFrame:
+    """``build_dashboards`` for requested ranges, in two passes over the items."""
+    with scratch_scope():
+        stored = activity.for_requests(requests).with_stored_days().with_stored_orders()
+        return build_dashboards(Ranges.requested(requests, stored.daily_rows), stored, target)
+
+
+def open_requests(
+    spark: SparkSession, folder: str, request: Request | None = None
+) -> tuple[DataFrame, Activity]:
+    """A folder's requests and activity, or one ``request`` and the activity of its account alone."""
+    _, items, refunds = Warehouse.read(spark, folder, request.account_id if request else None)
+    requests = request.as_table(spark) if request else read_table(spark, folder, "range_requests")
+    return requests, Activity.of_accounts(items, refunds)
+
+
 def _headline(ranges: Ranges, panels: Mapping[str, DataFrame]) -> DataFrame:
     keys = list(ranges.keys)
 

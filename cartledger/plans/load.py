@@ -10,23 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartledger.concurrency import side_by_side
-from cartledger.functions.categories import RuleSet
+from cartledger.functions.categories import Classifier
 from cartledger.functions.dates import DEFAULT_ZONE
 from cartledger.functions.money import count_sum, money_sum
 from cartledger.operators.frames import stack
 from cartledger.operators.numbering import number_rows
-from cartledger.operators.order_lines import (
-    ORDER,
-    anonymous_orders,
-    identified_items,
-    summarize_orders,
-)
+from cartledger.operators.order_lines import ORDER, anonymous_orders, parsed_lines, summarize_orders
 from cartledger.operators.orders import order_totals
 from cartledger.operators.quality import constraint_violations
 from cartledger.operators.refunds import completed_refunds, paid_refunds, settle_refunds
 from cartledger.operators.reports import monthly_spend
 from cartledger.operators.skew import HotKeys
-from cartledger.sources.scratch import cached
+from cartledger.sources.scratch import cached, scratch_scope
 from cartledger.sources.tables import write_table
 from cartledger.sources.versions import new_version
 from cartledger.sources.warehouse import TABLE_KEYS, Warehouse
@@ -39,43 +34,55 @@ class BrokenLoadError(RuntimeError):
 
 
 class CleanExports(NamedTuple):
-    """Warehouse rows that are ready to be written, and the ``skipped`` refunds per account."""
+    """Warehouse rows that are ready to be written, and the ``skipped`` refunds per account.
+
+    ``senders`` has the ``account_id`` of every order line, kept or not.
+    """
 
     warehouse: Warehouse
     skipped: DataFrame
+    senders: DataFrame
 
 
 @contextmanager
-def clean_exports(items: DataFrame, log: DataFrame, zone: str) -> Iterator[CleanExports]:
-    """Key ``identified_items`` and settle the refund log. Write the result inside the block.
+def clean_exports(
+    lines: DataFrame, log: DataFrame, classifier: Classifier, zone: str
+) -> Iterator[CleanExports]:
+    """Parse the lines once, key them and settle the refund log. Write the result inside the block.
 
     The map from order ids to keys would undo the anonymisation, so it is only cached, for the
     length of the block, and never written anywhere.
     """
+    parsed = parsed_lines(lines, classifier, zone)
+    items = parsed.where(F.col("ts").isNotNull())
     orders = summarize_orders(items)
-    with cached(orders):
+    with cached(parsed, orders):
         anonymous = anonymous_orders(orders)
         keyed = orders.join(anonymous.select("first_line_id", "order_key"), "first_line_id")
         settled = settle_refunds(completed_refunds(log), keyed)
         with cached(keyed, settled):
-            tables = Warehouse(anonymous, _item_table(items, keyed), _refund_table(settled, zone))
+            steps = [lambda: _item_table(items, keyed), lambda: _refund_table(settled, zone)]
+            tables = Warehouse(anonymous, *side_by_side(lines.sparkSession, steps))
             unmatched = settled.where(~F.col("matched")).groupBy("account_id")
-            yield CleanExports(tables, unmatched.agg(F.count("*").alias("skipped")))
+            skipped = unmatched.agg(F.count("*").alias("skipped"))
+            yield CleanExports(tables, skipped, parsed.select("account_id"))
 
 
 def load_warehouse(
-    lines: DataFrame, log: DataFrame, rules: RuleSet, target: str, zone: str = DEFAULT_ZONE
+    lines: DataFrame, log: DataFrame, classifier: Classifier, target: str, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
     """Replace the warehouse at ``target`` and return the load's summary per account.
 
     The tables are checked after they are written and before anyone can see them. Afterwards the
     session has the views of ``register_views``.
     """
-    spark = lines.sparkSession
-    accounts = stack(lines.select("account_id"), log.select("account_id"))
-    items = identified_items(lines, rules, zone)
-    with new_version(spark, target) as folder, clean_exports(items, log, zone) as clean:
-        written = clean.warehouse.write(folder)
+    with (
+        scratch_scope(),
+        new_version(lines.sparkSession, target) as folder,
+        clean_exports(lines, log, classifier, zone) as clean,
+    ):
+        written = clean.warehouse.write(folder, classifier.categories)
+        accounts = stack(clean.senders, log.select("account_id"))
         summary = sign_off(written, load_summary(written, clean.skipped, accounts), folder)
     register_views(written)
     return summary
@@ -151,7 +158,7 @@ def _keys_in(table: DataFrame) -> list[str]:
 
 
 def _item_table(items: DataFrame, keyed_orders: DataFrame) -> DataFrame:
-    hot_orders = HotKeys.among(keyed_orders, ORDER, size="n_items")
+    hot_orders = HotKeys.among(keyed_orders, ORDER, size=F.col("n_items"))
     keyed = hot_orders.join(items.drop("amount"), keyed_orders.select(*ORDER, "order_key"))
     return keyed.select(F.col("line_id").alias("item_id"), "*").drop("line_id", "order_id")
 

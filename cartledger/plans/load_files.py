@@ -8,21 +8,21 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartledger.functions.categories import RuleSet
+from cartledger.functions.categories import Classifier
 from cartledger.functions.dates import DEFAULT_ZONE
 from cartledger.operators.export_files import (
     FILE_KINDS,
     LOADED,
     ORDER_FILE,
     REFUND_FILE,
-    FileKind,
+    Cutter,
     choose_files,
+    cut_texts,
     export_status,
-    parse_records,
+    parse_chosen,
     require_any,
 )
 from cartledger.operators.numbering import number_rows
-from cartledger.operators.order_lines import identified_items
 from cartledger.plans.load import (
     CleanExports,
     clean_exports,
@@ -30,46 +30,59 @@ from cartledger.plans.load import (
     register_views,
     sign_off,
 )
-from cartledger.sources.export_folders import read_export_folders
-from cartledger.sources.scratch import cached
+from cartledger.sources.export_folders import ExportFolders
+from cartledger.sources.scratch import cached, scratch_scope
+from cartledger.sources.tables import write_tables
 from cartledger.sources.versions import new_version
 
-# A text value holds under 2 GiB and a record takes two bytes at least.
-_MAX_RECORDS_PER_FILE = 2**30
+# Line ids leave room for this many records in one file, which would be far above 100 GB.
+_IDS_PER_FILE = 2**32
 
 
 def load_export_folders(
     spark: SparkSession,
     source: str,
     target: str,
-    rules: RuleSet,
+    classifier: Classifier,
     zone: str = DEFAULT_ZONE,
     account_id: int | None = None,
 ) -> DataFrame:
-    """``load_export_files`` for unzipped exports, laid out as ``read_export_folders`` says."""
-    files = read_export_folders(spark, source, [kind.name for kind in FILE_KINDS], account_id)
-    return load_export_files(files, rules, target, zone)
+    """``load_export_files`` for unzipped exports, laid out as ``ExportFolders.list`` says.
+
+    Files are read as streams, so they can be of any size. An export whose file cannot be read is
+    set aside as ``unreadable``, and folders that name no account are listed in ``stray_folders``.
+    """
+    with scratch_scope():
+        found = ExportFolders.list(spark, source, [kind.name for kind in FILE_KINDS], account_id)
+        return load_export_files(
+            found.files, classifier, target, zone, found.cut, stray_folders=found.strays
+        )
 
 
 def load_export_files(
-    files: DataFrame, rules: RuleSet, target: str, zone: str = DEFAULT_ZONE
+    files: DataFrame,
+    classifier: Classifier,
+    target: str,
+    zone: str = DEFAULT_ZONE,
+    cut: Cutter = cut_texts,
+    **reports: DataFrame,
 ) -> DataFrame:
     """Replace the warehouse at ``target`` and return each account's status and summary.
 
     An export with a missing file or header is set aside, with that reason in the published
-    ``load_summary``, and holds up no other. Finding no export at all is an error.
+    ``load_summary``, and holds up no other. Finding no export at all is an error. ``reports`` are
+    published beside the tables.
     """
     require_any(files, *FILE_KINDS)
-    exports = numbered_exports(choose_files(files).withColumn("status", export_status()))
-    usable = exports.where(F.col("status") == LOADED)
-    with (
-        new_version(files.sparkSession, target) as folder,
-        clean_export_files(files, usable, rules, zone) as clean,
-    ):
-        written = clean.warehouse.write(folder)
-        loaded = load_summary(written, clean.skipped, usable.select("account_id"))
-        outcome = exports.select("account_id", "status").join(loaded, "account_id", "left")
-        summary = sign_off(written, outcome, folder)
+    with scratch_scope(), new_version(files.sparkSession, target) as folder:
+        exports = numbered_exports(choose_files(files).withColumn("status", export_status()))
+        usable = exports.where(F.col("status") == LOADED)
+        with clean_export_files(files, usable, classifier, zone, cut) as clean:
+            written = clean.warehouse.write(folder, classifier.categories)
+            loaded = load_summary(written, clean.skipped, usable.select("account_id"))
+            outcome = exports.select("account_id", "status").join(loaded, "account_id", "left")
+            summary = sign_off(written, outcome, folder)
+        write_tables(files.sparkSession, folder, reports)
     register_views(written)
     return summary
 
@@ -81,17 +94,18 @@ def numbered_exports(exports: DataFrame) -> DataFrame:
 
 @contextmanager
 def clean_export_files(
-    files: DataFrame, exports: DataFrame, rules: RuleSet, zone: str = DEFAULT_ZONE
+    files: DataFrame,
+    exports: DataFrame,
+    classifier: Classifier,
+    zone: str = DEFAULT_ZONE,
+    cut: Cutter = cut_texts,
 ) -> Iterator[CleanExports]:
     """``clean_exports`` for the files that ``numbered_exports`` have chosen, each parsed once."""
-
-    def records(kind: FileKind, *carried: str) -> DataFrame:
-        chosen = exports.select(f"{kind.column}.file_id", "account_id", *carried)
-        texts = files.join(chosen, ["file_id", "account_id"])
-        return parse_records(texts, kind, "account_id", *carried)
-
-    line_id = F.col("export_no") * _MAX_RECORDS_PER_FILE + F.col("record_no")
-    lines = records(ORDER_FILE, "export_no").withColumn("line_id", line_id)
-    items, log = identified_items(lines, rules, zone), records(REFUND_FILE)
-    with cached(items, log), clean_exports(items, log, zone) as clean:
+    line_id = F.col("export_no") * _IDS_PER_FILE + F.col("record_no")
+    lines = parse_chosen(files, exports, ORDER_FILE, cut, "export_no")
+    log = parse_chosen(files, exports, REFUND_FILE, cut)
+    with (
+        cached(log),
+        clean_exports(lines.withColumn("line_id", line_id), log, classifier, zone) as clean,
+    ):
         yield clean

@@ -7,20 +7,20 @@ and the calendar bounds their number, so the page of the largest account still o
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
 from importlib import resources
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 from uuid import uuid4
 
 import pandas as pd
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyarrow import NativeFile
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartledger.functions import labels
+from cartledger.functions.categories import OTHER_CATEGORY
 from cartledger.functions.dates import WEEKDAYS
 from cartledger.functions.payments import without_card_digits
 from cartledger.functions.privacy import redacted
@@ -28,30 +28,58 @@ from cartledger.operators.frames import stack
 from cartledger.operators.ranges.activity import Activity
 from cartledger.operators.ranges.breakdowns import TOP_PAYMENTS, TOP_REASONS
 from cartledger.operators.ranges.series import TRENDING_CATEGORIES
-from cartledger.sources.filesystem import qualified
+from cartledger.sources.filesystem import OwnFolder
+from cartledger.sources.scratch import scratch_scope
 from cartledger.sources.tables import write_table
-from cartledger.sources.versions import new_version
+from cartledger.sources.task_files import TaskFolder
+from cartledger.sources.versions import current_version, new_version
 
 _LISTING = "account_id bigint, page string, tallies bigint, bytes bigint"
+_TALLY = {"facet": "string", "day": "date", "label": "string", "count": "long", "cents": "long"}
 # Pages are spread over this many folders, since file systems limit the entries of one.
 _FOLDERS = 1_000
 
 
-def publish_pages(items: DataFrame, refunds: DataFrame, target: str, note: str = "") -> DataFrame:
-    """Replace the pages at ``target``; return each one's path inside the version, and its size."""
-    spark = items.sparkSession
-    tallies = daily_tallies(items, refunds)
-    fields = [F.col(name).cast("string") for name in tallies.columns if name != "account_id"]
+def publish_pages(
+    items: DataFrame, refunds: DataFrame, categories: Sequence[str], target: str, note: str = ""
+) -> DataFrame:
+    """Replace the pages at ``target``; return each one's path inside the version, and its size.
+
+    A stored category that is not among ``categories`` may be a product name, and shows as Other.
+    """
+    spark, category = items.sparkSession, F.col("category")
+    allowed = F.when(category.isin(list(categories)), category).otherwise(OTHER_CATEGORY)
+    fields = [F.col(name).cast("string") for name in _TALLY]
     # No "<" may reach the page, or a refund reason could close its script element.
     text = F.replace(F.to_json(F.array(*fields)), F.lit("<"), F.lit("\\u003c"))
-    lines = (
-        tallies.select("account_id", text.alias("text"))
-        .repartition("account_id")
-        .sortWithinPartitions("account_id", "text")
-    )
-    with new_version(spark, target) as folder:
-        write = _page_writer(qualified(spark, folder), *_page_frame(note))
-        return write_table(lines.mapInPandas(write, _LISTING), folder, "pages")
+    with scratch_scope(), new_version(spark, target) as folder:
+        lines = (
+            daily_tallies(items.withColumn("category", allowed), refunds)
+            .select("account_id", text.alias("text"))
+            .repartition("account_id")
+            .sortWithinPartitions("account_id", "text")
+        )
+        drafts = OwnFolder(spark, folder, "drafts")
+        try:
+            places = TaskFolder.of(spark, folder), TaskFolder.of(spark, drafts.path)
+            write = _page_writer(*places, *_page_frame(note))
+            return write_table(lines.mapInPandas(write, _LISTING), folder, "pages")
+        finally:
+            drafts.remove()
+
+
+def read_pages(spark: SparkSession, target: str) -> DataFrame:
+    """The ``daily_tallies`` in the current pages, and each one's note as a label of facet ``note``."""
+    folder, line = current_version(spark, target), F.col("value")
+    lines = spark.read.text(folder, pathGlobFilter="*.html", recursiveFileLookup=True)
+    account = F.substring_index("_metadata.file_name", ".", 1).cast("long").alias("account_id")
+    note = F.get_json_object(F.regexp_extract(line, ">(.*)</script>", 1), "$.note")
+    is_tally, is_settings = line.startswith('["'), line.contains(' id="settings">')
+    tally = F.from_json(F.regexp_replace(line, ",$", ""), "array<string>")
+    fields = F.when(is_tally, tally).otherwise(F.array(F.lit("note"), F.lit(None), note))
+    typed = (F.get("fields", i).cast(kind).alias(n) for i, (n, kind) in enumerate(_TALLY.items()))
+    embedded = lines.where(is_tally | is_settings).select(account, fields.alias("fields"))
+    return embedded.select("account_id", *typed)
 
 
 def daily_tallies(items: DataFrame, refunds: DataFrame) -> DataFrame:
@@ -74,7 +102,7 @@ def daily_tallies(items: DataFrame, refunds: DataFrame) -> DataFrame:
         return table.select("account_id", F.inline(F.array(*tallies)))
 
     one, zero, unlabelled = F.lit(1), F.lit(0), F.lit("")
-    activity = Activity.of_accounts(items, refunds)
+    activity = Activity.of_accounts(items, refunds).with_stored_orders()
     everything = stack(
         # An account whose refunds all lack an order still gets a page.
         refunds.select("account_id", F.lit("account").alias("facet")),
@@ -128,33 +156,32 @@ def _page_frame(note: str) -> tuple[str, str]:
 
 
 def _page_writer(
-    folder: str, before: str, after: str
+    folder: TaskFolder, drafts: TaskFolder, before: str, after: str
 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """A task that streams lines, sorted by account, into one file per account.
 
-    Spark's writers cannot name a file. A page gets its name by a rename once it is complete, and
-    every attempt writes the same bytes, so lost and repeated tasks do no harm. The task is a
-    closure over plain values, so executors need not have this package installed.
+    Spark's writers cannot name a file. A page is moved out of ``drafts`` once it is complete, and
+    every attempt writes the same bytes, so lost and repeated tasks do no harm.
     """
-    uri = quote(folder.replace("s3a://", "s3://", 1), safe=":/@")
+
+    def fill(out: NativeFile, pieces: Iterable[pd.Series]) -> tuple[int, int]:
+        tallies, size = 0, out.write(before.encode())
+        for texts in pieces:
+            size += out.write(((",\n" if tallies else "") + ",\n".join(texts)).encode())
+            tallies += len(texts)
+        return tallies, size + out.write(after.encode())
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, root = FileSystem.from_uri(uri)
+        (filesystem, root), (_, unfinished) = folder.open(), drafts.open()
         pieces = (piece for batch in batches for piece in batch.groupby("account_id")["text"])
         listing = []
         for account, own_pieces in groupby(pieces, key=itemgetter(0)):
             shard = f"pages/{account % _FOLDERS:03d}"
-            page, draft = f"{shard}/{account}.html", f"{root}/{shard}/.{uuid4().hex}"
-            filesystem.create_dir(f"{root}/{shard}")
-            tallies = 0
+            page, draft = f"{shard}/{account}.html", f"{unfinished}/{uuid4().hex}"
             with filesystem.open_output_stream(draft) as out:
-                size = out.write(before.encode())
-                for _, texts in own_pieces:
-                    size += out.write(((",\n" if tallies else "") + ",\n".join(texts)).encode())
-                    tallies += len(texts)
-                size += out.write(after.encode())
+                listing.append((account, page, *fill(out, map(itemgetter(1), own_pieces))))
+            filesystem.create_dir(f"{root}/{shard}")
             filesystem.move(draft, f"{root}/{page}")
-            listing.append((account, page, tallies, size))
         yield pd.DataFrame(listing, columns=["account_id", "page", "tallies", "bytes"])
 
     return write

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartledger.functions.categories import RuleSet
+from cartledger.functions.categories import Classifier
 from cartledger.functions.dates import DEFAULT_ZONE
 from cartledger.operators.frames import stack
-from cartledger.operators.order_lines import identified_items
 from cartledger.operators.skew import HotKeys
 from cartledger.plans.load import clean_exports, table_measures, table_rows, with_unused_keys
-from cartledger.sources.scratch import materialize
+from cartledger.sources.scratch import materialize, scratch_scope
 from cartledger.sources.tables import write_table
-from cartledger.sources.versions import new_version
-from cartledger.sources.warehouse import Warehouse
+from cartledger.sources.versions import current_version, new_version
+from cartledger.sources.warehouse import Buckets, Warehouse
 
 
 def import_warehouse(stored: Warehouse, target: str) -> None:
@@ -24,25 +23,33 @@ def import_warehouse(stored: Warehouse, target: str) -> None:
 
 
 def reload_accounts(
-    lines: DataFrame, log: DataFrame, rules: RuleSet, target: str, zone: str = DEFAULT_ZONE
+    lines: DataFrame, log: DataFrame, classifier: Classifier, target: str, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
     """Replace all rows of the accounts in ``lines``; the other accounts keep theirs, keys and all.
 
-    The three merged tables are published as one version, so no account is ever seen half replaced.
-    That rewrites them in full, which suits large batches; a trickle is for ``streaming.arrivals``.
-    Returns what happened to each account, and its counts and sums afterwards.
+    Only the buckets of these accounts are rewritten, and the new version points to the older files
+    for the rest. It is published as a whole, so no account is ever seen half replaced. Returns what
+    happened to each account, and its counts and sums afterwards.
     """
     spark = lines.sparkSession
-    senders = materialize(lines.select("account_id").distinct())
-    items = identified_items(lines, rules, zone)
-    with new_version(spark, target) as folder, clean_exports(items, log, zone) as clean:
-        stored = Warehouse.read(spark, target)
-        hot = HotKeys.find(table_rows(stored), ["account_id"])
+    with (
+        scratch_scope(),
+        new_version(spark, target) as folder,
+        clean_exports(lines, log, classifier, zone) as clean,
+    ):
+        buckets = Buckets.of_version(spark, current_version(spark, target))
+        if buckets is None:
+            raise ValueError(f"{target} is not laid out by account; pass it to import_warehouse")
+        senders = materialize(clean.senders.distinct())
+        touched = {bucket for (bucket,) in senders.select(buckets.of_row).distinct().collect()}
+        stored, affected = buckets.open(spark, target), buckets.only(touched).open(spark, target)
+        hot = HotKeys.find(table_rows(affected), ["account_id"])
         tables = (
             hot.join(old, senders, "left_anti").select(old.columns).union(new.select(old.columns))
-            for old, new in zip(stored, with_unused_keys(clean.warehouse, *stored))
+            for old, new in zip(affected, with_unused_keys(clean.warehouse, *stored))
         )
-        merged = Warehouse(*tables).write(folder)
+        untouched = buckets.only(set(range(buckets.count)) - touched)
+        merged = Warehouse(*tables).write(folder, classifier.categories, beside=untouched)
         return write_table(_outcome(stored, merged, senders), folder, "reload_summary")
 
 

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartledger.operators.ranges.activity import Activity
-from cartledger.operators.ranges.selection import Ranges
+from cartledger.operators.ranges.selection import Request
 from cartledger.plans import dashboard_data, pages
-from cartledger.plans.dashboards import build_dashboards
+from cartledger.plans.dashboards import build_for_presets, build_for_requests, open_requests
 from cartledger.plans.rollups import publish_rollups
 from cartledger.sources.filesystem import child
 from cartledger.sources.scratch import target_or_new
-from cartledger.sources.tables import read_table
-from cartledger.sources.warehouse import Warehouse
+from cartledger.sources.warehouse import Warehouse, known_categories
 
 
 def export_dashboard_data(
@@ -31,18 +30,15 @@ def build_preset_dashboards(
     """Store every panel for each account's preset ranges and return the headline figures."""
     _, items, refunds = Warehouse.read(spark, folder)
     target = target_or_new(spark, target, "dashboards")
-    return build_dashboards(Ranges.presets(items), Activity.of_accounts(items, refunds), target)
+    return build_for_presets(Activity.of_accounts(items, refunds), target)
 
 
 def build_requested_dashboards(
-    spark: SparkSession, folder: str, target: str | None = None
+    spark: SparkSession, folder: str, target: str | None = None, request: Request | None = None
 ) -> DataFrame:
     """Store every panel for each requested date range and return the headline figures."""
-    _, items, refunds = Warehouse.read(spark, folder)
-    requests = read_table(spark, folder, "range_requests")
-    activity = Activity.of_accounts(items, refunds).for_requests(requests)
     target = target_or_new(spark, target, "dashboards")
-    return build_dashboards(Ranges.requested(requests, items), activity, target)
+    return build_for_requests(*open_requests(spark, folder, request), target)
 
 
 def build_warehouse_dashboard(
@@ -52,8 +48,7 @@ def build_warehouse_dashboard(
     _, items, refunds = Warehouse.read(spark, folder)
     target = target_or_new(spark, target, "warehouse_dashboard")
     everyone = Activity.of_everyone(*publish_rollups(items, child(target, "rollups")), refunds)
-    headline = build_dashboards(Ranges.presets(everyone.cells), everyone, child(target, "panels"))
-    return headline.drop("account_id")
+    return build_for_presets(everyone, child(target, "panels")).drop("account_id")
 
 
 def publish_dashboard_pages(
@@ -61,4 +56,5 @@ def publish_dashboard_pages(
 ) -> DataFrame:
     """Write one self-contained HTML dashboard per account and return the list of pages."""
     _, items, refunds = Warehouse.read(spark, folder)
-    return pages.publish_pages(items, refunds, target_or_new(spark, target, "pages"), note)
+    target = target_or_new(spark, target, "pages")
+    return pages.publish_pages(items, refunds, known_categories(spark, folder), target, note)

@@ -1,50 +1,110 @@
-"""The jobs that build or update a warehouse."""
+"""The jobs that build or update a warehouse.
+
+Categories come from the folder's rules, or from the saved classifier that ``model`` names.
+"""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartledger.functions.dates import DEFAULT_ZONE
-from cartledger.plans import dashboard_data, load, load_files, reload
+from cartledger.models.product_classifier import classifier_for, publish_model
+from cartledger.operators.orders import with_order_refunds
+from cartledger.plans import dashboard_data, load, load_files, publish, reload
+from cartledger.queries.learning import LABEL_CUTOFF
+from cartledger.sources.filesystem import child
 from cartledger.sources.scratch import target_or_new
-from cartledger.sources.tables import read_rules, read_staged_exports, read_table
+from cartledger.sources.tables import read_staged_exports, read_table
 from cartledger.sources.versions import published_versions
 from cartledger.sources.warehouse import Warehouse
 
 
 def load_export_folders(
-    spark: SparkSession, folder: str, target: str | None = None, zone: str = DEFAULT_ZONE
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    zone: str = DEFAULT_ZONE,
+    model: str | None = None,
 ) -> DataFrame:
     """Load every account's uploaded CSV files and report the outcome per account."""
-    files, rules = read_table(spark, folder, "export_files"), read_rules(spark, folder)
+    files = read_table(spark, folder, "export_files")
     target = target_or_new(spark, target, "warehouse")
-    return load_files.load_export_files(files, rules, target, zone)
+    return load_files.load_export_files(files, classifier_for(spark, folder, model), target, zone)
 
 
 def load_warehouse(
-    spark: SparkSession, folder: str, target: str | None = None, zone: str = DEFAULT_ZONE
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    zone: str = DEFAULT_ZONE,
+    model: str | None = None,
 ) -> DataFrame:
     """Rebuild the warehouse from staged export rows and return the summary per account."""
     lines, log = read_staged_exports(spark, folder)
     target = target_or_new(spark, target, "warehouse")
-    return load.load_warehouse(lines, log, read_rules(spark, folder), target, zone)
+    return load.load_warehouse(lines, log, classifier_for(spark, folder, model), target, zone)
 
 
 def reload_accounts(
-    spark: SparkSession, folder: str, target: str | None = None, zone: str = DEFAULT_ZONE
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    zone: str = DEFAULT_ZONE,
+    model: str | None = None,
 ) -> DataFrame:
     """Merge staged exports into ``target``, which starts as a copy of the folder's warehouse."""
     target = target_or_new(spark, target, "warehouse")
     if not published_versions(spark, target):
         reload.import_warehouse(Warehouse.read(spark, folder), target)
     lines, log = read_staged_exports(spark, folder)
-    return reload.reload_accounts(lines, log, read_rules(spark, folder), target, zone)
+    return reload.reload_accounts(lines, log, classifier_for(spark, folder, model), target, zone)
 
 
 def refresh_dashboards(
-    spark: SparkSession, folder: str, target: str | None = None, zone: str = DEFAULT_ZONE
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    zone: str = DEFAULT_ZONE,
+    model: str | None = None,
+    note: str = "",
 ) -> DataFrame:
     """Load staged exports, export them as JSON and return each dashboard's opening figures."""
     lines, log = read_staged_exports(spark, folder)
+    classifier = classifier_for(spark, folder, model)
     target = target_or_new(spark, target, "refresh")
-    return dashboard_data.refresh_dashboards(lines, log, read_rules(spark, folder), target, zone)
+    return dashboard_data.refresh_dashboards(lines, log, classifier, target, zone, note)
+
+
+def load_with_learned_categories(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    zone: str = DEFAULT_ZONE,
+    cutoff: date = LABEL_CUTOFF,
+) -> DataFrame:
+    """Learn and save a classifier, load with it instead of rules, and return the loaded items."""
+    target = target_or_new(spark, target, "learned_load")
+    model, warehouse = child(target, "classifier"), child(target, "warehouse")
+    publish_model(read_table(spark, folder, "product_labels"), cutoff, model)
+    load_warehouse(spark, folder, warehouse, zone, model)
+    _, items, refunds = Warehouse.read(spark, warehouse)
+    loaded = with_order_refunds(items, refunds).withColumnRenamed("item_id", "line_id")
+    keys = "line_id", "account_id", "order_key"
+    return loaded.select(*keys, "local_date", "total", "payment", "category", "order_refunded")
+
+
+def publish_from_exports(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    zone: str = DEFAULT_ZONE,
+    model: str | None = None,
+    note: str = "demo data",
+) -> DataFrame:
+    """Load the uploaded CSV files, write each account's page, and report what the pages show."""
+    files = read_table(spark, folder, "export_files")
+    classifier = classifier_for(spark, folder, model)
+    target = target_or_new(spark, target, "published")
+    return publish.publish_export_files(files, classifier, target, note, zone)

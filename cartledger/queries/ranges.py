@@ -1,12 +1,16 @@
-"""One dashboard panel at a time, for every date range in the ``range_requests`` table."""
+"""One dashboard panel at a time, for every date range in the ``range_requests`` table.
+
+Given a ``request``, a panel answers just that one, and reads only the rows of its account.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartledger.operators.ranges import breakdowns, figures, series
-from cartledger.operators.ranges.activity import Activity
-from cartledger.operators.ranges.selection import Ranges
+from cartledger.operators.ranges.activity import WHOLE_DAY, Activity
+from cartledger.operators.ranges.selection import Ranges, Request
+from cartledger.plans.dashboards import open_requests
 from cartledger.sources.tables import read_table
 from cartledger.sources.warehouse import Warehouse
 
@@ -16,99 +20,127 @@ def date_presets(spark: SparkSession, folder: str) -> DataFrame:
     return Ranges.presets(Warehouse.read(spark, folder).items).frame
 
 
-def range_kpis(spark: SparkSession, folder: str) -> DataFrame:
+def range_kpis(spark: SparkSession, folder: str, request: Request | None = None) -> DataFrame:
     """Spend, refunds, orders and their ratios."""
-    return figures.kpis(*_requested(spark, folder))
+    return figures.kpis(*_requested(spark, folder, request))
 
 
-def range_habits(spark: SparkSession, folder: str) -> DataFrame:
+def range_habits(spark: SparkSession, folder: str, request: Request | None = None) -> DataFrame:
     """Shopping days, spend per day, and the weekend and late-night shares."""
-    return figures.habits(*_requested(spark, folder))
+    return figures.habits(*_requested(spark, folder, request))
 
 
-def range_shipping(spark: SparkSession, folder: str) -> DataFrame:
+def range_shipping(spark: SparkSession, folder: str, request: Request | None = None) -> DataFrame:
     """Shipping paid and the share of items shipped free."""
-    return figures.shipping(*_requested(spark, folder))
+    return figures.shipping(*_requested(spark, folder, request))
 
 
-def range_persona(spark: SparkSession, folder: str) -> DataFrame:
+def range_persona(spark: SparkSession, folder: str, request: Request | None = None) -> DataFrame:
     """The shopper's persona."""
-    return figures.persona(*_requested(spark, folder))
+    return figures.persona(*_requested(spark, folder, request))
 
 
-def range_kept_vs_refunded(spark: SparkSession, folder: str) -> DataFrame:
+def range_kept_vs_refunded(
+    spark: SparkSession, folder: str, request: Request | None = None
+) -> DataFrame:
     """Gross spend split into kept and refunded money."""
-    return figures.kept_vs_refunded(*_requested(spark, folder))
+    return figures.kept_vs_refunded(*_requested(spark, folder, request))
 
 
-def range_streaks(spark: SparkSession, folder: str) -> DataFrame:
+def range_streaks(spark: SparkSession, folder: str, request: Request | None = None) -> DataFrame:
     """The longest buying streak and the longest break."""
-    return figures.streaks(*_requested(spark, folder))
+    return figures.streaks(*_requested(spark, folder, request))
 
 
-def range_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+def range_monthly_trend(
+    spark: SparkSession, folder: str, request: Request | None = None
+) -> DataFrame:
     """Spend and orders in every month, empty ones included."""
-    return series.monthly_trend(*_requested(spark, folder))
+    return series.monthly_trend(*_requested(spark, folder, request))
 
 
-def range_spent_vs_refunded(spark: SparkSession, folder: str) -> DataFrame:
+def range_spent_vs_refunded(
+    spark: SparkSession, folder: str, request: Request | None = None
+) -> DataFrame:
     """Spend against refunds, by year or by month."""
-    return series.spent_vs_refunded(*_requested(spark, folder))
+    return series.spent_vs_refunded(*_requested(spark, folder, request))
 
 
-def range_category_trend(spark: SparkSession, folder: str) -> DataFrame:
+def range_category_trend(
+    spark: SparkSession, folder: str, request: Request | None = None
+) -> DataFrame:
     """The six biggest categories, by year or by month."""
-    return series.category_trend(*_requested(spark, folder))
+    return series.category_trend(*_requested(spark, folder, request, "category"))
 
 
-def range_peaks(spark: SparkSession, folder: str) -> DataFrame:
+def range_peaks(spark: SparkSession, folder: str, request: Request | None = None) -> DataFrame:
     """The day and the month of highest spend."""
-    return series.peaks(*_requested(spark, folder))
+    return series.peaks(*_requested(spark, folder, request))
 
 
-def range_category_spend(spark: SparkSession, folder: str) -> DataFrame:
+def range_category_spend(
+    spark: SparkSession, folder: str, request: Request | None = None
+) -> DataFrame:
     """Categories ranked by spend."""
-    return breakdowns.category_spend(*_requested(spark, folder))
+    return breakdowns.category_spend(*_requested(spark, folder, request, "category"))
 
 
-def range_top_two_categories(spark: SparkSession, folder: str) -> DataFrame:
+def range_top_two_categories(
+    spark: SparkSession, folder: str, request: Request | None = None
+) -> DataFrame:
     """The two biggest categories and their share of the spend."""
-    return breakdowns.top_two_categories(*_requested(spark, folder))
+    return breakdowns.top_two_categories(*_requested(spark, folder, request, "category"))
 
 
-def range_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
+def range_payment_mix(
+    spark: SparkSession, folder: str, request: Request | None = None
+) -> DataFrame:
     """The eight most used payment methods."""
-    return breakdowns.payment_mix(*_requested(spark, folder))
+    return breakdowns.payment_mix(*_requested(spark, folder, request, "payment"))
 
 
-def range_refund_reasons(spark: SparkSession, folder: str) -> DataFrame:
+def range_refund_reasons(
+    spark: SparkSession, folder: str, request: Request | None = None
+) -> DataFrame:
     """The six most frequent refund reasons."""
-    return breakdowns.refund_reasons(*_requested(spark, folder))
+    return breakdowns.refund_reasons(*_requested(spark, folder, request))
 
 
-def range_price_bands(spark: SparkSession, folder: str) -> DataFrame:
+def range_price_bands(
+    spark: SparkSession, folder: str, request: Request | None = None
+) -> DataFrame:
     """Items in each of the six price bands."""
-    return breakdowns.price_bands(*_requested(spark, folder))
+    return breakdowns.price_bands(*_requested(spark, folder, request, "band_no"))
 
 
-def range_weekday_rhythm(spark: SparkSession, folder: str) -> DataFrame:
+def range_weekday_rhythm(
+    spark: SparkSession, folder: str, request: Request | None = None
+) -> DataFrame:
     """Spend and items on each of the seven weekdays."""
-    return breakdowns.weekday_rhythm(*_requested(spark, folder))
+    return breakdowns.weekday_rhythm(*_requested(spark, folder, request))
 
 
-def range_hourly_rhythm(spark: SparkSession, folder: str) -> DataFrame:
+def range_hourly_rhythm(
+    spark: SparkSession, folder: str, request: Request | None = None
+) -> DataFrame:
     """Items in each of the 24 hours."""
-    return breakdowns.hourly_rhythm(*_requested(spark, folder))
+    return breakdowns.hourly_rhythm(*_requested(spark, folder, request, "local_hour"))
 
 
-def range_cancelled_items(spark: SparkSession, folder: str) -> DataFrame:
+def range_cancelled_items(
+    spark: SparkSession, folder: str, request: Request | None = None
+) -> DataFrame:
     """Cancelled lines, counted from the raw export because the warehouse holds none."""
-    requests = read_table(spark, folder, "range_requests")
-    return figures.cancelled_items(requests, read_table(spark, folder, "order_history"))
-
-
-def _requested(spark: SparkSession, folder: str) -> tuple[Ranges, Activity]:
-    _, items, refunds = Warehouse.read(spark, folder)
-    requests = read_table(spark, folder, "range_requests")
-    activity = Activity.of_accounts(items, refunds).for_requests(requests)
-    return Ranges.requested(requests, items), activity
+    lines = read_table(spark, folder, "order_history")
+    if request is None:
+        return figures.cancelled_items(read_table(spark, folder, "range_requests"), lines)
+    own_lines = lines.where(lines["account_id"] == request.account_id)
+    return figures.cancelled_items(request.as_table(spark), own_lines)
+
+
+def _requested(
+    spark: SparkSession, folder: str, request: Request | None, facet: str = WHOLE_DAY
+) -> tuple[Ranges, Activity]:
+    requests, activity = open_requests(spark, folder, request)
+    stored = activity.for_requests(requests).with_stored_days([facet])
+    return Ranges.requested(requests, stored.daily_rows), stored

@@ -1,68 +1,168 @@
-"""Unzipped exports on a file system, read into rows like those of the ``export_files`` table."""
+"""Unzipped exports on a file system, listed and read by the executors.
+
+Spark's own listing will not do: it runs through the driver, and hides empty files and every folder
+whose name starts with a dot or an underscore.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from io import BufferedReader
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from cartledger.sources.filesystem import exists, qualified
-
-_SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?/"
-
-
-def read_export_folders(
-    spark: SparkSession, source: str, names: Sequence[str], account_id: int | None = None
-) -> DataFrame:
-    """One row per file at any depth of ``source``; only files with one of ``names`` are opened.
-
-    ``source`` holds one folder per account, named ``417`` or ``account_id=417``. Given an
-    ``account_id``, it is instead the export of that one account.
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
+
+from cartledger.functions.csv_text import MOST_RECORD_BYTES, stream_records
+from cartledger.sources.filesystem import exists
+from cartledger.sources.scratch import materialize
+from cartledger.sources.task_files import TaskFolder
+
+_LISTING = pa.schema(
+    {
+        "folder": pa.string(),
+        "account_id": pa.int64(),
+        "file_path": pa.string(),
+        "file_bytes": pa.int64(),
+        "file_text": pa.string(),
+    }
+)
+_ACCOUNT_FOLDER = re.compile(r"(?:account_id=)?(-?[0-9]+)")
+_BATCH_ROWS, _BATCH_CHARS = 10_000, 4 * 2**20
+
+
+@dataclass(frozen=True)
+class ExportFolders:
+    """The files below a source folder, at any depth.
+
+    ``files`` is like the ``export_files`` table, but ``file_text`` holds only the header record,
+    or null if the file cannot be read. ``strays`` are the folders that name no account.
     """
-    if not exists(spark, source):
-        raise FileNotFoundError(f"no export found: {source} does not exist")
-    files, segments = _files_below(spark, source, names), F.col("segments")
-    if account_id is None:
-        files = files.where(F.size(segments) > 1)
-        account, inside = _account_of(segments[0]), F.slice(segments, 2, F.size(segments))
-    else:
-        account, inside = F.lit(account_id).cast("long"), segments
-    return files.select(
-        F.xxhash64(segments).alias("file_id"),
-        account.alias("account_id"),
-        F.array_join(inside, "/").alias("file_path"),
-        "file_text",
-    )
-
-
-def _files_below(spark: SparkSession, source: str, names: Sequence[str]) -> DataFrame:
-    """The path ``segments`` of each file, counted from ``source``, and its text if it is wanted."""
-    root = re.sub(_SCHEME_AND_HOST, "", qualified(spark, source))
-    depth = len([part for part in root.split("/") if part])
-
-    def segments(uri: str) -> Column:
-        parts = F.split(_decoded(F.regexp_replace(uri, _SCHEME_AND_HOST, "")), "/")
-        return F.slice(parts, depth + 1, F.size(parts)).alias("segments")
-
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    opened = found.where(_decoded(F.col("_metadata.file_name")).isin(list(names))).select(
-        segments("_metadata.file_path"), F.col("content").cast("string").alias("file_text")
-    )
-    # The scan also passes over files of zero bytes, and an empty file is not a missing one.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
-    others = listed.select(segments("uri")).join(opened, "segments", "left_anti")
-    return opened.union(others.withColumn("file_text", F.lit("")))
-
-
-def _decoded(path: Column) -> Column:
-    """In a path a plus sign is itself, whereas ``url_decode`` takes it for a space."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-
-
-def _account_of(folder: Column) -> Column:
-    number = F.regexp_extract(folder, r"\A(?:account_id=)?(-?\d+)\z", 1).try_cast("long")
-    complaint = F.concat(F.lit("export folder is not named by an account id: "), folder)
-    return F.coalesce(number, F.raise_error(complaint))
+
+    source: TaskFolder
+    files: DataFrame
+    strays: DataFrame
+
+    @classmethod
+    def list(
+        cls, spark: SparkSession, source: str, names: Sequence[str], account_id: int | None = None
+    ) -> ExportFolders:
+        """List every export in a task of its own; only files with one of ``names`` are opened.
+
+        ``source`` holds one folder per account, named ``417`` or ``account_id=417``. Given an
+        ``account_id``, it is instead the export of that one account.
+        """
+        if not exists(spark, source):
+            raise FileNotFoundError(f"no export found: {source} does not exist")
+        place = TaskFolder.of(spark, source)
+
+        def find_exports(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            single = [{"folder": "", "account_id": account_id}]
+            yield from _batches(_exports_in(*place.open()) if account_id is None else single)
+
+        def find_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            opened = place.open()
+            exports = (export for batch in batches for export in batch.to_pylist())
+            yield from _batches(row for e in exports for row in _files_of(*opened, e, names))
+
+        schema, tasks = from_arrow_schema(_LISTING), spark.sparkContext.defaultParallelism
+        exports = spark.range(0, 1, numPartitions=1).mapInArrow(find_exports, schema)
+        listing = materialize(exports.repartition(tasks, "folder").mapInArrow(find_files, schema))
+        is_stray = F.col("account_id").isNull()
+        files = listing.where(~is_stray).withColumn("file_id", F.xxhash64("folder", "file_path"))
+        return cls(place, files, listing.where(is_stray).select("folder"))
+
+    def cut(self, files: DataFrame, carried: Sequence[str]) -> DataFrame:
+        """Stream each of ``files`` as rows of ``carried``, ``record_no`` and ``record``."""
+        place = self.source
+
+        def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            filesystem, root = place.open()
+            for batch in batches:
+                for row, file in enumerate(batch.select(["folder", "file_path"]).to_pylist()):
+                    done = 0
+                    for run in _runs(_records(filesystem, _joined(root, *file.values()))):
+                        numbers = pa.array(range(done, done + len(run)), pa.int64())
+                        rows = batch.select(carried).take([row] * len(run))
+                        yield rows.append_column("record_no", numbers).append_column("record", run)
+                        done += len(run)
+
+        added = StructType.fromDDL("record_no long, record string")
+        schema = StructType([*files.select(*carried).schema, *added])
+        tasks = 4 * files.sparkSession.sparkContext.defaultParallelism
+        spread = files.select("folder", "file_path", *carried).repartition(tasks, "folder")
+        return spread.mapInArrow(read, schema)
+
+
+def _exports_in(filesystem: FileSystem, root: str) -> Iterator[dict]:
+    for entry in filesystem.get_file_info(FileSelector(root)):
+        if entry.type == FileType.Directory:
+            named = _ACCOUNT_FOLDER.fullmatch(entry.base_name)
+            is_id = named and -(2**63) <= int(named[1]) < 2**63
+            yield {"folder": entry.base_name, "account_id": int(named[1]) if is_id else None}
+
+
+def _files_of(
+    filesystem: FileSystem, root: str, export: dict, names: Sequence[str]
+) -> Iterator[dict]:
+    """A row that keeps the export listed whatever it holds, and one for each of its files."""
+    yield export | {"file_path": ""}
+    if export["account_id"] is None:
+        return
+    folder = _joined(root, export["folder"])
+    try:
+        entries = filesystem.get_file_info(FileSelector(folder, recursive=True))
+        wanted = [e for e in entries if e.type != FileType.Directory and e.base_name in names]
+        paths = [entry.path[len(folder) + 1 :] for entry in wanted]
+    except (OSError, ValueError):
+        yield from (export | {"file_path": name} for name in names)
+        return
+    for entry, path in zip(wanted, paths):
+        header = _header(filesystem, entry)
+        yield export | {"file_path": path, "file_bytes": entry.size, "file_text": header}
+
+
+def _header(filesystem: FileSystem, file: FileInfo) -> str | None:
+    """A file's first record. One large enough to hide an overlong record is read to its end."""
+    try:
+        records = _records(filesystem, file.path)
+        header = next(records, "")
+        if file.size > MOST_RECORD_BYTES:
+            for _ in records:
+                pass
+    except (OSError, ValueError):
+        return None
+    return header
+
+
+def _records(filesystem: FileSystem, path: str) -> Iterator[str]:
+    with filesystem.open_input_stream(path) as stream:
+        yield from stream_records(BufferedReader(stream, 2**18))
+
+
+def _runs(records: Iterable[str]) -> Iterator[pa.Array]:
+    run, chars = [], 0
+    for record in records:
+        run.append(record)
+        chars += len(record)
+        if len(run) == _BATCH_ROWS or chars >= _BATCH_CHARS:
+            yield pa.array(run)
+            run, chars = [], 0
+    if run:
+        yield pa.array(run)
+
+
+def _batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    remaining = iter(rows)
+    while some := list(islice(remaining, _BATCH_ROWS)):
+        yield pa.RecordBatch.from_pylist(some, _LISTING)
+
+
+def _joined(*parts: str) -> str:
+    return "/".join(part for part in parts if part)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -49,6 +51,54 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def hadoop_setting(spark: SparkSession, name: str) -> str | None:
+    """A setting of the session's file systems."""
+    return spark.conf.get(name, None) or spark._jsc.hadoopConfiguration().get(name)
+
+
+class Claim:
+    """A file that only one of several runs can create. The holder's ``with`` block removes it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._filesystem, self._location = _locate(spark, path)
+
+    def take(self) -> bool:
+        """Try to create the file."""
+        filesystem, location = self._filesystem, self._location
+        if filesystem.getUri().getScheme() == "file":
+            # Hadoop's local file system would look first and create afterwards.
+            filesystem.mkdirs(location.getParent())
+            return filesystem.pathToFile(location).createNewFile()
+        try:
+            return filesystem.createNewFile(location)
+        except Py4JJavaError:
+            if filesystem.exists(location):
+                return False
+            raise
+
+    def age_seconds(self) -> float:
+        """For how long another run has held the claim; 0 if it has just let go."""
+        folder, name = self._location.getParent(), self._location.getName()
+        held = (s for s in self._filesystem.listStatus(folder) if s.getPath().getName() == name)
+        return next((time.time() - status.getModificationTime() / 1000 for status in held), 0)
+
+    def __enter__(self) -> Claim:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._filesystem.delete(self._location, False)
+
+
 class OwnFolder:
     """A folder with a new name, made inside ``parent``. It goes when the application ends."""
 

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _log = logging.getLogger(__name__)
 _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
+_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,12 +45,20 @@ def target_or_new(spark: SparkSession, target: str | None, job: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back, which fixes them and cuts lineage.
 
-    They stay until the enclosing ``scratch_scope`` ends, or else the application.
+    They stay until they are discarded, the enclosing ``scratch_scope`` ends, or the application.
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "scratch")
     _scope.get([]).append(folder)
-    return write_table(rows, folder.path, "rows")
+    stored = write_table(rows, folder.path, "rows")
+    _folders[stored] = folder
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Free the scratch folder behind a result of ``materialize``. Any other frame is left alone."""
+    if folder := _folders.pop(stored, None):
+        folder.remove()
 
 
 @contextmanager

@@ -6,6 +6,8 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartledger.concurrency import side_by_side
 from cartledger.functions.categories import RuleSet
@@ -27,6 +29,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def read_staged_exports(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """A folder's raw order lines and its refund log."""
     return read_table(spark, folder, "order_history"), read_table(spark, folder, "refund_details")

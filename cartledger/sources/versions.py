@@ -2,21 +2,25 @@
 
 Every run writes into a new folder under its target and, once everything is there, leaves a marker
 in ``_published``. Readers take the newest marked folder, so they see a run whole or not at all.
-Nothing is overwritten or deleted: a reader of an older version can finish in peace.
+No table is overwritten or deleted: a reader of an older version can finish in peace.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartledger.sources.filesystem import child, create_marker, list_names
+from cartledger.sources.filesystem import Claim, child, create_marker, list_names
 from cartledger.sources.tables import write_tables
 
-_MARKERS = "_published"
+_MARKERS, _CLAIMS = "_published", "_claims"
+
+# A marker follows its claim at once. A claim that stays alone for this long is a dead run's.
+ABANDONED_AFTER_SECONDS = 300
 
 
 class ConcurrentRunError(RuntimeError):
@@ -39,14 +43,18 @@ def current_version(spark: SparkSession, target: str) -> str:
 
 @contextmanager
 def new_version(spark: SparkSession, target: str, number: int | None = None) -> Iterator[str]:
-    """Yield a folder to write into, and publish it if the block ends without an error."""
+    """Yield a folder to write into, and publish it if the block ends without an error.
+
+    Only the run that claims a number may publish it, so of two overlapping runs one fails.
+    """
     if number is None:
         number = max(published_versions(spark, target), default=-1) + 1
     name = f"v{number:010d}-{uuid4().hex[:12]}"
     yield child(target, name)
-    if number in published_versions(spark, target):
-        raise ConcurrentRunError(f"version {number} of {target} was published by another run")
-    create_marker(spark, child(child(target, _MARKERS), name))
+    with _claim(spark, target, number):
+        if number in published_versions(spark, target):
+            raise ConcurrentRunError(f"version {number} of {target} was published by another run")
+        create_marker(spark, child(child(target, _MARKERS), name))
 
 
 def publish_tables(
@@ -55,3 +63,12 @@ def publish_tables(
     """Replace what ``target`` shows by these tables and return them as read back."""
     with new_version(spark, target) as folder:
         return write_tables(spark, folder, tables)
+
+
+def _claim(spark: SparkSession, target: str, number: int) -> Claim:
+    for attempt in count():
+        claim = Claim(spark, child(child(target, _CLAIMS), f"v{number:010d}.{attempt}"))
+        if claim.take():
+            return claim
+        if claim.age_seconds() < ABANDONED_AFTER_SECONDS:
+            raise ConcurrentRunError(f"another run is publishing version {number} of {target}")

@@ -1,19 +1,80 @@
-"""The warehouse: anonymous orders, their items and their refunds."""
+"""The warehouse: anonymous orders, their items and their refunds, laid out by account."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Collection, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartledger.concurrency import side_by_side
-from cartledger.sources.tables import read_table, write_table
+from cartledger.sources.filesystem import child, create_file, exists, list_names, read_file
+from cartledger.sources.schemas import SCHEMAS
+from cartledger.sources.tables import empty_table, read_rules, read_table, table_path
 from cartledger.sources.versions import current_version, published_versions
 
 TABLE_NAMES = ("wh_orders", "wh_items", "wh_refunds")
 TABLE_KEYS = ("order_key", "item_id", "refund_id")
 
+# Into how many buckets a full load deals the accounts. A reload rewrites whole buckets.
+BUCKETS_SETTING = "spark.cartledger.accountBuckets"
+
+_DATES = ("order_date", "local_date", "refund_date")
+_MANIFEST = "_buckets.json"
+
+
+class Buckets(NamedTuple):
+    """A version's manifest: per table and bucket, the version that last wrote it.
+
+    ``categories`` are those that the classifiers of its loads can give.
+    """
+
+    count: int
+    writers: dict[str, dict[str, str]]
+    categories: Sequence[str] = ()
+
+    @classmethod
+    def of_version(cls, spark: SparkSession, folder: str) -> Buckets | None:
+        """The layout of a version; None for a plain folder of tables."""
+        path = child(folder, _MANIFEST)
+        return cls(**json.loads(read_file(spark, path))) if exists(spark, path) else None
+
+    @classmethod
+    def unwritten(cls, spark: SparkSession) -> Buckets:
+        """The layout of a new warehouse: by default one bucket per shuffle partition."""
+        count = spark.conf.get(BUCKETS_SETTING, spark.conf.get("spark.sql.shuffle.partitions"))
+        return cls(int(count), {name: {} for name in TABLE_NAMES})
+
+    @property
+    def of_row(self) -> Column:
+        """The bucket of a row's account."""
+        return F.pmod("account_id", F.lit(self.count))
+
+    def only(self, wanted: Collection[int]) -> Buckets:
+        """The layout with all other buckets left out."""
+        names = set(map(str, wanted))
+        writers = {
+            table: {bucket: version for bucket, version in versions.items() if bucket in names}
+            for table, versions in self.writers.items()
+        }
+        return self._replace(writers=writers)
+
+    def open(self, spark: SparkSession, target: str) -> Warehouse:
+        """The tables that these buckets of a target hold."""
+
+        def table(name: str) -> DataFrame:
+            paths = [
+                child(table_path(child(target, version), name), f"bucket={bucket}")
+                for bucket, version in self.writers[name].items()
+            ]
+            reader = spark.read.schema(SCHEMAS[name])
+            return reader.parquet(*paths) if paths else empty_table(spark, SCHEMAS[name])
+
+        return Warehouse(*map(table, TABLE_NAMES))
+
 
 class Warehouse(NamedTuple):
     """The three tables, linked by ``order_key``, in the order of ``TABLE_NAMES``."""
@@ -23,27 +84,55 @@ class Warehouse(NamedTuple):
     refunds: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> Warehouse:
-        """Open a plain folder of tables, or the current version of a load's target."""
-        if published_versions(spark, folder):
-            folder = current_version(spark, folder)
-        # Spark adds the partition column of ``write`` to any declared schema.
-        return cls(*(read_table(spark, folder, name).drop("year") for name in TABLE_NAMES))
-
-    def write(self, folder: str) -> Warehouse:
-        """Write the tables into a new folder and return them as read back.
-
-        Items are partitioned by year and sorted inside each file, which lets Parquet's statistics
-        do the work of indexes on account and date.
+    def read(cls, spark: SparkSession, folder: str, account_id: int | None = None) -> Warehouse:
+        """Open a plain folder of tables, a version, or the current version of a load's target.
+
+        Given an ``account_id``, open only that account's rows, and only the files of its bucket.
+        """
+        folder = _version_in(spark, folder)
+        buckets = Buckets.of_version(spark, folder)
+        if buckets is None:
+            tables = cls(*(read_table(spark, folder, name) for name in TABLE_NAMES))
+        else:
+            if account_id is not None:
+                buckets = buckets.only([account_id % buckets.count])
+            tables = buckets.open(spark, folder.rstrip("/").rpartition("/")[0])
+        if account_id is None:
+            return tables
+        return cls(*(rows.where(F.col("account_id") == account_id) for rows in tables))
+
+    def write(
+        self, folder: str, categories: Sequence[str] = (), beside: Buckets | None = None
+    ) -> Warehouse:
+        """Write the tables into a new version's folder and return that version as read back.
+
+        Rows are gathered by bucket, which adaptive execution splits where one is large, and sorted
+        by account and date, so Parquet's statistics do the work of indexes. The version takes over
+        the buckets of ``beside`` as they are; no row may belong to one of them.
         """
-        spark = self.orders.sparkSession
-        items = self.items.withColumn("year", F.year("local_date")).sortWithinPartitions(
-            "year", "account_id", "local_date"
-        )
-        writes = [
-            lambda: write_table(self.orders, folder, "wh_orders"),
-            lambda: write_table(items, folder, "wh_items", partition_by=["year"]),
-            lambda: write_table(self.refunds, folder, "wh_refunds"),
-        ]
-        side_by_side(spark, writes)
+        spark, version = self.orders.sparkSession, folder.rpartition("/")[2]
+        buckets = beside or Buckets.unwritten(spark)
+
+        def write(name: str, rows: DataFrame, day: str) -> dict[str, str]:
+            path = table_path(folder, name)
+            gathered = rows.withColumn("bucket", buckets.of_row).hint("rebalance", "bucket")
+            ordered = gathered.sortWithinPartitions("bucket", "account_id", day)
+            ordered.write.partitionBy("bucket").parquet(path)
+            written = (entry.partition("bucket=")[2] for entry in list_names(spark, path))
+            return buckets.writers[name] | dict.fromkeys(filter(None, written), version)
+
+        writes = [partial(write, *table) for table in zip(TABLE_NAMES, self, _DATES)]
+        writers = dict(zip(TABLE_NAMES, side_by_side(spark, writes)))
+        layout = Buckets(buckets.count, writers, sorted({*buckets.categories, *categories}))
+        create_file(spark, child(folder, _MANIFEST), json.dumps(layout._asdict()).encode())
         return Warehouse.read(spark, folder)
+
+
+def known_categories(spark: SparkSession, folder: str) -> Sequence[str]:
+    """The categories that a warehouse may hold: those of its loads, or else of its folder's rules."""
+    buckets = Buckets.of_version(spark, _version_in(spark, folder))
+    return buckets.categories if buckets else read_rules(spark, folder).categories
+
+
+def _version_in(spark: SparkSession, folder: str) -> str:
+    return current_version(spark, folder) if published_versions(spark, folder) else folder

@@ -18,24 +18,29 @@ from cartledger.functions.dates import DEFAULT_ZONE
 from cartledger.operators.export_files import FILE_KINDS, LOADED, candidate, export_status
 from cartledger.operators.frames import stack
 from cartledger.operators.skew import HotKeys
-from cartledger.plans.load import (
-    LOAD_MEASURES,
-    highest_keys,
-    load_summary,
-    table_rows,
-    with_unused_keys,
-)
+from cartledger.plans.load import LOAD_MEASURES, highest_keys, load_summary, with_unused_keys
 from cartledger.plans.load_files import clean_export_files, numbered_exports
 from cartledger.sources.schemas import SCHEMAS
 from cartledger.sources.scratch import materialize
 from cartledger.sources.tables import read_table, stream_table
 from cartledger.sources.warehouse import TABLE_NAMES, Warehouse
-from cartledger.streaming.store import BATCH_NO, Batch, Store, Table
+from cartledger.streaming.store import BATCH_NO, Batch, Store, Table, in_slots, slot_of
 
 WAITING = "waiting"
 
 _LOADED_ROWS = ("orders", "items", "refunds")
-_FILE = "struct<file_path: string, file_id: bigint, missing_columns: string, location: string>"
+_FILE = """struct<
+    file_path: string, file_id: bigint, missing_columns: string, blocks: int, location: string
+>"""
+
+
+def _of_latest_loads(rows: DataFrame, store: Store) -> DataFrame:
+    """The rows that no later load of their account has replaced."""
+    loads = store.read("status", only=rows).select("account_id", F.col("loaded_in").alias(BATCH_NO))
+    hot = HotKeys.find(rows, ["account_id"])
+    return hot.join(rows, loads, "left_semi", also_on=[BATCH_NO]).select(rows.columns)
+
+
 TABLES = {
     "status": Table(
         f"""account_id bigint, status string, files bigint, last_received timestamp_ltz,
@@ -44,8 +49,15 @@ TABLES = {
         key=["account_id"],
     ),
     # Not under the warehouse's names, or ``Warehouse.read`` would take one batch for the whole.
-    **{name: Table(SCHEMAS[stored]) for name, stored in zip(_LOADED_ROWS, TABLE_NAMES)},
-    "highest_keys": Table("order_key bigint, item_id bigint, refund_id bigint"),
+    **{
+        name: Table(SCHEMAS[stored], key=["account_id"], thinned=_of_latest_loads)
+        for name, stored in zip(_LOADED_ROWS, TABLE_NAMES)
+    },
+    "highest_keys": Table(
+        "order_key bigint, item_id bigint, refund_id bigint",
+        key=["order_key"],
+        thinned=lambda rows, _: highest_keys(rows).withColumn(BATCH_NO, F.lit(None)),
+    ),
 }
 
 _CHOICES = [kind.column for kind in FILE_KINDS]
@@ -65,19 +77,17 @@ def export_arrivals(
     An account is loaded once it has both files, and again whenever a better candidate arrives.
     """
     store = Store(spark, target, TABLES)
-    arrivals = (
-        stream_table(spark, uploads, "export_files")
-        .withColumn("location", F.col("_metadata.file_path"))
-        .select(
-            "account_id",
-            F.lit(1).alias("files"),
-            F.col("received_at").alias("last_received"),
-            *(candidate(kind, "location").alias(kind.column) for kind in FILE_KINDS),
-        )
+    uploaded = stream_table(spark, uploads, "export_files")
+    location = F.col("_metadata.file_path").alias("location")
+    arrivals = uploaded.select(
+        "account_id",
+        F.lit(1).alias("files"),
+        F.col("received_at").alias("last_received"),
+        *(candidate(uploaded, kind, location).alias(kind.column) for kind in FILE_KINDS),
     )
 
     def apply(new: DataFrame, batch: Batch) -> None:
-        known = store.read("status", only=new.select("account_id").distinct())
+        known = store.read("status", only=new)
         accounts = numbered_exports(_merge_status(new, known))
         due = accounts.where(F.col("changed") & (F.col("status") == LOADED))
         outcomes = accounts.where(~F.col("changed")).select("account_id", *_OUTCOME)
@@ -94,14 +104,9 @@ def export_arrivals(
 def arrived_warehouse(spark: SparkSession, target: str) -> Warehouse:
     """The warehouse that ``export_arrivals`` keeps: the rows of each account's latest load."""
     store = Store(spark, target, TABLES)
-    loads = store.read("status").select("account_id", F.col("loaded_in").alias(BATCH_NO))
-    written = Warehouse(*map(store.read, _LOADED_ROWS))
-    hot = HotKeys.find(table_rows(written), ["account_id"])
-    current = (
-        hot.join(rows, loads, "left_semi", also_on=[BATCH_NO]).select(rows.columns).drop(BATCH_NO)
-        for rows in written
+    return Warehouse(
+        *(_of_latest_loads(store.read(name), store).drop(BATCH_NO) for name in _LOADED_ROWS)
     )
-    return Warehouse(*current)
 
 
 def _merge_status(new: DataFrame, known: DataFrame) -> DataFrame:
@@ -125,9 +130,7 @@ def _merge_status(new: DataFrame, known: DataFrame) -> DataFrame:
 def _chosen_uploads(uploads: DataFrame, due: DataFrame) -> DataFrame:
     """The upload table, narrowed to those of its Parquet files that hold a chosen upload."""
     chosen = due.select(F.inline(F.array(*_CHOICES)))
-    # These are no more than the file names that Spark lists to plan any scan of the table.
-    locations = [row.location for row in chosen.select("location").distinct().collect()]
-    narrowed = uploads.where(F.col("_metadata.file_path").isin(locations))
+    narrowed = in_slots(uploads, slot_of("_metadata.file_path"), chosen.select(slot_of("location")))
     lost = chosen.join(narrowed, "file_id", "left_anti").first()
     if lost is not None:
         raise FileNotFoundError(f"upload {lost.file_id} is no longer in {lost.location}")

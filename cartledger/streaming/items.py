@@ -33,7 +33,8 @@ def load_items(
 ) -> DataFrame:
     """Append each kept line of a stream, cleaned, exactly once to an item table; return that."""
     items, path = clean_items(lines, rules, zone), table_path(target, "items")
-    run_stream(items.writeStream.format("parquet").option("path", path), target, interval)
+    writer = items.writeStream.format("parquet").option("path", path)
+    run_stream(lines.sparkSession, writer, target, interval)
     return lines.sparkSession.read.schema(items.schema).parquet(path)
 
 

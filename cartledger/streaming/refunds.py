@@ -10,7 +10,7 @@ from cartledger.functions.money import money_sum, to_cents
 from cartledger.functions.parsing import parse_amount
 from cartledger.operators.frames import stack
 from cartledger.operators.order_lines import ORDER, kept_lines
-from cartledger.operators.refunds import PAYOUT, completed_refunds, settle_refunds
+from cartledger.operators.refunds import PAYOUT, completed_refunds, latest_batches, settle_refunds
 from cartledger.operators.skew import HotKeys
 from cartledger.sources.scratch import cached
 from cartledger.streaming.store import BATCH_NO, Batch, Store, Table
@@ -28,7 +28,9 @@ BALANCES = Table(
 )
 HELD_REFUNDS = Table(
     """account_id bigint, order_id string, refund_date string, creation_date string,
-    refund_amount string"""
+    refund_amount string""",
+    key=ORDER,
+    thinned=lambda held, _: latest_batches(held),
 )
 
 
@@ -45,7 +47,7 @@ def refund_batches(log: DataFrame, target: str, interval: str | None = None) ->
     )
 
     def apply(new: DataFrame, batch: Batch) -> None:
-        known = store.read("payouts", only=new.select(*PAYOUT).distinct()).select(new.columns)
+        known = store.read("payouts", only=new).select(new.columns)
         batch.write("payouts", _merge_batches(new.union(known), HotKeys.find(new, PAYOUT)))
 
     store.follow(arrivals, apply, interval)
@@ -61,7 +63,7 @@ def order_balances(
 ) -> DataFrame:
     """Keep a table of each order's total and capped refunds current; return it.
 
-    Every completed refund row is held, whether its order is known yet or not: a late line moves the
+    Each payout's latest rows are held, whether its order is known yet or not: a late line moves the
     cap, and each refund is then scaled and rounded anew. A batch settles only its own orders.
     """
     store = Store(lines.sparkSession, target, {"balances": BALANCES, "held_refunds": HELD_REFUNDS})
@@ -76,11 +78,10 @@ def order_balances(
     is_purchase = F.col("n_items").isNotNull()
 
     def apply(events: DataFrame, batch: Batch) -> None:
-        touched = events.select(*ORDER).distinct()
         new_claims = events.where(~is_purchase).select(claims.columns)
-        all_claims = new_claims.union(store.read("held_refunds", touched).select(claims.columns))
-        orders = _merge_orders(stack(events.where(is_purchase), store.read("balances", touched)))
-        with cached(events, all_claims, orders):
+        all_claims = new_claims.union(store.read("held_refunds", events).select(claims.columns))
+        orders = _merge_orders(stack(events.where(is_purchase), store.read("balances", events)))
+        with cached(all_claims, orders):
             batch.write("held_refunds", new_claims)
             batch.write("balances", _with_refunds(orders, all_claims))
 

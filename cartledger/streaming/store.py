@@ -2,37 +2,51 @@
 
 Each micro-batch publishes its changes to all tables as one version, numbered like the batch. A
 batch that Spark replays after a stop is either there already and skipped, or not there at all.
+
+A batch costs what it touches. Rows are sorted by a hash of their key, so looking a few of them up
+reads a few Parquet pages. And versions are merged like the digits of a counter, so a reader opens
+logarithmically many and a row is rewritten as seldom.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from cartledger.operators.skew import HotKeys
+from cartledger.session import STATE_ON_DISK, session_settings
 from cartledger.sources.filesystem import child
-from cartledger.sources.scratch import scratch_scope
-from cartledger.sources.tables import table_path, write_table
+from cartledger.sources.scratch import cached, materialize, scratch_scope
+from cartledger.sources.tables import empty_table, table_path, write_table
 from cartledger.sources.versions import new_version, published_versions
 
-# Every row records the batch that wrote it.
+# Every row records the batch that first wrote it.
 BATCH_NO = "batch_no"
 
-# Every so many batches a keyed table is written in full, which bounds what a reader has to merge.
-# Readers rely on the number, so it must stay the same for as long as a target is in use.
-COMPACT_EVERY = 16
+# So many versions of one size are merged into one. Readers rely on the number, so it must stay the
+# same for as long as a target is in use.
+COMPACT_EVERY = 4
+
+_SLOT = "slot"
+# A look-up is narrowed to at most 2^6 ranges of slots.
+_RANGE_BITS = 6
 
 
 class Table(NamedTuple):
-    """A table's columns. With a ``key`` a row replaces earlier ones; without, it is appended."""
+    """A table's columns, and the ``key`` by which its rows are looked up.
+
+    A row replaces earlier ones with its key, unless the table has ``thinned``: then rows are
+    appended, and that function drops the ones that have become needless when versions are merged.
+    """
 
     schema: str
-    key: Sequence[str] = ()
+    key: Sequence[str]
+    thinned: Callable[[DataFrame, Store], DataFrame] | None = None
 
 
 class Store:
@@ -41,22 +55,24 @@ class Store:
     def __init__(self, spark: SparkSession, target: str, tables: Mapping[str, Table]):
         self.spark, self.target, self.tables = spark, target, tables
 
-    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
-        """A table's current rows and their ``batch_no``, or those that match a row of ``only``."""
-        schema, key = self.tables[name]
-        schema = StructType.fromDDL(f"{schema}, {BATCH_NO} bigint")
-        versions = published_versions(self.spark, self.target)
-        if not versions:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        newest = max(versions)
-        oldest = newest - newest % COMPACT_EVERY if key else 0
-        paths = [table_path(folder, name) for no, folder in versions.items() if no >= oldest]
-        rows = self.spark.read.schema(schema).parquet(*paths)
+    def read(self, name: str, only: DataFrame | None = None, since: int = 0) -> DataFrame:
+        """A table's current rows and their ``batch_no``, from the batches ``since`` that number.
+
+        Given ``only``, just the rows with one of its keys are read.
+        """
+        schema, key, appends = self.tables[name]
+        versions, columns = published_versions(self.spark, self.target), f"{schema}, {BATCH_NO} long"
+        newest = max(versions, default=-1)
+        paths = [table_path(versions[number], name) for number in _covering(since, newest)]
+        if not paths:
+            return empty_table(self.spark, columns)
+        rows = self.spark.read.schema(f"{columns}, {_SLOT} int").parquet(*paths)
         if only is not None:
-            hot = HotKeys(only.columns) if key else HotKeys.find(rows, only.columns)
-            rows = hot.join(rows, only, "left_semi").select(schema.names)
-        return _latest(rows, key) if key and len(paths) > 1 else rows
+            keys = only.select(*key).distinct()
+            near = in_slots(rows, F.col(_SLOT), keys.select(slot_of(*key)))
+            hot = HotKeys.find(near, key) if appends else HotKeys(key)
+            rows = hot.join(near, keys, "left_semi").select(rows.columns)
+        return (rows if appends or len(paths) == 1 else _latest(rows, key)).drop(_SLOT)
 
     def follow(
         self,
@@ -73,12 +89,13 @@ class Store:
                 return
             with new_version(self.spark, self.target, batch_no) as folder, scratch_scope():
                 batch = Batch(self, batch_no, folder)
-                apply(rows, batch)
+                with cached(rows):
+                    apply(rows, batch)
                 for name in self.tables.keys() - batch.written:
-                    batch.write(name, self.read(name).limit(0))
+                    batch.write(name, empty_table(self.spark, self.tables[name].schema))
 
         writer = stream.writeStream.outputMode("update").foreachBatch(commit)
-        run_stream(writer, self.target, interval)
+        run_stream(stream.sparkSession, writer, self.target, interval)
 
 
 class Batch:
@@ -89,29 +106,71 @@ class Batch:
         self.written: set[str] = set()
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Append or upsert rows, once per table and batch, and return what was written."""
-        schema, key = self.store.tables[name]
+        """Append or upsert rows, once per table and batch, and return them as read back."""
+        schema, key, thinned = self.store.tables[name]
         columns = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(schema)]
         rows = rows.select(*columns, F.lit(self.number).cast("long").alias(BATCH_NO))
-        if key and self.number > 0 and self.number % COMPACT_EVERY == 0:
-            rows = _latest(rows.unionByName(self.store.read(name)), key)
+        if _span(self.number) > 1:
+            earlier = self.store.read(name, since=self.number + 1 - _span(self.number))
+            merged = rows.unionByName(thinned(earlier, self.store) if thinned else earlier)
+            rows = materialize(merged if thinned else _latest(merged, key))
+            rows = rows.repartitionByRange(slot_of(*key), F.hash(*rows.columns))
         self.written.add(name)
-        return write_table(rows, self.folder, name)
+        ordered = rows.withColumn(_SLOT, slot_of(*key)).sortWithinPartitions(_SLOT)
+        written = write_table(ordered, self.folder, name)
+        return written.where(F.col(BATCH_NO) == self.number).drop(_SLOT)
+
+
+def slot_of(*columns: str) -> Column:
+    """A 32-bit hash of some columns, whatever their numeric types."""
+    return F.hash(*(F.col(name).cast("string") for name in columns))
+
 
+def in_slots(rows: DataFrame, slot: Column, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``slot`` may be among the ``wanted`` ones, by a filter that reaches the scan.
 
-def run_stream(writer: DataStreamWriter, target: str, interval: str | None = None) -> None:
+    Only the ends of a fixed number of ranges pass through the driver. For few slots these are the
+    slots themselves; for very many they take in everything.
+    """
+    ranges = wanted.toDF(_SLOT).groupBy(F.shiftright(_SLOT, 32 - _RANGE_BITS))
+    ends = ranges.agg(F.min(_SLOT), F.max(_SLOT)).collect()
+    inside = " OR ".join(f"(_slot >= {low} AND _slot <= {high})" for _, low, high in sorted(ends))
+    return rows.withColumn("_slot", slot).where(inside or "false").drop("_slot")
+
+
+def run_stream(
+    spark: SparkSession, writer: DataStreamWriter, target: str, interval: str | None = None
+) -> None:
     """Resume from the progress saved under ``target`` and work off everything that has arrived.
 
-    Given an ``interval`` such as ``"5 minutes"``, keep looking for more instead of returning.
+    Given an ``interval`` such as ``"5 minutes"``, keep looking for more instead of returning. State
+    is kept on disk unless the session has chosen otherwise.
     """
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    query = writer.trigger(**trigger).start(checkpointLocation=child(target, "_progress"))
+    state = {name: spark.conf.get(name, value) for name, value in STATE_ON_DISK.items()}
+    with session_settings(spark, state):
+        query = writer.trigger(**trigger).start(checkpointLocation=child(target, "_progress"))
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def _span(number: int) -> int:
+    """How many batches a version holds: the largest power of ``COMPACT_EVERY`` that ends with it."""
+    span = 1
+    while (number + 1) % (span * COMPACT_EVERY) == 0:
+        span *= COMPACT_EVERY
+    return span
+
+
+def _covering(first: int, last: int) -> Iterator[int]:
+    """The versions that together hold the batches ``first`` to ``last``."""
+    while last >= first:
+        yield last
+        last -= _span(last)
+
+
 def _latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(BATCH_NO)))
     return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

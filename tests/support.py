@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass, field
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from types import ModuleType
 from uuid import uuid4
 
@@ -14,6 +18,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from cartledger.session import session_settings
 from cartledger.sources.schemas import SCHEMAS
 
 _ARROW_TYPES = {
@@ -88,17 +93,56 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(found) == len(wanted)
 
 
+def setting(spark: SparkSession, name: str, value: str) -> AbstractContextManager[None]:
+    return session_settings(spark, {name: value})
+
+
+@dataclass
+class Executions:
+    """The operators of the plans that ran, and how many rows their file scans gave."""
+
+    operators: set[str] = field(default_factory=set)
+    _scans: dict[int, str] = field(default_factory=dict)
+    _totals: Counter = field(default_factory=Counter)
+
+    def rows_read(self, path_part: str) -> int:
+        return sum(self._totals[scan] for scan, path in self._scans.items() if path_part in path)
+
+    def note(self, event: dict) -> None:
+        nodes = [event["sparkPlanInfo"]] if "sparkPlanInfo" in event else []
+        for node in nodes:
+            nodes += node["children"]
+            self.operators.add(node["nodeName"])
+            for metric in node["metrics"]:
+                if "Location" in node["metadata"] and metric["name"] == "number of output rows":
+                    self._scans[metric["accumulatorId"]] = node["metadata"]["Location"]
+        for update in event.get("Task Info", {}).get("Accumulables", []):
+            if update["Name"] == "number of output rows":
+                self._totals[update["ID"]] += int(update["Update"])
+
+
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+def executions(spark: SparkSession) -> Iterator[Executions]:
+    """Keep an event log for the block. What is yielded is filled from it at the end."""
+    jvm, context, run = spark._jvm, spark._jsc.sc(), Executions()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    with TemporaryDirectory() as folder, setting(spark, "spark.sql.maxMetadataStringLength", "999"):
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "log",
+            jvm.scala.Option.empty(),
+            jvm.java.net.URI(Path(folder).as_uri()),
+            plain.set("spark.eventLog.rolling.enabled", "false"),
+        )
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield run
+        finally:
+            context.listenerBus().waitUntilEmpty(120_000)
+            context.removeSparkListener(log)
+            log.stop()
+        for line in Path(folder, "log").read_bytes().splitlines():
+            run.note(json.loads(line))
 
 
 @contextmanager

@@ -2,13 +2,15 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from cartledger.operators.summaries import PRICE_PERCENTILES, frequent_products
+from cartledger.operators.summaries import PRICE_PERCENTILES, frequent_products, price_quantiles
 from cartledger.queries import insights
-from tests.support import read_rows, setting, tuples
+from tests.support import frame, read_rows, setting, tuples
 
 
 @pytest.fixture(params=["large_tables", "awkward_tables", "empty_tables"])
@@ -76,3 +78,10 @@ def test_frequent_products_in_a_tail_that_overflows_the_sketch(spark):
     found = tuples(frequent_products(lines))
     assert found
     check_frequent(found, Counter(lines.toArrow()["product_code"].to_pylist()))
+
+
+def test_a_quantile_is_a_stored_price_even_beyond_the_precision_of_doubles(spark):
+    prices = sorted(("1234567890123456.78", "9999999999999999.99", "-9999999999999.99", "0.10"))
+    items = [{"category": p, "total": Decimal(p), "local_date": date(2024, 1, 1)} for p in prices]
+    medians = price_quantiles(frame(spark, "wh_items", items), [50])
+    assert tuples(medians, "category", "price") == [(price, Decimal(price)) for price in prices]

@@ -1,19 +1,23 @@
 """Finding, parsing and loading the CSV files of exports. All file contents here are made up."""
 
+import os
+import stat
+from io import BytesIO
 from operator import itemgetter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from cartledger.functions import csv_text
 from cartledger.operators import export_files
 from cartledger.operators.export_files import FILE_KINDS, ORDER_FILE, REFUND_FILE
 from cartledger.plans.load_files import load_export_folders
 from cartledger.queries import cleaning, loading
-from cartledger.sources.export_folders import read_export_folders
 from cartledger.sources.tables import read_rules
 from cartledger.sources.versions import current_version, published_versions
 from tests import plain_exports as plain
-from tests.support import dicts, frame, read_rows, tuples
+from tests.support import dicts, evaluate, frame, read_rows, tuples
 
 
 def unzip(files, source):
@@ -103,18 +107,42 @@ def test_loading_real_folders(spark, awkward_tables, tmp_path, target):
     summary = load_export_folders(spark, source, target, read_rules(spark, awkward_tables))
 
     assert dicts(summary, "account_id") == plain.load_outcomes(files, rules, tmp_path)
-    columns = ("account_id", "file_path", "file_text")
-    names = [file["file_path"].split("/")[-1] for file in files]
-    listed = tuples(read_export_folders(spark, source, names), *columns)
-    assert listed == sorted(map(itemgetter(*columns), files))
-
-
-def test_a_folder_that_names_no_account_is_an_error(spark, tmp_path):
-    source = unzip([{"account_id": "misc", "file_path": "a.csv", "file_text": "x"}], tmp_path)
-    as_one_export = read_export_folders(spark, source, [ORDER_FILE.name], account_id=5)
-    assert tuples(as_one_export.drop("file_id")) == [(5, "misc/a.csv", "")]
-    with pytest.raises(Exception, match="not named by an account id: misc"):
-        read_export_folders(spark, source, [ORDER_FILE.name]).collect()
+
+
+def test_a_stream_is_cut_into_the_same_records_as_a_text(spark):
+    random, pieces = Random(2), ["a", "é", ",", ",", '"', '"', "\n", "\r\n", "\r"]
+    texts = [
+        "\ufeff" * (n % 2) + "".join(random.choices(pieces, k=random.randrange(25)))
+        for n in range(3_000)
+    ]
+    streamed = [list(csv_text.stream_records(BytesIO(text.encode()))) for text in texts]
+    assert streamed == evaluate(spark, csv_text.records(F.col("text")), text=texts)
+
+
+def test_hidden_folders_load_and_bad_ones_affect_no_other(spark, awkward_tables, tmp_path, target):
+    orders = "Order ID,Order Status,Order Date,Total Amount\n" + "a,Closed,2024-01-01,1\n" * 25_000
+    texts = {ORDER_FILE.name: orders, REFUND_FILE.name: ",".join(REFUND_FILE.headers)}
+    places = {1: "plain", 2: "_export", "account_id=3": ".unzipped", 4: "a", 5: "a", "notes": "a"}
+    files = [
+        {"account_id": account, "file_path": f"{inside}/{name}", "file_text": text}
+        for account, inside in places.items()
+        for name, text in texts.items()
+    ]
+    source = tmp_path / "in"
+    unzip(files, source)
+    # A node of this type is listed like a file, but nobody can open it.
+    os.mknod(source / "4" / ORDER_FILE.name, stat.S_IFSOCK)
+    with (source / "5" / "a" / ORDER_FILE.name).open("ab") as endless_record:
+        endless_record.truncate(2**31 + 1)
+    (source / "6").mkdir()
+
+    summary = load_export_folders(spark, str(source), target, read_rules(spark, awkward_tables))
+
+    assert tuples(summary, "account_id", "status", "items") == [
+        *((account, "loaded", 25_000) for account in (1, 2, 3)),
+        *((4, "unreadable", None), (5, "unreadable", None), (6, "missing_file", None)),
+    ]
+    assert read_rows(current_version(spark, target), "stray_folders") == [{"folder": "notes"}]
 
 
 def test_finding_no_export_is_an_error(spark, empty_tables, tmp_path, target):

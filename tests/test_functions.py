@@ -186,7 +186,7 @@ def test_rules_match_what_the_plain_pattern_matches(spark, pattern):
 
 
 def test_an_oversized_rule_table_is_refused(spark):
-    table = spark.range(categories.MAX_RULES + 1).selectExpr(
+    table = spark.range(categories.DEFAULT_MAX_RULES + 1).selectExpr(
         "id AS rule_no", "'Any' AS category", "'x' AS name_regex"
     )
     with pytest.raises(ValueError, match="at most"):

@@ -10,7 +10,7 @@ from cartledger.operators.quality import constraint_violations
 from cartledger.plans import load, reload
 from cartledger.queries import cleaning, loading, reporting
 from cartledger.sources.scratch import shared_folder
-from cartledger.sources.tables import read_table, table_path
+from cartledger.sources.tables import read_rules, read_staged_exports, read_table, table_path
 from cartledger.sources.versions import current_version, published_versions
 from cartledger.sources.warehouse import TABLE_KEYS, Warehouse
 from tests.support import assert_same_rows, stopped_at, tuples
@@ -103,3 +103,20 @@ def test_reloading_keeps_other_accounts_and_can_be_repeated(spark, awkward_table
         assert_same_rows(kept, original.join(senders, "account_id", "anti"))
         assert table.select(key).distinct().count() == table.count()
         assert kept.join(fresh.orders, "order_key", "semi").isEmpty()
+
+
+def test_one_account_is_reloaded_and_read_in_its_own_bucket(spark, awkward_tables, target):
+    reload.import_warehouse(Warehouse.read(spark, awkward_tables), target)
+    before = Warehouse.read(spark, target)
+    lines, log = read_staged_exports(spark, awkward_tables)
+
+    own_lines = lines.where("account_id = 1")
+    reload.reload_accounts(own_lines, log, read_rules(spark, awkward_tables), target)
+
+    written = Path(current_version(spark, target)).glob("wh_*/bucket=*")
+    assert {bucket.name for bucket in written} == {"bucket=1"}
+    after, alone = Warehouse.read(spark, target), Warehouse.read(spark, target, account_id=1)
+    for old, new, own in zip(before, after, alone):
+        assert_same_rows(new.where("account_id != 1"), old.where("account_id != 1"))
+        assert_same_rows(own, new.where("account_id = 1"))
+        assert all("/bucket=1/" in file for file in own.inputFiles())

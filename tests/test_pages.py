@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from cartledger.queries import dashboards, dashboards_sql, ranges_sql
+from cartledger.queries import dashboards, dashboards_sql, quality, ranges_sql
 from cartledger.sources.versions import current_version
 from tests.support import read_rows, run_sql
 
@@ -36,6 +36,25 @@ def test_pages_need_nothing_else_and_leak_nothing(pages):
         assert not re.search(r'https?:|src=|href=|123-1234567|a@b|Zephra[^"]*\d', text)
 
 
+def test_no_finding_of_the_privacy_audit_reaches_a_page(spark, awkward_tables, tmp_path, target):
+    # Each of these leaks is made up for the test.
+    leaks = {"category": "Zork Deluxe Kettle", "payment": "Norvia 987654"}
+    reason = "order 111-2222222-3333333 of jo@mail.invalid"
+    item, refund = (read_rows(awkward_tables, name)[0] for name in ("wh_items", "wh_refunds"))
+    own = {name: item[name] for name in ("account_id", "order_key")}
+    write_rows(tmp_path, "wh_orders", [])
+    write_rows(tmp_path, "wh_items", [item | leaks])
+    write_rows(tmp_path, "wh_refunds", [refund | own | {"reason": reason}])
+    write_rows(tmp_path, "category_rules", read_rows(awkward_tables, "category_rules"))
+    assert quality.audit_privacy(spark, str(tmp_path)).count() == 4
+
+    [listed] = dashboards.publish_dashboard_pages(spark, str(tmp_path), target).collect()
+
+    text = Path(current_version(spark, target), listed.page).read_text("utf-8")
+    assert '"Other"' in text and "order [order] of [mail]" in text
+    assert not re.search("Zork|987654|2222222|mail.invalid", text)
+
+
 @pytest.mark.skipif(shutil.which("node") is None, reason="needs Node.js to run the page's script")
 def test_a_page_computes_what_the_range_panels_do(pages, awkward_tables):
     def panel(sql, order, key="request_id"):

@@ -60,3 +60,9 @@ def test_from_one_unzipped_export_to_a_printed_report(spark, tmp_path, target, c
     assert read_rows(tmp_path, "hours") == [
         {"account_id": 1, "hour": 4, "items": 2, "spend": Decimal(40)}
     ]
+
+    main(["range_streaks", target, "--request", "1,,2024-06-30"])
+    main(["load", str(export), str(tmp_path / "site"), *options, "--pages", "--note", "mine"])
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|0|1|0|" in printed
+    assert "/1.html|mine|2024-01-01|2024-01-01|2|1|40.00|1|8.00|32.00|Pantry|Other|" in printed

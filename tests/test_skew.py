@@ -1,6 +1,7 @@
 """Hot keys are spread over tasks, and numbering and linking hold up on hostile shapes."""
 
 from collections import Counter
+from datetime import date
 from random import Random
 
 import pytest
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from cartledger.operators.export_files import ORDER_FILE, read_order_files
 from cartledger.operators.linking import connected_components
 from cartledger.operators.numbering import number_rows
+from cartledger.operators.ranges.selection import Ranges, Request
 from cartledger.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys
+from cartledger.sources.scratch import materialize
 from tests.support import assert_same_rows, frame, setting, tuples
 
 ROWS = 30_000
@@ -41,10 +44,30 @@ def largest_task_share(rows):
 
 def test_only_hot_keys_are_found(skewed):
     hot = HotKeys.find(skewed, ["key"])
-    assert tuples(skewed.where(hot.is_hot).distinct()) == [(0, 1)]
+    assert tuples(hot.split(skewed)[1].distinct()) == [(0, 1)]
     assert not HotKeys.find(skewed.where("key > 0"), ["key"])
 
 
+def test_any_number_of_hot_keys_is_split_and_stays_out_of_the_plan(spark):
+    rows = spark.range(60_000).select((F.col("id") % 20_000).alias("key"))
+    with setting(spark, HOT_KEY_ROWS_SETTING, "3"):
+        ordinary, hot = HotKeys.find(rows, ["key"]).split(rows)
+    assert (ordinary.count(), hot.count()) == (0, 60_000)
+    assert len(hot._jdf.queryExecution().analyzed().toString()) < 5_000
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_one_range_of_a_very_large_account_is_spread(spark):
+    daily = spark.range(ROWS).select(
+        F.lit(1).cast("long").alias("account_id"), F.lit(date(2024, 1, 1)).alias("day"), "id"
+    )
+    daily = materialize(daily)
+    ranges = Ranges.requested(Request(1).as_table(spark), daily.withColumn("local_date", daily.day))
+    covered = ranges.covered(daily, by=["id"])
+    assert covered.count() == ROWS
+    assert largest_task_share(covered) < 0.3
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_is_even_and_changes_no_row(spark, skewed, how):
     first_key = 1 if how == "left_anti" else 0

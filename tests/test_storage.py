@@ -1,5 +1,7 @@
 """Publishing versions, and where working data goes."""
 
+import os
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,13 +9,14 @@ import pytest
 from cartledger.sources import versions
 from cartledger.sources.filesystem import exists
 from cartledger.sources.scratch import cached, materialize, scratch_scope, shared_folder
+from cartledger.sources.task_files import TaskFolder
 from cartledger.sources.versions import (
     ConcurrentRunError,
     current_version,
     new_version,
     publish_tables,
 )
-from tests.support import read_rows, stopped_at
+from tests.support import read_rows, setting, stopped_at
 
 
 def test_readers_see_the_last_complete_run(spark, target):
@@ -44,6 +47,31 @@ def test_the_slower_of_two_overlapping_runs_fails(spark, target):
     assert current_version(spark, target) == faster
 
 
+def test_no_run_slips_in_between_the_check_and_the_marker(spark, target, monkeypatch):
+    create_marker = versions.create_marker
+
+    def overtaken(*arguments):
+        monkeypatch.setattr(versions, "create_marker", create_marker)
+        with pytest.raises(ConcurrentRunError), new_version(spark, target):
+            pass
+        create_marker(*arguments)
+
+    monkeypatch.setattr(versions, "create_marker", overtaken)
+    with new_version(spark, target) as first:
+        pass
+    assert current_version(spark, target) == first
+
+
+def test_the_claim_of_a_dead_run_lapses(spark, target):
+    claim = Path(target, "_claims", "v0000000000.0")
+    claim.parent.mkdir(parents=True)
+    claim.touch()
+    os.utime(claim, (1e9, 1e9))
+    with new_version(spark, target) as folder:
+        pass
+    assert current_version(spark, target) == folder
+
+
 def test_materialized_rows_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(5)).inputFiles()
     assert files
@@ -57,6 +85,11 @@ def test_a_scope_frees_only_what_was_made_inside_it(spark):
     assert (exists(spark, outside), exists(spark, inside)) == (True, False)
 
 
+def test_tasks_get_the_s3_endpoint_of_the_session(spark, target):
+    with setting(spark, "fs.s3a.endpoint", "https://store.invalid"):
+        assert TaskFolder.of(spark, target).options["endpoint_override"] == "https://store.invalid"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

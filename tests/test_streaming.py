@@ -21,6 +21,7 @@ from tests.awkward_tables import csv_text
 from tests.support import (
     assert_same_rows,
     dicts,
+    executions,
     read_rows,
     run_sql,
     setting,
@@ -77,13 +78,44 @@ def test_stops_before_and_after_a_commit(spark, inbox, deliver, target, name, ta
 
 def test_a_batch_writes_only_the_rows_it_changes(spark, awkward_tables, inbox, target):
     late, *others = read_rows(awkward_tables, "wh_items")
-    for rows in (others, [late]):
+    # The second batch is merged with the first; the third stands alone.
+    for rows in (others[::2], others[1::2], [late]):
         write_rows(inbox, "wh_items", rows)
         streams.stream_monthly_spend(spark, inbox, target)
     written = read_rows(current_version(spark, target), "months")
     assert [row["month"] for row in written] == [f"{late['local_date']:%Y-%m}"]
 
 
+def test_a_one_order_batch_reads_a_few_pages_of_a_long_history(spark, inbox, target):
+    def claim(order, created="1"):
+        paid = {"payment_status": "Completed", "disbursement_type": "Refund", "refund_amount": "1"}
+        return paid | {"account_id": 1, "order_id": str(order), "creation_date": created}
+
+    write_rows(inbox, "order_history", [])
+    with setting(spark, "parquet.page.row.count.limit", "500"):
+        for created in "12":
+            write_rows(inbox, "refund_details", [claim(order, created) for order in range(30_000)])
+            streams.stream_order_balances(spark, inbox, target)
+    assert len(read_rows(current_version(spark, target), "held_refunds")) == 60_000
+
+    write_rows(inbox, "refund_details", [claim(7, "3")])
+    with executions(spark) as run:
+        streams.stream_order_balances(spark, inbox, target)
+    assert 0 < run.rows_read("held_refunds") < 5_000
+
+    write_rows(inbox, "refund_details", [claim("new")])
+    streams.stream_order_balances(spark, inbox, target)
+    assert len(read_rows(current_version(spark, target), "held_refunds")) == 30_001
+
+
+def test_state_goes_to_disk_in_any_session(spark, inbox, deliver, target):
+    plain_session = spark.newSession()
+    plain_session.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    deliver(0, "wh_items")
+    streams.stream_buying_streaks(plain_session, inbox, target)
+    assert "RocksDBStateStoreProvider" in Path(target, "_progress", "offsets", "0").read_text()
+
+
 def test_a_running_stream_picks_up_new_files(spark, inbox, deliver, target):
     def wait_for(batches):
         deadline = time.monotonic() + 120
