@@ -114,7 +114,7 @@ def _linked(traffic: DataFrame) -> DataFrame:
 
 
 def _in_parts(messages: DataFrame, part_turns: int) -> DataFrame:
-    """Add ``first_turn`` and ``shard``, which together with the chat name a record of bounded size."""
+    """Add ``first_turn`` and ``shard``, which with the chat name a record of bounded size."""
     turn = F.col("turn")
     parted = messages.withColumn("part", F.struct((turn - F.pmod(turn, part_turns)).alias("first")))
     sizes = parted.groupBy("chat", "part").count()

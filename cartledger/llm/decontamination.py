@@ -133,7 +133,7 @@ def _scan(docs: DataFrame, known: DataFrame, widths: Sequence[int]) -> DataFrame
         F.size(split).alias("n_words"),
         sliding(split, max(widths), F.size(split)).alias("runs"),
     )
-    places = places.select("document", "n_words", F.posexplode_outer("runs").alias("position", "run"))
+    each_run = F.posexplode_outer("runs").alias("position", "run")
 
     def shingle(width: int) -> Column:
         parts = [F.col(f"run.w{i}") for i in range(width)]
@@ -143,7 +143,8 @@ def _scan(docs: DataFrame, known: DataFrame, widths: Sequence[int]) -> DataFrame
     opens = (F.coalesce("position", F.lit(0)) == 0) & (F.col("nth_width") == 0)
     is_known = F.col("in_windows").isNotNull()
     return (
-        places.select("document", "n_words", "position", by_width)
+        places.select("document", "n_words", each_run)
+        .select("document", "n_words", "position", by_width)
         .where(opens | F.col("shingle").isNotNull())
         .join(known, "shingle", "left")
         .where(opens | is_known)
@@ -159,7 +160,7 @@ def _scan(docs: DataFrame, known: DataFrame, widths: Sequence[int]) -> DataFrame
 
 
 def _prefixes(windows: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each window's rarest ``shingle`` and its ``offset``, if the corpus has all of its shingles."""
+    """Each window's rarest ``shingle`` and its ``offset``, if the corpus has all of them."""
     rarity = lookup_table(postings, ["shingle"], uses=F.count("*"), in_windows=F.max("in_windows"))
     distinct = windows.drop("item_id").distinct()
     members = distinct.select("*", F.posexplode("shingles").alias("offset", "shingle"))
@@ -174,7 +175,7 @@ def _prefixes(windows: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, postings: DataFrame, shingle_words: int) -> DataFrame:
-    """The candidates that have, each in its place, shingles that cover all of the window's words."""
+    """The candidates that have, each in its place, shingles that cover the whole window."""
     last = F.size("shingles") - 1
     cover = F.array_union(F.sequence(F.lit(0), last, F.lit(shingle_words)), F.array(last))
     claim = ["document", "window", "start", "length", "needed"]

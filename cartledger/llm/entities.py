@@ -46,7 +46,8 @@ _VALUES = re.compile(
       | (?P<iban>[A-Z]{{2}}[0-9]{{2}}(?:\ ?[A-Z0-9]{{4}}){{3,7}}(?:\ ?[0-9]{{1,3}})?)
       | (?P<ip>(?<![0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.[0-9]))
       | (?P<national_id>[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}})
-      | (?P<card>[0-9]{{13,19}}|[0-9]{{4}}(?:[ -][0-9]{{4}}){{3}}|[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{5}})
+      | (?P<card>[0-9]{{13,19}}|[0-9]{{4}}(?:[ -][0-9]{{4}}){{3}}
+          | [0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{5}})
       | (?P<phone>(?:\+[0-9]{{1,3}}\W{{0,5}}?)?\([0-9]{{2,4}}\)\W{{0,5}}[0-9]{{3,4}}[ .-]?[0-9]{{4}}
           | \+[0-9](?:[ .-]?[0-9]){{7,14}} | (?:[0-9]{{3}}[.-])?[0-9]{{3}}-[0-9]{{4}})
       | (?:\w{{1,30}}_)?(?i:{_SECRET_WORDS})["']?\ ?(?:=|:(?=\ ?\S{{0,40}}[0-9]))\ ?["']?

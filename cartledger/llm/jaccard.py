@@ -102,7 +102,7 @@ class JaccardJoin:
 
         First each set is compared with the most typical set under each of its prefix shingles,
         which gathers near copies around their original. Then the candidates that still lie in
-        different components are worked off, against a growing share of partners, until none is left.
+        different components are worked off against a growing share of partners, up to all of them.
         """
         stars = self._verified(_star_candidates(self._postings(self.sets)))
         roots = connected_components(store(stars.select("set_id", "other")))
@@ -166,7 +166,8 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     repeated = affected.where("leads")
     if repeated.isEmpty():
         return kept
-    return kept.union(match_documents(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    copies = match_documents(docs, repeated, "left_semi")
+    return kept.union(copies.dropDuplicates(["doc_id", "text"]))
 
 
 def _precedence() -> Column:

@@ -46,8 +46,8 @@ def canonical(value: Any) -> str:
 def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[str]:
     """Where a value breaks a JSON Schema, as ``path: keyword``.
 
-    Checked are ``type``, ``enum``, ``const``, ``anyOf``, ``pattern``, the inclusive bounds of numbers
-    and lengths, ``items``, ``required``, ``properties`` and ``additionalProperties``.
+    Checked are ``type``, ``enum``, ``const``, ``anyOf``, ``pattern``, the inclusive bounds of
+    numbers and lengths, ``items``, ``required``, ``properties`` and ``additionalProperties``.
     """
     if isinstance(schema, bool):
         yield from () if schema else [f"{path}: not allowed"]

@@ -7,6 +7,7 @@ tells them apart.
 
 from __future__ import annotations
 
+import math
 import sys
 import unicodedata
 import zlib
@@ -47,6 +48,8 @@ _CHUNK_CHARS = 2**20
 # Machines learn from passages of these lengths, so that they also suit texts of a few words.
 _PASSAGE_CHARS = (16, 48, 160, 480)
 _EPOCHS = 6
+# This bounds the model that is broadcast at 256 MiB.
+_MOST_MACHINES = 1024
 
 
 @dataclass(frozen=True)
@@ -114,6 +117,9 @@ def train_language_model(
 
     # Each vote maps its classes to their languages. The first one is among the families.
     votes = [members, *({code: [code] for code in codes} for codes in members.values())]
+    duel_counts = [math.comb(len(vote), 2) for vote in votes]
+    if sum(duel_counts) > _MOST_MACHINES:
+        raise ValueError(f"over {_MOST_MACHINES} machines are needed; put more labels in families")
     sides = spark.createDataFrame(list(_sides(votes)), "vote int, duel int, label string, side int")
 
     def fit(rows: pa.Table) -> pa.Table:
@@ -122,8 +128,9 @@ def train_language_model(
         return rows.select(["vote", "duel"])[:1].append_column("weights", [[weights.tobytes()]])
 
     duels = examples.join(F.broadcast(sides), "label").groupBy("vote", "duel")
-    weights = [np.zeros((_FEATURES, len(v) * (len(v) - 1) // 2), np.float32) for v in votes]
-    for vote, duel, fitted in duels.applyInArrow(fit, "vote int, duel int, weights binary").collect():
+    machines = duels.applyInArrow(fit, "vote int, duel int, weights binary")
+    weights = [np.zeros((_FEATURES, count), np.float32) for count in duel_counts]
+    for vote, duel, fitted in machines.collect():
         weights[vote][:, duel] = np.frombuffer(fitted, np.float32)
     among_families, *within = (Vote(list(vote), matrix) for vote, matrix in zip(votes, weights))
     return LanguageModel(among_families, dict(zip(members, within)))

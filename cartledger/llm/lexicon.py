@@ -15,8 +15,8 @@ from cartledger.llm.levenshtein import LexiconAutomaton
 
 # English, German, French and Spanish words that report speech, and words that address someone.
 REPORTING_CUES = frozenset(
-    "called calling insult quote quoted said says slur term word wrote "
-    "nannte sagte schrieb wort zitat citation disait insulte terme dijo insulto llamó palabra".split()
+    "called calling insult quote quoted said says slur term word wrote nannte sagte schrieb "
+    "wort zitat citation disait insulte terme dijo insulto llamó palabra".split()
 )
 ADDRESSING_CUES = frozenset("you your yourself du dein dich euch toi tu vous eres tú usted".split())
 

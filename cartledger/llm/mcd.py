@@ -66,7 +66,7 @@ class Estimator:
         )
 
     def _start(self, rows: DataFrame) -> DataFrame:
-        quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in self.floors]
+        quartiles = [F.percentile_approx(c, [0.25, 0.5, 0.75]).alias(c) for c in self.floors]
         columns = [F.col(name) for name in self.floors]
         variances = [((column[2] - column[0]) / _NORMAL_IQR) ** 2 for column in columns]
         return self._fits(
@@ -76,7 +76,7 @@ class Estimator:
         )
 
     def _refit(self, fitted: DataFrame, nearest: float, coverage: float) -> DataFrame:
-        """Fit the ``nearest`` share of the rows, which stands for ``coverage`` of a normal cloud."""
+        """Fit the ``nearest`` share of rows, which stands for ``coverage`` of a normal cloud."""
         values = [F.col(name) for name in self.floors]
         terms = {"n": F.lit(1.0)} | {f"x{i}": value for i, value in enumerate(values)}
         for i, j in combinations_with_replacement(range(len(values)), 2):

@@ -166,6 +166,7 @@ def _rows(
         for document, start, length in sequence:
             doc_id, ids = pool[document]
             place = (doc_id, start, length, len(ids) // width, sequence_id, offset)
-            rows.append((*place, layout.cost(length), ids[start * width : (start + length) * width]))
+            own_ids = ids[start * width : (start + length) * width]
+            rows.append((*place, layout.cost(length), own_ids))
             offset += length
     return pa.record_batch([list(column) for column in zip(*rows)], schema=_PIECES)

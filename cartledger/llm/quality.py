@@ -30,7 +30,7 @@ def judge_quality(
     least_stratum: int = 50,
     estimator: Estimator = Estimator(FEATURE_FLOORS),
 ) -> DataFrame:
-    """The ``text_statistics`` of each document, its robust ``distance``, and whether it is ``kept``.
+    """Each document's ``text_statistics``, its robust ``distance``, and whether it is ``kept``.
 
     Documents that fail the base rules get no distance and shape no estimate. The others are kept
     if their Mahalanobis distance from the minimum-covariance-determinant fit of their language and
@@ -109,8 +109,8 @@ def _repeated_words(split: Column) -> Column:
     def repeat_starts(ordered: Column) -> Column:
         following = F.slice(ordered, 2, F.size(ordered))
         neighbours = F.arrays_zip(ordered.alias("one"), following.alias("next"))
-        equal = F.filter(neighbours, lambda pair: pair["one"]["window"] == pair["next"]["window"])
-        starts = F.transform(equal, lambda pair: F.array(pair["one"]["start"], pair["next"]["start"]))
+        equal = F.filter(neighbours, lambda pair: pair.one.window == pair.next.window)
+        starts = F.transform(equal, lambda pair: F.array(pair.one.start, pair.next.start))
         return F.sort_array(F.flatten(starts))
 
     def covered(starts: Column) -> Column:
@@ -142,7 +142,7 @@ def _strata() -> list[Column]:
 
 
 def _choose_strata(sizes: DataFrame, least: int) -> DataFrame:
-    """For each pair of language and source, as ``own``, the narrowest ``stratum`` of enough rows."""
+    """For each language and source, as ``own``, the narrowest ``stratum`` of enough rows."""
     own, language, corpus = _strata()
     languages = sizes.groupBy(language.alias("language")).agg(F.sum("count").alias("in_language"))
     stratum = (

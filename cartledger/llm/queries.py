@@ -50,7 +50,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text statistics, and whether they are ordinary for its language and source."""
+    """Each document's text statistics, and whether they suit its language and source."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     judged = judge_quality(read(spark, folder, "documents"))
     return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
@@ -77,7 +77,7 @@ def url_verdicts(spark: SparkSession, folder: str, blocklist: DataFrame) -> Data
 
 
 def packed_pieces(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     return pack_for_training(read(spark, folder, "documents"), vocabularies).drop("token_ids")
 
 
@@ -132,7 +132,7 @@ def pack_for_training(docs: DataFrame, vocabularies: str | None = None) -> DataF
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The session's key. Without one surrogates still work, but a guessed original can be tested."""
+    """The session's key. Without one, anybody can test a guess at a surrogate's original."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, "")
     if not key:
         _log.warning("set %s before you hand out texts with surrogates", SURROGATE_KEY_SETTING)

@@ -27,10 +27,11 @@ THRESHOLD = 0.5
 
 # Common English insults, which the lexicon holds even without labels.
 SEED_TERMS = tuple(
-    "asshole bastard bitch cretin dickhead dumbass fucker idiot imbecile moron scumbag stupid".split()
+    "asshole bastard bitch cretin dickhead dumbass fucker "
+    "idiot imbecile moron scumbag stupid".split()
 )
 
-# The weight of a match with 0, 1 or 2 edits until labels say otherwise, for given and learned terms.
+# The weight of a match with 0, 1 or 2 edits before labels are seen, for given and learned terms.
 _SEED_WEIGHTS = (0.95, 0.85, 0.7)
 _LEARNED_WEIGHTS = (0.7, 0.5, 0.3)
 # Without labels, two plain hits make a text toxic, and one does if it is aimed at someone.
@@ -137,7 +138,7 @@ def _scored(spark: SparkSession, model: ToxicityModel) -> Column:
 
 
 def _without_near_copies(sample: DataFrame) -> DataFrame:
-    """One text per MinHash sketch, as copies of a toxic text would make all its words look toxic."""
+    """One text per MinHash sketch, as copies of a toxic text make all its words look toxic."""
     hashes = F.transform(F.array_distinct(words("text")), lambda word: F.xxhash64(word))
     sketch = F.slice(F.sort_array(hashes), 1, 3).alias("sketch")
     return sample.groupBy("label", sketch).agg(F.max("text").alias("text")).drop("sketch")

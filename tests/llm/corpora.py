@@ -6,7 +6,6 @@ import random
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +47,9 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return spark.createDataFrame(table).repartition(3).withColumns(extras)
 
 
-def prose(rng: random.Random, n_words: int, syllables: str = "ba ko ri tu me sa lo ni fe du") -> str:
+def prose(
+    rng: random.Random, n_words: int, syllables: str = "ba ko ri tu me sa lo ni fe du"
+) -> str:
     parts = syllables.split()
     return " ".join("".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(n_words))
 
@@ -63,10 +64,3 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 
 def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row) for row in rows.select(*columns).collect())
-
-
-def run_corpus_sql(folder: str, sql: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        return connection.sql(sql).to_arrow_table()

@@ -103,7 +103,7 @@ def test_broken_links_are_reported_and_nothing_is_dropped(spark):
         for turn, text in enumerate(texts)
     ]
     found = {row.conv_id: (row.n_messages, row.problems) for row in records(spark, rows)}
-    assert found == {conv_id: (len(texts), problems) for conv_id, (texts, problems) in chats.items()}
+    assert found == {chat: (len(texts), problems) for chat, (texts, problems) in chats.items()}
 
 
 def test_odd_rows(spark):
@@ -117,7 +117,8 @@ def test_odd_rows(spark):
 
 
 def test_records_stay_bounded_for_huge_conversations(spark):
-    rows = [(1, n, "user", str(n)) for n in range(95)] + [(2, 7, "user", str(n)) for n in range(300)]
+    rows = [(1, n, "user", str(n)) for n in range(95)]
+    rows += [(2, 7, "user", str(n)) for n in range(300)]
     found = records(spark, rows, part_turns=10)
     contents = [int(m["content"]) for record in found for m in json.loads(record.messages)]
     assert contents[:95] == list(range(95)) and sorted(contents[95:]) == list(range(300))
@@ -127,5 +128,9 @@ def test_records_stay_bounded_for_huge_conversations(spark):
 def test_sample_conversations_round_trip(spark, small_tables):
     rows = sorted(tuple(row.values()) for row in read_rows(small_tables, "conversations"))
     formatted = queries.chat_records(spark, small_tables, TOOLS).orderBy("conv_id").collect()
-    messages = [(r.conv_id, m["role"], m["content"]) for r in formatted for m in json.loads(r.messages)]
+    messages = [
+        (record.conv_id, message["role"], message["content"])
+        for record in formatted
+        for message in json.loads(record.messages)
+    ]
     assert messages == [(conv_id, role, text) for conv_id, _, role, text in rows]

@@ -9,8 +9,8 @@ import pytest
 from cartledger.llm import queries, queries_sql
 from cartledger.llm.decontamination import drop_contaminated, find_contamination
 from cartledger.operators.joins import BROADCAST_BYTES_SETTING
-from tests.llm.corpora import ODD_ROWS, bag, documents, edited, prose, run_corpus_sql
-from tests.support import assert_same_rows, setting
+from tests.llm.corpora import ODD_ROWS, bag, documents, edited, prose
+from tests.support import assert_same_rows, run_sql, setting
 
 
 def words(text):
@@ -72,5 +72,5 @@ def test_empty_tables(spark):
 
 
 def test_sample_documents_match_sql(spark, small_tables):
-    expected = run_corpus_sql(small_tables, queries_sql.CONTAMINATION)
+    expected = run_sql(small_tables, queries_sql.CONTAMINATION)
     assert_same_rows(queries.contamination(spark, small_tables), expected)

@@ -10,8 +10,8 @@ import pytest
 from cartledger.llm import jaccard, queries, queries_sql
 from cartledger.llm.jaccard import JaccardJoin, drop_near_duplicates
 from cartledger.llm.shingles import ordered_sets
-from tests.llm.corpora import ODD_ROWS, bag, documents, edited, prose, run_corpus_sql
-from tests.support import assert_same_rows
+from tests.llm.corpora import ODD_ROWS, bag, documents, edited, prose
+from tests.support import assert_same_rows, run_sql
 
 
 def shingles(text):
@@ -37,7 +37,7 @@ def components(sets, links):
 
 @pytest.fixture(scope="module")
 def texts():
-    """Near copies without their original, a drifting chain, shared passages and very short texts."""
+    """Near copies without their original, a drifting chain, shared passages and short texts."""
     rng = random.Random(1)
     original, passage, chain = prose(rng, 90), prose(rng, 100), [prose(rng, 80)]
     for _ in range(25):
@@ -55,12 +55,14 @@ def test_groups_and_pairs_equal_brute_force(spark, texts, percent, monkeypatch):
     monkeypatch.setattr(jaccard, "_PARTNERS", 6)
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
     links = all_links(sets, percent)
-    join = JaccardJoin.of(documents(spark, texts.items()), threshold=percent / 100, block_bytes=8000)
+    docs = documents(spark, texts.items())
+    join = JaccardJoin.of(docs, threshold=percent / 100, block_bytes=8000)
     expected = Counter((i, len(sets[i]), label) for i, label in components(sets, links).items())
     assert bag(join.groups(), "doc_id", "n_shingles", "component_id") == expected
 
     first = {shingled: doc_id for doc_id, shingled in reversed(sets.items())}
-    between = {tuple(sorted((first[sets[a]], first[sets[b]]))) for a, b in links if sets[a] != sets[b]}
+    classes = {tuple(sorted((first[sets[a]], first[sets[b]]))) for a, b in links}
+    between = {(one, other) for one, other in classes if one != other}
     assert bag(join.pairs(), "class_id", "other_class_id") == Counter(between)
 
 
@@ -100,5 +102,5 @@ def test_texts_are_shuffled_once(spark, small_tables):
 
 
 def test_sample_documents_match_sql(spark, small_tables):
-    expected = run_corpus_sql(small_tables, queries_sql.NEAR_DUPLICATE_GROUPS)
+    expected = run_sql(small_tables, queries_sql.NEAR_DUPLICATE_GROUPS)
     assert_same_rows(queries.near_duplicate_groups(spark, small_tables), expected)

@@ -60,7 +60,8 @@ def test_the_fit_recovers_each_cloud_despite_a_fifth_of_outliers(spark):
     points = spark.createDataFrame(rows, "stratum string, x double, y double")
     for fit in Estimator({"x": 0.001, "y": 0.001}).fit(points, F.broadcast).collect():
         assert fit.centre == pytest.approx(centres[fit.stratum], abs=0.1)
-        assert np.linalg.inv(np.reshape(fit.precision, (2, 2))) == pytest.approx(covariance, abs=0.15)
+        estimate = np.linalg.inv(np.reshape(fit.precision, (2, 2)))
+        assert estimate == pytest.approx(covariance, abs=0.15)
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])

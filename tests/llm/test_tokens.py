@@ -22,7 +22,8 @@ from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 from tests.support import read_rows
 
 VOCABULARIES = ("piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json")
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0▁_.'1\u0301Σİ東😀", "  ", " a ", "the", "'s", "<s>", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0▁_.'1\u0301Σİ東😀"]
+FRAGMENTS += ["  ", " a ", "the", "'s", "<s>", "<|endoftext|>"]
 LONG_ROWS = [(1, prose(random.Random(1), 60_000)), (2, "x" * 30_000), (3, "東京" * 5_000)]
 
 
@@ -66,7 +67,8 @@ def test_counts_of_odd_and_long_rows(spark):
 
 def test_counts_of_sample_documents(spark, small_tables):
     whole = library(queries.COUNTING_VOCABULARY)
-    lengths = {row["doc_id"]: len(whole(row["text"])) for row in read_rows(small_tables, "documents")}
+    rows = read_rows(small_tables, "documents")
+    lengths = {row["doc_id"]: len(whole(row["text"])) for row in rows}
     counted = bag(queries.token_counts(spark, small_tables), "doc_id", "n_tokens", "over_limit")
     assert counted == Counter((doc_id, n, n > 4096) for doc_id, n in lengths.items())
 

@@ -69,7 +69,8 @@ def test_labels_teach_terms_and_which_neighbours_are_harmless(spark):
 
 def test_odd_rows_and_the_end_of_a_long_text(spark):
     model = train_toxicity_model(documents(spark, []), spark.createDataFrame([], LABELS))
-    docs = documents(spark, [*ODD_ROWS, (1, prose(random.Random(2), 100_000) + " you stupid moron")])
+    long_text = prose(random.Random(2), 100_000) + " you stupid moron"
+    docs = documents(spark, [*ODD_ROWS, (1, long_text)])
     rows = score_toxicity(docs, model).collect()
     assert len(rows) == len(ODD_ROWS) + 1 and all(0 <= row.score <= 1 for row in rows)
     [flagged] = [row for row in rows if row.predicted]

@@ -54,13 +54,15 @@ def test_rules_come_before_the_list(spark):
 
 def test_blocking_wins_a_tie(spark):
     rules = [Rule("allow", "a.org", "/"), Rule("block", "org", "/x/")]
-    assert filter_urls(pages(spark, ["x://a.org/x/"]), pages(spark, []), rules).first().rule == "org/x/"
+    judged = filter_urls(pages(spark, ["x://a.org/x/"]), pages(spark, []), rules)
+    assert judged.first().rule == "org/x/"
 
 
 @pytest.mark.parametrize("filter_bytes", [64, 2**20])
 def test_false_positives_are_removed(spark, filter_bytes):
     urls = [f"http://example.org/{number}" for number in range(3000)]
-    judged = filter_urls(pages(spark, urls), pages(spark, urls[::3]), most_filter_bytes=filter_bytes)
+    blocklist = pages(spark, urls[::3])
+    judged = filter_urls(pages(spark, urls), blocklist, most_filter_bytes=filter_bytes)
     expected = Counter((i, "allow" if i % 3 else "block") for i in range(3000))
     assert bag(judged, "page_id", "verdict") == expected
 
