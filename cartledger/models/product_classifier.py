@@ -90,7 +90,7 @@ def load_model(spark: SparkSession, target: str) -> PipelineModel:
 
 
 def publish_model(labels: DataFrame, held_out_from: date, target: str) -> None:
-    """Publish a model of the labels before ``held_out_from``, and its accuracy on the later ones."""
+    """Publish a model of the labels before ``held_out_from``, and its accuracy on the rest."""
     with new_version(labels.sparkSession, target) as folder:
         _train_and_save(labels, held_out_from, folder)
 

@@ -65,9 +65,10 @@ class Activity:
 
     @property
     def daily_rows(self) -> DataFrame:
-        """An ``account_id`` for each row that a range can meet; a purchase has its ``local_date``."""
+        """The ``account_id`` of each row that a range can meet, and a purchase's ``local_date``."""
         purchases = self.cells if self.stored_days is None else self.stored_days
-        return stack(purchases.select("account_id", "local_date"), self.refunds.select("account_id"))
+        dated = purchases.select("account_id", "local_date")
+        return stack(dated, self.refunds.select("account_id"))
 
     @cached_property
     def purchases(self) -> DataFrame:

@@ -145,7 +145,7 @@ class Ranges:
     ) -> DataFrame:
         """Pair each range with the rows of ``daily`` that lie inside it.
 
-        ``daily`` has one row per ``account_id``, ``day`` and ``by``. Its other columns are measures.
+        ``daily`` has one row per ``account_id``, ``day`` and ``by``; other columns are measures.
 
         An account with very many ranges is spread over several tasks, and its measures are also
         merged per month (``day`` is then the 1st). Its rows lie on shelves: one with all whole

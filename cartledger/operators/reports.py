@@ -188,7 +188,8 @@ def _cells(warehouse: Warehouse) -> DataFrame:
     """Rows that stand for a number of ``items`` in a price ``band``. An item stands for itself."""
     if "items" in warehouse.items.columns:
         return warehouse.items
-    return warehouse.items.withColumns({"items": F.lit(1), "band": open_band_number(F.col("total"))})
+    band = open_band_number(F.col("total"))
+    return warehouse.items.withColumns({"items": F.lit(1), "band": band})
 
 
 def _spend() -> Column:

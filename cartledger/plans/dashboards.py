@@ -86,7 +86,7 @@ def build_for_requests(requests: DataFrame, activity: Activity, target: str) ->
 def open_requests(
     spark: SparkSession, folder: str, request: Request | None = None
 ) -> tuple[DataFrame, Activity]:
-    """A folder's requests and activity, or one ``request`` and the activity of its account alone."""
+    """A folder's requests and activity, or one ``request`` and the activity of its account."""
     _, items, refunds = Warehouse.read(spark, folder, request.account_id if request else None)
     requests = request.as_table(spark) if request else read_table(spark, folder, "range_requests")
     return requests, Activity.of_accounts(items, refunds)

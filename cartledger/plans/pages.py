@@ -69,7 +69,7 @@ def publish_pages(
 
 
 def read_pages(spark: SparkSession, target: str) -> DataFrame:
-    """The ``daily_tallies`` in the current pages, and each one's note as a label of facet ``note``."""
+    """The ``daily_tallies`` in the current pages, and their notes as the facet ``note``."""
     folder, line = current_version(spark, target), F.col("value")
     lines = spark.read.text(folder, pathGlobFilter="*.html", recursiveFileLookup=True)
     account = F.substring_index("_metadata.file_name", ".", 1).cast("long").alias("account_id")

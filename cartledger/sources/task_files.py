@@ -34,7 +34,8 @@ class TaskFolder:
         """Describe a folder, and see to it that tasks can run this package."""
         ship_package(spark)
         given = {option: hadoop_setting(spark, name) for name, option in _S3_OPTIONS.items()}
-        return cls(qualified(spark, folder), {name: value for name, value in given.items() if value})
+        options = {name: value for name, value in given.items() if value}
+        return cls(qualified(spark, folder), options)
 
     def open(self) -> tuple[FileSystem, str]:
         """The file system, and the folder's path within it."""

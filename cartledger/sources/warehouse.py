@@ -129,7 +129,7 @@ class Warehouse(NamedTuple):
 
 
 def known_categories(spark: SparkSession, folder: str) -> Sequence[str]:
-    """The categories that a warehouse may hold: those of its loads, or else of its folder's rules."""
+    """The categories that a warehouse may hold: those of its loads, or of its folder's rules."""
     buckets = Buckets.of_version(spark, _version_in(spark, folder))
     return buckets.categories if buckets else read_rules(spark, folder).categories
 

@@ -61,8 +61,8 @@ class Store:
         Given ``only``, just the rows with one of its keys are read.
         """
         schema, key, appends = self.tables[name]
-        versions, columns = published_versions(self.spark, self.target), f"{schema}, {BATCH_NO} long"
-        newest = max(versions, default=-1)
+        versions = published_versions(self.spark, self.target)
+        newest, columns = max(versions, default=-1), f"{schema}, {BATCH_NO} long"
         paths = [table_path(versions[number], name) for number in _covering(since, newest)]
         if not paths:
             return empty_table(self.spark, columns)
@@ -157,7 +157,7 @@ def run_stream(
 
 
 def _span(number: int) -> int:
-    """How many batches a version holds: the largest power of ``COMPACT_EVERY`` that ends with it."""
+    """How many batches a version holds: the largest power of ``COMPACT_EVERY`` that ends there."""
     span = 1
     while (number + 1) % (span * COMPACT_EVERY) == 0:
         span *= COMPACT_EVERY

@@ -16,7 +16,7 @@ from tests.support import tuples, write_rows
 DEC_31, FEB_28, FEB_29, MAR_1 = map(
     date.fromisoformat, ("2023-12-31", "2024-02-28", "2024-02-29", "2024-03-01")
 )
-FIELDS = ("order_key", "local_date", "local_hour", "category", "payment", "total", "shipping_charge")
+FIELDS = "order_key local_date local_hour category payment total shipping_charge".split()
 ITEMS = [
     (1, DEC_31, 23, "Books", "Visa", Decimal(30), Decimal(0)),
     (2, FEB_28, 4, "Toys", "Cash", Decimal(10), Decimal(2)),

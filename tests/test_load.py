@@ -26,7 +26,7 @@ def loaded(spark, awkward_tables, tmp_path_factory):
 def test_written_tables_hold_the_cleaned_rows(spark, awkward_tables, loaded):
     folder = current_version(spark, loaded)
     orders, items, refunds = (
-        spark.read.parquet(table_path(folder, name))
+        spark.read.parquet(table_path(folder, name)).drop("bucket")
         for name in ("wh_orders", "wh_items", "wh_refunds")
     )
     raw = read_table(spark, awkward_tables, "order_history").fillna({"order_id": ""})

@@ -11,7 +11,7 @@ import pytest
 
 from cartledger.queries import dashboards, dashboards_sql, quality, ranges_sql
 from cartledger.sources.versions import current_version
-from tests.support import read_rows, run_sql
+from tests.support import read_rows, run_sql, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +75,7 @@ def test_a_page_computes_what_the_range_panels_do(pages, awkward_tables):
     weekdays = panel(ranges_sql.RANGE_WEEKDAY_RHYTHM, "weekday_no")
     hours = panel(ranges_sql.RANGE_HOURLY_RHYTHM, "hour")
     bands = panel(ranges_sql.RANGE_PRICE_BANDS, "band_no")
+    known = {rule["category"] for rule in read_rows(awkward_tables, "category_rules")}
 
     for account, page in pages.items():
         ends = [[request["date_from"], request["date_to"]] for request in requests[account]]
@@ -110,7 +111,9 @@ def test_a_page_computes_what_the_range_panels_do(pages, awkward_tables):
             }
             assert {name: figures[name] for name in expected} == expected
             assert figures["bestMonth"][0] == headline["best_month"]
-            spends = pairs(categories[key], "category", "spend", 100)
+            spends = defaultdict(int)
+            for category, cents in pairs(categories[key], "category", "spend", 100):
+                spends[category if category in known else "Other"] += cents
             assert dict(figures["categories"]) == dict(spends)
             assert f"Items|{headline['items']}|" in figures["shown"]
             assert not re.search("NaN|undefined|Infinity", figures["shown"])
