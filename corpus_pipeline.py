@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartledger.llm import queries
-from cartledger.llm.corpus import store
 from cartledger.llm.decontamination import drop_contaminated
 from cartledger.llm.jaccard import drop_near_duplicates
 from cartledger.llm.surrogates import replace_personal_data
 from cartledger.llm.toxicity import drop_toxic
+from cartledger.sources.filesystem import OwnFolder
+from cartledger.sources.scratch import scratch_scope, shared_folder
+from cartledger.sources.tables import write_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +56,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's ``documents``, each to the stored result of the one before."""
-    docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = store(stage(spark, docs, sf_dir))
-    return STAGES[-1][1](spark, docs, sf_dir)
+    """Apply all stages to a folder's ``documents``, each to the stored result of the one before.
+
+    The shared folder never holds more than two of these results and one stage's working data.
+    """
+    docs, earlier = queries.read(spark, sf_dir, "documents"), None
+    *filters, (_, last) = STAGES
+    for name, stage in filters:
+        folder = OwnFolder(spark, shared_folder(spark), name)
+        with scratch_scope():
+            docs = write_table(stage(spark, docs, sf_dir), folder.path, "documents")
+        if earlier:
+            earlier.remove()
+        earlier = folder
+    return last(spark, docs, sf_dir)
