@@ -33,9 +33,13 @@ def words(text: Column | str, pattern: str = r"\S+") -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
 
 
-def sliding(items: Column, width: int, count: Column) -> Column:
-    """The first ``count`` windows of an array, as structs ``w0, w1, ...``; null past its end."""
-    return F.arrays_zip(*(F.slice(items, i + 1, count).alias(f"w{i}") for i in range(width)))
+def sliding(items: Column, width: int, count: Column, *beside: Column) -> Column:
+    """The first ``count`` windows of an array, as structs ``w0, w1, ...``; null past its end.
+
+    The elements of the arrays ``beside`` become further fields.
+    """
+    shifted = (F.slice(items, i + 1, count).alias(f"w{i}") for i in range(width))
+    return F.arrays_zip(*shifted, *beside)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,15 +104,17 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 def _repeated_words(split: Column) -> Column:
     """Sorting puts equal windows side by side; their starts then say which words they cover."""
     count = F.greatest(F.size(split) - _REPEAT_WINDOW + 1, F.lit(0))
-    windows = F.arrays_zip(
-        sliding(split, _REPEAT_WINDOW, count).alias("window"),
-        F.sequence(F.lit(1), count).alias("start"),
-    )
+    # The structs are flat, since Spark compares nested ones many times more slowly.
+    windows = sliding(split, _REPEAT_WINDOW, count, F.sequence(F.lit(1), count).alias("start"))
+
+    def are_equal(pair: Column) -> Column:
+        last_first = reversed(range(_REPEAT_WINDOW))
+        return reduce(operator.and_, (pair.one[f"w{i}"] == pair.next[f"w{i}"] for i in last_first))
 
     def repeat_starts(ordered: Column) -> Column:
         following = F.slice(ordered, 2, F.size(ordered))
         neighbours = F.arrays_zip(ordered.alias("one"), following.alias("next"))
-        equal = F.filter(neighbours, lambda pair: pair.one.window == pair.next.window)
+        equal = F.filter(neighbours, are_equal)
         starts = F.transform(equal, lambda pair: F.array(pair.one.start, pair.next.start))
         return F.sort_array(F.flatten(starts))
 
