@@ -29,7 +29,7 @@ _REPEAT_WINDOW = 5
 
 def judge_quality(
     docs: DataFrame,
-    confidence: float = 0.999,
+    confidence: float = 0.999_999,
     least_stratum: int = 50,
     estimator: Estimator = Estimator(FEATURE_FLOORS),
 ) -> DataFrame:
@@ -37,9 +37,10 @@ def judge_quality(
 
     Documents that fail the base rules get no distance and shape no estimate. The others are kept
     if their Mahalanobis distance from the minimum-covariance-determinant fit of their language and
-    source is within the ``confidence`` quantile, a tie included. A source with fewer than
-    ``least_stratum`` such documents is measured against its whole language, and so small a
-    language against the whole corpus. Texts are read once; the fit runs on the stored statistics.
+    source is within the ``confidence`` quantile, a tie included; it is set high because prose has
+    heavier tails than a normal cloud. A source with fewer than ``least_stratum`` such documents is
+    measured against its whole language, and so small a language against the whole corpus. Texts
+    are read once; the fit runs on the stored statistics.
 
     A null text has no words, and a null language or source is a value like any other. Every row is
     answered and counted, repeated ones too. An empty table gives an empty one. Other columns are
