@@ -44,7 +44,7 @@ class JaccardJoin:
         shingle_words: int = 5,
         threshold: float = 0.8,
         orders: int = 3,
-        block_bytes: int = 16 * 2**20,
+        block_bytes: int = 8 * 2**20,
     ) -> JaccardJoin:
         """Shingle the texts, ``block_bytes`` per task at a time, and fold equal sets into one."""
         if not 0 < threshold <= 1:
