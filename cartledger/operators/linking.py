@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartledger.operators.frames import stack
+from cartledger.operators.joins import lookup_table
 from cartledger.operators.skew import HotKeys
 from cartledger.sources.scratch import discard, materialize
 
@@ -58,8 +59,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
-        hubs = HotKeys.find(_both_ways(edges), ["node"])
-        earlier, edges = edges, materialize(_small_star(_large_star(edges, hubs), hubs))
+        earlier, edges = edges, materialize(_small_star(_large_star(edges)))
         discard(earlier)
     return edges
 
@@ -75,15 +75,20 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where("unsettled").isEmpty()
 
 
-def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on the smallest node that it knows."""
-    known = hubs.with_totals(_both_ways(edges), least=F.min("root"))
-    larger = known.where(F.col("root") > F.col("node"))
-    return larger.select("root", F.least("node", "least")).toDF("node", "root")
+    from_smaller = edges.select("root", "node").toDF("node", "root")
+    known = from_smaller.join(_least_smaller_neighbours(edges), "node", "left")
+    return known.select("root", F.coalesce("least", "node")).toDF("node", "root")
 
 
-def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them."""
-    known = hubs.with_totals(edges, least=F.min("root"))
+    known = edges.join(_least_smaller_neighbours(edges), "node")
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return known.select(moved, "least").toDF("node", "root").distinct()
+
+
+def _least_smaller_neighbours(edges: DataFrame) -> DataFrame:
+    """Unlike a window, this combines a hub's links before a shuffle, and its join can split."""
+    return lookup_table(edges, ["node"], least=F.min("root"))
