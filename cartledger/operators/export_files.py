@@ -69,9 +69,10 @@ LOADED, BAD_HEADER, MISSING_FILE, UNREADABLE = "loaded", "bad_header", "missing_
 # Turns files into rows of the given columns, ``record_no`` from 0 and the ``record`` as text.
 Cutter = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-# A file is parsed in one block per so many bytes, to which its records are dealt in runs.
-_BLOCK_BYTES, _RUN_RECORDS = 2**12, 100
-_MOST_BLOCKS = 2**16
+# Records are dealt out in runs of this many. For a join, the runs of a file are gathered in one
+# block per so many bytes, a number that the other side can know before the file is cut.
+_RUN_RECORDS = 1_000
+_BLOCK_BYTES = 2**18
 
 
 def require_any(files: DataFrame, *kinds: FileKind) -> None:
@@ -89,8 +90,8 @@ def cut_texts(files: DataFrame, carried: Sequence[str]) -> DataFrame:
 
 def parse_records(files: DataFrame, kind: FileKind) -> DataFrame:
     """One row per record of each file of this kind: its file, account, number and text fields."""
-    blocks = _in_blocks(files, kind, cut_texts).repartition("file_id", "block")
-    return _with_fields(blocks, kind, "file_id", "account_id")
+    runs = _in_runs(files, kind, cut_texts).repartition("file_id", "run")
+    return _with_fields(runs, kind, "file_id", "account_id")
 
 
 def parse_chosen(
@@ -103,7 +104,8 @@ def parse_chosen(
     chosen, keys = F.col(kind.column), ["file_id", "account_id", "block"]
     every_block = F.explode(F.sequence(F.lit(0), chosen["blocks"] - 1)).alias("block")
     wanted = exports.select(chosen["file_id"].alias("file_id"), "account_id", every_block, *carried)
-    blocks = _in_blocks(files, kind, cut).repartition(*keys)
+    block = (F.col("run") % F.col("blocks")).cast("int")
+    blocks = _in_runs(files, kind, cut).withColumn("block", block).repartition(*keys)
     return _with_fields(blocks.join(wanted, keys), kind, "account_id", *carried)
 
 
@@ -172,13 +174,13 @@ def locate_files(files: DataFrame) -> DataFrame:
 def _block_count(files: DataFrame) -> Column:
     """Files that were only listed bring their size as ``file_bytes``."""
     size = F.col("file_bytes") if "file_bytes" in files.columns else F.octet_length("file_text")
-    return F.least(size / _BLOCK_BYTES + 1, F.lit(_MOST_BLOCKS)).cast("int").alias("blocks")
+    return (size / _BLOCK_BYTES + 1).cast("int").alias("blocks")
 
 
-def _in_blocks(files: DataFrame, kind: FileKind, cut: Cutter) -> DataFrame:
-    """The records of the readable files of a kind, each with its ``block`` and field ``positions``.
+def _in_runs(files: DataFrame, kind: FileKind, cut: Cutter) -> DataFrame:
+    """The records of the readable files of a kind, each with its ``run`` and field ``positions``.
 
-    The task that reads a file only cuts it into records. These are dealt out by block before
+    The task that reads a file only cuts it into records. These are dealt out by run before
     anything else is done to them, so that the file of a very large account holds nobody up.
     """
     text = F.col("file_text")
@@ -189,8 +191,8 @@ def _in_blocks(files: DataFrame, kind: FileKind, cut: Cutter) -> DataFrame:
         .withColumns({"positions": positions, "blocks": _block_count(files)})
     )
     records = cut(located, ["file_id", "account_id", "positions", "blocks"])
-    block = (F.floor(F.col("record_no") / _RUN_RECORDS) % F.col("blocks")).cast("int")
-    return records.where(F.col("record_no") > 0).withColumn("block", block)
+    number = F.col("record_no")
+    return records.where(number > 0).withColumn("run", F.floor(number / _RUN_RECORDS))
 
 
 def _with_fields(records: DataFrame, kind: FileKind, *carried: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Unzipped exports on a file system, listed and read by the executors.
 
-Spark's own listing will not do: it runs through the driver, and hides empty files and every folder
-whose name starts with a dot or an underscore.
+Spark's own listing will not do: it gathers all paths in one process, and hides empty files and
+every folder whose name starts with a dot or an underscore.
 """
 
 from __future__ import annotations

@@ -129,8 +129,8 @@ def slot_of(*columns: str) -> Column:
 def in_slots(rows: DataFrame, slot: Column, wanted: DataFrame) -> DataFrame:
     """The rows whose ``slot`` may be among the ``wanted`` ones, by a filter that reaches the scan.
 
-    Only the ends of a fixed number of ranges pass through the driver. For few slots these are the
-    slots themselves; for very many they take in everything.
+    Only the ends of a fixed number of ranges are collected. For few slots these are the slots
+    themselves; for very many they take in everything.
     """
     ranges = wanted.toDF(_SLOT).groupBy(F.shiftright(_SLOT, 32 - _RANGE_BITS))
     ends = ranges.agg(F.min(_SLOT), F.max(_SLOT)).collect()
