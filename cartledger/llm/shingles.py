@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,7 +28,7 @@ from cartledger.llm.corpus import document_key, plain_text
 from cartledger.workers import ship_package
 
 _COUNTS = pa.schema(
-    {"block": pa.int64(), "bucket": pa.int64(), "keys": pa.binary(), "counts": pa.binary()}
+    {"block": pa.int32(), "bucket": pa.int32(), "keys": pa.binary(), "counts": pa.binary()}
 )
 _SETS = pa.schema(
     {
@@ -56,6 +56,7 @@ def ordered_sets(
     ship_package(spark)
     text_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     blocks = max(math.ceil(text_bytes / block_bytes), spark.sparkContext.defaultParallelism)
+    tasks = min(blocks, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def count_block(block: pa.Table) -> pa.Table:
         shingles = np.concatenate(shingle_sets(block["text"], width))
@@ -72,13 +73,18 @@ def ordered_sets(
         rows = [_describe(*found, threshold, orders) for found in zip(sets, counts)]
         return pa.Table.from_pylist(rows, _SETS).add_column(0, "document", block["document"])
 
+    def in_turn(rows: DataFrame, number: str) -> GroupedData:
+        """Tasks take numbers in turn; hashed, some would get several times their share."""
+        return rows.repartitionById(tasks, number).groupBy(number)
+
     texts = docs.select(document_key(docs).alias("document"), plain_text("text").alias("text"))
+    numbered = texts.withColumn("block", F.pmod(F.xxhash64("document"), blocks).cast("int"))
     # Both passes over the blocks read this one shuffle.
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("document"), blocks)).repartition("block")
-    counts = dealt.groupBy("block").applyInArrow(count_block, from_arrow_schema(_COUNTS))
-    totals = counts.groupBy("bucket").applyInArrow(_add_up, from_arrow_schema(_COUNTS))
+    dealt = in_turn(numbered, "block")
+    counts = dealt.applyInArrow(count_block, from_arrow_schema(_COUNTS))
+    totals = in_turn(counts, "bucket").applyInArrow(_add_up, from_arrow_schema(_COUNTS))
     schema = StructType([texts.schema["document"], *from_arrow_schema(_SETS)])
-    return dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(order_block, schema)
+    return dealt.cogroup(in_turn(totals, "block")).applyInArrow(order_block, schema)
 
 
 def shingle_sets(texts: pa.ChunkedArray, width: int) -> list[np.ndarray]:
