@@ -25,6 +25,10 @@ TOKEN_ID = np.dtype("<u4")
 _BOUNDARIES = (re.compile(r"(?<=\w) (?=\w)"), re.compile(r"(?<=\w)(?= \w)"))
 # Text on which a way of cutting has to leave the ids unchanged before it is trusted.
 _PROBE = " It's 42 naïve  words,\tthen 3.5 more:\n\nΟΔΟΣ 東京 and a \u0301mark _ here. "
+# Words that need no more preparation than lower case and a cut before the punctuation, if the
+# tokenizer treats these examples so.
+_PLAIN_WORD = "^[A-Za-z]+[.,]?$"
+_PLAIN_PROBES = ["a", "I.", "The", "WORDS,", "camelCase", "quizzicallyunheardof."]
 _PIECE_SPACE = "▁"
 _ENCODE_BYTES = 2**18
 
@@ -62,6 +66,10 @@ class Tokenizer(ABC):
         ids = (array("I", ids).tobytes() for ids in self._ids(segments, _ENCODE_BYTES))
         return _concatenate(pa.array(ids, pa.binary()), starts)
 
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """``encode`` for texts without white space."""
+        return self.encode(words)
+
     @cached_property
     def encodes_by_word(self) -> bool:
         """Whether white space only separates words, so that each word has ids of its own."""
@@ -125,6 +133,30 @@ class _TokenizerJson(Tokenizer):
         encodings = self._library.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """Plain words go straight to the library's model, at a third of the cost."""
+        if not self._has_plain_words:
+            return self.encode(words)
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        quick = (array("I", self._plain_ids(w)).tobytes() for w in words.filter(plain).to_pylist())
+        ids = pa.concat_arrays([self.encode(words.filter(~plain)), pa.array(quick, pa.binary())])
+        return ids.take(np.argsort(np.argsort(plain, kind="stable")))
+
+    @cached_property
+    def _has_plain_words(self) -> bool:
+        added = self._library.get_added_tokens_decoder().values()
+        if any(re.fullmatch("[A-Za-z.,]+", token.content) for token in added):
+            return False
+        return self._encode_batch(_PLAIN_PROBES) == list(map(self._plain_ids, _PLAIN_PROBES))
+
+    @cached_property
+    def _model(self) -> tokenizers.models.Model:
+        return self._library.model
+
+    def _plain_ids(self, word: str) -> list[int]:
+        parts = (word,) if word.isalpha() else (word[:-1], word[-1])
+        return [token.id for part in parts for token in self._model.tokenize(part.lower())]
+
 
 class MemoizedTokenizer:
     """Encodes a word only the first time a worker meets it, if the tokenizer goes by words.
@@ -144,7 +176,7 @@ class MemoizedTokenizer:
         words = Words.of(texts.cast(pa.string()))
         known = self._memo.filter(pc.is_in(self._memo["word"], words.distinct))
         new = words.distinct.filter(pc.invert(pc.is_in(words.distinct, known["word"])))
-        fresh = pa.table({"word": new, "ids": self._tokenizer.encode(new)})
+        fresh = pa.table({"word": new, "ids": self._tokenizer.encode_words(new)})
         if len(new) and self._memo.nbytes + fresh.nbytes <= self._memo_bytes:
             self._memo = pa.concat_tables([self._memo, fresh])
         needed = pa.concat_tables([known, fresh])
