@@ -3,24 +3,43 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from cartledger.workers import ship_package
 
 DEFAULT_BATCH_BYTES = 4 * 2**20
 
+# Spark's default of 64 MiB suits short rows. Texts reach it in every batch, and each task then
+# holds several such buffers outside the heap.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 * 2**20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send workers this package, and text in small batches unless the session sets their size."""
+    ship_package(spark)
+    spark.conf.set(_TRANSFER_SETTING, spark.conf.get(_TRANSFER_SETTING, str(_TRANSFER_BYTES)))
 
-def balanced_slices(texts: pa.Array, batch_bytes: int = DEFAULT_BATCH_BYTES) -> list[slice]:
-    """Cut non-null texts into runs that all hold about as many bytes, ``batch_bytes`` or fewer."""
-    if len(texts) == 0:
-        return []
+
+def balanced_slices(texts: pa.Array, batch_bytes: int = DEFAULT_BATCH_BYTES) -> Iterator[slice]:
+    """Cut non-null texts into runs that all hold about as many bytes, ``batch_bytes`` or fewer.
+
+    After the last one, freed memory goes back to the system. A worker outlives its task, and its
+    allocators would otherwise hold on to the peak of every operator that it has run.
+    """
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    shares = np.linspace(0, ends[-1], math.ceil(ends[-1] / batch_bytes) + 1)[1:-1]
+    total = ends.max(initial=0)
+    shares = np.linspace(0, total, math.ceil(total / batch_bytes) + 1)[1:-1]
     bounds = sorted({0, *np.searchsorted(ends, shares, "right").tolist(), len(texts)})
-    return [slice(start, stop) for start, stop in pairwise(bounds)]
+    yield from (slice(start, stop) for start, stop in pairwise(bounds))
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)

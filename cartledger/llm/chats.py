@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from cartledger.llm.batches import prepare_workers
 from cartledger.llm.corpus import KEY_BYTES, plain_text, store
 from cartledger.llm.messages import CALL_START, read_message
 from cartledger.operators.frames import stack
 from cartledger.operators.joins import broadcast_if_small, lookup_table
-from cartledger.workers import ship_package
 
 _TEXTS = pa.list_(pa.string())
 _MESSAGE = pa.struct(
@@ -46,7 +46,7 @@ def format_chats(
     null turns a part of their own. Repeated rows count once; different messages of one turn are
     ordered by their JSON. An empty table gives an empty one. Other columns are ignored.
     """
-    ship_package(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
 
     @F.arrow_udf(from_arrow_type(_MESSAGE))
     def message(roles: pa.Array, texts: pa.Array) -> pa.Array:

@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartledger.llm.batches import prepare_workers
 from cartledger.llm.corpus import plain_text, store
 from cartledger.llm.training import labelled_sample
-from cartledger.workers import ship_package
 
 UNDETERMINED = "und"
 
@@ -101,7 +101,7 @@ def train_language_model(
     nothing. The model takes 256 KiB per machine, whatever the size of the corpus.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
     sample, _ = labelled_sample(docs, labels, docs_per_language)
 
@@ -144,7 +144,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     answered, repeated ones too, and an empty table gives an empty one. Other columns are kept;
     those named like the results are replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     fields = pa.struct({"family": pa.string(), "lang_pred": pa.string(), "score": pa.float64()})
 

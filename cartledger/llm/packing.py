@@ -13,10 +13,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cartledger.llm.batches import balanced_slices
+from cartledger.llm.batches import balanced_slices, prepare_workers
 from cartledger.llm.corpus import plain_text
 from cartledger.llm.tokenizer import TOKEN_ID, MemoizedTokenizer, Tokenizer
-from cartledger.workers import ship_package
 
 _PIECES = pa.schema(
     {
@@ -120,7 +119,7 @@ def pack(
     A null or empty text is the end id alone. Every row is packed, also with a null or repeated id;
     equally long pieces go in id order. An empty table gives no pieces. Other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(MemoizedTokenizer(tokenizer))
     ending = end_id.to_bytes(TOKEN_ID.itemsize, "little")
 
@@ -139,6 +138,7 @@ def pack(
             for at in range(0, len(sequences), step):
                 yield _rows(pool, sequences[at : at + step], first_id + at, layout)
             first_id += len(sequences)
+            pool.clear()
 
     texts = docs.select(docs["doc_id"].cast("long"), plain_text("text").alias("text"))
     ordered = texts.sortWithinPartitions("doc_id", "text")

@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from cartledger.llm.batches import Words, balanced_slices
+from cartledger.llm.batches import Words, balanced_slices, prepare_workers
 from cartledger.llm.corpus import document_key, plain_text
-from cartledger.workers import ship_package
 
 _COUNTS = pa.schema(
     {"block": pa.int32(), "bucket": pa.int32(), "keys": pa.binary(), "counts": pa.binary()}
@@ -53,7 +52,7 @@ def ordered_sets(
     shingles' counts. In every order the shingles that occur once come first, and are left out.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     text_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     blocks = max(math.ceil(text_bytes / block_bytes), spark.sparkContext.defaultParallelism)
     tasks = min(blocks, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from cartledger.llm.batches import prepare_workers
 from cartledger.llm.corpus import KEY_BYTES, document_key, plain_text, store
 from cartledger.llm.entities import CLUES, NAME_KINDS, Mention, detect, lay_out, redraw
 from cartledger.operators.frames import stack
 from cartledger.operators.joins import broadcast_if_small
-from cartledger.workers import ship_package
 
 # After this many collisions a format is taken to be crowded, and each further attempt widens it.
 _ATTEMPTS_IN_FORMAT = 4
@@ -82,7 +82,7 @@ def replace_personal_data(docs: DataFrame, key: str, spans: str | None = "spans"
     also with a null or repeated id, and an empty table gives an empty one. Other columns are kept;
     one named like ``spans`` is replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     maker = SurrogateMaker(key)
 
     @F.arrow_udf(from_arrow_type(pa.list_(_ENTITY)))

@@ -7,10 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartledger.llm.batches import balanced_slices
+from cartledger.llm.batches import balanced_slices, prepare_workers
 from cartledger.llm.corpus import plain_text
 from cartledger.llm.tokenizer import Tokenizer
-from cartledger.workers import ship_package
 
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer, batch_bytes: int = 2**18) -> DataFrame:
@@ -23,7 +22,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, batch_bytes: int = 2**18
     Null and empty texts count 0. Every row is answered, repeated ones too, and an empty table gives
     an empty one. Other columns are kept; those named like the two results are replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     @F.arrow_udf("long")

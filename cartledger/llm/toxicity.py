@@ -17,11 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from cartledger.llm.batches import balanced_slices
+from cartledger.llm.batches import balanced_slices, prepare_workers
 from cartledger.llm.corpus import plain_text, store, words
 from cartledger.llm.lexicon import Hit, Lexicon, spellings
 from cartledger.llm.training import labelled_sample
-from cartledger.workers import ship_package
 
 THRESHOLD = 0.5
 
@@ -84,7 +83,7 @@ def train_toxicity_model(
     ``labels`` has ``doc_id`` and ``toxic``. Labels other than 0 and 1, and labels without a
     document, are passed over. Unless both classes occur, the model has the seed terms alone.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     untrained = ToxicityModel.of_terms(seed_terms)
     marks = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
     sample, totals = labelled_sample(docs, marks.where(F.col("label").isin(0, 1)), rows_per_class)
@@ -126,7 +125,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _scored(spark: SparkSession, model: ToxicityModel) -> Column:
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf(from_arrow_type(_SCORED))

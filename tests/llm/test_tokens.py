@@ -23,7 +23,7 @@ from tests.support import read_rows
 
 VOCABULARIES = ("piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json")
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0▁_.'1\u0301Σİ東😀"]
-FRAGMENTS += ["  ", " a ", "the", "'s", "<s>", "<|endoftext|>"]
+FRAGMENTS += ["  ", " a ", "the", "Ab,", "'s", "<s>", "<|endoftext|>"]
 LONG_ROWS = [(1, prose(random.Random(1), 60_000)), (2, "x" * 30_000), (3, "東京" * 5_000)]
 
 
@@ -52,8 +52,8 @@ def test_cuts_and_memo_never_change_the_ids(name):
 
 def test_batches_are_balanced_by_bytes():
     texts = pa.array(["x" * 100] + ["x"] * 200)
-    assert balanced_slices(texts, 100) == [slice(0, 1), slice(1, 101), slice(101, 201)]
-    assert balanced_slices(pa.array(["", ""])) == [slice(0, 2)]
+    assert [*balanced_slices(texts, 100)] == [slice(0, 1), slice(1, 101), slice(101, 201)]
+    assert [*balanced_slices(pa.array(["", ""]))] == [slice(0, 2)]
 
 
 def test_counts_of_odd_and_long_rows(spark):
