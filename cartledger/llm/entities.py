@@ -27,11 +27,18 @@ GIVEN_NAMES = {
 NAME_KINDS = ("given_name", "surname")
 
 _NAMES_LIKE = {name: names.split() for names in GIVEN_NAMES.values() for name in names.split()}
+_GIVEN = frozenset(map(str.title, _NAMES_LIKE))
 _TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Monsieur|Madame|Sr|Sra|Señor|Señora"
+# Phrases with which people give their name, and the small words that stand inside a name.
+_INTRODUCTIONS = (
+    "[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Мм]еня зовут"
+)
+_PARTICLES = "bin|da|de|del|della|den|der|di|du|ibn|la|le|van|von"
 _SECRET_WORDS = "password|passwd|secret|token|api[_-]?key"
 # Surname endings that show gender, which a surrogate keeps.
 _GENDERED_ENDING = re.compile(r"(?<=..)([ое]ва?|ина?|ск(ий|ая)|sk[ia]|ová|dóttir|son|ου|[οηα]ς)$")
 _DIGITS_ONLY = ("card", "phone", "national_id")
+_CASELESS = (*NAME_KINDS, "email", "ipv6", "mac")
 # Interchangeable characters. Vowels stay vowels, so that made-up words can be pronounced.
 _ALPHABETS = (
     *(digits, "oaeiu", "klmnprstvbcdfghjqwxyz"),
@@ -39,29 +46,42 @@ _ALPHABETS = (
 )
 _OCTETS = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_HEX = "[0-9A-Fa-f]"
+_HEXTET = rf"(?::{_HEX}{{1,4}})"
 
 _VALUES = re.compile(
     rf"""(?<!\w)(?:
         (?P<email>\w[\w.+-]{{0,63}}@(?:[\w-]{{1,63}}\.){{1,8}}[^\W\d_]{{2,24}})
       | (?P<iban>[A-Z]{{2}}[0-9]{{2}}(?:\ ?[A-Z0-9]{{4}}){{3,7}}(?:\ ?[0-9]{{1,3}})?)
       | (?P<ip>(?<![0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.[0-9]))
+      | (?=[A-Fa-f]{{0,3}}[0-9])
+          (?P<ipv6>{_HEX}{{4}}(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}}))
+      | (?=[A-Fa-f:]{{0,16}}[0-9])(?P<mac>{_HEX}{{2}}(?::{_HEX}{{2}}){{5}})
       | (?P<national_id>[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}})
       | (?P<card>[0-9]{{13,19}}|[0-9]{{4}}(?:[ -][0-9]{{4}}){{3}}
           | [0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{5}})
       | (?P<phone>(?:\+[0-9]{{1,3}}\W{{0,5}}?)?\([0-9]{{2,4}}\)\W{{0,5}}[0-9]{{3,4}}[ .-]?[0-9]{{4}}
-          | \+[0-9](?:[ .-]?[0-9]){{7,14}} | (?:[0-9]{{3}}[.-])?[0-9]{{3}}-[0-9]{{4}})
+          | \+[0-9](?:[ .-]?[0-9]){{7,14}} | (?:(?:[0-9]{{3}}[ .-]){{2}}|[0-9]{{3}}-)[0-9]{{4}})
       | (?:\w{{1,30}}_)?(?i:{_SECRET_WORDS})["']?\ ?(?:=|:(?=\ ?\S{{0,40}}[0-9]))\ ?["']?
           (?P<secret>[^\s"']{{5,4096}}\w)
-      | (?=[A-Za-z]{{0,40}}[0-9]|AKIA)(?=[0-9]{{0,40}}[A-Za-z])(?P<key>[A-Za-z0-9]{{20,}})
+      | (?:[a-z]{{2,8}}+_){{0,2}}
+          (?=[A-Za-z]{{0,40}}[0-9]|AKIA)(?=[0-9]{{0,40}}[A-Za-z])(?P<key>[A-Za-z0-9]{{20,}})
     )(?!\w)""",
     re.VERBOSE,
 )
-_CAPITALIZED = r"[A-ZÀ-ÖØ-ÞΆ-ΫЀ-Я][^\W\d_A-ZÀ-Þ]{1,30}"
-_NAME_PAIRS = re.compile(rf"({_CAPITALIZED})(?=(\.?) ({_CAPITALIZED}(?:-{_CAPITALIZED})?)(?!\w))")
-_NAME_WORDS = re.compile(rf"(?<!\w){_CAPITALIZED}(?:-{_CAPITALIZED})?(?!\w)")
+_CAPITAL = "[A-ZÀ-ÖØ-ÞΆ-ΫЀ-Я]"
+_NAME = rf"{_CAPITAL}[^\W\d_]{{1,30}}+"
+_COMPOUND = rf"{_NAME}(?:-{_NAME})?(?!\w)"
+# Up to three more names, each perhaps after initials or particles.
+_MORE_NAMES = (
+    rf"(?: (?:{_CAPITAL}\. ?){{0,3}}(?:(?:{_PARTICLES}) ){{0,2}}(?:[DdO]['’])?{_COMPOUND}){{1,3}}"
+)
+_NAME_RUNS = re.compile(rf"({_COMPOUND})(?=(\.?)({_MORE_NAMES}))")
+_INTRODUCED = re.compile(rf"(?:{_INTRODUCTIONS})({_MORE_NAMES})")
+_NAME_WORDS = re.compile(rf"(?<!\w){_NAME}(?!\w)")
 
 # What a text must hold for ``detect`` to find anything, as a pattern that RE2 accepts.
-CLUES = rf"[0-9@=]|AKIA|({_TITLES})\.? |({'|'.join(map(str.title, _NAMES_LIKE))}) "
+CLUES = rf"[0-9@=]|AKIA|({_TITLES})\.? |{_INTRODUCTIONS}|({'|'.join(sorted(_GIVEN))})[ -]"
 
 
 class Mention(NamedTuple):
@@ -74,10 +94,16 @@ class Mention(NamedTuple):
 
 
 def detect(text: str) -> list[Mention]:
-    """Mail and IP addresses, phone, card, account and id numbers, secrets and names, in order."""
+    """Mail, IP and MAC addresses, phone, card, account and id numbers, secrets and names, in order.
+
+    A name is known by a title, an introduction or a common given name at its start. Its words are
+    then names wherever they stand in the text, also alone or in capitals.
+    """
     found = [(match.span(match.lastgroup), match.lastgroup) for match in _VALUES.finditer(text)]
     if names := _names(text):
-        found += ((m.span(), names[m[0]]) for m in _NAME_WORDS.finditer(text) if m[0] in names)
+        for word in _NAME_WORDS.finditer(text):
+            if (name := word[0].lower()) in names:
+                found.append((word.span(), "given_name" if name in _NAMES_LIKE else "surname"))
     mentions: list[Mention] = []
     for (start, end), kind in sorted(found, key=lambda entry: (entry[0][0], -entry[0][1])):
         if not mentions or mentions[-1].end <= start:
@@ -94,6 +120,10 @@ def redraw(kind: str, value: str, pick: Pick, extra: int = 0) -> str:
     def alike(part: str) -> str:
         return "".join(pick(_alphabet(char)) for char in part + part[:1] * extra)
 
+    def hexadecimal(part: str) -> str:
+        options = (digits if c in digits else "abcdef" if c.isalpha() else c for c in part)
+        return "".join(map(pick, [*options, *[digits] * extra]))
+
     match kind:
         case "given_name":
             return "-".join(pick(_NAMES_LIKE[value]) for _ in range(1 + extra))
@@ -106,6 +136,10 @@ def redraw(kind: str, value: str, pick: Pick, extra: int = 0) -> str:
         case "ip":
             ranges = (range(1, 255) if extra else _OCTETS[len(part)] for part in value.split("."))
             return ".".join(str(pick(octets)) for octets in ranges)
+        case "ipv6":
+            return value[:4] + hexadecimal(value[4:])
+        case "mac":
+            return hexadecimal(value)
         case "card":
             return _with_luhn_digit(value[0] + alike(value[1:-1]))
         case "iban":
@@ -113,7 +147,7 @@ def redraw(kind: str, value: str, pick: Pick, extra: int = 0) -> str:
         case "phone":
             return value[0] + alike(value[1:])
         case "secret" | "key" if re.fullmatch("[0-9a-f]+", value):
-            return "".join(pick(digits if c in digits else "abcdef") for c in value + "0" * extra)
+            return hexadecimal(value)
     return alike(value) + "".join(pick(digits) for _ in range(extra))
 
 
@@ -122,33 +156,34 @@ def lay_out(kind: str, surrogate: str, original: str) -> str:
     if kind in (*_DIGITS_ONLY, "iban"):
         supply = iter(surrogate)
         return "".join(next(supply) if c.isalnum() else c for c in original) + "".join(supply)
-    if kind in NAME_KINDS:
+    if kind in _CASELESS and original.isupper():
+        return surrogate.upper()
+    if kind == "given_name":
         return surrogate.title()
-    if kind == "email":
+    if kind in _CASELESS:
         capitals = {place for place, char in enumerate(original) if char.isupper()}
         return "".join(c.upper() if place in capitals else c for place, c in enumerate(surrogate))
     return surrogate
 
 
-def _names(text: str) -> dict[str, str]:
-    """The words that follow a title or form a full name, by kind; alone, they are names too."""
-    names = {}
-    for match in _NAME_PAIRS.finditer(text):
-        first, dot, second = match.groups()
-        is_given = first.lower() in _NAMES_LIKE and not dot and first != second
+def _names(text: str) -> set[str]:
+    """The words of all names in a text, in lower case."""
+    titles, runs = _TITLES.split("|"), _INTRODUCED.findall(text)
+    for match in _NAME_RUNS.finditer(text):
+        first, dot, rest = match.groups()
         if text[match.start() - 1 : match.start()].isalnum():
             continue
-        if is_given:
-            names[first] = "given_name"
-        if is_given or re.fullmatch(_TITLES, first) and not re.fullmatch(_TITLES, second):
-            names[second] = "given_name" if second.lower() in _NAMES_LIKE else "surname"
-    return names
+        if first in titles:
+            runs.append(rest)
+        elif not dot and _GIVEN.intersection(first.split("-")) and set(rest.split()) != {first}:
+            runs.append(first + rest)
+    return {word.lower() for word in _NAME_WORDS.findall(" ".join(runs)) if word not in titles}
 
 
 def _value(kind: str, written: str) -> str:
     if kind in (*_DIGITS_ONLY, "iban"):
         return "".join(filter(str.isalnum, written))
-    return written.lower() if kind in (*NAME_KINDS, "email") else written
+    return written.lower() if kind in _CASELESS else written
 
 
 @cache
