@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cartledger.llm.corpus import match_documents, store, unit_hash
 from cartledger.llm.shingles import ordered_sets
+from cartledger.operators.frames import stack
 from cartledger.operators.joins import lookup_table
 from cartledger.operators.linking import connected_components
 
@@ -90,13 +91,35 @@ class JaccardJoin:
 
         Unlike ``groups`` this is as large as the answer is: the square of a group of near copies.
         """
-        postings = self._postings(self.sets.withColumn("label", F.col("set_id")))
-        links = self._verified(_candidates(_open_probes(postings), postings))
         ids = F.col("first.document.doc_id"), F.col("other_first.document.doc_id")
-        return links.select(
+        return self._links().select(
             F.least(*ids).alias("class_id"), F.greatest(*ids).alias("other_class_id"), "similarity"
         )
 
+    def link_counts(self) -> DataFrame:
+        """For each row its ``class_id`` and ``n_links``, the number of other rows it links with.
+
+        It compares what ``pairs`` does. Rows with equal sets are counted, never paired up.
+        """
+        may_link = F.col("fingerprint").isNotNull()
+        members = self.documents.where(may_link)
+        names = self.sets.select("set_id", "fingerprint", "first")
+        classes = store(names.join(members.groupBy("fingerprint").count(), "fingerprint"))
+        sizes = classes.select("set_id", "count")
+        links = store(self._links().select("set_id", "other"))
+        both_ways = stack(links, links.toDF("other", "set_id"))
+        reached = stack(both_ways.join(sizes.toDF("other", "count"), "other"), sizes)
+        totals = reached.groupBy("set_id").agg((F.sum("count") - 1).alias("n_links"))
+        linked = members.join(classes.join(totals, "set_id"), "fingerprint").select(
+            "document.doc_id", F.col("first.document.doc_id").alias("class_id"), "n_links"
+        )
+        alone = self.documents.where(~may_link)
+        return linked.union(alone.select("document.doc_id", "document.doc_id", F.lit(0)))
+
+    def _links(self) -> DataFrame:
+        postings = self._postings(self.sets.withColumn("label", F.col("set_id")))
+        return self._verified(_candidates(_open_probes(postings), postings))
+
     def _roots(self) -> DataFrame:
         """The connected components of the sets.
 

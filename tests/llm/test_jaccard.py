@@ -65,6 +65,16 @@ def test_groups_and_pairs_equal_brute_force(spark, texts, percent, monkeypatch):
     between = {(one, other) for one, other in classes if one != other}
     assert bag(join.pairs(), "class_id", "other_class_id") == Counter(between)
 
+    degrees = Counter(end for ends in links for end in ends)
+    counts = Counter((i, first[sets[i]] if sets[i] else i, degrees[i]) for i in sets)
+    assert bag(join.link_counts(), "doc_id", "class_id", "n_links") == counts
+
+
+def test_of_the_odd_rows_only_the_repeated_one_has_a_link(spark):
+    for rows in (ODD_ROWS, []):
+        counts = JaccardJoin.of(documents(spark, rows)).link_counts()
+        assert bag(counts, "doc_id", "n_links") == Counter((i, int(i == 9006)) for i, _ in rows)
+
 
 def test_odd_rows_ties_and_long_texts(spark):
     rng, long_text = random.Random(2), prose(random.Random(3), 100_000)
