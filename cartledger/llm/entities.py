@@ -34,11 +34,17 @@ _INTRODUCTIONS = (
     "[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Мм]еня зовут"
 )
 _PARTICLES = "bin|da|de|del|della|den|der|di|du|ibn|la|le|van|von"
+# Kinds of street. English ones follow the name, German ones end it, the others lead it.
+_ENGLISH_WAYS = "Avenue|Ave|Boulevard|Blvd|Court|Drive|Lane|Place|Road|Rd|Square|Street|St|Terrace"
+_GERMAN_WAYS = "allee|gasse|platz|straße|strasse|str|weg"
+_FRENCH_WAYS = "allée|avenue|boulevard|chemin|impasse|quai|rue"
+_SPANISH_WAYS = "avenida|calle|carrera|paseo|plaza"
+_ARTICLES = "de|del|des|du|la|las|los"
 _SECRET_WORDS = "password|passwd|secret|token|api[_-]?key"
 # Surname endings that show gender, which a surrogate keeps.
 _GENDERED_ENDING = re.compile(r"(?<=..)([ое]ва?|ина?|ск(ий|ая)|sk[ia]|ová|dóttir|son|ου|[οηα]ς)$")
 _DIGITS_ONLY = ("card", "phone", "national_id")
-_CASELESS = (*NAME_KINDS, "email", "ipv6", "mac")
+_CASELESS = (*NAME_KINDS, "address", "email", "ipv6", "mac")
 # Interchangeable characters. Vowels stay vowels, so that made-up words can be pronounced.
 _ALPHABETS = (
     *(digits, "oaeiu", "klmnprstvbcdfghjqwxyz"),
@@ -80,6 +86,24 @@ _NAME_RUNS = re.compile(rf"({_COMPOUND})(?=(\.?)({_MORE_NAMES}))")
 _INTRODUCED = re.compile(rf"(?:{_INTRODUCTIONS})({_MORE_NAMES})")
 _NAME_WORDS = re.compile(rf"(?<!\w){_NAME}(?!\w)")
 
+_HOUSE = r"[1-9][0-9]{0,4}[a-z]?"
+_STREET = rf"(?:(?:{_ARTICLES}) ){{0,2}}(?:[dl]['’])?{_COMPOUND}(?: {_COMPOUND}){{0,2}}"
+_ADDRESSES = re.compile(
+    rf"(?<![\w.,-])(?:{_HOUSE} (?:{_COMPOUND} ){{1,3}}(?:{_ENGLISH_WAYS})"
+    rf"|{_HOUSE},? (?i:{_FRENCH_WAYS}) {_STREET}"
+    rf"|{_CAPITAL}(?:[^\W\d_]|-){{2,40}}?(?:{_GERMAN_WAYS}|[ -](?:{_GERMAN_WAYS.title()}))"
+    rf"(?:(?<=tr)\.)? {_HOUSE}"
+    rf"|(?i:{_SPANISH_WAYS}) {_STREET},? {_HOUSE})(?!\w|[.,-][0-9])"
+)
+_NUMBERS = re.compile("[0-9]+")
+# No part of an address lies further than this from its house number.
+_ADDRESS_REACH = 220
+# What a surrogate address keeps: the kind of street, the small words, and a first digit above 0.
+_ADDRESS_FRAME = re.compile(
+    rf"(\b(?:{_ENGLISH_WAYS.lower()}|{_FRENCH_WAYS}|{_SPANISH_WAYS}|{_ARTICLES})(?![\w-])"
+    rf"|\b[dl]['’]|(?:{_GERMAN_WAYS})(?=\.? [0-9])|\b[1-9])"
+)
+
 # What a text must hold for ``detect`` to find anything, as a pattern that RE2 accepts.
 CLUES = rf"[0-9@=]|AKIA|({_TITLES})\.? |{_INTRODUCTIONS}|({'|'.join(sorted(_GIVEN))})[ -]"
 
@@ -94,12 +118,13 @@ class Mention(NamedTuple):
 
 
 def detect(text: str) -> list[Mention]:
-    """Mail, IP and MAC addresses, phone, card, account and id numbers, secrets and names, in order.
+    """Street, mail, IP and MAC addresses, phone, card, account and id numbers, secrets and names.
 
     A name is known by a title, an introduction or a common given name at its start. Its words are
-    then names wherever they stand in the text, also alone or in capitals.
+    then names wherever they stand in the text, also alone or in capitals. Mentions come in order.
     """
     found = [(match.span(match.lastgroup), match.lastgroup) for match in _VALUES.finditer(text)]
+    found += ((span, "address") for span in _addresses(text))
     if names := _names(text):
         for word in _NAME_WORDS.finditer(text):
             if (name := word[0].lower()) in names:
@@ -130,6 +155,11 @@ def redraw(kind: str, value: str, pick: Pick, extra: int = 0) -> str:
         case "surname":
             stem = _GENDERED_ENDING.sub("", value)
             return alike(stem) + value[len(stem) :]
+        case "address":
+            free, kept = (_ADDRESS_FRAME.split(value)[first::2] for first in (0, 1))
+            kept = [pick(digits[1:]) if part.isdigit() else part for part in kept]
+            words = (re.sub(r"\w+", lambda word: alike(word[0]), part) for part in free)
+            return "".join(part + frame for part, frame in zip(words, [*kept, ""]))
         case "email":
             name, _, top_level = value.rpartition(".")
             return f"{alike(name)}.{top_level}"
@@ -166,6 +196,18 @@ def lay_out(kind: str, surrogate: str, original: str) -> str:
     return surrogate
 
 
+def _addresses(text: str) -> list[tuple[int, int]]:
+    """The spans of streets with a house number. Only the text around numbers is searched."""
+    stretches: list[list[int]] = []
+    for number in _NUMBERS.finditer(text):
+        start, end = number.start() - _ADDRESS_REACH, number.end() + _ADDRESS_REACH
+        if stretches and start <= stretches[-1][1]:
+            stretches[-1][1] = end
+        else:
+            stretches.append([max(start, 0), end])
+    return [match.span() for stretch in stretches for match in _ADDRESSES.finditer(text, *stretch)]
+
+
 def _names(text: str) -> set[str]:
     """The words of all names in a text, in lower case."""
     titles, runs = _TITLES.split("|"), _INTRODUCED.findall(text)
