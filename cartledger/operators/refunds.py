@@ -46,11 +46,14 @@ def latest_batches(completed: DataFrame) -> DataFrame:
     return HotKeys.find(completed, PAYOUT).apart(completed, _latest_batches)
 
 
-def settle_refunds(completed: DataFrame, orders: DataFrame) -> DataFrame:
+def settle_refunds(
+    completed: DataFrame, orders: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """The ``latest_batches`` beside the columns of their order, which include ``order_total``.
 
     Adds ``claimed`` (the logged amount), ``matched`` (whether the order is in ``orders``) and, for
     matched rows, ``amount``: the claim in cents, scaled down if the order's claims break the cap.
+    ``hot`` are the orders with very many ``completed`` rows, if they have been found already.
     """
 
     def beside_orders(rows: DataFrame, hot_orders: HotKeys) -> DataFrame:
@@ -65,7 +68,9 @@ def settle_refunds(completed: DataFrame, orders: DataFrame) -> DataFrame:
 
     matched = F.col("order_total").isNotNull()
     amount = _capped(F.col("claimed"), F.col("order_claims"), F.col("order_total"))
-    settled = HotKeys.find(completed, ORDER).apart(completed, beside_orders)
+    if hot is None:
+        hot = HotKeys.find(completed, ORDER)
+    settled = hot.apart(completed, beside_orders)
     return settled.withColumns({"matched": matched, "amount": F.when(matched, amount)})
 
 

@@ -55,11 +55,12 @@ def clean_exports(
     """
     parsed = parsed_lines(lines, classifier, zone)
     items = parsed.where(F.col("ts").isNotNull())
-    orders = summarize_orders(items)
+    orders, completed = summarize_orders(items), completed_refunds(log)
     with cached(parsed, orders):
-        anonymous = anonymous_orders(orders)
+        steps = [lambda: anonymous_orders(orders), lambda: HotKeys.find(completed, ORDER)]
+        anonymous, hot_orders = side_by_side(lines.sparkSession, steps)
         keyed = orders.join(anonymous.select("first_line_id", "order_key"), "first_line_id")
-        settled = settle_refunds(completed_refunds(log), keyed)
+        settled = settle_refunds(completed, keyed, hot_orders)
         with cached(keyed, settled):
             steps = [lambda: _item_table(items, keyed), lambda: _refund_table(settled, zone)]
             tables = Warehouse(anonymous, *side_by_side(lines.sparkSession, steps))
@@ -90,10 +91,11 @@ def load_warehouse(
 
 def sign_off(written: Warehouse, summary: DataFrame, folder: str) -> DataFrame:
     """Store a load's summary beside its tables, and fail unless those keep every rule."""
-    check = constraint_violations(written).where(F.col("violations") > 0)
-    broken, stored = side_by_side(
-        summary.sparkSession, [check.collect, lambda: write_table(summary, folder, "load_summary")]
-    )
+    steps = [
+        lambda: constraint_violations(written).where(F.col("violations") > 0).collect(),
+        lambda: write_table(summary, folder, "load_summary"),
+    ]
+    broken, stored = side_by_side(summary.sparkSession, steps)
     if broken:
         rules = [f"{row.rule_name} in {row.table_name} ({row.violations})" for row in broken]
         raise BrokenLoadError(f"the load breaks these rules: {', '.join(sorted(rules))}")
