@@ -20,6 +20,11 @@ from cartledger.sources.scratch import materialize
 # A day's purchases as a whole, and the columns of the cells by which panels split them.
 WHOLE_DAY = "whole_day"
 FACETS = (WHOLE_DAY, "category", "payment", "band_no", "local_hour")
+# The column by which a panel splits refunds.
+REASON = "reason"
+
+# How the measures of several rows become one, where that is not their plain sum.
+_MERGES = {"spend": money_sum, "shop_days": F.max}
 
 
 @dataclass(frozen=True)
@@ -27,8 +32,8 @@ class Activity:
     """Purchases and refunds, summed up per ``account_id`` and ``day`` as the panels need them.
 
     ``cells`` has the columns of the daily rollup, and ``order_days`` a row for each ``order_key``
-    and ``local_date`` with an item; both also name their account. Every figure reads these anew,
-    unless ``with_stored_days`` and ``with_stored_orders`` have stored the tables that they share.
+    and ``local_date`` with an item; both also name their account. One panel reads these once;
+    for several, ``with_stored_days`` and ``with_stored_orders`` store the tables that they share.
     """
 
     cells: DataFrame
@@ -36,12 +41,12 @@ class Activity:
     refunds: DataFrame
     wanted_accounts: DataFrame | None = None
     stored_days: DataFrame | None = None
-    stored_facets: Sequence[str] = ()
 
     @classmethod
     def of_accounts(cls, items: DataFrame, refunds: DataFrame) -> Activity:
         """Each account by itself, from the warehouse's tables."""
-        return cls(as_cells(items), items, refunds)
+        cells = as_cells(items)
+        return cls(cells, cells, refunds)
 
     @classmethod
     def of_everyone(cls, daily: DataFrame, order_daily: DataFrame, refunds: DataFrame) -> Activity:
@@ -53,9 +58,9 @@ class Activity:
         """Leave out all other accounts; Spark does so at the scan if it can broadcast these."""
         return replace(self, wanted_accounts=requests.select("account_id"))
 
-    def with_stored_days(self, facets: Sequence[str] = FACETS) -> Activity:
-        """Sum up these facets in one pass over the cells."""
-        return replace(self, stored_days=materialize(self._days(facets)), stored_facets=facets)
+    def with_stored_days(self) -> Activity:
+        """Sum up all facets in one pass over the cells."""
+        return replace(self, stored_days=materialize(self._days(FACETS)))
 
     def with_stored_orders(self) -> Activity:
         """Reduce the items to their order days in one pass, and keep the wanted refunds."""
@@ -63,12 +68,17 @@ class Activity:
         refunds = self._wanted(self.refunds).select("account_id", "order_key", "amount", "reason")
         return replace(self, order_days=materialize(days), refunds=materialize(refunds))
 
-    @property
-    def daily_rows(self) -> DataFrame:
-        """The ``account_id`` of each row that a range can meet, and a purchase's ``local_date``."""
+    def daily_rows(self, labels: Sequence[str] = (*FACETS[1:], REASON)) -> DataFrame:
+        """The rows behind the panels that split days by these columns.
+
+        Each has an ``account_id`` and their hash as ``label``, and a purchase its ``local_date``.
+        """
         purchases = self.cells if self.stored_days is None else self.stored_days
-        dated = purchases.select("account_id", "local_date")
-        return stack(dated, self.refunds.select("account_id"))
+        label = F.xxhash64(F.lit(""), *(name for name in labels if name != REASON))
+        rows = purchases.select("account_id", "local_date", label.alias("label"))
+        if REASON not in labels:
+            return rows
+        return stack(rows, self.refunds.select("account_id", F.xxhash64(REASON).alias("label")))
 
     @cached_property
     def purchases(self) -> DataFrame:
@@ -81,53 +91,41 @@ class Activity:
         """Spend and items per day and value of a column of the cells."""
         return self._facet(label, label, "spend", "items")
 
-    @cached_property
-    def orders(self) -> DataFrame:
+    def orders(self, *measures: str) -> DataFrame:
         """How many ``orders`` have an item on ``day`` and last had one on ``previous_day``.
 
         Distinct orders do not add up over days, but first sightings do: an order counts in a period
-        on the one day whose ``previous_day`` is null or lies before the period.
+        on the one day whose ``previous_day`` is null or lies before the period. Here and in the two
+        methods below, ``measures`` of ``purchases`` come along in the same pass over the items.
         """
+        if measures and not self._cells_name_orders:
+            return self._beside_purchases(self.orders(), measures)
         timeline = Window.partitionBy("account_id", "order_key").orderBy("day")
         return (
-            self._wanted(self.order_days)
-            .select("account_id", "order_key", _purchase_day())
-            .distinct()
+            self._wanted(self._bought(measures))
+            .groupBy("account_id", "order_key", "day")
+            .agg(F.lit(1).alias("orders"), *_merged(measures))
             .withColumn("previous_day", F.lag("day").over(timeline))
             .groupBy("account_id", "day", "previous_day")
-            .agg(F.count("*").alias("orders"))
+            .agg(*_merged(["orders", *measures]))
         )
 
-    @cached_property
-    def refunded(self) -> DataFrame:
+    def refunded(self, *measures: str) -> DataFrame:
         """Money and orders refunded, on the day on which the order was placed."""
-        return (
+        if measures and self._cells_name_orders:
+            return self._by_order_date(measures).drop("orders")
+        refunded = (
             refunds_by_order_date(self.order_days, self._wanted(self.refunds))
             .groupBy("account_id", _order_day())
             .agg(money_sum("refunded").alias("refunded"), F.count("*").alias("refunded_orders"))
         )
+        return self._beside_purchases(refunded, measures) if measures else refunded
 
-    @cached_property
-    def orders_and_refunded(self) -> DataFrame:
+    def orders_and_refunded(self, *measures: str) -> DataFrame:
         """``orders`` and ``refunded`` in one table, from one pass over the order days."""
-        bought = self.order_days.select("account_id", "order_key", _purchase_day())
-        returned = self.refunds.select("account_id", "order_key", "amount")
-        # Refunds have no day, so they sort first and give the first purchase no previous day.
-        timeline = Window.partitionBy("order_key", "account_id").orderBy("day")
-        dated = (
-            stack(bought, returned)
-            .groupBy("order_key", "account_id", "day")
-            .agg(F.sum("amount").alias("amount"))
-            .withColumn("order_date", F.min("day").over(Window.partitionBy("order_key")))
-            .where(F.col("order_date").isNotNull())
-            .withColumn("previous_day", F.lag("day").over(timeline))
-        )
-        day = F.coalesce("day", "order_date").alias("day")
-        return dated.groupBy("account_id", day, "previous_day").agg(
-            F.count("day").alias("orders"),
-            money_sum("amount").alias("refunded"),
-            F.count("amount").alias("refunded_orders"),
-        )
+        if measures and not self._cells_name_orders:
+            return self._beside_purchases(self.orders_and_refunded(), measures)
+        return self._by_order_date(measures, "previous_day")
 
     @cached_property
     def reasons(self) -> DataFrame:
@@ -156,19 +154,54 @@ class Activity:
             F.min(F.when(after_break, F.col("previous_day"))).alias("previous_day"),
         )
 
+    @property
+    def _cells_name_orders(self) -> bool:
+        return self.order_days is self.cells
+
+    def _beside_purchases(self, daily: DataFrame, measures: Sequence[str]) -> DataFrame:
+        return stack(self.purchases.select("account_id", "day", *measures), daily)
+
+    def _bought(self, measures: Sequence[str]) -> DataFrame:
+        derived = {"late_items": _late_items(), "shop_days": F.lit(1)}
+        columns = (derived[name].alias(name) if name in derived else name for name in measures)
+        return self.order_days.select("account_id", "order_key", _purchase_day(), *columns)
+
+    def _by_order_date(self, measures: Sequence[str], *by: str) -> DataFrame:
+        returned = self.refunds.select("account_id", "order_key", "amount")
+        # Refunds have no day, so they sort first and give the first purchase no previous day.
+        timeline = Window.partitionBy("order_key", "account_id").orderBy("day")
+        dated = (
+            stack(self._bought(measures), returned)
+            .groupBy("order_key", "account_id", "day")
+            .agg(*_merged(["amount", *measures]))
+            .withColumn("order_date", F.min("day").over(Window.partitionBy("order_key")))
+            .where(F.col("order_date").isNotNull())
+        )
+        day = F.coalesce("day", "order_date").alias("day")
+        return (
+            self._wanted(dated)
+            .withColumn("previous_day", F.lag("day").over(timeline))
+            .groupBy("account_id", day, *by)
+            .agg(
+                F.count("day").alias("orders"),
+                money_sum("amount").alias("refunded"),
+                F.count("amount").alias("refunded_orders"),
+                *_merged(measures),
+            )
+        )
+
     def _facet(self, facet: str, *columns: str) -> DataFrame:
-        days = self.stored_days if facet in self.stored_facets else self._days([facet])
+        days = self._days([facet]) if self.stored_days is None else self.stored_days
         return days.where(F.col("facet") == facet).select("account_id", _purchase_day(), *columns)
 
     def _days(self, facets: Sequence[str]) -> DataFrame:
         day, labels = ["account_id", "local_date"], [name for name in facets if name != WHOLE_DAY]
         sets = [day if name == WHOLE_DAY else [*day, name] for name in facets]
         named = (F.when(F.grouping(label) == 0, label) for label in labels)
-        late_items = F.sum(F.when(is_late_night(F.col("local_hour")), F.col("items")))
         days = self.cells.groupingSets(sets, *day, *labels).agg(
             F.coalesce(*named, F.lit(WHOLE_DAY)).alias("facet"),
             *cell_sums(),
-            late_items.alias("late_items"),
+            F.sum(_late_items()).alias("late_items"),
         )
         return self._wanted(days)
 
@@ -184,6 +217,14 @@ def orders_new_since(start: Column) -> Column:
     return F.when(previous.isNull() | (previous < start), F.col("orders"))
 
 
+def _merged(measures: Sequence[str]) -> list[Column]:
+    return [_MERGES.get(name, F.sum)(name).alias(name) for name in measures]
+
+
+def _late_items() -> Column:
+    return F.when(is_late_night(F.col("local_hour")), F.col("items"))
+
+
 def _purchase_day() -> Column:
     return F.col("local_date").alias("day")
 

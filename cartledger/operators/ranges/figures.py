@@ -18,7 +18,7 @@ from cartledger.operators.ranges.selection import Ranges
 
 def kpis(ranges: Ranges, activity: Activity) -> DataFrame:
     """Spend, refunds, orders and their ratios. The monthly average counts empty months too."""
-    sums = _sums(ranges, activity.purchases, activity.orders_and_refunded)
+    sums = _sums(ranges, activity.orders_and_refunded("items", "spend"))
     return sums.select(*ranges.keys_and_ends, *_kpi_columns())
 
 
@@ -34,20 +34,20 @@ def shipping(ranges: Ranges, activity: Activity) -> DataFrame:
 
 def persona(ranges: Ranges, activity: Activity) -> DataFrame:
     """The shopper's persona in each range that has an item."""
-    sums = _sums(ranges, activity.purchases, activity.refunded)
+    sums = _sums(ranges, activity.refunded("items", "late_items", "spend", "shop_days"))
     return sums.where(F.col("items") > 0).select(*ranges.keys, *_persona_columns())
 
 
 def overview(ranges: Ranges, activity: Activity) -> DataFrame:
     """``kpis``, ``habits``, ``shipping`` and ``persona`` side by side, for the price of one."""
-    sums = _sums(ranges, activity.purchases, activity.orders_and_refunded)
+    sums = _sums(ranges, activity.purchases, activity.orders_and_refunded())
     figures = [*_kpi_columns(), *_habit_columns(), *_shipping_columns(), *_persona_columns()]
     return sums.select(*ranges.keys_and_ends, *figures)
 
 
 def kept_vs_refunded(ranges: Ranges, activity: Activity) -> DataFrame:
     """Gross spend split into two rows: the money that was kept and the money that came back."""
-    sums = _sums(ranges, activity.purchases, activity.refunded)
+    sums = _sums(ranges, activity.refunded("spend"))
     return split_by_outcome(sums.withColumnRenamed("spend", "gross"), ranges.keys)
 
 
@@ -83,7 +83,8 @@ def cancelled_items(requests: DataFrame, lines: DataFrame, zone: str = DEFAULT_Z
     daily = cancelled.groupBy("account_id", F.col("local_date").alias("day")).agg(
         F.count("*").alias("cancelled_items")
     )
-    return _sums(Ranges.requested(requests, kept_lines(lines, zone)), daily)
+    kept = kept_lines(lines, zone).withColumn("label", F.lit(0))
+    return _sums(Ranges.requested(requests, kept), daily)
 
 
 def _sums(ranges: Ranges, *dailies: DataFrame) -> DataFrame:

@@ -5,12 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartledger.functions.dates import month_number, month_start, one_year_before, year_label
+from cartledger.concurrency import side_by_side
+from cartledger.functions.dates import (
+    days_spanned,
+    month_number,
+    month_start,
+    one_year_before,
+    year_label,
+)
 from cartledger.operators.frames import stack
 from cartledger.operators.joins import lookup_table
 from cartledger.operators.skew import HotKeys
@@ -21,6 +29,8 @@ ALL_TIME, LAST_TWELVE_MONTHS = "All time", "Last 12 mo"
 
 # About how many daily rows one range of a large account covers.
 _ROWS_PER_RANGE = 2_000
+# A rough count of labels will do, and keeps the sketch of an account at a few words.
+_LABEL_COUNT_ERROR = 0.2
 
 # Shelves that are not a month number; see ``Ranges.covered``.
 _ALL_DAYS, _WHOLE_MONTHS = -1, -2
@@ -66,15 +76,19 @@ class Ranges:
         """Resolve the requests of accounts that have a ``local_date`` in ``daily_rows``.
 
         A blank end becomes the account's first or last purchase day; reversed ends are swapped.
+        If the rows have a ``label``, those that share it and their day count as one, since a panel
+        merges them: an account is then large only if it has many labels as well as many rows.
         """
-        account, n_requests, n_rows = ["account_id"], F.col("n_requests"), F.col("n_rows")
+        account, n_rows = ["account_id"], F.count("*") - F.count("request_id")
+        label = [name for name in daily_rows.columns if name == "label"]
         histories = lookup_table(
-            stack(daily_rows.select("account_id", "local_date"), requests),
+            stack(daily_rows.select("account_id", "local_date", *label), requests),
             account,
             first_day=F.min("local_date"),
             last_day=F.max("local_date"),
             n_requests=F.count("request_id"),
-            n_rows=F.count("*") - F.count("request_id"),
+            n_rows=n_rows,
+            n_labels=F.approx_count_distinct("label", _LABEL_COUNT_ERROR) if label else n_rows,
         )
         ends = F.coalesce("date_from", "first_day"), F.coalesce("date_to", "last_day")
         resolved = materialize(
@@ -82,12 +96,11 @@ class Ranges:
                 {"date_from": F.least(*ends), "date_to": F.greatest(*ends)}
             )
         )
-        return cls(
-            resolved.select("request_id", "account_id", "date_from", "date_to"),
-            ["request_id"],
-            HotKeys.among(resolved, account, n_requests * F.least(n_rows, F.lit(_ROWS_PER_RANGE))),
-            HotKeys.among(resolved, account, n_rows),
-        )
+        merged = F.least("n_rows", F.col("n_labels") * days_spanned("first_day", "last_day"))
+        met = F.col("n_requests") * F.least(merged, F.lit(_ROWS_PER_RANGE))
+        searches = [partial(HotKeys.among, resolved, account, size) for size in (met, merged)]
+        frame = resolved.select("request_id", "account_id", "date_from", "date_to")
+        return cls(frame, ["request_id"], *side_by_side(requests.sparkSession, searches))
 
     @classmethod
     def presets(cls, purchases: DataFrame) -> Ranges:

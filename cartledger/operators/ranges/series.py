@@ -27,7 +27,7 @@ _TRACE = Decimal("0.0000000001")
 
 def monthly_trend(ranges: Ranges, activity: Activity) -> DataFrame:
     """Spend and distinct orders in every month that the range touches."""
-    daily = stack(_daily_spend(activity), activity.orders)
+    daily = activity.orders("spend")
     new_orders = orders_new_since(F.greatest("date_from", month_start("day")))
     months = _by_month(ranges, ranges.covered(daily, by=["previous_day"]))
     trend = months.agg(money_sum("spend").alias("spend"), count_sum(new_orders).alias("orders"))
@@ -55,7 +55,7 @@ def peaks(ranges: Ranges, activity: Activity) -> DataFrame:
 
 def spent_vs_refunded(ranges: Ranges, activity: Activity) -> DataFrame:
     """Spend and refunds per bucket: per year if the range crosses New Year, else per month."""
-    daily = stack(_daily_spend(activity), activity.refunded.drop("refunded_orders"))
+    daily = activity.refunded("spend").drop("refunded_orders")
     covered = ranges.covered(daily).withColumn("bucket", _bucket_of("day"))
     every_bucket = ranges.frame.withColumn("bucket", F.explode(_buckets()))
     sums = (

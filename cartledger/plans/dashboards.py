@@ -72,7 +72,7 @@ def build_for_presets(activity: Activity, target: str) -> DataFrame:
     """``build_dashboards`` for every account's presets, in two passes over the items."""
     with scratch_scope():
         stored = activity.with_stored_days().with_stored_orders()
-        presets = Ranges.presets(stored.stored_days).balanced_for(stored.daily_rows)
+        presets = Ranges.presets(stored.stored_days).balanced_for(stored.daily_rows())
         return build_dashboards(presets, stored, target)
 
 
@@ -80,7 +80,7 @@ def build_for_requests(requests: DataFrame, activity: Activity, target: str) ->
     """``build_dashboards`` for requested ranges, in two passes over the items."""
     with scratch_scope():
         stored = activity.for_requests(requests).with_stored_days().with_stored_orders()
-        return build_dashboards(Ranges.requested(requests, stored.daily_rows), stored, target)
+        return build_dashboards(Ranges.requested(requests, stored.daily_rows()), stored, target)
 
 
 def open_requests(

@@ -114,9 +114,12 @@ def daily_tallies(items: DataFrame, refunds: DataFrame) -> DataFrame:
             tally("band", "local_date", labels.band_number(total), one, zero),
             tally("free_shipping", "local_date", shipping <= 0, one, shipping),
         ),
-        rows(activity.orders, tally("order", "day", F.col("previous_day"), F.col("orders"), zero)),
         rows(
-            activity.refunded,
+            activity.orders(),
+            tally("order", "day", F.col("previous_day"), F.col("orders"), zero),
+        ),
+        rows(
+            activity.refunded(),
             tally("refund", "day", unlabelled, F.col("refunded_orders"), F.col("refunded")),
         ),
         rows(

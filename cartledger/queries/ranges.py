@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartledger.operators.ranges import breakdowns, figures, series
-from cartledger.operators.ranges.activity import WHOLE_DAY, Activity
+from cartledger.operators.ranges.activity import REASON, Activity
 from cartledger.operators.ranges.selection import Ranges, Request
 from cartledger.plans.dashboards import open_requests
 from cartledger.sources.tables import read_table
@@ -103,7 +103,7 @@ def range_refund_reasons(
     spark: SparkSession, folder: str, request: Request | None = None
 ) -> DataFrame:
     """The six most frequent refund reasons."""
-    return breakdowns.refund_reasons(*_requested(spark, folder, request))
+    return breakdowns.refund_reasons(*_requested(spark, folder, request, REASON))
 
 
 def range_price_bands(
@@ -139,8 +139,7 @@ def range_cancelled_items(
 
 
 def _requested(
-    spark: SparkSession, folder: str, request: Request | None, facet: str = WHOLE_DAY
+    spark: SparkSession, folder: str, request: Request | None, *labels: str
 ) -> tuple[Ranges, Activity]:
     requests, activity = open_requests(spark, folder, request)
-    stored = activity.for_requests(requests).with_stored_days([facet])
-    return Ranges.requested(requests, stored.daily_rows), stored
+    return Ranges.requested(requests, activity.daily_rows(labels)), activity.for_requests(requests)

@@ -68,6 +68,17 @@ def test_one_range_of_a_very_large_account_is_spread(spark):
     assert largest_task_share(covered) < 0.3
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(("labels", "is_large"), [(3, False), (ROWS, True)])
+def test_an_account_is_large_only_if_its_rows_do_not_merge(spark, labels, is_large):
+    rows = spark.range(ROWS).select(
+        F.lit(1).cast("long").alias("account_id"),
+        F.lit(date(2024, 1, 1)).alias("local_date"),
+        (F.col("id") % labels).alias("label"),
+    )
+    assert bool(Ranges.requested(Request(1).as_table(spark), rows).large_accounts) == is_large
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_is_even_and_changes_no_row(spark, skewed, how):
     first_key = 1 if how == "left_anti" else 0
