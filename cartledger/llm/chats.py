@@ -13,8 +13,9 @@ from cartledger.llm.batches import prepare_workers
 from cartledger.llm.corpus import KEY_BYTES, plain_text, store
 from cartledger.llm.messages import CALL_START, read_message
 from cartledger.operators.frames import stack
-from cartledger.operators.joins import broadcast_if_small, lookup_table
+from cartledger.operators.joins import broadcast_if_small
 
+_CALL = ["chat", "id"]
 _TEXTS = pa.list_(pa.string())
 _MESSAGE = pa.struct(
     {
@@ -38,6 +39,9 @@ def format_chats(
     ``problems``, and is ``valid`` without any. Nothing is dropped for a problem: a result that has
     no call, an ambiguous one, or comes too early stays where it was.
 
+    Links are settled on identifiers alone. No text is stored: a message is shuffled once, to its
+    record, and a result once more, to its call. For that, tool traffic is parsed twice.
+
     A conversation gives one record per ``part_turns`` turn numbers, named by ``first_turn``, so no
     task holds a whole one of any length. Where reused turn numbers overfill a part, it is split by
     turn and then into several records with a ``shard`` number.
@@ -59,68 +63,96 @@ def format_chats(
         keys = F.struct("conv_id").alias("chat"), F.col("turn").cast("long")
         return rows.select(*keys, parsed).select("chat", "turn", "parsed.*")
 
-    uses_tools = ((F.col("role") == "tool") | F.col("text").contains(CALL_START)).eqNullSafe(True)
-    traffic = store(parse(turns.where(uses_tools)).distinct())
-    messages = stack(parse(turns.where(~uses_tools)), store(_linked(traffic)))
-    return _records(_in_parts(messages, part_turns))
-
-
-def _linked(traffic: DataFrame) -> DataFrame:
-    """The messages with results moved to their calls, and a row for each broken link."""
-    keys, turn = ["chat", "id"], F.col("turn")
-    calls = traffic.select("chat", turn, F.posexplode("calls").alias("step", "id"))
-    results = traffic.withColumn("id", F.col("answers")).where(F.col("id").isNotNull())
-    references = traffic.select("chat", turn, F.explode("references").alias("id"))
-    index = lookup_table(
-        stack(calls, results.select(*keys, turn.alias("answered"))),
-        keys,
-        n_made=F.count("step"),
-        made=F.min(F.when(F.col("step").isNotNull(), F.struct(turn, "step"))),
-        n_results=F.count("*") - F.count("step"),
-        last_answer=F.max("answered"),
+    is_result = F.col("role").eqNullSafe("tool")
+    uses_tools = is_result | F.col("text").contains(CALL_START).eqNullSafe(True)
+    traffic = parse(turns.where(uses_tools)).withColumn("digest", F.xxhash64("json"))
+    links = store(traffic.drop("json", "problems").distinct())
+    index = store(_call_index(links))
+    notes = store(_broken_links(links, index))
+
+    answers = F.col("answers")
+    places = stack(
+        parse(turns.where(~uses_tools)),
+        links.where(answers.isNull()),
+        _behind_calls(links.where(answers.isNotNull()), index),
+        notes,
     )
-    index, made = store(index), F.col("made")
-    by_id = index.hint("shuffle_hash")
-
-    def problem(name: str, condition: Column) -> Column:
-        return F.when(condition, F.concat(F.lit(f"{name} "), "id"))
-
-    def listed(*problems: Column) -> Column:
-        return F.array_compact(F.array(*problems)).alias("problems")
-
-    follows_call = ((F.col("n_made") == 1) & (made["turn"] < turn)).eqNullSafe(True)
-    placed = results.join(by_id, keys, "left").select(
-        "chat",
-        "json",
-        turn.alias("logged"),
-        F.when(follows_call, made["turn"]).otherwise(turn).alias("turn"),
-        F.when(follows_call, made["step"]).alias("step"),
-        listed(problem("unlinked_result", ~follows_call)),
+    unlinked = _problems(answers, unlinked_result=F.col("step").isNull())
+    results = _behind_calls(parse(turns.where(is_result)), index)
+    results = results.withColumn("problems", F.concat("problems", unlinked))
+    messages = stack(parse(turns.where(~is_result)), results, notes)
+    return _records(_in_parts(messages, places, part_turns))
+
+
+def _call_index(links: DataFrame) -> DataFrame:
+    """Per chat and call ``id``, where the call was ``made`` and how often it was answered."""
+    calls = links.select("chat", "turn", F.posexplode("calls").alias("step", "id"))
+    results = links.select("chat", F.col("answers").alias("id"), F.col("turn").alias("answered"))
+    return (
+        stack(calls, results.where(F.col("id").isNotNull()))
+        .groupBy(*_CALL)
+        .agg(
+            F.count("step").alias("n_made"),
+            F.min("turn").alias("made"),
+            F.min("step").alias("step"),
+            (F.count("*") - F.count("step")).alias("n_results"),
+            F.max("answered").alias("last_answer"),
+        )
+        .where(F.col("n_made") > 0)
     )
-    dangling = references.join(by_id, keys, "left").select(
-        "chat", turn, listed(problem("bad_reference", ~follows_call))
+
+
+def _behind_calls(results: DataFrame, index: DataFrame) -> DataFrame:
+    """Give each result that follows its call the ``turn`` and ``step`` of that call."""
+    turn, linked = F.col("turn"), _follows_call()
+    named = results.withColumn("id", F.col("answers"))
+    moved = named.join(index.hint("shuffle_hash"), _CALL, "left").withColumns(
+        {
+            "turn": F.when(linked, F.col("made")).otherwise(turn),
+            "step": F.when(linked, F.col("step")),
+            "logged": F.when(linked, turn),
+        }
+    )
+    return moved.select(*results.columns, "step", "logged")
+
+
+def _broken_links(links: DataFrame, index: DataFrame) -> DataFrame:
+    """The ``problems`` of references and calls, each at the ``turn`` where it arises."""
+    call_id = F.col("id")
+    references = links.select("chat", "turn", F.explode("references").alias("id"))
+    dangling = references.join(index.hint("shuffle_hash"), _CALL, "left").select(
+        "chat", "turn", _problems(call_id, bad_reference=~_follows_call())
     )
-    unsettled = index.where(F.col("n_made") > 0).select(
-        "chat",
-        made["turn"].alias("turn"),
-        listed(
-            problem("repeated_id", F.col("n_made") > 1),
-            problem("several_results", F.col("n_results") > 1),
-            problem("no_result", ~(F.col("last_answer") > made["turn"]).eqNullSafe(True)),
-        ),
+    faults = _problems(
+        call_id,
+        repeated_id=F.col("n_made") > 1,
+        several_results=F.col("n_results") > 1,
+        no_result=~(F.col("last_answer") > F.col("made")).eqNullSafe(True),
     )
-    notes = stack(dangling, unsettled).where(F.size("problems") > 0)
-    return stack(traffic.where(F.col("answers").isNull()), placed, notes)
+    unsettled = index.select("chat", F.col("made").alias("turn"), faults)
+    return stack(dangling, unsettled).where(F.size("problems") > 0)
+
+
+def _follows_call() -> Column:
+    return ((F.col("n_made") == 1) & (F.col("made") < F.col("turn"))).eqNullSafe(True)
+
 
+def _problems(call_id: Column, **conditions: Column) -> Column:
+    named = (F.when(met, F.concat(F.lit(f"{name} "), call_id)) for name, met in conditions.items())
+    return F.array_compact(F.array(*named)).alias("problems")
 
-def _in_parts(messages: DataFrame, part_turns: int) -> DataFrame:
-    """Add ``first_turn`` and ``shard``, which with the chat name a record of bounded size."""
+
+def _in_parts(messages: DataFrame, places: DataFrame, part_turns: int) -> DataFrame:
+    """Add ``first_turn`` and ``shard``, which with the chat name a record of bounded size.
+
+    ``places`` has the chat and turn of each message, and can be counted without parsing a text.
+    """
     turn = F.col("turn")
-    parted = messages.withColumn("part", F.struct((turn - F.pmod(turn, part_turns)).alias("first")))
-    sizes = parted.groupBy("chat", "part").count()
+    part = F.struct((turn - F.pmod(turn, part_turns)).alias("first")).alias("part")
+    sizes = places.groupBy("chat", part).count()
     overfull = broadcast_if_small(store(sizes.where(F.col("count") > 2 * part_turns)), KEY_BYTES)
     shards = F.ceil(F.col("count") / part_turns)
-    return parted.join(overfull, ["chat", "part"], "left").withColumns(
+    return messages.select("*", part).join(overfull, ["chat", "part"], "left").withColumns(
         {
             "first_turn": F.when(shards.isNull(), F.col("part.first")).otherwise(turn),
             "shard": F.coalesce(F.pmod(F.xxhash64("json", "problems"), shards), F.lit(0)),

@@ -6,6 +6,7 @@ import json
 import math
 import re
 from collections.abc import Iterator, Mapping
+from functools import cache
 from typing import Any
 
 _TYPES = {
@@ -25,12 +26,13 @@ _BOUNDS = {
     list: ("minItems", "maxItems"),
 }
 _DEEPEST = 100
+_ENCODER = json.JSONEncoder(sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
 def read_object(text: str) -> dict | None:
     """The object that a text spells, with whole numbers as integers; None for anything else."""
     try:
-        value = json.loads(text, parse_float=_number, parse_constant=_number)
+        value = _decoder().decode(text)
     except (ValueError, RecursionError):
         return None
     return value if isinstance(value, dict) and _is_within(value, _DEEPEST) else None
@@ -38,9 +40,8 @@ def read_object(text: str) -> dict | None:
 
 def canonical(value: Any) -> str:
     """One spelling per value: sorted keys, no white space, and only the necessary escapes."""
-    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
     # Half a surrogate pair has no UTF-8 form and stays an escape.
-    return text.encode(errors="backslashreplace").decode()
+    return _ENCODER.encode(value).encode(errors="backslashreplace").decode()
 
 
 def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[str]:
@@ -90,6 +91,11 @@ def _broken_keywords(value: Any, schema: Mapping) -> Iterator[str]:
             yield high
 
 
+@cache
+def _decoder() -> json.JSONDecoder:
+    return json.JSONDecoder(parse_float=_number, parse_constant=_number)
+
+
 def _number(text: str) -> int | float:
     number = float(text)
     if not math.isfinite(number):
