@@ -29,6 +29,9 @@ _OPENING_QUOTE = re.compile(r"""^\W*["'“‘„«]\W*\w|^«$""")
 _CLOSING_QUOTE = re.compile(r"""\w\W*["'”’“»]\W*$|^»\W*$""")
 # Digits and signs that stand in for letters, and invisible characters that hide a word.
 _DISGUISES = str.maketrans("013457@$", "oieastas", "\u00ad\u200b\u200c\u200d")
+# A letter drawn out to three or more, and a word spelled out with signs between its letters.
+_DRAWN_OUT = re.compile(r"([^\W\d_])\1\1+")
+_SPELLED_OUT = re.compile(r"\W*+[^\W\d_](?:[-._*][^\W\d_]){3,}+\W*+")
 
 
 class Hit(NamedTuple):
@@ -66,9 +69,9 @@ class Lexicon:
 
     def _matches(self, word: str) -> list[tuple[str, int]]:
         found = [match for part in spellings(word) if (match := self._automaton.closest(part))]
-        if word.isalpha() or any(edits == 0 for _, edits in found):
+        if found and any(edits == 0 for _, edits in found):
             return found
-        undisguised = word.translate(_DISGUISES)
+        undisguised = _undisguised(word)
         return found if undisguised == word else self._matches(undisguised) or found
 
 
@@ -77,6 +80,14 @@ def spellings(text: str) -> list[str]:
     return _LETTERS.findall(unicodedata.normalize("NFKC", text).lower())
 
 
+def _undisguised(word: str) -> str:
+    if not word.isalpha():
+        word = word.translate(_DISGUISES)
+        if _SPELLED_OUT.fullmatch(word):
+            word = "".join(_LETTERS.findall(word))
+    return _DRAWN_OUT.sub(r"\1", word) if _DRAWN_OUT.search(word) else word
+
+
 def context_score(window: Sequence[str], at: int) -> float:
     """Below 1 if the word ``at`` is quoted or reported, above 1 if it is aimed at someone."""
     # Quotation marks stand at the ends of a word, however long it is.

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from cartledger.llm import queries
 from cartledger.llm.levenshtein import LexiconAutomaton
+from cartledger.llm.lexicon import Lexicon
 from cartledger.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity_model
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 
@@ -85,3 +86,19 @@ def test_held_out_precision_and_recall(spark, large_tables):
     outcomes = bag(held_out, "toxic", "predicted")
     assert outcomes[1, 1] >= 0.97 * (outcomes[1, 1] + outcomes[0, 1])
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0]) > 0
+
+
+@pytest.mark.parametrize(
+    ("text", "terms"),
+    [
+        # The corrupted spellings are made up for this test.
+        ("so stuuuuupid", ["stupid"]),
+        ("an i.d.i.o.t! a M-0-R-0-N", ["idiot", "moron"]),
+        ("sooo good in the U.S.S.R. and a.b.c.d", []),
+        ("x" * 100_000 + " " + "a." * 100_000 + "bc", []),
+    ],
+    ids=["drawn out", "spelled out", "harmless", "very long"],
+)
+def test_drawn_out_and_spelled_out_terms(text, terms):
+    [(_, hits)] = Lexicon(["idiot", "moron", "stupid"]).search(pa.array([text]))
+    assert [hit.term for hit in hits] == terms
