@@ -139,7 +139,10 @@ def _settle_collisions(entities: DataFrame, maker: SurrogateMaker) -> DataFrame:
     real = real.withColumns({"claim": F.col("entity"), "attempt": F.lit(-1)})
     seniority = F.struct("attempt", "entity")
     for attempt in range(1, _MOST_ATTEMPTS):
-        holders = stack(drawn, real).groupBy("claim").agg(F.min(seniority).alias("holder"))
+        # Few entities need a later attempt, and only the claims that they contest are shuffled.
+        contested = broadcast_if_small(current.select("claim"), KEY_BYTES)
+        rivals = stack(drawn, real).join(contested, "claim", "left_semi")
+        holders = rivals.groupBy("claim").agg(F.min(seniority).alias("holder"))
         lost = (seniority != F.col("holder")) | (F.col("claim") == F.col("entity"))
         current = claims(current.join(holders, "claim").where(lost), attempt)
         if current.isEmpty():
