@@ -26,18 +26,25 @@ def local_hour(instant: Column, zone: Column | str) -> Column:
 
 
 def local_iso_text(instant: Column, zone: Column | str) -> Column:
-    """An instant as ``2024-03-10T03:00:00-04:00``, with microseconds only if it has any."""
-    seconds = _clock_seconds(instant, zone)
-    clock = F.timestamp_add("SECOND", seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
+    """An instant as ``2024-03-10T03:00:00-04:00``, with microseconds only if it has any.
+
+    It is put together from pairs of digits, which is much faster than Java's formatters.
+    """
+    seconds, day = _clock_seconds(instant, zone), local_date(instant, zone)
+    clock = F.pmod(seconds, F.lit(_DAY))
     micros = F.pmod(F.unix_micros(instant), F.lit(1_000_000))
     offset = seconds - F.unix_seconds(instant)
     return F.concat(
-        F.replace(clock.cast("string"), F.lit(" "), F.lit("T")),
+        year_label(day),
+        _two_digits("-", F.month(day)),
+        _two_digits("-", F.dayofmonth(day)),
+        _two_digits("T", clock / _HOUR),
+        _two_digits(":", clock % _HOUR / 60),
+        _two_digits(":", clock % 60),
         F.when(micros != 0, F.concat(F.lit("."), _padded(micros, 6))).otherwise(""),
         F.when(offset < 0, "-").otherwise("+"),
-        _padded(F.abs(offset) / _HOUR, 2),
-        F.lit(":"),
-        _padded(F.abs(offset) % _HOUR / 60, 2),
+        _two_digits("", F.abs(offset) / _HOUR),
+        _two_digits(":", F.abs(offset) % _HOUR / 60),
     )
 
 
@@ -92,5 +99,11 @@ def _clock_seconds(instant: Column, zone: Column | str) -> Column:
     return F.unix_seconds(F.from_utc_timestamp(instant, zone))
 
 
+def _two_digits(prefix: str, number: Column) -> Column:
+    """The whole part of a number below 60, looked up in a constant list."""
+    texts = F.split(F.lit(" ".join(f"{prefix}{value:02d}" for value in range(60))), " ")
+    return texts[number.cast("int")]
+
+
 def _padded(number: Column, digits: int) -> Column:
     return F.lpad(number.cast("int").cast("string"), digits, "0")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartledger.functions.money import MONEY
+from cartledger.functions.parsing import or_empty
 from cartledger.operators.frames import stack
 from cartledger.operators.numbering import number_rows
 from cartledger.operators.skew import HotKeys
@@ -64,14 +65,14 @@ def encode(
     """One row per document, with ``split`` saying whether its account has several."""
     entries = _entries(items, refunds)
     lengths = entries.groupBy(*_LIST).count()
-    too_long = materialize(lengths.where(F.col("count") > part_rows).select("account_id"))
+    too_long = materialize(lengths.where(F.col("count") > part_rows).drop("kind"))
     if too_long.isEmpty():
         documents = _whole_documents(entries)
     else:
-        hot = HotKeys.find(entries, ["account_id"])
+        hot = HotKeys.among(too_long, ["account_id"], size=F.col("count"))
         documents = stack(
-            _whole_documents(hot.join(entries, too_long, "left_anti")),
-            _split_documents(hot.join(entries, too_long, "left_semi"), hot, part_rows),
+            _whole_documents(hot.join_stored(entries, too_long, "left_anti")),
+            _split_documents(hot.join_stored(entries, too_long, "left_semi"), hot, part_rows),
         )
     return documents.select(
         "account_id",
@@ -102,16 +103,22 @@ def decode_split(documents: DataFrame) -> DataFrame:
         return listed.select("account_id", F.lit(_ROW_LISTS[rows]).alias("kind"), index, text)
 
     dictionaries = {
-        "name_idx": stack(names("catNames"), names("reasonNames")),
-        "pay_idx": names("payNames"),
+        "name": materialize(stack(names("catNames"), names("reasonNames"))),
+        "payment": materialize(names("payNames")),
     }
     hot = HotKeys.find(documents, ["account_id"], fan_out=PART_ROWS)
     entries = _unpack(documents).drop(*_NAME_LISTS)
-    for index, dictionary in dictionaries.items():
-        entries = hot.join(entries, dictionary, "left", also_on=["kind", index])
+    for text, dictionary in dictionaries.items():
+        also_on = ["kind", _INDEX_OF[text]]
+        entries = hot.join_stored(entries, dictionary, "left", also_on, _name_bytes(text))
     return entries.select(*_DECODED)
 
 
+def _name_bytes(text: str) -> Column:
+    """What a name takes up in a broadcast dictionary, as part of both the key and the row."""
+    return 2 * F.octet_length(or_empty(text)) + 128
+
+
 def _entries(items: DataFrame, refunds: DataFrame) -> DataFrame:
     return stack(
         items.select(
@@ -151,7 +158,7 @@ def _whole_documents(entries: DataFrame) -> DataFrame:
     }
     for field, (rows, text) in _NAME_LISTS.items():
         columns[field] = F.array_distinct(F.col(rows)[text])
-    packed = _packed(entries.repartition("account_id"), ["account_id"], _LIST_ORDER)
+    packed = _packed(entries, ["account_id"], _LIST_ORDER)
     return _as_arrays(packed.withColumns(columns), index)
 
 
@@ -163,7 +170,7 @@ def _split_documents(entries: DataFrame, hot: HotKeys, part_rows: int) -> DataFr
         in_order = number_rows(firsts, index, ["first_seq"], within=_LIST)
         dictionary = in_order.withColumn(index, F.col(index).cast("int"))
         introduced = F.when(F.col("seq") == F.col("first_seq"), F.struct(text, index))
-        indexed = hot.join(indexed, dictionary, also_on=["kind", text])
+        indexed = hot.join_stored(indexed, dictionary, "inner", ["kind", text], _name_bytes(text))
         indexed = indexed.withColumn(f"new_{text}", introduced).drop("first_seq")
 
     parts = indexed.withColumn("part", F.floor(F.col("seq") / part_rows))
@@ -179,14 +186,15 @@ def _split_documents(entries: DataFrame, hot: HotKeys, part_rows: int) -> DataFr
 
 
 def _packed(entries: DataFrame, document: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per document, with its ``items`` and ``refunds`` as sorted arrays of entries."""
+    """One row per document, with its ``items`` and ``refunds`` as sorted arrays of entries.
+
+    Entries are built before the shuffle, in generated code; the aggregate would interpret that.
+    """
     others = [name for name in entries.columns if name not in (*document, *order, "kind")]
     entry = F.struct(*order, *others)
-    lists = [
-        F.sort_array(F.collect_list(F.when(F.col("kind") == kind, entry))).alias(field)
-        for field, kind in _ROW_LISTS.items()
-    ]
-    return entries.groupBy(*document).agg(*lists)
+    sides = [F.when(F.col("kind") == kind, entry).alias(rows) for rows, kind in _ROW_LISTS.items()]
+    lists = [F.sort_array(F.collect_list(rows)).alias(rows) for rows in _ROW_LISTS]
+    return entries.select(*document, *sides).repartition(*document).groupBy(*document).agg(*lists)
 
 
 def _as_arrays(packed: DataFrame, index: Callable[[Column, str], Column]) -> DataFrame:

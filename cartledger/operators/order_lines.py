@@ -40,13 +40,35 @@ def identified_items(
     lines: DataFrame, classifier: Classifier, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
     """``clean_items`` that still carry the ``order_id`` and exact ``amount`` that a load needs."""
-    return _as_items(kept_lines(lines, zone), classifier, zone)
+    return as_items(_parsed(kept_lines(lines, zone), classifier), zone)
 
 
 def parsed_lines(lines: DataFrame, classifier: Classifier, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """``identified_items`` together with the lines that are not kept, whose ``ts`` is null."""
+    """What has to be read from the text of each line; ``ts`` is null if the line is not kept.
+
+    These rows are narrow, for caching and shuffling. ``as_items`` adds what follows from them.
+    """
     time_if_closed = F.when(F.col("order_status") == CLOSED, F.col("order_date"))
-    return _as_items(_timed(lines, time_if_closed, zone), classifier, zone)
+    return _parsed(_timed(lines, time_if_closed, zone), classifier)
+
+
+def as_items(parsed: DataFrame, zone: str, *carried: str) -> DataFrame:
+    """Complete kept ``parsed_lines`` to ``identified_items``, with the ``carried`` columns last."""
+    return parsed.select(
+        "line_id",
+        *ORDER,
+        "ts",
+        local_iso_text(F.col("ts"), zone).alias("local_ts"),
+        "local_date",
+        "local_hour",
+        "amount",
+        to_cents(F.col("amount")).alias("total"),
+        "quantity",
+        "category",
+        "payment",
+        "shipping_charge",
+        *carried,
+    )
 
 
 def clean_items(lines: DataFrame, classifier: Classifier, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -112,16 +134,14 @@ def _timed(lines: DataFrame, time: Column, zone: str) -> DataFrame:
     )
 
 
-def _as_items(timed: DataFrame, classifier: Classifier, zone: str) -> DataFrame:
+def _parsed(timed: DataFrame, classifier: Classifier) -> DataFrame:
     return classifier.categorize(timed).select(
         "line_id",
         *ORDER,
         "ts",
-        local_iso_text(F.col("ts"), zone).alias("local_ts"),
         "local_date",
         "local_hour",
         "amount",
-        to_cents(F.col("amount")).alias("total"),
         parse_quantity(F.col("original_quantity")).alias("quantity"),
         "category",
         payment_networks(F.col("payment_method_type")).alias("payment"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartledger.functions.dates import year_label
+from cartledger.functions.key_sets import key_word, keys_in_word
 from cartledger.functions.money import count_sum, money_sum, to_cents
 from cartledger.functions.parsing import is_missing, parse_instant, parse_number
 from cartledger.functions.privacy import DIGIT, MAIL_SIGN, ORDER_ID
@@ -117,21 +118,31 @@ def yearly_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _column_checks(table: DataFrame, name: str, **row_rules: Column) -> DataFrame:
-    """The rules that need no other table. A table's first column is its key."""
+    """The rules that need no other table. A table's first column is its key.
+
+    A row per key is shuffled only if some keys repeat, to count those.
+    """
     rules = {"null_value": reduce(or_, map(F.isnull, table.columns)), **row_rules}
-    per_key = table.groupBy(table.columns[0]).agg(
+    key = F.col(table.columns[0])
+    repeats = _has_more_rows_than_keys(table, key)
+    groups = (table.groupBy(key) if repeats else table.groupBy()).agg(
         F.count("*").alias("rows"),
         *(F.count_if(broken).alias(rule) for rule, broken in rules.items()),
     )
-    counts = per_key.agg(
+    counts = groups.agg(
         F.lit(name).alias("table_name"),
         count_sum("rows").alias("checked"),
-        F.count_if(F.col("rows") > 1).alias("repeated_key"),
+        F.count_if(F.lit(repeats) & (F.col("rows") > 1)).alias("repeated_key"),
         *(count_sum(rule).alias(rule) for rule in rules),
     )
     return counts.unpivot(["table_name", "checked"], None, "rule_name", "violations")
 
 
+def _has_more_rows_than_keys(table: DataFrame, key: Column) -> bool:
+    words = table.groupBy(key_word(key)).agg((F.count("*") - keys_in_word(key)).alias("surplus"))
+    return words.agg(count_sum("surplus")).first()[0] > 0
+
+
 def _link_checks(warehouse: Warehouse) -> DataFrame:
     """The rules between tables, from one row per order key instead of one join per rule."""
     uses = (

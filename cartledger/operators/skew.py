@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartledger.operators.joins import broadcast_if_small
+from cartledger.operators.joins import broadcast_if_small, fits_broadcast
 from cartledger.sources.scratch import materialize
 
 # From how many rows on a key is spread over several tasks.
@@ -115,6 +115,22 @@ class HotKeys:
         salted = self.deal(rows, _SALT).join(self.copy(lookup, _SALT), [*keys, _SALT], how)
         return salted.drop(_SALT)
 
+    def join_stored(
+        self,
+        rows: DataFrame,
+        lookup: DataFrame,
+        how: str = "inner",
+        also_on: Sequence[str] = (),
+        row_bytes: Column | int = _KEY_BYTES,
+    ) -> DataFrame:
+        """``join`` with a stored lookup, which is measured first: if it is small, no row moves.
+
+        Adaptive execution would choose a broadcast too, but only after shuffling all the rows.
+        """
+        if fits_broadcast(lookup, row_bytes):
+            return rows.join(F.broadcast(lookup), [*self.columns, *also_on], how)
+        return self.join(rows, lookup, how, also_on)
+
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Give every row the aggregates of all rows with its key, which must not be null."""
         if not self:

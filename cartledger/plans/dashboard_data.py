@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartledger.functions.categories import Classifier
 from cartledger.functions.dates import DEFAULT_ZONE
+from cartledger.functions.key_sets import key_word, keys_in_word
 from cartledger.functions.money import count_sum, money_sum, to_cents
 from cartledger.operators import dashboard_json
 from cartledger.operators.dashboard_json import DOCUMENT_SCHEMA, ITEM, PART_ROWS
@@ -63,27 +64,26 @@ def opening_figures(entries: DataFrame) -> DataFrame:
 
     Each entry is counted under all of its facets at once, so the JSON is parsed a single time.
     """
-    facets = F.when(
-        F.col("kind") == ITEM,
-        F.map_from_arrays(
-            F.lit(["order", "category", "payment"]),
-            F.array(F.col("order_key").cast("string"), "name", "payment"),
-        ),
-    ).otherwise(F.create_map(F.lit("reason"), "name"))
+    item_facets = F.lit(["order", "category", "payment"])
+    facets = F.when(F.col("kind") == ITEM, item_facets).otherwise(F.lit(["reason"]))
+
+    def under(facet: str, value: Column) -> Column:
+        return F.when(F.col("facet") == facet, value)
+
+    label = under("payment", F.col("payment")).when(F.col("facet") != "order", F.col("name"))
+    word = under("order", key_word(F.col("order_key")))
     groups = (
-        entries.select("*", F.explode(facets).alias("facet", "label"))
-        .groupBy("account_id", "facet", "label")
+        entries.withColumn("facet", F.explode(facets))
+        .groupBy("account_id", "facet", label.alias("label"), word.alias("word"))
         .agg(
             F.count("*").alias("rows"),
+            keys_in_word(F.col("order_key")).alias("orders"),
             money_sum("amount").alias("amount"),
             F.min("local_date").alias("date_from"),
             F.max("local_date").alias("date_to"),
         )
     )
 
-    def under(facet: str, value: Column) -> Column:
-        return F.when(F.col("facet") == facet, value)
-
     def leader(facet: str, measure: Column) -> Column:
         return F.min(under(facet, F.struct(-measure, "label")))["label"].alias(f"top_{facet}")
 
@@ -93,7 +93,7 @@ def opening_figures(entries: DataFrame) -> DataFrame:
         F.min("date_from").alias("date_from"),
         F.max("date_to").alias("date_to"),
         count_sum(under("order", rows)).alias("items"),
-        F.count(under("order", rows)).alias("orders"),
+        count_sum(under("order", F.col("orders"))).alias("orders"),
         gross.alias("gross"),
         refunded.alias("refunded"),
         to_cents(gross - refunded).alias("net"),

@@ -15,7 +15,13 @@ from cartledger.functions.dates import DEFAULT_ZONE
 from cartledger.functions.money import count_sum, money_sum
 from cartledger.operators.frames import stack
 from cartledger.operators.numbering import number_rows
-from cartledger.operators.order_lines import ORDER, anonymous_orders, parsed_lines, summarize_orders
+from cartledger.operators.order_lines import (
+    ORDER,
+    anonymous_orders,
+    as_items,
+    parsed_lines,
+    summarize_orders,
+)
 from cartledger.operators.orders import order_totals
 from cartledger.operators.quality import constraint_violations
 from cartledger.operators.refunds import completed_refunds, paid_refunds, settle_refunds
@@ -54,15 +60,20 @@ def clean_exports(
     length of the block, and never written anywhere.
     """
     parsed = parsed_lines(lines, classifier, zone)
-    items = parsed.where(F.col("ts").isNotNull())
-    orders, completed = summarize_orders(items), completed_refunds(log)
-    with cached(parsed, orders):
+    kept = parsed.where(F.col("ts").isNotNull())
+    orders, completed = summarize_orders(kept), completed_refunds(log)
+    with cached(parsed, orders, compress=False):
         steps = [lambda: anonymous_orders(orders), lambda: HotKeys.find(completed, ORDER)]
         anonymous, hot_orders = side_by_side(lines.sparkSession, steps)
-        keyed = orders.join(anonymous.select("first_line_id", "order_key"), "first_line_id")
-        settled = settle_refunds(completed, keyed, hot_orders)
-        with cached(keyed, settled):
-            steps = [lambda: _item_table(items, keyed), lambda: _refund_table(settled, zone)]
+        keys = anonymous.select("first_line_id", "order_key")
+        # The cached orders lie by order id, so refunds meet them there and get their keys later.
+        settled = settle_refunds(completed, orders, hot_orders)
+        settled = settled.drop("order_id", "n_items", "order_total", "claimed", "order_claims")
+        with cached(settled, compress=False):
+            steps = [
+                lambda: _item_table(kept, orders, keys, zone),
+                lambda: _refund_table(settled, keys, zone),
+            ]
             tables = Warehouse(anonymous, *side_by_side(lines.sparkSession, steps))
             unmatched = settled.where(~F.col("matched")).groupBy("account_id")
             skipped = unmatched.agg(F.count("*").alias("skipped"))
@@ -159,14 +170,16 @@ def _keys_in(table: DataFrame) -> list[str]:
     return [key for key in TABLE_KEYS if key in table.columns]
 
 
-def _item_table(items: DataFrame, keyed_orders: DataFrame) -> DataFrame:
-    hot_orders = HotKeys.among(keyed_orders, ORDER, size=F.col("n_items"))
-    keyed = hot_orders.join(items.drop("amount"), keyed_orders.select(*ORDER, "order_key"))
-    return keyed.select(F.col("line_id").alias("item_id"), "*").drop("line_id", "order_id")
+def _item_table(kept: DataFrame, orders: DataFrame, keys: DataFrame, zone: str) -> DataFrame:
+    hot_orders = HotKeys.among(orders, ORDER, size=F.col("n_items"))
+    keyed = hot_orders.join(kept, orders.join(keys, "first_line_id").select(*ORDER, "order_key"))
+    items = as_items(keyed, zone, "order_key").drop("order_id", "amount")
+    return items.withColumnRenamed("line_id", "item_id")
 
 
-def _refund_table(settled: DataFrame, zone: str) -> DataFrame:
+def _refund_table(settled: DataFrame, keys: DataFrame, zone: str) -> DataFrame:
     """The log has no key or sequence, so refunds are numbered by content, the same in every run."""
-    paid = paid_refunds(settled, "order_key", zone)
+    keyed = paid_refunds(settled, "first_line_id", zone).join(keys, "first_line_id")
+    paid = keyed.select("account_id", "order_key", "amount", "reason", "refund_date")
     numbered = number_rows(paid, "refund_id", ["order_key", "refund_date", "amount", "reason"])
     return numbered.select("refund_id", *paid.columns)

@@ -12,11 +12,14 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartledger.session import session_settings
 from cartledger.sources.filesystem import OwnFolder, child
 from cartledger.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_UNCOMPRESSED = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 _log = logging.getLogger(__name__)
 _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 _folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
@@ -75,10 +78,14 @@ def scratch_scope() -> Iterator[None]:
 
 
 @contextmanager
-def cached(*frames: DataFrame) -> Iterator[None]:
-    """Keep frames cached for the block. Lost blocks are recomputed from their lineage."""
+def cached(*frames: DataFrame, compress: bool = True) -> Iterator[None]:
+    """Keep frames cached for the block. Lost blocks are recomputed from their lineage.
+
+    To ``compress``, Spark tries a dictionary on every column, which is wasted on ids and instants.
+    """
     for frame in frames:
-        frame.persist()
+        with session_settings(frame.sparkSession, {} if compress else _UNCOMPRESSED):
+            frame.persist()
     try:
         yield
     finally:

@@ -97,9 +97,10 @@ def setting(spark: SparkSession, name: str, value: str) -> AbstractContextManage
 
 @dataclass
 class Executions:
-    """The operators of the plans that ran, and how many rows their file scans gave."""
+    """The operators of the plans that ran, and how many rows they scanned and shuffled."""
 
     operators: set[str] = field(default_factory=set)
+    rows_shuffled: int = 0
     _scans: dict[int, str] = field(default_factory=dict)
     _totals: Counter = field(default_factory=Counter)
 
@@ -117,6 +118,8 @@ class Executions:
         for update in event.get("Task Info", {}).get("Accumulables", []):
             if update["Name"] == "number of output rows":
                 self._totals[update["ID"]] += int(update["Update"])
+            elif update["Name"] == "internal.metrics.shuffle.write.recordsWritten":
+                self.rows_shuffled += int(update["Update"])
 
 
 @contextmanager
