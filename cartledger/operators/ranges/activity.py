Let each panel of build_preset_dashboards read only its own sums

Symptom: build_preset_dashboards read 58.9 million rows to build dashboards from 1.1 million items.
Evidence: The daily sums of all five facets (3.5 million rows) lay mixed in one table that was scanned whole 14 times, and four panels each went back to the order days to date orders or refunds.
Fix: Store shared sums in the form their readers need: a folder per facet, written without a sort; order counts and dated refunds once for all panels; and the sample that finds large accounts, which was drawn twice.
Effect: at 1 GB of input CPU 1763 -> 1849 s, shuffle 7.72 -> 7.32 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 1.32 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 7916 -> 7131 s, shuffle 47.98 -> 45.20 GB, spill 7.32 -> 7.38 GB, read 20.84 -> 8.11 GB, longest task 36 -> 62 s, peak JVM execution memory of a task 1208 -> 1225 MB; with hot keys, at 1 GB of input CPU 2040 -> 1678 s, shuffle 7.32 -> 6.90 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.26 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartledger.concurrency import side_by_side
 from cartledger.functions.dates import is_weekend
 from cartledger.functions.labels import is_late_night
 from cartledger.functions.money import money_sum
 from cartledger.operators.frames import stack
 from cartledger.operators.orders import refunds_by_order_date
 from cartledger.operators.summaries import as_cells, cell_sums
+from cartledger.session import session_settings
 from cartledger.sources.scratch import materialize
 
 # A day's purchases as a whole, and the columns of the cells by which panels split them.
@@ -25,6 +27,8 @@ REASON = "reason"
 
 # How the measures of several rows become one, where that is not their plain sum.
 _MERGES = {"spend": money_sum, "shop_days": F.max}
+# A task sorts its rows by folder once it has this many files open, which it then never has.
+_FILE_PER_FACET = {"spark.sql.maxConcurrentOutputFileWriters": str(len(FACETS) + 1)}
 
 
 @dataclass(frozen=True)
@@ -33,7 +37,7 @@ class Activity:
 
     ``cells`` has the columns of the daily rollup, and ``order_days`` a row for each ``order_key``
     and ``local_date`` with an item; both also name their account. One panel reads these once;
-    for several, ``with_stored_days`` and ``with_stored_orders`` store the tables that they share.
+    for several, the ``with_stored_`` methods store the tables that they share.
     """
 
     cells: DataFrame
@@ -41,6 +45,8 @@ class Activity:
     refunds: DataFrame
     wanted_accounts: DataFrame | None = None
     stored_days: DataFrame | None = None
+    stored_order_sums: DataFrame | None = None
+    stored_dated_refunds: DataFrame | None = None
 
     @classmethod
     def of_accounts(cls, items: DataFrame, refunds: DataFrame) -> Activity:
@@ -59,8 +65,10 @@ class Activity:
         return replace(self, wanted_accounts=requests.select("account_id"))
 
     def with_stored_days(self) -> Activity:
-        """Sum up all facets in one pass over the cells."""
-        return replace(self, stored_days=materialize(self._days(FACETS)))
+        """Sum up all facets in one pass over the cells. A panel reads only its facet's folder."""
+        with session_settings(self.cells.sparkSession, _FILE_PER_FACET):
+            days = materialize(self._days(FACETS), partition_by=["facet"])
+        return replace(self, stored_days=days)
 
     def with_stored_orders(self) -> Activity:
         """Reduce the items to their order days in one pass, and keep the wanted refunds."""
@@ -68,6 +76,13 @@ class Activity:
         refunds = self._wanted(self.refunds).select("account_id", "order_key", "amount", "reason")
         return replace(self, order_days=materialize(days), refunds=materialize(refunds))
 
+    def with_stored_order_sums(self) -> Activity:
+        """Date orders and refunds once, so that no panel goes back to the order days."""
+        tables = self.orders_and_refunded(), self._dated_refunds(REASON)
+        steps = [partial(materialize, table) for table in tables]
+        sums, refunds = side_by_side(self.cells.sparkSession, steps)
+        return replace(self, stored_order_sums=sums, stored_dated_refunds=refunds)
+
     def daily_rows(self, labels: Sequence[str] = (*FACETS[1:], REASON)) -> DataFrame:
         """The rows behind the panels that split days by these columns.
 
@@ -100,6 +115,8 @@ class Activity:
         """
         if measures and not self._cells_name_orders:
             return self._beside_purchases(self.orders(), measures)
+        if not measures and self.stored_order_sums is not None:
+            return self.stored_order_sums.where("orders > 0").drop("refunded", "refunded_orders")
         timeline = Window.partitionBy("account_id", "order_key").orderBy("day")
         return (
             self._wanted(self._bought(measures))
@@ -114,10 +131,13 @@ class Activity:
         """Money and orders refunded, on the day on which the order was placed."""
         if measures and self._cells_name_orders:
             return self._by_order_date(measures).drop("orders")
+        # Stored refunds have a row for each reason of an order.
+        per_reason = self.stored_dated_refunds is not None
+        orders = F.count_distinct("order_key") if per_reason else F.count("*")
         refunded = (
-            refunds_by_order_date(self.order_days, self._wanted(self.refunds))
+            self._dated_refunds()
             .groupBy("account_id", _order_day())
-            .agg(money_sum("refunded").alias("refunded"), F.count("*").alias("refunded_orders"))
+            .agg(money_sum("refunded").alias("refunded"), orders.alias("refunded_orders"))
         )
         return self._beside_purchases(refunded, measures) if measures else refunded
 
@@ -125,13 +145,15 @@ class Activity:
         """``orders`` and ``refunded`` in one table, from one pass over the order days."""
         if measures and not self._cells_name_orders:
             return self._beside_purchases(self.orders_and_refunded(), measures)
+        if not measures and self.stored_order_sums is not None:
+            return self.stored_order_sums
         return self._by_order_date(measures, "previous_day")
 
     @cached_property
     def reasons(self) -> DataFrame:
         """The number of refunds per reason, on the day on which the order was placed."""
         return (
-            refunds_by_order_date(self.order_days, self._wanted(self.refunds), "reason")
+            self._dated_refunds(REASON)
             .groupBy("account_id", _order_day(), "reason")
             .agg(F.sum("refunds").alias("refunds"))
         )
@@ -190,6 +212,11 @@ class Activity:
             )
         )
 
+    def _dated_refunds(self, *by: str) -> DataFrame:
+        if self.stored_dated_refunds is not None:
+            return self.stored_dated_refunds
+        return refunds_by_order_date(self.order_days, self._wanted(self.refunds), *by)
+
     def _facet(self, facet: str, *columns: str) -> DataFrame:
         days = self._days([facet]) if self.stored_days is None else self.stored_days
         return days.where(F.col("facet") == facet).select("account_id", _purchase_day(), *columns)

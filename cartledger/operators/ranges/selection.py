@@ -146,7 +146,8 @@ class Ranges:
 
     def balanced_for(self, daily_rows: DataFrame) -> Ranges:
         """Find the large accounts among these rows, which ``requested`` does by itself."""
-        return replace(self, large_accounts=HotKeys.find(daily_rows, ["account_id"]))
+        large = HotKeys.find(daily_rows, ["account_id"], store_sample=True)
+        return replace(self, large_accounts=large)
 
     @property
     def keys_and_ends(self) -> list[str]:

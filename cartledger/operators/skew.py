@@ -41,10 +41,18 @@ class HotKeys:
     hot_rows_only: bool = False
 
     @classmethod
-    def find(cls, rows: DataFrame, columns: Sequence[str], fan_out: int = 1) -> HotKeys:
-        """Sample the key columns of ``rows``, each of which stands for ``fan_out`` rows of work."""
+    def find(
+        cls, rows: DataFrame, columns: Sequence[str], fan_out: int = 1, store_sample: bool = False
+    ) -> HotKeys:
+        """Sample the key columns of ``rows``, each of which stands for ``fan_out`` rows of work.
+
+        If a key is hot, ``store_sample`` saves a second pass over the rows. It writes the sampled
+        keys to scratch space, so it is not for private ones such as order ids.
+        """
         share = min(_SAMPLE_HITS / _task_rows(rows, fan_out), 1.0)
         counts = rows.select(*columns).sample(share, seed=0).groupBy(*columns).count()
+        if store_sample:
+            counts = materialize(counts)
         return cls.among(counts, columns, F.col("count") / share, fan_out)
 
     @classmethod

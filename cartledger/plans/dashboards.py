@@ -71,8 +71,9 @@ def build_dashboards(ranges: Ranges, activity: Activity, target: str) -> DataFra
 def build_for_presets(activity: Activity, target: str) -> DataFrame:
     """``build_dashboards`` for every account's presets, in two passes over the items."""
     with scratch_scope():
-        stored = activity.with_stored_days().with_stored_orders()
-        presets = Ranges.presets(stored.stored_days).balanced_for(stored.daily_rows())
+        stored = activity.with_stored_days().with_stored_orders().with_stored_order_sums()
+        purchase_days = stored.purchases.withColumnRenamed("day", "local_date")
+        presets = Ranges.presets(purchase_days).balanced_for(stored.daily_rows())
         return build_dashboards(presets, stored, target)
 
 

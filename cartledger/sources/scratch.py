@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -45,7 +45,7 @@ def target_or_new(spark: SparkSession, target: str | None, job: str) -> str:
     return target
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to the shared folder and read them back, which fixes them and cuts lineage.
 
     They stay until they are discarded, the enclosing ``scratch_scope`` ends, or the application.
@@ -53,7 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "scratch")
     _scope.get([]).append(folder)
-    stored = write_table(rows, folder.path, "rows")
+    stored = write_table(rows, folder.path, "rows", partition_by)
     _folders[stored] = folder
     return stored
 

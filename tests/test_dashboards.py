@@ -7,8 +7,10 @@ from pathlib import Path
 
 import pytest
 
+from cartledger.operators.ranges.activity import Activity
+from cartledger.operators.ranges.selection import Ranges
 from cartledger.plans.dashboard_data import export_dashboard_data, read_dashboard_data
-from cartledger.plans.dashboards import PANELS
+from cartledger.plans.dashboards import PANELS, build_for_presets
 from cartledger.queries import dashboards, dashboards_sql, insights, ranges_sql
 from cartledger.sources.tables import table_path
 from cartledger.sources.versions import current_version
@@ -95,6 +97,30 @@ def test_every_panel_is_stored(spark, awkward_tables, target):
         assert_same_rows(stored, run_sql(awkward_tables, sql))
 
 
+def test_shared_sums_change_no_panel_for_null_and_repeated_rows(spark, target):
+    # Made up for the test: every row comes twice, and once more with each of its fields missing.
+    def flawed(name, rows):
+        gaps = [row | {field: None} for row in rows for field in row]
+        return frame(spark, name, [*rows, *rows, *gaps])
+
+    item = {"account_id": 1, "local_hour": 23, "total": Decimal(9), "shipping_charge": Decimal(0)}
+    item |= {"category": "Pantry", "payment": "Norvia"}
+    bought = [(1, date(2023, 12, 31)), (1, date(2024, 1, 1)), (2, date(2024, 3, 5))]
+    fields = ("account_id", "order_key", "reason")
+    returned = [(1, 1, "Late"), (1, 1, ""), (2, 2, "Late"), (1, 3, "Lost")]
+    items = flawed("wh_items", [item | {"order_key": n, "local_date": day} for n, day in bought])
+    refunds = flawed("wh_refunds", [dict(zip(fields, row), amount=Decimal(2)) for row in returned])
+
+    build_for_presets(Activity.of_accounts(items, refunds), target)
+
+    presets, unshared = Ranges.presets(items), Activity.of_accounts(items, refunds)
+    unshared = unshared.with_stored_orders()
+    for name, panel in PANELS.items():
+        stored = spark.read.parquet(table_path(current_version(spark, target), name))
+        assert_same_rows(stored, panel(presets, unshared))
+    assert_same_rows(unshared.with_stored_order_sums().refunded(), unshared.refunded())
+
+
 def test_a_rollup_replaces_the_one_before(spark, small_tables, awkward_tables, target):
     insights.daily_rollup(spark, small_tables, target)
     insights.daily_rollup(spark, awkward_tables, target)

@@ -6,6 +6,9 @@ from collections import Counter
 import pytest
 
 from cartledger.cli import QUERIES
+from cartledger.operators.ranges.activity import Activity
+from cartledger.operators.ranges.selection import Ranges
+from cartledger.sources.warehouse import Warehouse
 from tests.support import executions, read_rows, setting
 
 # The most passes that a job may make over its largest table.
@@ -33,3 +36,28 @@ def test_few_passes_and_no_join_without_a_key(spark, sample_data, name):
 
     assert not Counter(filter(re.compile("NestedLoop|Cartesian").search, run.operators))
     assert 0 < run.rows_read(f"sf0.001/{table}.parquet") <= most * len(read_rows(folder, table))
+
+
+@pytest.fixture
+def activity(spark, sample_data):
+    _, items, refunds = Warehouse.read(spark, str(sample_data / "sf0.001"))
+    return Activity.of_accounts(items, refunds).with_stored_days()
+
+
+def test_a_panel_reads_only_its_own_daily_sums(spark, activity):
+    with executions(spark) as run:
+        days = activity.purchases_by("payment").collect()
+    assert run.rows_read("scratch-") == len(days)
+
+
+@pytest.mark.usefixtures("every_key_hot")
+def test_large_accounts_are_found_in_one_pass(spark, activity):
+    with executions(spark) as run:
+        assert Ranges.presets(activity.cells).balanced_for(activity.daily_rows()).large_accounts
+    assert run.rows_read("wh_refunds.parquet") == activity.refunds.count()
+
+
+def test_panels_share_the_dates_of_orders_and_refunds(activity):
+    stored = activity.with_stored_orders().with_stored_order_sums()
+    for daily in stored.orders(), stored.refunded(), stored.orders_and_refunded(), stored.reasons:
+        assert set(daily.inputFiles()).isdisjoint(stored.order_days.inputFiles())
