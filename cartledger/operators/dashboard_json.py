@@ -21,7 +21,7 @@ from cartledger.functions.parsing import or_empty
 from cartledger.operators.frames import stack
 from cartledger.operators.numbering import number_rows
 from cartledger.operators.skew import HotKeys
-from cartledger.sources.scratch import materialize
+from cartledger.sources.scratch import discard, materialize
 
 # The most entries that any list of a document has.
 PART_ROWS = 20_000
@@ -60,20 +60,36 @@ _DECODED = (
 
 
 def encode(
-    items: DataFrame, refunds: DataFrame, meta: Mapping[str, str], part_rows: int = PART_ROWS
+    items: DataFrame,
+    refunds: DataFrame,
+    meta: Mapping[str, str],
+    part_rows: int = PART_ROWS,
+    row_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per document, with ``split`` saying whether its account has several."""
+    """One row per document, with ``split`` saying whether its account has several.
+
+    ``row_counts`` has each account's number of ``items`` and ``refunds``, if those are known.
+    """
     entries = _entries(items, refunds)
-    lengths = entries.groupBy(*_LIST).count()
+    if row_counts is None:
+        lengths = entries.groupBy(*_LIST).count()
+    else:
+        lengths = row_counts.unpivot("account_id", list(_ROW_LISTS), "kind", "count")
     too_long = materialize(lengths.where(F.col("count") > part_rows).drop("kind"))
-    if too_long.isEmpty():
+    lowest, highest = too_long.agg(F.min("account_id"), F.max("account_id")).first()
+    if lowest is None:
         documents = _whole_documents(entries)
     else:
         hot = HotKeys.among(too_long, ["account_id"], size=F.col("count"))
+        # Unlike the join, these bounds reach the scan of files that are sorted by account.
+        candidates = entries.where(F.col("account_id").between(lowest, highest))
+        # Stored, or the range sort that numbers them would search all entries again for its sample.
+        long_histories = materialize(hot.join_stored(candidates, too_long, "left_semi"))
         documents = stack(
             _whole_documents(hot.join_stored(entries, too_long, "left_anti")),
-            _split_documents(hot.join_stored(entries, too_long, "left_semi"), hot, part_rows),
+            _split_documents(long_histories, hot, part_rows),
         )
+        discard(long_histories)
     return documents.select(
         "account_id",
         "part",
@@ -96,24 +112,29 @@ def decode_whole(documents: DataFrame) -> DataFrame:
 def decode_split(documents: DataFrame) -> DataFrame:
     """One row per item and refund of documents whose names may stand in an earlier part."""
 
-    def names(field: str) -> DataFrame:
+    def names(field: str) -> Column:
         rows, text = _NAME_LISTS[field]
-        listed = documents.select("account_id", "start", F.posexplode(field).alias("place", text))
-        index = (F.col("start")[field] + F.col("place")).alias(_INDEX_OF[text])
-        return listed.select("account_id", F.lit(_ROW_LISTS[rows]).alias("kind"), index, text)
-
-    dictionaries = {
-        "name": materialize(stack(names("catNames"), names("reasonNames"))),
-        "payment": materialize(names("payNames")),
-    }
-    hot = HotKeys.find(documents, ["account_id"], fan_out=PART_ROWS)
+        used_for = F.lit(_ROW_LISTS[rows]).alias("kind"), F.lit(text).alias("column")
+        return F.struct(*used_for, F.col("start")[field].alias("first"), F.col(field).alias("list"))
+
+    lists = documents.select("account_id", F.inline(F.array(*map(names, _NAME_LISTS))))
+    listed = lists.select(*_LIST, "column", "first", F.posexplode("list").alias("place", "text"))
+    index = (F.col("first") + F.col("place")).alias("index")
+    dictionaries = materialize(listed.select(*_LIST, "column", "text", index))
+    hot = HotKeys.find(documents, ["account_id"], fan_out=PART_ROWS, store_sample=True)
     entries = _unpack(documents).drop(*_NAME_LISTS)
-    for text, dictionary in dictionaries.items():
-        also_on = ["kind", _INDEX_OF[text]]
+    for text in _INDEX_OF:
+        dictionary, also_on = _dictionary(dictionaries, text), ["kind", _INDEX_OF[text]]
         entries = hot.join_stored(entries, dictionary, "left", also_on, _name_bytes(text))
     return entries.select(*_DECODED)
 
 
+def _dictionary(dictionaries: DataFrame, text: str) -> DataFrame:
+    """The ``text`` and ``index`` pairs of one ``column``, named as in the entries."""
+    own = dictionaries.where(F.col("column") == text).drop("column")
+    return own.withColumnsRenamed({"text": text, "index": _INDEX_OF[text]})
+
+
 def _name_bytes(text: str) -> Column:
     """What a name takes up in a broadcast dictionary, as part of both the key and the row."""
     return 2 * F.octet_length(or_empty(text)) + 128
@@ -165,10 +186,12 @@ def _whole_documents(entries: DataFrame) -> DataFrame:
 def _split_documents(entries: DataFrame, hot: HotKeys, part_rows: int) -> DataFrame:
     """Entries and dictionaries are numbered across tasks first, and only then cut into parts."""
     indexed = numbered = number_rows(entries, "seq", _LIST_ORDER, within=_LIST)
+    texts = numbered.unpivot([*_LIST, "seq"], list(_INDEX_OF), "column", "text")
+    firsts = texts.groupBy(*_LIST, "column", "text").agg(F.min("seq").alias("first_seq"))
+    in_order = number_rows(firsts, "index", ["first_seq"], within=[*_LIST, "column"])
+    dictionaries = materialize(in_order.withColumn("index", F.col("index").cast("int")))
     for text, index in _INDEX_OF.items():
-        firsts = numbered.groupBy(*_LIST, text).agg(F.min("seq").alias("first_seq"))
-        in_order = number_rows(firsts, index, ["first_seq"], within=_LIST)
-        dictionary = in_order.withColumn(index, F.col(index).cast("int"))
+        dictionary = _dictionary(dictionaries, text)
         introduced = F.when(F.col("seq") == F.col("first_seq"), F.struct(text, index))
         indexed = hot.join_stored(indexed, dictionary, "inner", ["kind", text], _name_bytes(text))
         indexed = indexed.withColumn(f"new_{text}", introduced).drop("first_seq")

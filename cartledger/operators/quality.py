@@ -118,29 +118,32 @@ def yearly_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _column_checks(table: DataFrame, name: str, **row_rules: Column) -> DataFrame:
-    """The rules that need no other table. A table's first column is its key.
+    """The rules that need no other table, from one pass. A table's first column is its key.
 
-    A row per key is shuffled only if some keys repeat, to count those.
+    Only if some keys repeat is it read again, with a shuffled row per key, to count those.
     """
     rules = {"null_value": reduce(or_, map(F.isnull, table.columns)), **row_rules}
     key = F.col(table.columns[0])
-    repeats = _has_more_rows_than_keys(table, key)
-    groups = (table.groupBy(key) if repeats else table.groupBy()).agg(
-        F.count("*").alias("rows"),
+    words = table.groupBy(key_word(key)).agg(
+        F.count("*").alias("checked"),
+        keys_in_word(key).alias("keys"),
         *(F.count_if(broken).alias(rule) for rule, broken in rules.items()),
     )
-    counts = groups.agg(
+    sums = (count_sum(column).alias(column) for column in ("checked", "keys", *rules))
+    totals = words.agg(*sums).first().asDict() | {"repeated_key": 0}
+    if _has_more_rows_than_keys(totals):
+        totals["repeated_key"] = table.groupBy(key).count().where("count > 1").count()
+    reported = ("checked", "repeated_key", *rules)
+    counts = table.sparkSession.range(0, 1, numPartitions=1).select(
         F.lit(name).alias("table_name"),
-        count_sum("rows").alias("checked"),
-        F.count_if(F.lit(repeats) & (F.col("rows") > 1)).alias("repeated_key"),
-        *(count_sum(rule).alias(rule) for rule in rules),
+        *(F.lit(totals[column]).cast("long").alias(column) for column in reported),
     )
     return counts.unpivot(["table_name", "checked"], None, "rule_name", "violations")
 
 
-def _has_more_rows_than_keys(table: DataFrame, key: Column) -> bool:
-    words = table.groupBy(key_word(key)).agg((F.count("*") - keys_in_word(key)).alias("surplus"))
-    return words.agg(count_sum("surplus")).first()[0] > 0
+def _has_more_rows_than_keys(totals: Mapping[str, int]) -> bool:
+    """Then some key is repeated or null."""
+    return totals["checked"] > totals["keys"]
 
 
 def _link_checks(warehouse: Warehouse) -> DataFrame:

@@ -20,11 +20,19 @@ from cartledger.sources.warehouse import Warehouse
 
 
 def export_dashboard_data(
-    items: DataFrame, refunds: DataFrame, target: str, note: str = "", part_rows: int = PART_ROWS
+    items: DataFrame,
+    refunds: DataFrame,
+    target: str,
+    note: str = "",
+    part_rows: int = PART_ROWS,
+    row_counts: DataFrame | None = None,
 ) -> None:
-    """Replace the export at ``target`` by JSON Lines files with one document per line."""
+    """Replace the export at ``target`` by JSON Lines files with one document per line.
+
+    Given the summary of the load that wrote the tables as ``row_counts``, it does not count again.
+    """
     meta = {"generated": date.today().isoformat(), "timezone": "local", "note": note}
-    documents = dashboard_json.encode(items, refunds, meta, part_rows)
+    documents = dashboard_json.encode(items, refunds, meta, part_rows, row_counts)
     with new_version(items.sparkSession, target) as folder:
         documents.write.partitionBy("split").json(folder)
 
@@ -53,9 +61,9 @@ def refresh_dashboards(
     """
     spark = lines.sparkSession
     warehouse_target, export_target = child(target, "warehouse"), child(target, "dashboard_data")
-    load_warehouse(lines, log, classifier, warehouse_target, zone)
-    warehouse = Warehouse.read(spark, warehouse_target)
-    export_dashboard_data(warehouse.items, warehouse.refunds, export_target, note)
+    summary = load_warehouse(lines, log, classifier, warehouse_target, zone)
+    _, items, refunds = Warehouse.read(spark, warehouse_target)
+    export_dashboard_data(items, refunds, export_target, note, row_counts=summary)
     return opening_figures(read_dashboard_data(spark, export_target))
 
 

@@ -11,7 +11,7 @@ from cartledger.operators.ranges.activity import Activity
 from cartledger.operators.ranges.selection import Ranges
 from cartledger.plans.dashboard_data import export_dashboard_data, read_dashboard_data
 from cartledger.plans.dashboards import PANELS, build_for_presets
-from cartledger.queries import dashboards, dashboards_sql, insights, ranges_sql
+from cartledger.queries import dashboards, dashboards_sql, insights, loading, ranges_sql
 from cartledger.sources.tables import table_path
 from cartledger.sources.versions import current_version
 from cartledger.sources.warehouse import Warehouse
@@ -89,6 +89,35 @@ def test_long_histories_are_split_into_parts(spark, awkward_tables, target, requ
     assert_same_rows(read_dashboard_data(spark, target), expected)
 
 
+def test_a_load_summary_splits_the_same_accounts_as_counting(spark, awkward_tables, tmp_path):
+    warehouse, target = str(tmp_path / "warehouse"), str(tmp_path / "export")
+    summary = loading.load_warehouse(spark, awkward_tables, warehouse)
+    _, items, refunds = Warehouse.read(spark, warehouse)
+    export_dashboard_data(items, refunds, target, part_rows=5)
+    counted = documents(spark, target)
+
+    export_dashboard_data(items, refunds, target, part_rows=5, row_counts=summary)
+
+    assert any(document["part"] for document in counted)
+    assert documents(spark, target) == counted
+
+
+def test_long_histories_with_null_and_repeated_rows(spark, target):
+    # Made up for the test: every row comes twice, and one name is both a category and a payment.
+    fields = ("item_id", "account_id", "category", "payment")
+    rows = [(1, 7, "A", "B"), (2, 7, "B", ""), (3, None, "C", "D"), (4, None, "C", "D")]
+    items = frame(spark, "wh_items", [dict(zip(fields, row)) for row in rows * 2])
+
+    export_dashboard_data(items, frame(spark, "wh_refunds", []), target, part_rows=3)
+
+    entries = read_dashboard_data(spark, target)
+    assert tuples(entries, "account_id", "seq", "name_idx", "name", "pay_idx", "payment") == [
+        *((None, seq, 0, "C", 0, "D") for seq in range(4)),
+        *((7, seq, 0, "A", 0, "B") for seq in (0, 1)),
+        *((7, seq, 1, "B", 1, "") for seq in (2, 3)),
+    ]
+
+
 def test_every_panel_is_stored(spark, awkward_tables, target):
     dashboards.build_requested_dashboards(spark, awkward_tables, target)
     for name in {*PANELS, "kept_vs_refunded"} - {"overview"}:

@@ -2,12 +2,14 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from cartledger.cli import QUERIES
 from cartledger.operators.ranges.activity import Activity
 from cartledger.operators.ranges.selection import Ranges
+from cartledger.plans.dashboard_data import export_dashboard_data, read_dashboard_data
 from cartledger.sources.warehouse import Warehouse
 from tests.support import executions, read_rows, setting
 
@@ -61,3 +63,25 @@ def test_panels_share_the_dates_of_orders_and_refunds(activity):
     stored = activity.with_stored_orders().with_stored_order_sums()
     for daily in stored.orders(), stored.refunded(), stored.orders_and_refunded(), stored.reasons:
         assert set(daily.inputFiles()).isdisjoint(stored.order_days.inputFiles())
+
+
+def test_a_refresh_reads_its_items_for_two_checks_summary_and_export(spark, sample_data, target):
+    with executions(spark) as run:
+        figures = QUERIES["refresh_dashboards"](spark, str(sample_data / "sf0.001"), target)
+    assert 0 < run.rows_read("wh_items.parquet") <= 4 * sum(row.items for row in figures.collect())
+
+
+def test_long_histories_are_picked_out_once_and_their_names_read_once(spark, sample_data, target):
+    _, items, refunds = Warehouse.read(spark, str(sample_data / "sf0.001"))
+    with executions(spark) as run:
+        export_dashboard_data(items, refunds, target, part_rows=20)
+    assert 0 < run.rows_read("wh_items.parquet") <= 3 * items.count()
+
+    def documents(split):
+        files = Path(target).glob(f"*/split={split}/part-*")
+        return sum(len(file.read_bytes().splitlines()) for file in files)
+
+    with executions(spark) as run:
+        read_dashboard_data(spark, target).collect()
+    assert documents("true") > 0
+    assert 0 < run.rows_read(target) <= documents("false") + 3 * documents("true")
