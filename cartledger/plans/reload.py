@@ -13,7 +13,7 @@ from cartledger.plans.load import clean_exports, table_measures, table_rows, wit
 from cartledger.sources.scratch import materialize, scratch_scope
 from cartledger.sources.tables import write_table
 from cartledger.sources.versions import current_version, new_version
-from cartledger.sources.warehouse import Buckets, Warehouse
+from cartledger.sources.warehouse import TABLE_KEYS, Buckets, Warehouse
 
 
 def import_warehouse(stored: Warehouse, target: str) -> None:
@@ -43,20 +43,28 @@ def reload_accounts(
         senders = materialize(clean.senders.distinct())
         touched = {bucket for (bucket,) in senders.select(buckets.of_row).distinct().collect()}
         stored, affected = buckets.open(spark, target), buckets.only(touched).open(spark, target)
-        hot = HotKeys.find(table_rows(affected), ["account_id"])
+        accounts = materialize(_stored_accounts(stored))
+        rewritten = accounts.where(buckets.of_row.isin(touched))
+        hot = HotKeys.among(rewritten, ["account_id"], size=F.col("rows"))
         tables = (
             hot.join(old, senders, "left_anti").select(old.columns).union(new.select(old.columns))
-            for old, new in zip(affected, with_unused_keys(clean.warehouse, *stored))
+            for old, new in zip(affected, with_unused_keys(clean.warehouse, accounts))
         )
         untouched = buckets.only(set(range(buckets.count)) - touched)
         merged = Warehouse(*tables).write(folder, classifier.categories, beside=untouched)
-        return write_table(_outcome(stored, merged, senders), folder, "reload_summary")
+        return write_table(_outcome(accounts, merged, senders), folder, "reload_summary")
 
 
-def _outcome(stored: Warehouse, merged: Warehouse, senders: DataFrame) -> DataFrame:
+def _stored_accounts(stored: Warehouse) -> DataFrame:
+    """Each account's number of ``rows`` in the three tables, and its highest of each key."""
+    highest = (F.max(key).alias(key) for key in TABLE_KEYS)
+    return stack(*stored).groupBy("account_id").agg(F.count("*").alias("rows"), *highest)
+
+
+def _outcome(accounts: DataFrame, merged: Warehouse, senders: DataFrame) -> DataFrame:
     rows = stack(
         table_rows(merged),
-        table_rows(stored).select("account_id", F.lit(True).alias("was_stored")),
+        accounts.select("account_id", F.lit(True).alias("was_stored")),
         senders.withColumn("sent", F.lit(True)),
     )
     action = (

@@ -1,5 +1,6 @@
 """What the load, the reload and the refresh leave behind, also when they are stopped."""
 
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,8 +13,8 @@ from cartledger.queries import cleaning, loading, reporting
 from cartledger.sources.scratch import shared_folder
 from cartledger.sources.tables import read_rules, read_staged_exports, read_table, table_path
 from cartledger.sources.versions import current_version, published_versions
-from cartledger.sources.warehouse import TABLE_KEYS, Warehouse
-from tests.support import assert_same_rows, stopped_at, tuples
+from cartledger.sources.warehouse import TABLE_KEYS, TABLE_NAMES, Warehouse
+from tests.support import assert_same_rows, frame, stopped_at, tuples
 
 
 @pytest.fixture(scope="module")
@@ -105,6 +106,33 @@ def test_reloading_keeps_other_accounts_and_can_be_repeated(spark, awkward_table
         assert kept.join(fresh.orders, "order_key", "semi").isEmpty()
 
 
+def test_reloading_over_null_repeated_and_dangling_rows(spark, awkward_tables, target):
+    # Made up for the test: a repeated item, rows of nulls, and a refund that points to no order.
+    item = {"item_id": 40, "account_id": 1, "order_key": 5, "total": Decimal(3)}
+    stored = [
+        [{"order_key": 5, "account_id": 1}, {"account_id": 2}],
+        [item, item, {"item_id": 70}],
+        [{"refund_id": 9, "account_id": 3, "order_key": 90}],
+    ]
+    tables = (frame(spark, name, rows) for name, rows in zip(TABLE_NAMES, stored))
+    reload.import_warehouse(Warehouse(*tables), target)
+    line = {"order_status": "Closed", "order_date": "2024-03-05T12:00:00Z", "total_amount": "8"}
+    lines = frame(spark, "order_history", [line | {"line_id": n, "account_id": n} for n in (2, 4)])
+    log, rules = frame(spark, "refund_details", []), read_rules(spark, awkward_tables)
+
+    outcome = reload.reload_accounts(lines, log, rules, target)
+
+    assert tuples(outcome) == [
+        (None, "kept", 0, 0, 0, 0, 0),
+        (1, "kept", 1, 2, 0, 6, 0),
+        (2, "replaced", 1, 1, 0, 8, 0),
+        (3, "kept", 0, 0, 0, 0, 0),
+        (4, "added", 1, 1, 0, 8, 0),
+    ]
+    items = Warehouse.read(spark, target).items
+    assert tuples(items, "item_id", "order_key") == [(40, 5), (40, 5), (71, 91), (73, 92)]
+
+
 def test_one_account_is_reloaded_and_read_in_its_own_bucket(spark, awkward_tables, target):
     reload.import_warehouse(Warehouse.read(spark, awkward_tables), target)
     before = Warehouse.read(spark, target)

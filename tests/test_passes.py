@@ -10,7 +10,8 @@ from cartledger.cli import QUERIES
 from cartledger.operators.ranges.activity import Activity
 from cartledger.operators.ranges.selection import Ranges
 from cartledger.plans.dashboard_data import export_dashboard_data, read_dashboard_data
-from cartledger.sources.warehouse import Warehouse
+from cartledger.sources.versions import published_versions
+from cartledger.sources.warehouse import TABLE_NAMES, Warehouse
 from tests.support import executions, read_rows, setting
 
 # The most passes that a job may make over its largest table.
@@ -85,3 +86,12 @@ def test_long_histories_are_picked_out_once_and_their_names_read_once(spark, sam
         read_dashboard_data(spark, target).collect()
     assert documents("true") > 0
     assert 0 < run.rows_read(target) <= documents("false") + 3 * documents("true")
+
+
+def test_a_reload_reads_the_stored_rows_to_sum_them_up_and_to_merge(spark, sample_data, target):
+    folder = sample_data / "sf0.001"
+    with executions(spark) as run:
+        QUERIES["reload_accounts"](spark, str(folder), target)
+    imported = published_versions(spark, target)[0]
+    for table in TABLE_NAMES:
+        assert 0 < run.rows_read(f"{imported}/{table}.parquet") <= 2 * len(read_rows(folder, table))
